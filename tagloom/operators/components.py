@@ -1,0 +1,98 @@
+"""Connected components of a graph of any size and diameter.
+
+Passes of large-star and small-star (Kiveris and others, 2014) need only ``min`` aggregates and
+equi-joins, and their number grows with the logarithm of the graph. Between passes, each task joins
+up the edges that it happens to hold, which settles most small components at once.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagloom.scratch import lookup_side, materialize
+from tagloom.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+EDGES_PER_CHUNK = 1_000_000
+
+
+def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """Each ``node`` on an edge, with its ``component``'s smallest node and that one's ``size``."""
+    links = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
+    )
+    while True:
+        links = materialize(links.distinct().mapInArrow(_contract, links.schema))
+        if _are_stars(links):
+            break
+        links = _small_star(materialize(_large_star(links)))
+
+    sizes = lookup_side(links.groupBy("parent").agg((F.count("*") + 1).alias("size")))
+    centres = links.select(F.col("parent").alias("node"), "parent").distinct()
+    return (
+        links.unionByName(centres)
+        .join(sizes, "parent")
+        .select("node", F.col("parent").alias("component"), "size")
+    )
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.union(links.select("parent", "node"))
+
+
+def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
+    lowest = links.groupBy("node").agg(F.least(F.min("parent"), "node").alias("lowest"))
+    return links.join(lookup_side(lowest), "node")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every node's larger neighbours at the smallest node around it."""
+    larger = _with_lowest_neighbour(_both_ways(links)).where(F.col("parent") > F.col("node"))
+    return larger.select(F.col("parent").alias("node"), F.col("lowest").alias("parent"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point every node and its smaller neighbours at the smallest of them."""
+    return (
+        _with_lowest_neighbour(links)
+        .select(F.explode(F.array("node", "parent")).alias("node"), F.col("lowest").alias("parent"))
+        .where(F.col("node") != F.col("parent"))
+    )
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a parent has no other link."""
+    has_parent = F.bool_or(F.col("parent") < F.col("node"))
+    unsettled = (has_parent & (F.count("*") > 1)).alias("unsettled")
+    return _both_ways(links).groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded chunk of edges by stars that connect the same nodes."""
+    for chunk in _chunks(batches):
+        names = pc.unique(pa.chunked_array(chunk["node"].chunks + chunk["parent"].chunks)).sort()
+        left, right = (pc.index_in(column, names).to_numpy() for column in chunk.columns)
+        root = np.arange(len(names))
+        while not np.array_equal(left := root[left], right := root[right]):
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        members = np.flatnonzero(root != np.arange(len(names)))
+        yield pa.record_batch([names.take(members), names.take(root[members])], chunk.schema)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_edges = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_edges += batch.num_rows
+        if n_edges >= EDGES_PER_CHUNK:
+            yield pa.Table.from_batches(held)
+            held, n_edges = [], 0
+    if n_edges:
+        yield pa.Table.from_batches(held)

@@ -1,0 +1,94 @@
+"""Pair up the items of a group without ever giving one task a large group.
+
+A group of at most ``TILE_SIZE`` items is one array. A larger one is hashed into tiles of about that
+size, and each pair of tiles is a unit of work of its own. Callers prune items first and aggregate
+the pairs in the task that makes them, so pairs are not shuffled one by one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagloom.scratch import lookup_side
+
+TILE_SIZE = 512
+
+
+def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The groups that do not fit in one tile, with their ``width``."""
+    widths = rows.groupBy(*group).agg(F.count("*").alias("width"))
+    return widths.where(F.col("width") > TILE_SIZE)
+
+
+def fits_one_tile(width: int | None) -> bool:
+    """Whether a known bound on the size of groups makes measuring them needless."""
+    return width is not None and width <= TILE_SIZE
+
+
+def pairs_within(
+    rows: DataFrame, group: Sequence[str], item: Column, *, max_width: int | None = None
+) -> DataFrame:
+    """The group's columns with ``a`` and ``b``, for each two of its distinct items with a > b.
+
+    ``rows`` are read more than once unless ``max_width`` promises that all groups are small.
+    """
+    group = list(group)
+    items = rows.select(*group, item.alias("item"))
+    oversized = oversized_groups(rows, group)
+    if fits_one_tile(max_width) or oversized.isEmpty():
+        return _inside_tiles(_gather(items, group), group)
+
+    n_tiles = F.ceil(F.coalesce("width", F.lit(1)) / TILE_SIZE)
+    placed = items.join(lookup_side(oversized), group, "left").withColumns(
+        {"n_tiles": n_tiles, "tile": F.pmod(F.xxhash64("item"), n_tiles)}
+    )
+    tiles = _gather(placed, [*group, "n_tiles", "tile"])
+    across = _across_tiles(tiles.where(F.col("n_tiles") > 1), group)
+    return _inside_tiles(tiles, group).unionByName(across)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, however few bytes they are.
+
+    Adaptive execution sizes tasks by their input, which is wrong for rows that are about to be
+    multiplied.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _gather(items: DataFrame, keys: list[str]) -> DataFrame:
+    return items.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _inside_tiles(tiles: DataFrame, group: list[str]) -> DataFrame:
+    return tiles.select(*group, "items", F.posexplode("items").alias("place", "a")).select(
+        *group, "a", F.explode(F.slice("items", 1, F.col("place"))).alias("b")
+    )
+
+
+def _across_tiles(tiles: DataFrame, group: list[str]) -> DataFrame:
+    meetings = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    keys = [*group, "low", "high"]
+
+    def side(is_mine: Column, name: str) -> DataFrame:
+        return spread(
+            meetings.where(is_mine).select(
+                *group,
+                F.least("tile", "other").alias("low"),
+                F.greatest("tile", "other").alias("high"),
+                F.col("items").alias(name),
+            ),
+            *keys,
+        )
+
+    lows = side(F.col("tile") < F.col("other"), "lows")
+    highs = side(F.col("tile") > F.col("other"), "highs")
+    return (
+        lows.join(highs.hint("merge"), keys)
+        .select(*group, "highs", F.explode("lows").alias("x"))
+        .select(*group, "x", F.explode("highs").alias("y"))
+        .select(*group, F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+    )

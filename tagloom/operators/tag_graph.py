@@ -1,0 +1,53 @@
+"""Pass numbers back and forth between addresses and their tags."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tagloom.scratch import lookup_side, materialize
+
+EDGES_PER_SHARD = 20_000
+
+
+class TagGraph:
+    """Distinct address-tag ``edges`` with both ends' degrees, ``n_tags`` and ``n_ips``.
+
+    A step joins one value per sender to the edges and groups by receiver. A sender with many edges
+    is salted: its edges are hashed into shards and its value is copied to each, so a tag that most
+    addresses hold is no harder than any other.
+
+    ``attributes`` holds at most one row per ``ipid``. Its columns travel with the edges and come
+    back with every step to the addresses.
+    """
+
+    def __init__(self, pairs: DataFrame, attributes: DataFrame | None = None):
+        held = materialize(pairs.distinct())
+        addresses = held.groupBy("ipid").agg(F.count("*").alias("n_tags"))
+        if attributes is not None:
+            addresses = addresses.join(attributes, "ipid", "left")
+        tags = held.groupBy("tagid").agg(F.count("*").alias("n_ips"))
+        self._address_columns = addresses.columns
+        self.edges = materialize(
+            held.join(lookup_side(addresses), "ipid").join(lookup_side(tags), "tagid")
+        )
+
+    def to_tags(self, address_values: DataFrame, columns: Sequence[str]) -> GroupedData:
+        """Addresses' ``columns``, grouped by each ``tagid`` (and ``n_ips``) that they hold."""
+        sent = self._send(address_values, columns, "ipid", "n_tags", "tagid")
+        return sent.groupBy("tagid", "n_ips")
+
+    def to_addresses(self, tag_values: DataFrame, columns: Sequence[str]) -> GroupedData:
+        """Tags' ``columns``, grouped by each ``ipid`` (and its attributes) that holds them."""
+        sent = self._send(tag_values, columns, "tagid", "n_ips", "ipid")
+        return sent.groupBy(*self._address_columns)
+
+    def _send(
+        self, values: DataFrame, columns: Sequence[str], sender: str, degree: str, receiver: str
+    ) -> DataFrame:
+        n_shards = F.ceil(F.col(degree) / EDGES_PER_SHARD)
+        shards = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
+        sharded = self.edges.withColumn("shard", F.pmod(F.xxhash64(receiver), n_shards))
+        return sharded.join(values.select(sender, shards, *columns), [sender, "shard"])
