@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.functions.addresses import ADDRESS_FILTERS
 from tagloom.functions.days import checked_day
 from tagloom.jobs import association, daily, learning, publishing, scoring, upkeep
-from tagloom.operators.association import Thresholds
-from tagloom.operators.baskets import COUNTING_MODES
+from tagloom.operators.association import COUNTING_MODES, Thresholds
 from tagloom.operators.scoring import Eligibility
 from tagloom.plans.registry import named_queries
 from tagloom.scratch import clear_scratch

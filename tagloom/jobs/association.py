@@ -24,8 +24,8 @@ def mine_day(
 ) -> DataFrame:
     """Find the tags that imply each other on one day's addresses; write them as JSON lines."""
     day = checked_day(run_date)
-    baskets = Baskets.of(pairs_of_day(tags, day), counting=counting)
-    rules = mine_rules(baskets, thresholds).select(*RULE_COLUMNS, F.lit(day).alias("run_date"))
+    found = mine_rules(Baskets(pairs_of_day(tags, day)), thresholds, counting)
+    rules = found.select(*RULE_COLUMNS, F.lit(day).alias("run_date"))
     table = OutputTable(tags.sparkSession, output, "run_date", "json")
     return table.replace(rules, [day]).drop("run_date")
 
@@ -40,7 +40,7 @@ def backfill_rules(
     """Mine every day that the day-partitioned rule table lacks, and those to be redone."""
 
     def compute(rows: DataFrame) -> DataFrame:
-        baskets = Baskets.of(tagged(rows), scope=["dt"])
+        baskets = Baskets(tagged(rows), scope=("dt",))
         return mine_rules(baskets, thresholds).select("dt", *RULE_COLUMNS)
 
     table = OutputTable(tags.sparkSession, output, "dt")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.days import checked_day
 from tagloom.models import logistic
 from tagloom.models.clusters import cluster_profiles
-from tagloom.models.forecast import count_hits, forecast_tags, popular_tags
-from tagloom.operators.baskets import Baskets
+from tagloom.models.forecast import count_hits, forecast_tags
 from tagloom.operators.slices import entity_tag_pairs, on_day, on_real_days
 from tagloom.scratch import materialize
 from tagloom.sinks.output_table import OutputTable
@@ -65,16 +64,16 @@ def forecast_new_tags(
     """
     spark, dated = tags.sparkSession, on_real_days(tags)
     is_history = F.col("dt") < checked_day(run_date)
-    history = Baskets.of(entity_tag_pairs(dated.where(is_history)))
-    forecast = OutputTable(spark, f"{output}/forecast").replace(forecast_tags(history, places))
+    forecast = forecast_tags(entity_tag_pairs(dated.where(is_history)), places)
+    stored = OutputTable(spark, f"{output}/forecast").replace(forecast.voted)
     later = materialize(entity_tag_pairs(dated.where(~is_history)).distinct())
     _report(
         spark,
         output,
-        model_hits=count_hits(forecast, later),
-        baseline_hits=count_hits(popular_tags(history, places), later),
+        model_hits=count_hits(stored, later),
+        baseline_hits=count_hits(forecast.baseline, later),
     )
-    return forecast
+    return stored
 
 
 def _report(spark: SparkSession, output: str, **figures: float | None) -> None:

@@ -5,21 +5,22 @@ held that one too. Tags without votes, and ties, go by popularity and then by na
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators.association import both_directions, pair_statistics, with_metrics
+from tagloom.operators.association import both_directions, with_metrics
 from tagloom.operators.baskets import Baskets
+from tagloom.operators.bitsets import Vocabulary, as_flags, as_words
+from tagloom.operators.cooccurrence import count_baskets
 from tagloom.scratch import lookup_side, materialize
 from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Up to this many tags the votes are one matrix of at most 32 MiB; beyond it they are joined.
-MAX_MATRIX_TAGS = 2048
 # Imagined extra holders of every tag, which keep a tag with few holders from voting loudly.
 _DOUBT = 5
 # Votes are whole millionths, so their sums do not depend on the order of adding.
@@ -27,28 +28,20 @@ _VOTE_UNIT = 1_000_000
 _ADDRESSES_PER_BLOCK = 1024
 
 
-def forecast_tags(history: Baskets, places: int = 5) -> DataFrame:
-    """For each ``ipid``, by ``place``, the likeliest ``tagid``s among those it has never held."""
-    tags = lookup_side(history.tag_counts())
-    metrics = with_metrics(pair_statistics(history.pair_counts(), tags))
-    vote = F.ceil(F.col("count_ab") * _VOTE_UNIT / (F.col("n_tag") + _DOUBT))
-    votes = both_directions(metrics, "count_ab").select("tagid", "other", vote.alias("vote"))
-    if tags.count() <= MAX_MATRIX_TAGS:
-        return _elect_by_matrix(history, votes, places)
-    return _elect_by_join(history, tags, votes, places)
+@dataclass(frozen=True)
+class Forecast:
+    """Two tables of ``ipid``, ``place`` and ``tagid``: by votes, and by popularity alone."""
 
+    voted: DataFrame
+    baseline: DataFrame
 
-def popular_tags(history: Baskets, places: int = 5) -> DataFrame:
-    """The baseline forecast: for each address, the most widely held tags that it has never held."""
-    sizes = materialize(history.rows.groupBy("ipid").count())
-    widest = sizes.agg(F.max("count")).first()[0] or 0
-    ranks = F.explode(F.sequence(F.lit(0), F.col("count") + places - 1)).alias("rank")
-    unheld = (
-        sizes.select("ipid", ranks)
-        .join(_most_popular(history, widest + places), "rank")
-        .join(history.rows, ["ipid", "tagid"], "left_anti")
-    )
-    return _first_places(unheld, places, "rank")
+
+def forecast_tags(history: DataFrame, places: int = 5) -> Forecast:
+    """For each address of some address-tag pairs, the likeliest tags that it has never held."""
+    vocabulary = Vocabulary.of(history)
+    if vocabulary is None:
+        return _forecast_by_joins(materialize(history.distinct()), places)
+    return _forecast_by_matrix(materialize(vocabulary.pack(history, ["ipid"])), vocabulary, places)
 
 
 def count_hits(forecast: DataFrame, later_pairs: DataFrame) -> int:
@@ -56,73 +49,87 @@ def count_hits(forecast: DataFrame, later_pairs: DataFrame) -> int:
     return forecast.join(later_pairs, ["ipid", "tagid"], "left_semi").count()
 
 
-def _most_popular(history: Baskets, n_tags: int) -> DataFrame:
-    """The ``n_tags`` most widely held tags with their ``rank``, counted from 0."""
-    order = [F.desc("count"), F.asc("tagid")]
-    leaders = history.rows.groupBy("tagid").count().orderBy(*order).limit(n_tags)
-    rank = F.row_number().over(Window.orderBy(*order)) - 1
-    return lookup_side(leaders.select("tagid", rank.alias("rank")))
-
-
-def _first_places(candidates: DataFrame, places: int, *order) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("ipid").orderBy(*order))
-    return candidates.select("ipid", place.alias("place"), "tagid").where(F.col("place") <= places)
+def _forecast_by_matrix(packed: DataFrame, vocabulary: Vocabulary, places: int) -> Forecast:
+    """For a numbered vocabulary the model is one matrix of at most 8 MiB."""
+    cells = (
+        vocabulary.joint_counts(packed)
+        .join(vocabulary.codes.toDF("tag_a", "a"), "tag_a")
+        .join(vocabulary.codes.toDF("tag_b", "b"), "tag_b")
+        .select("a", "b", "count_ab")
+    )
+    a, b, count_ab = (column.to_numpy() for column in cells.toArrow().columns)
+    together = np.zeros((vocabulary.n_bits, vocabulary.n_bits))
+    together[a, b] = together[b, a] = count_ab
+    holders = together.diagonal()
+    by_popularity = np.argsort(-holders, kind="stable")[: vocabulary.size]
+    votes = np.ceil(together[:, by_popularity] * _VOTE_UNIT / (holders[:, None] + _DOUBT))
+
+    def elected(ballot: np.ndarray | None) -> DataFrame:
+        def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _ADDRESSES_PER_BLOCK):
+                    block = batch.slice(start, _ADDRESSES_PER_BLOCK)
+                    yield _best_unheld(block, by_popularity, ballot, places)
+
+        chosen = packed.mapInArrow(elect, "ipid string, place int, code int")
+        return chosen.join(vocabulary.codes, "code").select("ipid", "place", "tagid")
+
+    return Forecast(elected(votes), elected(None))
+
+
+def _best_unheld(
+    block: pa.RecordBatch, candidates: np.ndarray, votes: np.ndarray | None, places: int
+) -> pa.RecordBatch:
+    """Each address's best candidate codes, in their given order wherever the votes tie."""
+    held = as_flags(as_words(block["bits"]))
+    totals = np.where(held[:, candidates], -1, 0 if votes is None else held.astype(float) @ votes)
+    best = np.argsort(-totals, axis=1, kind="stable")[:, :places]
+    address, place = np.nonzero(np.take_along_axis(totals, best, axis=1) >= 0)
+    return pa.record_batch(
+        {
+            "ipid": block["ipid"].take(address),
+            "place": (place + 1).astype(np.int32),
+            "code": candidates[best[address, place]].astype(np.int32),
+        }
+    )
 
 
-def _elect_by_join(history: Baskets, tags: DataFrame, votes: DataFrame, places: int) -> DataFrame:
-    cast = history.rows.join(lookup_side(votes), "tagid").select(
-        "ipid", F.col("other").alias("tagid"), "vote"
-    )
-    reserves = popular_tags(history, places).select("ipid", "tagid", F.lit(0).alias("vote"))
+def _forecast_by_joins(held: DataFrame, places: int) -> Forecast:
+    counts = count_baskets(Baskets(held))
+    baseline = materialize(_most_popular_unheld(held, counts.tags, places))
+    vote = F.ceil(F.col("count_ab") * _VOTE_UNIT / (F.col("n_tag") + _DOUBT)).alias("vote")
+    votes = both_directions(with_metrics(counts.pairs), "count_ab").select("tagid", "other", vote)
     totals = (
-        cast.unionByName(reserves)
+        held.join(lookup_side(votes), "tagid")
+        .select("ipid", F.col("other").alias("tagid"), "vote")
+        .unionByName(baseline.select("ipid", "tagid", F.lit(0).alias("vote")))
         .groupBy("ipid", "tagid")
         .agg(F.sum("vote").alias("votes"))
-        .join(history.rows, ["ipid", "tagid"], "left_anti")
-        .join(tags, "tagid")
+        .join(held, ["ipid", "tagid"], "left_anti")
+        .join(counts.tags, "tagid")
     )
-    return _first_places(totals, places, F.desc("votes"), F.desc("n_tag"), "tagid")
+    voted = _first_places(totals, places, F.desc("votes"), F.desc("n_tag"), "tagid")
+    return Forecast(voted, baseline)
 
 
-def _elect_by_matrix(history: Baskets, votes: DataFrame, places: int) -> DataFrame:
-    ranks = _most_popular(history, MAX_MATRIX_TAGS)
-    cells = (
-        votes.join(ranks.toDF("tagid", "row"), "tagid")
-        .join(ranks.toDF("other", "column"), "other")
-        .select("row", "column", "vote")
-        .toArrow()
+def _most_popular_unheld(held: DataFrame, tags: DataFrame, places: int) -> DataFrame:
+    """An address with n tags finds enough others among the n + ``places`` most popular."""
+    sizes = materialize(held.groupBy("ipid").count())
+    widest = sizes.agg(F.max("count")).first()[0] or 0
+    order = [F.desc("n_tag"), F.asc("tagid")]
+    leaders = (
+        tags.orderBy(*order)
+        .limit(widest + places)
+        .select("tagid", F.row_number().over(Window.orderBy(*order)).alias("rank"))
     )
-    matrix = np.zeros((ranks.count(),) * 2)
-    matrix[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["vote"].to_numpy()
-    shared_matrix = votes.sparkSession.sparkContext.broadcast(matrix)
-
-    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ADDRESSES_PER_BLOCK):
-                block = batch.slice(start, _ADDRESSES_PER_BLOCK)
-                yield _best_unheld(block, shared_matrix.value, places)
-
-    return (
-        history.rows.join(ranks, "tagid")
-        .groupBy("ipid")
-        .agg(F.collect_list("rank").alias("held"))
-        .mapInArrow(elect, "ipid string, place int, rank int")
-        .join(ranks, "rank")
-        .select("ipid", "place", "tagid")
+    unheld = (
+        sizes.select("ipid", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("rank"))
+        .join(lookup_side(leaders), "rank")
+        .join(held, ["ipid", "tagid"], "left_anti")
     )
+    return _first_places(unheld, places, "rank")
 
 
-def _best_unheld(block: pa.RecordBatch, matrix: np.ndarray, places: int) -> pa.RecordBatch:
-    owners = np.repeat(np.arange(block.num_rows), block["held"].value_lengths().to_numpy())
-    held = np.zeros((block.num_rows, len(matrix)))
-    held[owners, block["held"].flatten().to_numpy()] = 1
-    totals = np.where(held == 1, -1, held @ matrix)
-    best = np.argsort(-totals, axis=1, kind="stable")[:, :places]
-    address, place = np.nonzero(np.take_along_axis(totals, best, axis=1) >= 0)
-    return pa.record_batch(
-        {
-            "ipid": block["ipid"].take(address),
-            "place": (place + 1).astype(np.int32),
-            "rank": best[address, place].astype(np.int32),
-        }
-    )
+def _first_places(candidates: DataFrame, places: int, *order: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("ipid").orderBy(*order))
+    return candidates.select("ipid", place.alias("place"), "tagid").where(F.col("place") <= places)

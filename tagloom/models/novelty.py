@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.days import checked_day
-from tagloom.operators.baskets import PAIR, Baskets
+from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
+from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.pairing import pairs_within
 from tagloom.operators.slices import entity_tag_pairs, on_day, sightings
-from tagloom.scratch import lookup_side
+from tagloom.scratch import lookup_side, materialize
 
 
 def profile_surprise(tags: DataFrame, day: str) -> DataFrame:
@@ -18,20 +19,18 @@ def profile_surprise(tags: DataFrame, day: str) -> DataFrame:
     A pair's surprise is ``-ln((nAB + 1) / (min(nA, nB) + 2))`` over earlier address-days: high if
     the rarer tag was often seen, but seldom beside the other.
     """
-    today = Baskets.of(entity_tag_pairs(on_day(tags, day)))
-    todays_tags = lookup_side(today.rows.select("tagid").distinct())
+    today = materialize(entity_tag_pairs(on_day(tags, day)).distinct())
+    todays_tags = lookup_side(today.select("tagid").distinct())
     earlier = sightings(tags.where(F.col("dt") < checked_day(day)))
-    history = Baskets.of(earlier, ["ipid", "day"]).only(todays_tags)
+    history = count_baskets(Baskets(earlier.join(todays_tags, "tagid", "left_semi"), ADDRESS_DAY))
 
-    seen_alone = lookup_side(history.rows.groupBy("tagid").count())
-    held = today.rows.join(seen_alone, "tagid", "left").fillna(0, ["count"])
-    pairs = pairs_within(held, ["ipid"], F.struct("tagid", "count"), max_width=history.max_width)
-    rarer = F.least("a.count", "b.count")
-    surprise = -F.log((F.coalesce("count_ab", F.lit(0)) + 1) / (rarer + 2))
+    held = today.join(lookup_side(history.tags), "tagid", "left").fillna(0, ["n_tag"])
+    pairs = pairs_within(held, ["ipid"], F.struct("tagid", "n_tag"), max_width=todays_tags.count())
+    surprise = -F.log((F.coalesce("count_ab", F.lit(0)) + 1) / (F.least("a.n_tag", "b.n_tag") + 2))
     rated = (
         pairs.withColumns({"tag_a": F.col("a.tagid"), "tag_b": F.col("b.tagid")})
-        .join(lookup_side(history.pair_counts()), list(PAIR), "left")
+        .join(lookup_side(history.pairs.select(*PAIR, "count_ab")), list(PAIR), "left")
         .groupBy("ipid")
         .agg(F.avg(surprise).alias("mean_surprise"), F.max(surprise).alias("max_surprise"))
     )
-    return today.rows.groupBy("ipid").agg(F.count("*").alias("n_tags")).join(rated, "ipid")
+    return today.groupBy("ipid").agg(F.count("*").alias("n_tags")).join(rated, "ipid")

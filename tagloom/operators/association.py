@@ -6,16 +6,17 @@ hold ``tag_b`` and nAB hold both, support is nAB/N and the two confidences are n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.baskets import PAIR, Baskets
+from tagloom.operators.cooccurrence import count_baskets, count_rows
 from tagloom.operators.pairing import pairs_within
-from tagloom.scratch import lookup_side, materialize
+from tagloom.scratch import materialize
 
+COUNTING_MODES = ("entities", "rows")
 RULE_COLUMNS = (*PAIR, "support", "confidence_ab", "confidence_ba")
 
 
@@ -33,10 +34,17 @@ class Thresholds:
         if self.min_count < 1:
             raise ValueError("the count threshold must be at least 1")
 
-    def is_frequent(self, count: Column | str, n_baskets: Column | str = "n_baskets") -> Column:
+    def is_frequent(self, count: str, n_baskets: Column | str = "n_baskets") -> Column:
         """Whether a count passes the support and count thresholds."""
-        count = F.col(count) if isinstance(count, str) else count
-        return (F.try_divide(count, n_baskets) > self.min_support) & (count >= self.min_count)
+        has_support = F.try_divide(count, n_baskets) > self.min_support
+        return has_support & (F.col(count) >= self.min_count)
+
+    def needed_count(self) -> Column:
+        """A count below which no pair is strong, given one tag's ``n_tag`` and ``n_baskets``."""
+        return F.greatest(
+            F.ceil(F.col("n_tag") * self.min_confidence),
+            F.ceil(F.col("n_baskets") * self.min_support),
+        )
 
     def is_strong(self) -> Column:
         """Whether a row of ``with_metrics`` passes all thresholds."""
@@ -53,12 +61,8 @@ STRONG = Thresholds()
 
 def tag_frequency(pairs: DataFrame) -> DataFrame:
     """Per tag, its rows (``tag_count``) and addresses (``ip_count``), beside ``n_entities``."""
-    baskets = Baskets.of(pairs, counting="rows")
-    return (
-        baskets.rows.groupBy("tagid")
-        .agg(F.sum("n").alias("tag_count"), F.count("*").alias("ip_count"))
-        .withColumn("n_entities", baskets.totals().scalar())
-    )
+    counts = F.count("*").alias("tag_count"), F.count_distinct("ipid").alias("ip_count")
+    return Baskets(pairs).per_tag(*counts).withColumnRenamed("n_baskets", "n_entities")
 
 
 def candidate_pairs(pairs: DataFrame) -> DataFrame:
@@ -76,19 +80,6 @@ def candidate_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def pair_statistics(
-    pair_counts: DataFrame, tag_counts: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Pair counts with ``count_a``, ``count_b`` and ``n_baskets`` from the tag counts."""
-    first = tag_counts.withColumnsRenamed({"tagid": "tag_a", "n_tag": "count_a"})
-    second = tag_counts.withColumnsRenamed({"tagid": "tag_b", "n_tag": "count_b"})
-    return (
-        pair_counts.join(first, [*scope, "tag_a"])
-        .join(second.drop("n_baskets"), [*scope, "tag_b"])
-        .select(*scope, *PAIR, "count_a", "count_b", "count_ab", "n_baskets")
-    )
-
-
 def with_metrics(statistics: DataFrame) -> DataFrame:
     """Turn pair statistics' ``n_baskets`` into unrounded ``support`` and both confidences."""
     together = F.col("count_ab").cast("double")
@@ -103,8 +94,7 @@ def with_metrics(statistics: DataFrame) -> DataFrame:
 
 def rule_metrics(baskets: Baskets) -> DataFrame:
     """Counts and metrics of every pair that occurs together, before any threshold."""
-    tags = lookup_side(baskets.tag_counts())
-    return with_metrics(pair_statistics(baskets.pair_counts(), tags, baskets.scope))
+    return with_metrics(count_baskets(baskets).pairs)
 
 
 def strong_rules(metrics: DataFrame, thresholds: Thresholds = STRONG) -> DataFrame:
@@ -112,22 +102,21 @@ def strong_rules(metrics: DataFrame, thresholds: Thresholds = STRONG) -> DataFra
     return metrics.where(thresholds.is_strong())
 
 
-def mine_rules(baskets: Baskets, thresholds: Thresholds = STRONG) -> DataFrame:
-    """Counts and metrics of the strong pairs, without enumerating those that cannot be strong.
+def mine_rules(
+    baskets: Baskets, thresholds: Thresholds = STRONG, counting: str = "entities"
+) -> DataFrame:
+    """Counts and metrics of the strong pairs.
 
-    A pair is never more frequent than its tags, so rare tags go first. That does not hold when
-    repeats multiply, and so counting rows takes all pairs into account.
+    With ``counting="rows"`` repeats multiply, so that a pair can outnumber its own tags. Ratios may
+    then exceed 1, and no tag can be ruled out for being rare.
     """
-    if baskets.counts_rows:
-        return strong_rules(rule_metrics(baskets), thresholds)
-    tags = lookup_side(baskets.tag_counts().where(thresholds.is_frequent("n_tag")))
-    needed = F.greatest(
-        F.lit(thresholds.min_count),
-        F.ceil(F.col("n_tag") * thresholds.min_confidence),
-        F.ceil(F.col("n_baskets") * thresholds.min_support),
-    )
-    counts = baskets.only(tags).pair_counts_reaching(tags, needed)
-    return strong_rules(with_metrics(pair_statistics(counts, tags, baskets.scope)), thresholds)
+    if counting not in COUNTING_MODES:
+        raise ValueError(f"counting must be one of {COUNTING_MODES}, not {counting!r}")
+    if counting == "rows":
+        counts = count_rows(baskets)
+    else:
+        counts = count_baskets(baskets, thresholds.min_count, thresholds.needed_count())
+    return strong_rules(with_metrics(counts.pairs), thresholds)
 
 
 def both_directions(rules: DataFrame, *carried: str) -> DataFrame:

@@ -1,53 +1,29 @@
-"""Baskets of tags, and the counts that association rules are made of."""
+"""Baskets: the groups within which tags count as occurring together."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.counts import exact_product
-from tagloom.operators import pairing
-from tagloom.scratch import lookup_side, materialize
+from tagloom.scratch import lookup_side
 
-COUNTING_MODES = ("entities", "rows")
 PAIR = ("tag_a", "tag_b")
-MAX_DEFERRED_HOLDERS = 32
+ADDRESS_DAY = ("ipid", "day")
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """One row per basket and ``tagid``; with a multiplicity ``n`` if rows are being counted.
+    """Rows that each put a ``tagid`` in a basket. They may repeat, but hold no nulls.
 
     ``key`` names a basket, such as an address or an address and a day. ``scope`` names populations
-    that are counted apart, such as days or networks. ``max_width`` is a known bound on the number
-    of tags in a basket.
+    that are counted apart, such as days or networks.
     """
 
     rows: DataFrame
     key: tuple[str, ...] = ("ipid",)
     scope: tuple[str, ...] = ()
-    max_width: int | None = None
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        key: Sequence[str] = ("ipid",),
-        scope: Sequence[str] = (),
-        counting: str = "entities",
-    ) -> Baskets:
-        """Reduce rows without nulls to baskets. With ``counting="rows"``, repeats weigh more."""
-        if counting not in COUNTING_MODES:
-            raise ValueError(f"counting must be one of {COUNTING_MODES}, not {counting!r}")
-        columns = [*scope, *key, "tagid"]
-        if counting == "rows":
-            reduced = rows.groupBy(*columns).agg(F.count("*").alias("n"))
-        else:
-            reduced = rows.select(*columns).distinct()
-        return cls(materialize(reduced), tuple(key), tuple(scope))
 
     @property
     def basket_columns(self) -> list[str]:
@@ -59,82 +35,26 @@ class Baskets:
         """The columns that identify a tag within its population."""
         return [*self.scope, "tagid"]
 
-    @property
-    def counts_rows(self) -> bool:
-        """Whether repeats count."""
-        return "n" in self.rows.columns
+    def with_rows(self, rows: DataFrame) -> Baskets:
+        """Other rows, grouped in the same way."""
+        return replace(self, rows=rows)
+
+    def memberships(self) -> DataFrame:
+        """One row per basket and tag."""
+        return self.rows.select(*self.basket_columns, "tagid").distinct()
+
+    def multiplicities(self) -> DataFrame:
+        """One row per basket and tag, with its number of rows ``n``."""
+        return self.rows.groupBy(*self.basket_columns, "tagid").agg(F.count("*").alias("n"))
 
     def totals(self) -> DataFrame:
         """``n_baskets`` per population, including baskets with a single tag."""
         baskets = self.rows.select(*self.basket_columns).distinct()
         return baskets.groupBy(*self.scope).agg(F.count("*").alias("n_baskets"))
 
-    def tag_counts(self) -> DataFrame:
-        """Each tag's count ``n_tag``, beside its population's ``n_baskets``."""
-        n_tag = F.sum("n") if self.counts_rows else F.count("*")
-        counts = self.rows.groupBy(*self.tag_columns).agg(n_tag.alias("n_tag"))
+    def per_tag(self, *aggregates: Column) -> DataFrame:
+        """Aggregates of each tag's rows, beside its population's ``n_baskets``."""
+        tags = self.rows.groupBy(*self.tag_columns).agg(*aggregates)
         if self.scope:
-            return counts.join(lookup_side(self.totals()), list(self.scope))
-        return counts.withColumn("n_baskets", self.totals().scalar())
-
-    def only(self, tags: DataFrame) -> Baskets:
-        """The same baskets with just the tags of a ``lookup_side`` table."""
-        kept = self.rows.join(tags.select(*self.tag_columns), self.tag_columns, "left_semi")
-        widest = tags.groupBy(*self.scope).count().agg(F.max("count")).first()[0]
-        return replace(self, rows=kept, max_width=widest or 0)
-
-    def pairs(self) -> DataFrame:
-        """Each basket's pairs ``tag_a`` > ``tag_b``, with the product ``n`` of their multiplicities."""
-        if self.counts_rows:
-            item, tags = F.struct("tagid", "n"), ("a.tagid", "b.tagid")
-            weight = exact_product(F.col("a.n"), F.col("b.n"))
-        else:
-            item, tags, weight = F.col("tagid"), ("a", "b"), F.lit(1)
-        pairs = pairing.pairs_within(self.rows, self.basket_columns, item, max_width=self.max_width)
-        named = [F.col(tag).alias(name) for tag, name in zip(tags, PAIR)]
-        return pairs.select(*self.basket_columns, *named, weight.alias("n"))
-
-    def pair_counts(self) -> DataFrame:
-        """``count_ab`` for every pair of tags that some basket holds together."""
-        return self.pairs().groupBy(*self.scope, *PAIR).agg(F.sum("n").alias("count_ab"))
-
-    def pair_counts_reaching(self, tags: DataFrame, needed: Column) -> DataFrame:
-        """Exact ``count_ab`` for at least the pairs that reach both tags' ``needed`` count.
-
-        A scanner with a million tags would make half a trillion pairs that nobody else shares.
-        But a pair that needs k baskets is still found when each of its tags withholds its k - 1
-        widest ones (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). The withheld baskets are
-        then only asked about the pairs that were found.
-        """
-        if pairing.fits_one_tile(self.max_width):
-            return self.pair_counts()
-        wide = pairing.oversized_groups(self.rows, self.basket_columns)
-        if wide.isEmpty():
-            return replace(self, max_width=pairing.TILE_SIZE).pair_counts()
-
-        membership = [*self.basket_columns, "tagid"]
-        wide_rows = materialize(self.rows.join(lookup_side(wide), self.basket_columns))
-        widest_first = Window.partitionBy(*self.tag_columns).orderBy(F.desc("width"), *self.key)
-        withheld = lookup_side(
-            wide_rows.withColumn("place", F.row_number().over(widest_first))
-            .where(F.col("place") <= MAX_DEFERRED_HOLDERS)
-            .join(tags, self.tag_columns)
-            .where(F.col("place") < needed)
-            .select(*membership)
-        )
-        rest = replace(self, rows=materialize(self.rows.join(withheld, membership, "left_anti")))
-        found = materialize(rest.pair_counts())
-
-        ends = [F.struct(F.col(one).alias("tagid"), F.col(two).alias("partner"))
-                for one, two in (PAIR, PAIR[::-1])]
-        overlooked = (
-            found.select(*self.scope, *PAIR, F.inline(F.array(*ends)))
-            .join(withheld, self.tag_columns)
-            .withColumn("tagid", F.col("partner"))
-            .join(wide_rows, membership, "left_semi")
-            .select(*self.basket_columns, *PAIR)
-            .distinct()
-            .select(*self.scope, *PAIR, F.lit(1).alias("count_ab"))
-        )
-        both = found.unionByName(overlooked)
-        return both.groupBy(*self.scope, *PAIR).agg(F.sum("count_ab").alias("count_ab"))
+            return tags.join(lookup_side(self.totals()), list(self.scope))
+        return tags.withColumn("n_baskets", self.totals().scalar())

@@ -5,7 +5,7 @@ equi-joins, and their number grows with the logarithm of the graph. Between pass
 up the edges that it happens to hold, which settles most small components at once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.scratch import lookup_side, materialize
-from tagloom.workers import ship_with_tasks
+from tagloom.workers import in_chunks, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -74,7 +74,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded chunk of edges by stars that connect the same nodes."""
-    for chunk in _chunks(batches):
+    for chunk in in_chunks(batches, EDGES_PER_CHUNK):
         names = pc.unique(pa.chunked_array(chunk["node"].chunks + chunk["parent"].chunks)).sort()
         left, right = (pc.index_in(column, names).to_numpy() for column in chunk.columns)
         root = np.arange(len(names))
@@ -84,15 +84,3 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 root = root[root]
         members = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch([names.take(members), names.take(root[members])], chunk.schema)
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, n_edges = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_edges += batch.num_rows
-        if n_edges >= EDGES_PER_CHUNK:
-            yield pa.Table.from_batches(held)
-            held, n_edges = [], 0
-    if n_edges:
-        yield pa.Table.from_batches(held)

@@ -1,7 +1,7 @@
 """How addresses' tags change from day to day.
 
-Rows are reduced to one per key and day before any window runs, so no window holds more rows than
-there are days.
+A key's rows are reduced to its days before they meet in one place, so the calendar bounds every
+array and window here, however busy the address is.
 """
 
 from __future__ import annotations
@@ -12,63 +12,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.tokens import is_tag_code, tag_family, tag_level
+from tagloom.operators.baskets import ADDRESS_DAY, Baskets
+from tagloom.operators.bitsets import Vocabulary
+from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.slices import sightings
 from tagloom.scratch import materialize
 
 
-def consecutive_runs(rows: DataFrame, key: Sequence[str], *extra: Column) -> DataFrame:
-    """Condense rows that are unique per key and ``day`` into runs of consecutive days.
-
-    Gives the key, ``first_day`` and ``last_day`` as text, ``n_days`` and the ``extra`` aggregates.
-    Within a run, the day minus its place in the key's sequence is constant.
-    """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy("day"))
-    return (
-        rows.withColumn("run", F.unix_date("day") - place)
-        .groupBy(*key, "run")
-        .agg(
-            F.min("day").cast("string").alias("first_day"),
-            F.max("day").cast("string").alias("last_day"),
-            F.count("*").alias("n_days"),
-            *extra,
-        )
-        .drop("run")
-    )
+def days_seen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key with the sorted array ``days`` of the distinct ``day``s on which it has rows."""
+    return rows.groupBy(*key).agg(F.sort_array(F.collect_set("day")).alias("days"))
 
 
 def tag_intervals(tags: DataFrame) -> DataFrame:
     """The periods in which each address held each tag; current ones reach the table's last day."""
     seen = sightings(tags)
-    latest_day = seen.agg(F.max("day").cast("string")).scalar()
-    periods = consecutive_runs(seen.distinct(), ["ipid", "tagid"])
-    return periods.withColumn("is_current", F.col("last_day") == latest_day)
+    return _periods(seen).select(
+        "ipid",
+        "tagid",
+        F.col("first").cast("string").alias("first_day"),
+        F.col("last").cast("string").alias("last_day"),
+        (F.datediff("last", "first") + 1).cast("long").alias("n_days"),
+        (F.col("last") == seen.agg(F.max("day")).scalar()).alias("is_current"),
+    )
 
 
 def tag_churn(tags: DataFrame) -> DataFrame:
-    """How many addresses gained, kept and lost each tag, on each day that follows another."""
-    seen_before = F.lag("day").over(Window.partitionBy("ipid", "tagid").orderBy("day"))
-    held = materialize(
-        sightings(tags)
-        .distinct()
-        .withColumn("kept", F.datediff("day", seen_before) == 1)
-        .groupBy("day", "tagid")
-        .agg(F.count("*").alias("n_held"), F.count_if("kept").alias("n_kept"))
-    )
-    held_before = held.select(
-        F.date_add("day", 1).alias("day"), "tagid", F.col("n_held").alias("n_before")
+    """How many addresses gained, kept and lost each tag, on each day that follows another.
+
+    A tag is gained on a period's first day, kept on the others, and lost on the day after it.
+    """
+    day, first, last = F.col("day"), F.col("first"), F.col("last")
+    fates = {"n_gained": day == first, "n_kept": (day > first) & (day <= last), "n_lost": day > last}
+    changes = materialize(
+        _periods(sightings(tags))
+        .groupBy("tagid", first, last)
+        .count()
+        .withColumn("day", F.explode(F.sequence(first, F.date_add(last, 1))))
+        .groupBy(day, "tagid")
+        .agg(*[F.sum(met.cast("int") * F.col("count")).alias(name) for name, met in fates.items()])
     )
-    comparable_days = held.select("day").distinct().intersect(held_before.select("day").distinct())
-    return (
-        held.join(held_before, ["day", "tagid"], "full")
-        .fillna(0)
-        .join(comparable_days, "day", "left_semi")
-        .select(
-            F.col("day").cast("string").alias("dt"),
-            "tagid",
-            (F.col("n_held") - F.col("n_kept")).alias("n_gained"),
-            "n_kept",
-            (F.col("n_before") - F.col("n_kept")).alias("n_lost"),
-        )
+    present = changes.where(F.col("n_gained") + F.col("n_kept") > 0).select(day).distinct()
+    comparable = present.intersect(present.select(F.date_add(day, 1)))
+    return changes.join(comparable, "day", "left_semi").select(
+        day.cast("string").alias("dt"), "tagid", *fates
     )
 
 
@@ -98,3 +85,77 @@ def level_transitions(tags: DataFrame) -> DataFrame:
         "n_moves",
         (F.col("n_moves") / from_origin).alias("share"),
     )
+
+
+def next_day_rules(tags: DataFrame, min_count: int = 5) -> DataFrame:
+    """How often ``tag_before`` on an address is followed by a new ``tag_after`` the next day.
+
+    The unit is a step: two consecutive days on which an address has tags.
+    """
+    seen = sightings(tags)
+    vocabulary = Vocabulary.of(seen)
+    if vocabulary is None:
+        counts = _count_marked_steps(seen, min_count)
+    else:
+        counts = _count_packed_steps(seen, vocabulary, min_count)
+    return counts.select(
+        F.col("tag_a").alias("tag_before"),
+        F.col("tag_b").alias("tag_after"),
+        "count_ab",
+        (F.col("count_ab") / F.col("n_baskets")).alias("support"),
+        (F.col("count_ab") / F.col("count_a")).alias("confidence"),
+    )
+
+
+def _periods(seen: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` day of each run of consecutive days of an address and tag."""
+
+    def without_neighbour(offset: int) -> Column:
+        return F.filter(
+            "days", lambda day, at: ~F.get("days", at + offset).eqNullSafe(F.date_add(day, offset))
+        )
+
+    ends = F.arrays_zip(without_neighbour(-1), without_neighbour(1))
+    held = days_seen(seen, ["ipid", "tagid"])
+    return held.select("ipid", "tagid", F.inline(ends).alias("first", "last"))
+
+
+def _next_day(column: str) -> Column:
+    """A column's value on the address's next calendar day; null if it has no row then."""
+    timeline = Window.partitionBy("ipid").orderBy("day")
+    follows = F.datediff(F.lead("day").over(timeline), "day") == 1
+    return F.when(follows, F.lead(column).over(timeline))
+
+
+def _count_packed_steps(seen: DataFrame, vocabulary: Vocabulary, min_count: int) -> DataFrame:
+    gained = F.zip_with("next", "bits", lambda new, old: new.bitwiseAND(F.bitwise_not(old)))
+    steps = (
+        vocabulary.pack(seen, ADDRESS_DAY)
+        .withColumn("next", _next_day("bits"))
+        .where(F.col("next").isNotNull())
+        .withColumn("gained", gained)
+    )
+    return vocabulary.joint_counts(steps, min_count=min_count, against="gained")
+
+
+def _count_marked_steps(seen: DataFrame, min_count: int) -> DataFrame:
+    """Make each step a basket of the first day's tags, marked ``>``, and new ones, marked ``<``."""
+    steps = (
+        seen.select(*ADDRESS_DAY)
+        .distinct()
+        .withColumn("next", _next_day("day"))
+        .where(F.col("next").isNotNull())
+    )
+    periods = materialize(_periods(seen))
+
+    def marked(mark: str, day: Column) -> DataFrame:
+        return periods.select("ipid", F.concat(F.lit(mark), "tagid").alias("tagid"), day.alias("day"))
+
+    held = marked(">", F.explode(F.sequence("first", "last")))
+    rows = held.unionByName(marked("<", F.date_sub("first", 1)))
+    in_steps = materialize(rows.join(steps, list(ADDRESS_DAY), "left_semi"))
+    return (
+        count_baskets(Baskets(in_steps, ADDRESS_DAY), min_count)
+        .pairs.where(F.col("tag_a").startswith(">") & F.col("tag_b").startswith("<"))
+        .withColumns({tag: F.substr(tag, F.lit(2)) for tag in ("tag_a", "tag_b")})
+    )

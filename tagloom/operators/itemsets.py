@@ -20,7 +20,7 @@ def frequent_sets(pairs: DataFrame, thresholds: Thresholds) -> DataFrame:
     Rare tags are dropped before baskets are gathered, so even a scanner's basket is no larger than
     the set of frequent tags.
     """
-    baskets = Baskets.of(pairs)
+    baskets = Baskets(materialize(pairs.distinct()))
     n_baskets = baskets.totals().first().n_baskets
     counts = baskets.rows.groupBy("tagid").count()
     frequent = lookup_side(counts.where(thresholds.is_frequent("count", F.lit(n_baskets))))
@@ -30,7 +30,7 @@ def frequent_sets(pairs: DataFrame, thresholds: Thresholds) -> DataFrame:
         .agg(F.collect_list("tagid").alias("items"))
         .select("items")
     )
-    # FP-growth rounds its share of the remaining baskets up to a count; the exact test follows.
+    # FP-growth takes a share of the remaining baskets and its ceiling; the exact test follows.
     lowest = max(thresholds.min_count, math.floor(thresholds.min_support * n_baskets))
     share = min(1.0, (lowest - 0.5) / max(transactions.count(), 1))
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

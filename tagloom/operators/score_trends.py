@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagloom.functions.addresses import network_name, network_start
-from tagloom.operators.history import consecutive_runs
+from tagloom.operators.history import days_seen
 from tagloom.operators.profiles import PROFILE_KEY, daily_tokens
 from tagloom.operators.scoring import HIGH_SCORE, eligible_profiles, with_points
 from tagloom.operators.slices import on_real_days
@@ -52,9 +52,21 @@ def high_score_streaks(
     scores: DataFrame, high_score: int = HIGH_SCORE, min_days: int = 3
 ) -> DataFrame:
     """Runs of consecutive days on which an address scores high, with their ``peak_score``."""
-    high = scores.where(F.col("score") >= high_score).withColumn("day", _day())
-    streaks = consecutive_runs(high, ["ip"], F.max("score").alias("peak_score"))
-    return streaks.where(F.col("n_days") >= min_days)
+    # Within a streak, the day minus its place among the address's high days is constant.
+    streak = F.unix_date(_day()) - F.row_number().over(_own_days())
+    return (
+        scores.where(F.col("score") >= high_score)
+        .withColumn("streak", streak)
+        .groupBy("ip", "streak")
+        .agg(
+            F.min(_day()).cast("string").alias("first_day"),
+            F.max(_day()).cast("string").alias("last_day"),
+            F.count("*").alias("n_days"),
+            F.max("score").alias("peak_score"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("streak")
+    )
 
 
 def trailing_scores(tags: DataFrame, scorecard: DataFrame, days: int = 7) -> DataFrame:
@@ -63,10 +75,12 @@ def trailing_scores(tags: DataFrame, scorecard: DataFrame, days: int = 7) -> Dat
     A sighting stands for its token only until the token is seen again, so each token counts once
     per window. That lets sightings be summed per address and day before they fan out to windows.
     """
-    tokens = daily_tokens(tags).select("ip", "token", _day().alias("day")).distinct()
-    seen_again = F.lead("day").over(Window.partitionBy("ip", "token").orderBy("day"))
-    lasting = with_points(
-        tokens.withColumn("lasts", F.coalesce(F.datediff(seen_again, "day"), F.lit(days))), scorecard
+    tokens = days_seen(daily_tokens(tags).withColumn("day", _day()), ["ip", "token"])
+    until_seen_again = F.datediff(F.get("days", F.col("place") + 1), "day")
+    lasting = (
+        with_points(tokens, scorecard)
+        .select("*", F.posexplode("days").alias("place", "day"))
+        .withColumn("lasts", F.coalesce(until_seen_again, F.lit(days)))
     )
 
     def share_of_window(offset: int) -> Column:
@@ -80,6 +94,7 @@ def trailing_scores(tags: DataFrame, scorecard: DataFrame, days: int = 7) -> Dat
     shares = (
         lasting.groupBy("ip", "day")
         .agg(F.array(*map(share_of_window, range(days))).alias("shares"))
+        .repartition("ip")
         .select("ip", F.inline_outer("shares"))
     )
     windows = eligible_profiles(
@@ -145,5 +160,5 @@ def _day() -> Column:
     return F.col("tag_time").try_cast("date")
 
 
-def _own_days():
+def _own_days() -> WindowSpec:
     return Window.partitionBy("ip").orderBy(F.unix_date(_day()))

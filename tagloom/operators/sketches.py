@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.association import Thresholds, mine_rules
-from tagloom.operators.baskets import PAIR, Baskets
+from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
 from tagloom.operators.slices import between_days, on_real_days, sightings, tagged
 
 # 2**14 HyperLogLog registers: at most 16 KiB per summary, and a standard error of 0.8%.
@@ -102,5 +102,5 @@ def sampled_pair_support(
     n_baskets = seen.agg(F.approx_count_distinct("ticket")).first()[0]
     if n_baskets > sample_baskets:
         seen = seen.where(F.abs(F.col("ticket") / 2.0**63) < sample_baskets / n_baskets)
-    pairs = mine_rules(Baskets.of(seen, ["ipid", "day"]), Thresholds(min_support, 0))
+    pairs = mine_rules(Baskets(seen, ADDRESS_DAY), Thresholds(min_support, 0))
     return pairs.select(*PAIR, F.col("support").alias("est_support"))

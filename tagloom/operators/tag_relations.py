@@ -1,4 +1,4 @@
-"""Questions about tags that pair counts answer: drift, sequence, exclusion and likely gaps."""
+"""Questions about tags that pair counts answer: drift, affinity, exclusion and likely gaps."""
 
 from __future__ import annotations
 
@@ -13,13 +13,13 @@ from tagloom.operators.association import (
     Thresholds,
     both_directions,
     mine_rules,
-    pair_statistics,
     with_metrics,
 )
-from tagloom.operators.baskets import PAIR, Baskets
+from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
+from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.pairing import spread
 from tagloom.operators.slices import between_days, sightings
-from tagloom.scratch import lookup_side, materialize
+from tagloom.scratch import lookup_side
 
 _SHARDS_PER_MAGNITUDE = 16
 
@@ -34,17 +34,14 @@ def rule_drift(
     """
     is_new = F.col("day") > F.lit(shift_day(last_day, -days)).cast("date")
     seen = sightings(between_days(tags, shift_day(last_day, 1 - 2 * days), checked_day(last_day)))
-    baskets = Baskets.of(seen.withColumn("is_new", is_new), ["ipid", "day"], ["is_new"])
+    baskets = Baskets(seen.withColumn("is_new", is_new), ADDRESS_DAY, ("is_new",))
     ever_frequent = F.bool_or(thresholds.is_frequent("n_tag")).over(Window.partitionBy("tagid"))
-    tag_counts = lookup_side(
-        baskets.tag_counts().withColumn("keep", ever_frequent).where("keep").drop("keep")
-    )
-    pair_counts = baskets.only(tag_counts).pair_counts()
-    metrics = with_metrics(pair_statistics(pair_counts, tag_counts, baskets.scope))
+    needed = F.when(ever_frequent, 1).otherwise(F.col("n_tag") + 1)
+    metrics = with_metrics(count_baskets(baskets, needed=needed).pairs)
 
-    periods = {"old": ~F.col("is_new"), "new": F.col("is_new")}
+    periods, is_strong = {"old": ~F.col("is_new"), "new": F.col("is_new")}, thresholds.is_strong()
     compared = metrics.groupBy(*PAIR).agg(
-        *[F.bool_or(within & thresholds.is_strong()).alias(name) for name, within in periods.items()],
+        *[F.bool_or(within & is_strong).alias(name) for name, within in periods.items()],
         *[
             F.max(F.when(within, F.col("support")).otherwise(0.0)).alias(f"{name}_support")
             for name, within in periods.items()
@@ -65,7 +62,7 @@ def network_rules(tags: DataFrame, thresholds: Thresholds, prefix_len: int = 16)
         .withColumn("ip_long", ipv4_to_long("ipid"))
         .withColumn("network", start)
     )
-    rules = mine_rules(Baskets.of(located, ["ipid", "day"], ["network"]), thresholds)
+    rules = mine_rules(Baskets(located, ADDRESS_DAY, ("network",)), thresholds)
     return rules.withColumn("network", network_name(F.col("network"), F.lit(prefix_len)))
 
 
@@ -91,9 +88,9 @@ def exclusive_pairs(baskets: Baskets, min_expected: int = 5, shortfall: int = 5)
     their count, so each meets only those common enough to be expected with it.
     """
     n_tag, n_baskets = F.col("n_tag"), F.col("n_baskets")
-    counts = materialize(baskets.tag_counts())
-    most_common = counts.agg(F.max("n_tag")).scalar()
-    eligible = counts.where(exact_product(n_tag, most_common) >= min_expected * n_baskets)
+    counts = count_baskets(baskets)
+    most_common = counts.tags.agg(F.max("n_tag")).scalar()
+    eligible = counts.tags.where(exact_product(n_tag, most_common) >= min_expected * n_baskets)
 
     def magnitude(count: Column) -> Column:
         return F.floor(F.log2(count))
@@ -119,48 +116,13 @@ def exclusive_pairs(baskets: Baskets, min_expected: int = 5, shortfall: int = 5)
         .withColumn("tag_b", F.least("rarer.tagid", "commoner.tagid"))
     )
     return (
-        expected.join(baskets.only(lookup_side(eligible)).pair_counts(), list(PAIR), "left")
+        expected.join(counts.pairs.select(*PAIR, "count_ab"), list(PAIR), "left")
         .fillna(0, ["count_ab"])
         .where(exact_product(F.col("count_ab") * shortfall, n_baskets) < product)
         .select(*PAIR, "count_ab", (product.cast("double") / n_baskets).alias("expected"))
     )
 
 
-def next_day_rules(tags: DataFrame, min_count: int = 5) -> DataFrame:
-    """How often ``tag_before`` on an address is followed by a new ``tag_after`` the next day.
-
-    A basket is a step: two consecutive days on which an address has tags. It holds the first day's
-    tags marked with ``<`` and the second day's new tags marked with ``>``, which sorts later.
-    """
-    held = materialize(sightings(tags).distinct())
-    active = held.select("ipid", "day").distinct()
-    next_active = F.lead("day").over(Window.partitionBy("ipid").orderBy("day"))
-    steps = active.withColumn("gap", F.datediff(next_active, "day")).where(F.col("gap") == 1)
-
-    seen_before = F.lag("day").over(Window.partitionBy("ipid", "tagid").orderBy("day"))
-    gained = held.withColumn("gap", F.datediff("day", seen_before)).where(
-        ~F.col("gap").eqNullSafe(1)
-    )
-    marked = held.withColumn("tagid", F.concat(F.lit("<"), "tagid")).unionByName(
-        gained.select(
-            "ipid", F.concat(F.lit(">"), "tagid").alias("tagid"), F.date_sub("day", 1).alias("day")
-        )
-    )
-    step_key = ("ipid", "day")
-    baskets = Baskets(materialize(marked.join(steps, list(step_key), "left_semi")), step_key)
-    return (
-        mine_rules(baskets, Thresholds(0, 0, min_count))
-        .where(F.col("tag_a").startswith(">") & F.col("tag_b").startswith("<"))
-        .select(
-            F.substr("tag_b", F.lit(2)).alias("tag_before"),
-            F.substr("tag_a", F.lit(2)).alias("tag_after"),
-            "count_ab",
-            "support",
-            F.col("confidence_ba").alias("confidence"),
-        )
-    )
-
-
 def missing_tags(baskets: Baskets, thresholds: Thresholds = STRONG) -> DataFrame:
     """Tags that a basket lacks although a strong rule ties them to one it holds.
 
@@ -169,9 +131,10 @@ def missing_tags(baskets: Baskets, thresholds: Thresholds = STRONG) -> DataFrame
     rules = lookup_side(both_directions(mine_rules(baskets, thresholds), *baskets.scope))
     suggestion = [*baskets.basket_columns, "other"]
     best = F.min(F.struct((-F.col("confidence")).alias("doubt"), "tagid", "confidence"))
+    held = baskets.memberships()
     return (
-        baskets.rows.join(rules, baskets.tag_columns)
-        .join(baskets.rows.withColumnRenamed("tagid", "other"), suggestion, "left_anti")
+        held.join(rules, baskets.tag_columns)
+        .join(held.withColumnRenamed("tagid", "other"), suggestion, "left_anti")
         .groupBy(*suggestion)
         .agg(best.alias("best"))
         .select(
@@ -184,13 +147,11 @@ def missing_tags(baskets: Baskets, thresholds: Thresholds = STRONG) -> DataFrame
 
 
 def pair_holders(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """The evidence for chosen pairs: the baskets that hold both tags, and what each adds (``n``)."""
-    weight = F.col("n") if baskets.counts_rows else F.lit(1).cast("long")
+    """The evidence for chosen pairs: the baskets with both tags, and their rows' product ``n``."""
+    held = baskets.multiplicities()
 
     def holding(tag: str) -> DataFrame:
-        return baskets.rows.select(
-            *baskets.basket_columns, F.col("tagid").alias(tag), weight.alias(f"n_{tag}")
-        )
+        return held.withColumnsRenamed({"tagid": tag, "n": f"n_{tag}"})
 
     return (
         holding("tag_a")

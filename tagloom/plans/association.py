@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.jobs.association import backfill_rules, mine_day
 from tagloom.operators import association, itemsets, linkage, similarity, sketches, tag_relations
 from tagloom.operators.association import STRONG, Thresholds
-from tagloom.operators.baskets import Baskets
+from tagloom.operators.baskets import ADDRESS_DAY, Baskets
+from tagloom.operators.history import next_day_rules
 from tagloom.operators.slices import entity_tag_pairs, pairs_of_day, sightings
 from tagloom.plans import REPORT_DAY, WEEK_START
 from tagloom.scratch import scratch_path
@@ -62,7 +63,7 @@ def candidate_tag_pairs(spark: SparkSession, data_dir: str, day: str = WEEK_STAR
 
 def rule_metrics(spark: SparkSession, data_dir: str, day: str = WEEK_START) -> DataFrame:
     """Support and confidences of all pairs that occur on a day, for choosing thresholds."""
-    return association.rule_metrics(Baskets.of(_day_pairs(spark, data_dir, day)))
+    return association.rule_metrics(Baskets(_day_pairs(spark, data_dir, day)))
 
 
 def rule_drift(spark: SparkSession, data_dir: str, last_day: str = REPORT_DAY) -> DataFrame:
@@ -88,31 +89,31 @@ def wide_vocabulary_rules(
 ) -> DataFrame:
     """Mine strong pairs among very many rare tags, of any table's entities, scanners included."""
     rows = Tables(spark, data_dir).read(table, {entity_column: "string", tag_column: "string"})
-    baskets = Baskets.of(entity_tag_pairs(rows, entity_column, tag_column))
+    baskets = Baskets(entity_tag_pairs(rows, entity_column, tag_column))
     return association.mine_rules(baskets, thresholds).drop("count_a", "count_b")
 
 
 def related_tags_top(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List the tags most strongly tied to each tag, as leads for an investigation."""
-    return tag_relations.related_tags(Baskets.of(_traits(spark, data_dir)), places)
+    return tag_relations.related_tags(Baskets(_traits(spark, data_dir)), places)
 
 
 def exclusive_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find common tags that share an address's day far less often than chance would have it."""
-    baskets = Baskets.of(sightings(Tables(spark, data_dir).tags()), ["ipid", "day"])
+    baskets = Baskets(sightings(Tables(spark, data_dir).tags()), ADDRESS_DAY)
     return tag_relations.exclusive_pairs(baskets)
 
 
 def next_day_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which tags announce which new tags on the following day."""
-    return tag_relations.next_day_rules(Tables(spark, data_dir).tags())
+    return next_day_rules(Tables(spark, data_dir).tags())
 
 
 def missing_tag_suggestions(
     spark: SparkSession, data_dir: str, day: str = WEEK_START, thresholds: Thresholds = STRONG
 ) -> DataFrame:
     """Suggest tags that an address probably lacks by mistake, going by the day's strong rules."""
-    return tag_relations.missing_tags(Baskets.of(_day_pairs(spark, data_dir, day)), thresholds)
+    return tag_relations.missing_tags(Baskets(_day_pairs(spark, data_dir, day)), thresholds)
 
 
 def approx_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def rule_tag_clusters(
     spark: SparkSession, data_dir: str, day: str = WEEK_START, thresholds: Thresholds = STRONG
 ) -> DataFrame:
     """Group the tags that chains of strong rules join, which points to redundant tags."""
-    baskets = Baskets.of(_day_pairs(spark, data_dir, day))
+    baskets = Baskets(_day_pairs(spark, data_dir, day))
     return linkage.rule_clusters(association.mine_rules(baskets, thresholds))
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tagloom.functions import addresses, tokens
 from tagloom.operators import association, profiles, scoring, slices
 from tagloom.operators.association import STRONG, Thresholds
-from tagloom.operators.baskets import Baskets
+from tagloom.operators.baskets import PAIR, Baskets
+from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.tag_relations import pair_holders
 from tagloom.plans import REPORT_DAY, WEEK_START
 from tagloom.plans.tags import CATALOG_TABLE
-from tagloom.scratch import lookup_side, scratch_path
+from tagloom.scratch import scratch_path
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import catalog
 from tagloom.sources.tables import Tables
@@ -144,38 +145,40 @@ def entity_tag_pairs(spark: SparkSession, data_dir: str, day: str = WEEK_START)
 
 def entity_baskets(spark: SparkSession, data_dir: str, day: str = WEEK_START) -> DataFrame:
     """Each address's sorted ``tags`` of a day, and in step with them their numbers of rows."""
-    baskets = Baskets.of(entity_tag_pairs(spark, data_dir, day), counting="rows")
+    held = _baskets(spark, data_dir, day).multiplicities()
     items = F.sort_array(F.collect_list(F.struct("tagid", "n")))
-    return baskets.rows.groupBy("ipid").agg(items["tagid"].alias("tags"), items["n"].alias("n_rows"))
+    return held.groupBy("ipid").agg(items["tagid"].alias("tags"), items["n"].alias("n_rows"))
 
 
 def entity_count(spark: SparkSession, data_dir: str, day: str = WEEK_START) -> DataFrame:
     """The number of addresses that a day's supports are divided by."""
-    pairs = entity_tag_pairs(spark, data_dir, day)
-    return Baskets(pairs).totals().withColumnRenamed("n_baskets", "n_entities")
+    return _baskets(spark, data_dir, day).totals().withColumnRenamed("n_baskets", "n_entities")
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str, day: str = WEEK_START) -> DataFrame:
     """How many of a day's addresses hold each pair of tags."""
-    return Baskets.of(entity_tag_pairs(spark, data_dir, day)).pair_counts()
+    return pair_statistics(spark, data_dir, day).select(*PAIR, "count_ab")
 
 
 def pair_statistics(spark: SparkSession, data_dir: str, day: str = WEEK_START) -> DataFrame:
     """The four counts behind each pair's support and confidences."""
-    baskets = Baskets.of(entity_tag_pairs(spark, data_dir, day))
-    return association.pair_statistics(baskets.pair_counts(), lookup_side(baskets.tag_counts()))
+    return count_baskets(_baskets(spark, data_dir, day)).pairs
 
 
 def strong_rules(
     spark: SparkSession, data_dir: str, day: str = WEEK_START, thresholds: Thresholds = STRONG
 ) -> DataFrame:
     """A day's strong pairs, with the counts that the stored rules leave out."""
-    return association.mine_rules(Baskets.of(entity_tag_pairs(spark, data_dir, day)), thresholds)
+    return association.mine_rules(_baskets(spark, data_dir, day), thresholds)
 
 
 def basket_tag_pairs(
     spark: SparkSession, data_dir: str, day: str = WEEK_START, thresholds: Thresholds = STRONG
 ) -> DataFrame:
     """The addresses behind each strong pair, with what each would add if rows were counted."""
-    baskets = Baskets.of(entity_tag_pairs(spark, data_dir, day), counting="rows")
-    return pair_holders(baskets, association.mine_rules(Baskets(baskets.rows.drop("n")), thresholds))
+    baskets = _baskets(spark, data_dir, day)
+    return pair_holders(baskets, association.mine_rules(baskets, thresholds))
+
+
+def _baskets(spark: SparkSession, data_dir: str, day: str) -> Baskets:
+    return Baskets(entity_tag_pairs(spark, data_dir, day))

@@ -9,12 +9,11 @@ from tagloom.operators.association import (
     RULE_COLUMNS,
     STRONG,
     Thresholds,
-    pair_statistics,
     strong_rules,
     with_metrics,
 )
-from tagloom.operators.baskets import PAIR
-from tagloom.operators.pairing import pairs_within
+from tagloom.operators.baskets import PAIR, Baskets
+from tagloom.operators.cooccurrence import count_baskets, pair_statistics
 from tagloom.operators.slices import tagged
 from tagloom.scratch import lookup_side, materialize
 from tagloom.sinks.output_table import OutputTable
@@ -90,13 +89,16 @@ class RunningRules(StreamJob):
             for name in PAIR:
                 stored = stored.join(tags.toDF(name), name, "left_semi")
             counts = counts.unionByName(stored)
-        item = F.struct("tagid", "is_new")
-        fresh = (
-            pairs_within(baskets.join(tags, "tagid"), ["ipid"], item, max_width=tags.count())
-            .where(F.col("a.is_new") | F.col("b.is_new"))
-            .select("a.tagid", "b.tagid", F.lit(1))
-        )
-        return counts.union(fresh).groupBy(*PAIR).agg(F.sum("n").alias("count_ab"))
+        changes = _pair_changes(baskets.join(tags, "tagid"))
+        return counts.unionByName(changes).groupBy(*PAIR).agg(F.sum("n").alias("count_ab"))
+
+
+def _pair_changes(held: DataFrame) -> DataFrame:
+    """What new tags add, as rows of ``n``: the baskets' pairs with them, less those without."""
+    signs = F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1]))
+    versions = materialize(held).withColumn("sign", F.explode(signs))
+    pairs = count_baskets(Baskets(versions, scope=("sign",))).pairs
+    return pairs.select(*PAIR, (F.col("sign") * F.col("count_ab")).alias("n"))
 
 
 def _summed_per_tag(counts: DataFrame) -> DataFrame:

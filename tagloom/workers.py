@@ -1,12 +1,28 @@
 """Support for the few functions that run in Python on the executors."""
 
-from __future__ import annotations
-
 import sys
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside each task, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """A task's batches joined into tables of about ``n_rows`` rows, none of them empty."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held >= n_rows:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
+ship_with_tasks(__name__)
