@@ -21,7 +21,6 @@ from tagloom.plans.registry import named_queries
 from tagloom.scratch import clear_scratch
 from tagloom.session import build_session
 from tagloom.sinks.index_requests import DeliveryError
-from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.sources.scorecard import default_scorecard
 from tagloom.sources.tables import read_table
@@ -54,6 +53,8 @@ JOBS = {
     "classify": learning.classify_addresses,
     "cluster": learning.cluster_day,
     "forecast": learning.forecast_new_tags,
+    "embed-tags": learning.write_tag_embeddings,
+    "nearest-tags": learning.find_nearest_tags,
     "folders": upkeep.list_output_folders,
 }
 
@@ -72,6 +73,7 @@ STREAMS = {
 _TABLES = {
     "tags": schemas.TAGS,
     "tag_feed": schemas.TAG_FEED,
+    "entity_tags": schemas.ENTITY_TAGS,
     "scorecard": schemas.SCORECARD,
     "records": schemas.INDEX_RECORDS,
     "verdicts": schemas.VERDICTS,
@@ -88,6 +90,7 @@ def _day(text: str) -> str:
 _OPTIONS = {
     "tags": {"help": "table of ipid, tagid, tagweight and dt"},
     "tag_feed": {"help": "tag table that also has loaded_at"},
+    "entity_tags": {"help": "table of ipid and tagid"},
     "scorecard": {"help": "table of tagid and points (default: built in)", "required": False},
     "records": {"help": "table of record_id, doc_id, doc and updated_at"},
     "verdicts": {"help": "table of verdict_id, ipid, malicious and decided_at"},

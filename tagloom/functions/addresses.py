@@ -57,7 +57,7 @@ def in_ranges(number: Column, ranges: tuple[AddressRange, ...]) -> Column:
 
 def network_start(number: Column, prefix_len: int) -> Column:
     """The first address of the network of that prefix length around an address number."""
-    return number - number % 2 ** (32 - prefix_len)
+    return number.bitwiseAND(-(2 ** (32 - prefix_len)))
 
 
 def network_name(start: Column, prefix_len: Column) -> Column:

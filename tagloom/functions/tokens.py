@@ -49,3 +49,9 @@ def tag_family(tagid: Column | str) -> Column:
 def tag_level(tagid: Column | str) -> Column:
     """The three digits after a tag code's underscore."""
     return F.substring(tagid, 9, 3)
+
+
+def set_fingerprint(tagid: Column | str) -> Column:
+    """An aggregate of distinct tags: their ``size`` and 128 hashed bits, made without a list."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), tagid)).alias(f"half_{seed}") for seed in (1, 2)]
+    return F.struct(F.count("*").alias("size"), *halves)

@@ -40,8 +40,9 @@ def backfill_rules(
     """Mine every day that the day-partitioned rule table lacks, and those to be redone."""
 
     def compute(rows: DataFrame) -> DataFrame:
-        baskets = Baskets(tagged(rows), scope=("dt",))
-        return mine_rules(baskets, thresholds).select("dt", *RULE_COLUMNS)
+        baskets = Baskets(tagged(rows), ("ipid", "dt"), population=F.col("dt"))
+        rules = mine_rules(baskets, thresholds)
+        return rules.select(F.col("population").alias("dt"), *RULE_COLUMNS)
 
     table = OutputTable(tags.sparkSession, output, "dt")
     return backfill(table, tags, compute, redo, days_per_step)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.days import checked_day
 from tagloom.models import logistic
 from tagloom.models.clusters import cluster_profiles
+from tagloom.models.embeddings import embed_tags, nearest_tags
 from tagloom.models.forecast import count_hits, forecast_tags
 from tagloom.operators.slices import entity_tag_pairs, on_day, on_real_days
 from tagloom.scratch import materialize
@@ -76,6 +77,17 @@ def forecast_new_tags(
     return stored
 
 
+def write_tag_embeddings(entity_tags: DataFrame, output: str, dimensions: int = 32) -> DataFrame:
+    """Learn a short vector for each tag from the addresses that share it, and store the vectors."""
+    vectors = embed_tags(entity_tag_pairs(entity_tags), dimensions)
+    return OutputTable(entity_tags.sparkSession, output).replace(vectors)
+
+
+def find_nearest_tags(spark: SparkSession, embeddings: str, tag: str, places: int = 10) -> DataFrame:
+    """List the tags whose stored vectors lie closest to one tag's."""
+    return nearest_tags(OutputTable(spark, embeddings).read(), tag, places)
+
+
 def _report(spark: SparkSession, output: str, **figures: float | None) -> None:
     _log.info("model quality: %s", figures)
     columns = [F.lit(figure).cast("double").alias(name) for name, figure in figures.items()]

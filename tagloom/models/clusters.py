@@ -34,7 +34,8 @@ def cluster_profiles(tags: DataFrame, scorecard: DataFrame, k: int = 8, seed: in
     else:
         vectors = weighted_vectors(profiles.select("features"), vocabulary(scorecard, "tagid"))
         estimator = KMeans(featuresCol="vector", weightCol="weight", predictionCol="cluster_id")
-        model = estimator.setParams(k=k, seed=seed, maxIter=300, tol=1e-9).fit(vectors)
+        # Unlike the block solver, the row solver copes with fewer than k different points.
+        model = estimator.setParams(k=k, seed=seed, maxIter=300, tol=1e-9, solver="row").fit(vectors)
         points = materialize(model.transform(vectors).drop("vector"))
 
     centres = lookup_side(_centres(points))

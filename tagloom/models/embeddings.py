@@ -21,18 +21,19 @@ ship_with_tasks(__name__)
 
 def embed_tags(pairs: DataFrame, dimensions: int = 32, steps: int = 2) -> DataFrame:
     """Each ``tagid`` with its ``n_ips`` and a unit-length ``vector``; dot products are cosines."""
-    graph = TagGraph(pairs)
+    graph = TagGraph.of(pairs)
     axes = [f"x{axis}" for axis in range(dimensions)]
 
     def averaged(received: GroupedData) -> DataFrame:
         return received.agg(*[F.avg(axis).alias(axis) for axis in axes])
 
-    seeded = graph.edges.withColumns({axis: _noise(axis) for axis in axes})
-    tags = materialize(averaged(seeded.groupBy("tagid", "n_ips")))
+    seeds = graph.addresses.withColumns({axis: _noise(axis) for axis in axes})
+    tags = materialize(averaged(graph.to_tags(seeds, axes)))
     for _ in range(steps):
         tags = materialize(averaged(graph.to_tags(averaged(graph.to_addresses(tags, axes)), axes)))
-    vectors = tags.select("tagid", "n_ips", F.array(*axes).alias("vector"))
-    return _whitened(vectors, _second_moments(vectors, dimensions))
+    vectors = tags.select("tag", "n_ips", F.array(*axes).alias("vector"))
+    embedded = _rescaled(vectors, _second_moments(vectors, dimensions), n_passes=2 * steps + 1)
+    return embedded.join(graph.tags.drop("n_ips"), "tag").select("tagid", "n_ips", "vector")
 
 
 def nearest_tags(embeddings: DataFrame, tagid: str, places: int = 10) -> DataFrame:
@@ -72,11 +73,16 @@ def _second_moments(vectors: DataFrame, dimensions: int) -> np.ndarray:
     return moments.reshape(dimensions, dimensions)
 
 
-def _whitened(vectors: DataFrame, moments: np.ndarray) -> DataFrame:
-    """Give all directions equal weight, then scale each vector to length one."""
+def _rescaled(vectors: DataFrame, moments: np.ndarray, n_passes: int) -> DataFrame:
+    """Weigh each direction by its share of co-occurrence, then scale each vector to length one.
+
+    Every pass has multiplied a direction by its singular value. Keeping two of these factors stops
+    the strongest directions from drowning the rest, without lifting mere noise to their level.
+    """
     strengths, directions = np.linalg.eigh(moments)
     real = strengths > strengths.max() * 1e-12
-    transform = (directions[:, real] / np.sqrt(strengths[real])) @ directions[:, real].T
+    weights = strengths[real] ** (1 / n_passes - 1 / 2)
+    transform = (directions[:, real] * weights) @ directions[:, real].T
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

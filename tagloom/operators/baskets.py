@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +13,27 @@ PAIR = ("tag_a", "tag_b")
 ADDRESS_DAY = ("ipid", "day")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Baskets:
     """Rows that each put a ``tagid`` in a basket. They may repeat, but hold no nulls.
 
-    ``key`` names a basket, such as an address or an address and a day. ``scope`` names populations
-    that are counted apart, such as days or networks.
+    ``key`` names a basket, such as an address or an address and a day. ``population`` is an
+    expression over the key, such as its day or network, whose values are counted apart. It is
+    evaluated after rows have been merged, and appears in results as the column ``population``.
     """
 
     rows: DataFrame
     key: tuple[str, ...] = ("ipid",)
-    scope: tuple[str, ...] = ()
+    population: Column | None = None
+
+    @property
+    def scope(self) -> list[str]:
+        """The column of the population, if there is one."""
+        return [] if self.population is None else ["population"]
 
     @property
     def basket_columns(self) -> list[str]:
-        """The columns that identify a basket."""
+        """The columns that describe a basket."""
         return [*self.scope, *self.key]
 
     @property
@@ -35,26 +41,33 @@ class Baskets:
         """The columns that identify a tag within its population."""
         return [*self.scope, "tagid"]
 
+    def with_population(self, keyed: DataFrame) -> DataFrame:
+        """Add the population to rows that have the key, unless they have it already."""
+        if self.population is None or "population" in keyed.columns:
+            return keyed
+        return keyed.withColumn("population", self.population)
+
     def with_rows(self, rows: DataFrame) -> Baskets:
         """Other rows, grouped in the same way."""
-        return replace(self, rows=rows)
+        return Baskets(rows, self.key, self.population)
 
     def memberships(self) -> DataFrame:
         """One row per basket and tag."""
-        return self.rows.select(*self.basket_columns, "tagid").distinct()
+        return self.with_population(self.rows.select(*self.key, "tagid").distinct())
 
     def multiplicities(self) -> DataFrame:
         """One row per basket and tag, with its number of rows ``n``."""
-        return self.rows.groupBy(*self.basket_columns, "tagid").agg(F.count("*").alias("n"))
+        counted = self.rows.groupBy(*self.key, "tagid").agg(F.count("*").alias("n"))
+        return self.with_population(counted)
 
     def totals(self) -> DataFrame:
         """``n_baskets`` per population, including baskets with a single tag."""
-        baskets = self.rows.select(*self.basket_columns).distinct()
+        baskets = self.with_population(self.rows.select(*self.key).distinct())
         return baskets.groupBy(*self.scope).agg(F.count("*").alias("n_baskets"))
 
     def per_tag(self, *aggregates: Column) -> DataFrame:
         """Aggregates of each tag's rows, beside its population's ``n_baskets``."""
-        tags = self.rows.groupBy(*self.tag_columns).agg(*aggregates)
+        tags = self.with_population(self.rows).groupBy(*self.tag_columns).agg(*aggregates)
         if self.scope:
-            return tags.join(lookup_side(self.totals()), list(self.scope))
+            return tags.join(lookup_side(self.totals()), self.scope)
         return tags.withColumn("n_baskets", self.totals().scalar())

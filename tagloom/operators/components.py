@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.scratch import lookup_side, materialize
+from tagloom.scratch import as_scratch_table, lookup_side, materialize
 from tagloom.workers import in_chunks, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
         links = materialize(links.distinct().mapInArrow(_contract, links.schema))
         if _are_stars(links):
             break
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(as_scratch_table(_large_star(links)))
 
     sizes = lookup_side(links.groupBy("parent").agg((F.count("*") + 1).alias("size")))
     centres = links.select(F.col("parent").alias("node"), "parent").distinct()

@@ -28,7 +28,7 @@ _MAX_WITHHELD = 256
 
 @dataclass(frozen=True)
 class Counts:
-    """Counts within each scope of some baskets.
+    """Counts within each population of some baskets.
 
     ``tags`` has ``tagid``, ``n_tag`` and ``n_baskets``. ``pairs`` has ``tag_a`` > ``tag_b`` with
     ``count_a``, ``count_b``, ``count_ab`` and ``n_baskets``, for pairs that occur together.
@@ -41,13 +41,12 @@ class Counts:
 def count_baskets(baskets: Baskets, min_count: int = 1, needed: Column | None = None) -> Counts:
     """How many baskets hold each tag and each pair.
 
-    Counts below ``min_count``, or below what ``needed`` works out from a tag's ``n_tag`` and
-    ``n_baskets``, are of no use to the caller and may be left out.
+    Counts below ``min_count`` are left out. ``needed`` works out, from a tag's ``n_tag`` and
+    ``n_baskets``, a count below which its pairs are of no use, and these may be left out too.
     """
     vocabulary = Vocabulary.of(baskets.rows)
     if vocabulary is None:
-        floor = F.lit(min_count)
-        return _count_open_vocabulary(baskets, floor if needed is None else F.greatest(floor, needed))
+        return _count_open_vocabulary(baskets, min_count, F.lit(1) if needed is None else needed)
     cells = materialize(_joint_counts(baskets, vocabulary, min_count))
     is_tag = F.col("tag_a") == F.col("tag_b")
     tags = cells.where(is_tag).select(
@@ -80,11 +79,12 @@ def pair_statistics(together: DataFrame, tags: DataFrame, scope: Sequence[str] =
 
 
 def _joint_counts(baskets: Baskets, vocabulary: Vocabulary, min_count: int = 1) -> DataFrame:
-    packed = vocabulary.pack(baskets.rows, baskets.basket_columns)
+    packed = baskets.with_population(vocabulary.pack(baskets.rows, baskets.key))
     return vocabulary.joint_counts(packed, baskets.scope, min_count)
 
 
-def _count_open_vocabulary(baskets: Baskets, needed: Column) -> Counts:
+def _count_open_vocabulary(baskets: Baskets, min_count: int, needed: Column) -> Counts:
+    needed = F.greatest(needed, F.lit(min_count))
     held = baskets.with_rows(materialize(baskets.memberships()))
     all_tags = held.per_tag(F.count("*").alias("n_tag")).withColumn("needed", needed)
     tags = lookup_side(all_tags.where(F.col("n_tag") >= F.col("needed")))
@@ -94,7 +94,8 @@ def _count_open_vocabulary(baskets: Baskets, needed: Column) -> Counts:
         together = _count_sparing_wide_baskets(held.with_rows(kept))
     else:
         together = _joint_counts(held, vocabulary).where(F.col("tag_a") != F.col("tag_b"))
-    return Counts(tags.drop("needed"), pair_statistics(together, tags, held.scope))
+    often = together.where(F.col("count_ab") >= min_count)
+    return Counts(tags.drop("needed"), pair_statistics(often, tags, held.scope))
 
 
 def _count_sparing_wide_baskets(held: Baskets) -> DataFrame:

@@ -1,13 +1,11 @@
 """How addresses' tags change from day to day.
 
-A key's rows are reduced to its days before they meet in one place, so the calendar bounds every
-array and window here, however busy the address is.
+Rows are reduced to at most one per key and day before any window runs, so the calendar bounds every
+window here, however busy the address is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +13,11 @@ from tagloom.functions.tokens import is_tag_code, tag_family, tag_level
 from tagloom.operators.baskets import ADDRESS_DAY, Baskets
 from tagloom.operators.bitsets import Vocabulary
 from tagloom.operators.cooccurrence import count_baskets
+from tagloom.operators.periods import consecutive_periods
 from tagloom.operators.slices import sightings
 from tagloom.scratch import materialize
 
 
-def days_seen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key with the sorted array ``days`` of the distinct ``day``s on which it has rows."""
-    return rows.groupBy(*key).agg(F.sort_array(F.collect_set("day")).alias("days"))
-
-
 def tag_intervals(tags: DataFrame) -> DataFrame:
     """The periods in which each address held each tag; current ones reach the table's last day."""
     seen = sightings(tags)
@@ -108,16 +102,7 @@ def next_day_rules(tags: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def _periods(seen: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` day of each run of consecutive days of an address and tag."""
-
-    def without_neighbour(offset: int) -> Column:
-        return F.filter(
-            "days", lambda day, at: ~F.get("days", at + offset).eqNullSafe(F.date_add(day, offset))
-        )
-
-    ends = F.arrays_zip(without_neighbour(-1), without_neighbour(1))
-    held = days_seen(seen, ["ipid", "tagid"])
-    return held.select("ipid", "tagid", F.inline(ends).alias("first", "last"))
+    return consecutive_periods(seen, ["ipid", "tagid"])
 
 
 def _next_day(column: str) -> Column:

@@ -1,13 +1,16 @@
-"""Groups of tags joined by strong rules, and of addresses joined by rare tags."""
+"""Groups of tags joined by strong rules, and of addresses joined by rare tags or equal profiles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.baskets import PAIR
+from tagloom.functions.tokens import set_fingerprint
+from tagloom.operators.baskets import ADDRESS_DAY, PAIR
+from tagloom.operators.bitsets import Vocabulary
 from tagloom.operators.components import connected_components
 from tagloom.operators.pairing import pairs_within
+from tagloom.operators.slices import sightings
 from tagloom.scratch import lookup_side, materialize
 
 
@@ -51,3 +54,36 @@ def address_groups(pairs: DataFrame, max_holders: int = 50, min_shared: int = 3)
             F.coalesce("size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def identical_profile_groups(tags: DataFrame) -> DataFrame:
+    """Daily sets of ``tags`` that two or more addresses show exactly, a sign of shared tooling.
+
+    Only shared sets are ever written out as lists, so a lone scanner's is not.
+    """
+    seen = sightings(tags)
+    vocabulary = Vocabulary.of(seen)
+    as_list = F.sort_array(F.collect_list("tagid")).alias("tags")
+    if vocabulary is not None:
+        groups = _shared_by_addresses(vocabulary.pack(seen, ADDRESS_DAY), "bits")
+        listed = vocabulary.unpack(groups).groupBy(*groups.columns).agg(as_list)
+        return listed.select("tags", *groups.drop("bits").columns)
+
+    held = materialize(seen.distinct())
+    prints = materialize(held.groupBy(*ADDRESS_DAY).agg(set_fingerprint("tagid").alias("print")))
+    shared = prints.join(lookup_side(_shared_by_addresses(prints, "print")), "print", "left_semi")
+    profiles = held.join(lookup_side(shared), list(ADDRESS_DAY), "left_semi").groupBy(*ADDRESS_DAY)
+    return _shared_by_addresses(profiles.agg(as_list), "tags")
+
+
+def _shared_by_addresses(profiles: DataFrame, content: str) -> DataFrame:
+    return (
+        profiles.groupBy(content)
+        .agg(
+            F.count_distinct("ipid").alias("n_ips"),
+            F.count("*").alias("n_profiles"),
+            F.min("day").cast("string").alias("first_day"),
+            F.max("day").cast("string").alias("last_day"),
+        )
+        .where(F.col("n_ips") >= 2)
+    )

@@ -1,0 +1,50 @@
+"""Runs of consecutive days, found on 64-day bit masks instead of on one row per day.
+
+Masks merge before the shuffle, so a key costs one short row per 64 days however many rows it has,
+and the window that joins runs across masks sees a handful of rows per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def consecutive_periods(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key with the ``first`` and ``last`` date of every run of ``day``s on which it has rows."""
+    masks = (
+        rows.withColumn("bit", F.pmod(F.unix_date("day"), 64))
+        .groupBy(*key, F.date_sub("day", "bit").alias("origin"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) AS days"))
+    )
+    timeline = Window.partitionBy(*key).orderBy("origin")
+
+    def adjoining(step: int) -> Column:
+        adjoins = F.lead("origin", step).over(timeline) == F.date_add("origin", 64 * step)
+        return F.when(adjoins, F.lead("days", step).over(timeline)).otherwise(0)
+
+    edges = masks.withColumns({"before": adjoining(-1), "after": adjoining(1)}).select(
+        *key,
+        "origin",
+        F.expr("days & ~(shiftleft(days, 1) | shiftrightunsigned(before, 63)) AS starts"),
+        F.expr("days & ~(shiftrightunsigned(days, 1) | shiftleft(after, 63)) AS ends"),
+    )
+    earlier_masks = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    start_in_mask = _latest_day(F.expr("starts & shiftrightunsigned(-1L, 63 - bit)"))
+    return (
+        edges.withColumn("earlier_start", F.max(_latest_day(F.col("starts"))).over(earlier_masks))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("ends", "bit") == 1)
+        .select(
+            *key,
+            F.coalesce(start_in_mask, "earlier_start").alias("first"),
+            F.date_add("origin", "bit").alias("last"),
+        )
+    )
+
+
+def _latest_day(mask: Column) -> Column:
+    """The day of a mask's highest bit; null for an empty mask."""
+    return F.when(mask != 0, F.date_add("origin", F.length(F.bin(mask)) - 1))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagloom.functions.addresses import network_name, network_start
-from tagloom.operators.history import days_seen
 from tagloom.operators.profiles import PROFILE_KEY, daily_tokens
 from tagloom.operators.scoring import HIGH_SCORE, eligible_profiles, with_points
 from tagloom.operators.slices import on_real_days
@@ -75,7 +74,8 @@ def trailing_scores(tags: DataFrame, scorecard: DataFrame, days: int = 7) -> Dat
     A sighting stands for its token only until the token is seen again, so each token counts once
     per window. That lets sightings be summed per address and day before they fan out to windows.
     """
-    tokens = days_seen(daily_tokens(tags).withColumn("day", _day()), ["ip", "token"])
+    days_seen = F.sort_array(F.collect_set(_day())).alias("days")
+    tokens = daily_tokens(tags).groupBy("ip", "token").agg(days_seen)
     until_seen_again = F.datediff(F.get("days", F.col("place") + 1), "day")
     lasting = (
         with_points(tokens, scorecard)

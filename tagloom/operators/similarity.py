@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.tokens import set_fingerprint
 from tagloom.operators import pairing
 from tagloom.scratch import lookup_side, materialize
 
@@ -77,23 +78,18 @@ def similar_pairs(pairs: DataFrame, min_similarity: float = 0.8, min_tags: int =
 
 
 def _group_identical_sets(held: DataFrame, min_tags: int) -> DataFrame:
-    """Each address with its ``size``, the ``leader`` of its copies, and its ``shard`` among them.
-
-    Sets are compared by a 128-bit fingerprint that is summed up without gathering their tags.
-    """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "tagid")).alias(f"half_{seed}") for seed in (1, 2)]
+    """Each address with its ``size``, the ``leader`` of its copies, and its ``shard`` of them."""
     prints = materialize(
         held.groupBy("ipid")
-        .agg(F.count("*").alias("size"), *halves)
-        .where(F.col("size") >= min_tags)
+        .agg(set_fingerprint("tagid").alias("print"))
+        .where(F.col("print.size") >= min_tags)
     )
-    fingerprint = ["size", "half_1", "half_2"]
-    groups = prints.groupBy(*fingerprint).agg(
+    groups = prints.groupBy("print").agg(
         F.min("ipid").alias("leader"), F.ceil(F.count("*") / pairing.TILE_SIZE).alias("n_shards")
     )
     shard = F.pmod(F.xxhash64("ipid"), F.col("n_shards")).alias("shard")
-    return prints.join(lookup_side(groups), fingerprint).select(
-        "ipid", "size", "leader", "n_shards", shard
+    return prints.join(lookup_side(groups), "print").select(
+        "ipid", "print.size", "leader", "n_shards", shard
     )
 
 

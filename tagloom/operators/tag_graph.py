@@ -3,51 +3,71 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagloom.scratch import lookup_side, materialize
+from tagloom.scratch import fits_broadcast, lookup_side, materialize
 
 EDGES_PER_SHARD = 20_000
+ADDRESS = ("address", "n_tags")
+TAG = ("tag", "n_ips")
 
 
+@dataclass(frozen=True)
 class TagGraph:
-    """Distinct address-tag ``edges`` with both ends' degrees, ``n_tags`` and ``n_ips``.
+    """The distinct address-tag pairs, with both ends numbered so that no step handles text.
 
-    A step joins one value per sender to the edges and groups by receiver. A sender with many edges
-    is salted: its edges are hashed into shards and its value is copied to each, so a tag that most
-    addresses hold is no harder than any other.
+    ``addresses`` gives each ``ipid`` its number ``address`` and its degree ``n_tags``; ``tags`` gives
+    each ``tagid`` its ``tag`` and ``n_ips``; ``edges`` has both numbers and degrees.
 
-    ``attributes`` holds at most one row per ``ipid``. Its columns travel with the edges and come
-    back with every step to the addresses.
+    A step joins one value per sender to the edges and groups by receiver. Few enough values are
+    broadcast. Otherwise a sender with many edges is salted: its edges are hashed into shards and its
+    value is copied to each, so a tag that most addresses hold is no harder than any other.
     """
 
-    def __init__(self, pairs: DataFrame, attributes: DataFrame | None = None):
+    addresses: DataFrame
+    tags: DataFrame
+    edges: DataFrame
+    n_addresses: int
+    n_tags: int
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> TagGraph:
+        """The graph of some ``ipid`` and ``tagid`` rows without nulls."""
         held = materialize(pairs.distinct())
-        addresses = held.groupBy("ipid").agg(F.count("*").alias("n_tags"))
-        if attributes is not None:
-            addresses = addresses.join(attributes, "ipid", "left")
-        tags = held.groupBy("tagid").agg(F.count("*").alias("n_ips"))
-        self._address_columns = addresses.columns
-        self.edges = materialize(
-            held.join(lookup_side(addresses), "ipid").join(lookup_side(tags), "tagid")
-        )
+
+        def numbered(name: str, number: str, degree: str) -> DataFrame:
+            counted = held.groupBy(name).agg(F.count("*").alias(degree))
+            return lookup_side(counted.withColumn(number, F.monotonically_increasing_id()))
+
+        addresses, tags = numbered("ipid", *ADDRESS), numbered("tagid", *TAG)
+        edges = held.join(addresses, "ipid").join(tags, "tagid").select(*ADDRESS, *TAG)
+        return cls(addresses, tags, materialize(edges), addresses.count(), tags.count())
 
     def to_tags(self, address_values: DataFrame, columns: Sequence[str]) -> GroupedData:
-        """Addresses' ``columns``, grouped by each ``tagid`` (and ``n_ips``) that they hold."""
-        sent = self._send(address_values, columns, "ipid", "n_tags", "tagid")
-        return sent.groupBy("tagid", "n_ips")
+        """Addresses' ``columns``, grouped by the ``TAG``s that they hold."""
+        return self._send(address_values, columns, self.n_addresses, ADDRESS, TAG)
 
     def to_addresses(self, tag_values: DataFrame, columns: Sequence[str]) -> GroupedData:
-        """Tags' ``columns``, grouped by each ``ipid`` (and its attributes) that holds them."""
-        sent = self._send(tag_values, columns, "tagid", "n_ips", "ipid")
-        return sent.groupBy(*self._address_columns)
+        """Tags' ``columns``, grouped by the ``ADDRESS``es that hold them."""
+        return self._send(tag_values, columns, self.n_tags, TAG, ADDRESS)
 
     def _send(
-        self, values: DataFrame, columns: Sequence[str], sender: str, degree: str, receiver: str
-    ) -> DataFrame:
-        n_shards = F.ceil(F.col(degree) / EDGES_PER_SHARD)
-        shards = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
-        sharded = self.edges.withColumn("shard", F.pmod(F.xxhash64(receiver), n_shards))
-        return sharded.join(values.select(sender, shards, *columns), [sender, "shard"])
+        self,
+        values: DataFrame,
+        columns: Sequence[str],
+        n_senders: int,
+        sender: tuple[str, str],
+        receiver: tuple[str, str],
+    ) -> GroupedData:
+        number, degree = sender
+        if fits_broadcast(n_senders, len(columns) + 1):
+            sent = self.edges.join(F.broadcast(values.select(number, *columns)), number)
+        else:
+            n_shards = F.ceil(F.col(degree) / EDGES_PER_SHARD)
+            shards = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
+            sharded = self.edges.withColumn("shard", F.pmod(F.xxhash64(*receiver), n_shards))
+            sent = sharded.join(values.select(number, shards, *columns), [number, "shard"])
+        return sent.groupBy(*receiver)

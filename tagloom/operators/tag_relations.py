@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.addresses import ipv4_to_long, is_ipv4, network_name, network_start
+from tagloom.functions.addresses import ipv4_to_long, network_name, network_start
 from tagloom.functions.counts import exact_product, fraction_order
 from tagloom.functions.days import checked_day, shift_day
 from tagloom.operators.association import (
@@ -21,6 +21,7 @@ from tagloom.operators.pairing import spread
 from tagloom.operators.slices import between_days, sightings
 from tagloom.scratch import lookup_side
 
+_NO_NETWORK = -1
 _SHARDS_PER_MAGNITUDE = 16
 
 
@@ -34,12 +35,13 @@ def rule_drift(
     """
     is_new = F.col("day") > F.lit(shift_day(last_day, -days)).cast("date")
     seen = sightings(between_days(tags, shift_day(last_day, 1 - 2 * days), checked_day(last_day)))
-    baskets = Baskets(seen.withColumn("is_new", is_new), ADDRESS_DAY, ("is_new",))
+    baskets = Baskets(seen, ADDRESS_DAY, population=F.when(is_new, "new").otherwise("old"))
     ever_frequent = F.bool_or(thresholds.is_frequent("n_tag")).over(Window.partitionBy("tagid"))
     needed = F.when(ever_frequent, 1).otherwise(F.col("n_tag") + 1)
     metrics = with_metrics(count_baskets(baskets, needed=needed).pairs)
 
-    periods, is_strong = {"old": ~F.col("is_new"), "new": F.col("is_new")}, thresholds.is_strong()
+    periods = {name: F.col("population") == name for name in ("old", "new")}
+    is_strong = thresholds.is_strong()
     compared = metrics.groupBy(*PAIR).agg(
         *[F.bool_or(within & is_strong).alias(name) for name, within in periods.items()],
         *[
@@ -54,16 +56,15 @@ def rule_drift(
 
 
 def network_rules(tags: DataFrame, thresholds: Thresholds, prefix_len: int = 16) -> DataFrame:
-    """Strong pairs within each ``network`` of valid addresses. A basket is an address's day."""
-    start = network_start(F.col("ip_long"), prefix_len)
-    located = (
-        sightings(tags)
-        .where(is_ipv4("ipid"))
-        .withColumn("ip_long", ipv4_to_long("ipid"))
-        .withColumn("network", start)
-    )
-    rules = mine_rules(Baskets(located, ADDRESS_DAY, ("network",)), thresholds)
-    return rules.withColumn("network", network_name(F.col("network"), F.lit(prefix_len)))
+    """Strong pairs within each ``network`` of valid addresses. A basket is an address's day.
+
+    Invalid addresses form a population of their own that is dropped at the end, so that an address
+    is parsed once per basket and not for every row.
+    """
+    start = F.coalesce(network_start(ipv4_to_long("ipid"), prefix_len), F.lit(_NO_NETWORK))
+    rules = mine_rules(Baskets(sightings(tags), ADDRESS_DAY, population=start), thresholds)
+    network = network_name(F.col("population"), F.lit(prefix_len)).alias("network")
+    return rules.where(F.col("population") != _NO_NETWORK).select(network, "*").drop("population")
 
 
 def related_tags(baskets: Baskets, places: int = 10, min_count: int = 3) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators.tag_graph import TagGraph
+from tagloom.operators.tag_graph import ADDRESS, TagGraph
 from tagloom.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 2
-
 
 def latest_labels(verdicts: DataFrame) -> DataFrame:
     """Each ``ipid`` with its latest decided verdict as ``malicious``."""
@@ -52,21 +52,25 @@ def spread_risk(
     """Each address's ``risk`` after verdicts have spread through shared tags.
 
     Judged addresses stay at 1 or 0 and the others start at ``prior``. In each step a tag takes the
-    mean of its addresses, and then an unjudged address takes the mean of its tags.
+    mean of its addresses, and then an unjudged address takes the mean of its tags. What the judged
+    ones add to a tag never changes, so only the others' edges are walked again.
     """
-    if steps < 1:
-        raise ValueError("risk needs at least one step to spread")
-    graph = TagGraph(pairs, latest_labels(verdicts))
-    verdict = F.col("malicious").cast("double")
-    by_tag = graph.edges.withColumn("risk", F.coalesce(verdict, F.lit(prior))).groupBy(
-        "tagid", "n_ips"
+    whole = TagGraph.of(pairs)
+    is_judged = F.col("malicious").isNotNull()
+    start = F.coalesce(F.col("malicious").cast("double"), F.lit(prior))
+    addresses = materialize(
+        whole.addresses.join(latest_labels(verdicts), "ipid", "left").withColumn("risk", start)
+    )
+    share = (F.sum("risk") / F.col("n_ips")).alias("risk")
+    from_judged = materialize(whole.to_tags(addresses.where(is_judged), ["risk"]).agg(share))
+
+    risks = addresses.where(~is_judged).select(*ADDRESS, "risk")
+    graph = replace(whole, edges=materialize(whole.edges.join(risks, "address", "left_semi")))
+    for _ in range(steps):
+        shares = graph.to_tags(risks, ["risk"]).agg(share).unionByName(from_judged)
+        mean = (F.sum("risk") / F.col("n_tags")).alias("risk")
+        risks = materialize(graph.to_addresses(shares, ["risk"]).agg(mean))
+    spread = risks.select("address", F.least("risk", F.lit(1.0)).alias("spread"))
+    return addresses.join(spread, "address", "left").select(
+        "ipid", is_judged.alias("is_labelled"), F.coalesce("spread", "risk").alias("risk")
     )
-    for step in range(1, steps + 1):
-        tag_risks = by_tag.agg(F.avg("risk").alias("risk"))
-        risks = graph.to_addresses(tag_risks, ["risk"]).agg(
-            F.coalesce(verdict, F.avg("risk")).alias("risk")
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
-            risks = materialize(risks)
-        by_tag = graph.to_tags(risks, ["risk"])
-    return risks.select("ipid", verdict.isNotNull().alias("is_labelled"), "risk")

@@ -48,6 +48,8 @@ FROM tokens GROUP BY ip"""
 
 RENDER_TAG_LIST = f"WITH {_ALL_PROFILES} SELECT ip AS ipid, tag_list FROM scores"
 
+JSON_LINES_SINK = TAG_PROFILE
+
 MIN_TAG_GATE = f"{TAG_PROFILE} HAVING count(*) >= 5"
 
 EXCLUDE_PRIVATE_IPS = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs import upkeep
-from tagloom.operators import history, profiles, quality, segments, sketches
+from tagloom.operators import history, linkage, profiles, quality, segments, sketches
 from tagloom.operators.slices import between_days, on_day
 from tagloom.plans import PREVIOUS_DAY, REPORT_DAY, WEEK_START
 from tagloom.scratch import scratch_path
@@ -82,7 +82,7 @@ def explode_profile(spark: SparkSession, data_dir: str, day: str = PREVIOUS_DAY)
 
 def identical_profile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find daily tag sets that several addresses show exactly, a sign of shared tooling."""
-    return profiles.identical_profile_groups(Tables(spark, data_dir).tags())
+    return linkage.identical_profile_groups(Tables(spark, data_dir).tags())
 
 
 def segment_members(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:

@@ -7,13 +7,17 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampNTZType
 
 from tagloom.files import Folder, OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-_HASH_ENTRY_BYTES = 48
+
+# Generous sizes of a row's entry in a hash table, and of a field apart from its text.
+_ENTRY_BYTES = 48
+_FIELD_BYTES = 16
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 _made_here: list[OwnedFolder] = []
 
@@ -54,6 +58,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, which also tells the planner the true size.
+
+    A checkpoint inherits its plan's estimate. Loops that join a table to itself square that number
+    on every pass, until planning takes longer than the work.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def fits_broadcast(n_rows: int, n_columns: int) -> bool:
+    """Whether that many rows of numbers are few enough to copy to every executor."""
+    return n_rows * (_ENTRY_BYTES + n_columns * _FIELD_BYTES) <= MAX_BROADCAST_BYTES
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Compute and measure the small side of a join, and broadcast it only if it is small.
 
@@ -62,7 +82,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     shape in which adaptive execution splits hot keys. An empty side removes the join.
     """
     rows = materialize(rows)
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_HASH_ENTRY_BYTES))
+    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_ENTRY_BYTES))
     size = rows.agg(F.sum(row_bytes)).first()[0]
     if size is None:
         return rows.limit(0)
@@ -70,6 +90,6 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 
 def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType):
-        return F.lit(16)
-    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 16
+    if isinstance(field.dataType, _FIXED_WIDTH):
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + _FIELD_BYTES

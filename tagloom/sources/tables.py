@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.files import Folder
+from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.sources.schemas import Schema
 
@@ -20,15 +21,14 @@ class InputError(ValueError):
 
 
 def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
-    """The columns of ``schema`` from a Parquet path or a catalog table.
+    """The columns of ``schema`` from a Parquet path, another job's output or a catalog table.
 
     A location with a slash or a ``.parquet`` ending is a path; anything else, such as
     ``app.profile_tag_ip``, is a table name. Columns are cast to the declared types, so ``dt`` may
     be stored as a date and ``tagweight`` as a number.
     """
-    is_path = "/" in location or location.endswith(".parquet")
     try:
-        table = spark.read.parquet(location) if is_path else spark.table(location)
+        table = _open(spark, location)
     except AnalysisException as error:
         if error.getCondition() in _NOT_FOUND:
             raise InputError(f"the table {location} does not exist") from None
@@ -40,6 +40,15 @@ def read_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     return table.select(*[F.col(name).cast(kind).alias(name) for name, kind in schema.items()])
 
 
+def _open(spark: SparkSession, location: str) -> DataFrame:
+    if location.endswith(".parquet"):
+        return spark.read.parquet(location)
+    if "/" not in location:
+        return spark.table(location)
+    output = OutputTable.open(spark, location)
+    return output.read() if output.version else spark.read.parquet(location)
+
+
 def read_arrivals(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int
 ) -> DataFrame:

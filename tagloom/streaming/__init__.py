@@ -1,5 +1,7 @@
 """Streaming jobs over arriving Parquet files.
 
 Their results equal a batch run over all rows, whatever the arrival order, batch boundaries or
-restarts. No watermark is used, because none could drop a row without changing a result.
+restarts. No watermark could drop a row without changing a result, and without one Spark's state
+store would grow for ever and send all copies of a row to one task. What a job must remember is
+therefore kept in tables, mostly by day, and each batch is reduced before it is shuffled.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.days import day_text
 from tagloom.operators.index_queue import newest_versions
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
@@ -14,9 +15,9 @@ from tagloom.streaming.job import StreamJob
 class IndexCopy(StreamJob):
     """Keep the newest version of each document id, from a queue that repeats and reorders them.
 
-    Spark's state store remembers only the ids of the records seen. A batch appends its own newest
-    versions, which are merged with the others on reading and now and then in storage, so an upsert
-    costs as much as the batch and not as much as the index.
+    A batch appends its own newest versions, which are merged with the others on reading and now and
+    then in storage, so an upsert costs as much as the batch and not as much as the index. Copies of
+    a record share its ``updated_at``, so telling new records from repeats reads only their days.
     """
 
     schema = schemas.INDEX_RECORDS
@@ -24,16 +25,23 @@ class IndexCopy(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.table = OutputTable(spark, f"{output}/documents", combine=_merge_versions)
+        self._seen = OutputTable(spark, f"{output}/seen", "update_day", combine=_distinct)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        complete = rows.dropna(subset=["doc_id", "doc"])
-        return complete.dropDuplicates(["record_id"]).withColumn("n_versions", F.lit(1))
+        return rows.dropna(subset=["doc_id", "doc"])
 
     def process(self, batch: DataFrame, batch_id: int | None) -> None:
-        if self.table.has_batch(batch_id):
-            # The state store records a batch only if all its rows are read.
-            batch.count()
-        self.table.append(_merge_versions(batch), batch_id=batch_id)
+        ids = batch.select("record_id", "doc_id", day_text(F.col("updated_at")).alias("update_day"))
+        seen = self._seen.append(ids.distinct(), batch_id=batch_id)
+        new = seen.rows if seen.earlier is None else seen.rows.subtract(seen.earlier)
+        tallies = new.select("doc_id", F.lit(1).alias("n_versions"))
+        versions = batch.withColumn("n_versions", F.lit(0))
+        both = versions.unionByName(tallies, allowMissingColumns=True)
+        self.table.append(_merge_versions(both), batch_id=batch_id)
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:

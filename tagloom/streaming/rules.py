@@ -97,8 +97,8 @@ def _pair_changes(held: DataFrame) -> DataFrame:
     """What new tags add, as rows of ``n``: the baskets' pairs with them, less those without."""
     signs = F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1]))
     versions = materialize(held).withColumn("sign", F.explode(signs))
-    pairs = count_baskets(Baskets(versions, scope=("sign",))).pairs
-    return pairs.select(*PAIR, (F.col("sign") * F.col("count_ab")).alias("n"))
+    pairs = count_baskets(Baskets(versions, ("ipid", "sign"), population=F.col("sign"))).pairs
+    return pairs.select(*PAIR, (F.col("population") * F.col("count_ab")).alias("n"))
 
 
 def _summed_per_tag(counts: DataFrame) -> DataFrame:

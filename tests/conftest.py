@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark import SparkConf
 
-from tagloom.scratch import CHECKPOINT_SETTING, clear_scratch
+from tagloom import scratch
+from tagloom.operators import bitsets, components, pairing, tag_graph
 from tagloom.session import build_session
 from tagloom.sources.scorecard import default_scorecard
+from tests.sample_tables import awkward_tables, write_tables
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -14,9 +16,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "tagloom-tests",
         settings={
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            # The 2 lets a failed task run once more, as it would on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, to show that no result depends on the session's zone.
@@ -24,10 +29,10 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    if not SparkConf().contains(CHECKPOINT_SETTING):
+    if not session.conf.get(scratch.CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
-    clear_scratch()
+    scratch.clear_scratch()
     session.stop()
 
 
@@ -36,6 +41,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture(scope="session")
 def scorecard(spark):
     return default_scorecard(spark)
@@ -44,3 +54,19 @@ def scorecard(spark):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Lower every size limit, so that small tables take the paths that huge ones would."""
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(bitsets, "MAX_TAGS", 2)
+    monkeypatch.setattr(pairing, "TILE_SIZE", 6)
+    monkeypatch.setattr(tag_graph, "EDGES_PER_SHARD", 4)
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+    }
+    with session_settings(spark, settings):
+        yield

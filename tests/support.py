@@ -1,7 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
 import math
-from contextlib import contextmanager
+from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -9,18 +12,26 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagloom.files import Folder
 from tagloom.sources import schemas
 
+# Four tokens worth 5 + 12 + 9 + 2 points, and with them a fifth worth 10.
+FOUR = ["A11U001_001:1", "A11U004_007:1", "A11U005_002:1", "A11U007_005:1"]
+FIVE = [*FOUR, "A10U009_001:1"]
+
 
 def arrow_table(rows, schema):
     """Tuples as an Arrow table. The schema is one of the library's, or DDL text."""
-    ddl = schema if isinstance(schema, str) else schemas.ddl(schema)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(ddl))
+    arrow_schema = to_arrow_schema(_struct(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
 
 
 def frame(spark, rows, schema):
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), _struct(schema))
+
+
+def _struct(schema):
+    return StructType.fromDDL(schema if isinstance(schema, str) else schemas.ddl(schema))
 
 
 def rows_of(table):
@@ -83,3 +94,43 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_before_finishing(monkeypatch, table, after=0):
+    """Expect a job to die with a table's files written but not yet current, ``after`` good writes."""
+    create_text, attempts = Folder.create_text, count()
+
+    def create_or_stop(folder, name, text):
+        if folder.path.endswith(table) and next(attempts) == after:
+            raise Stopped(f"stopped at {table}")
+        create_text(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped at"):
+        patch.setattr(Folder, "create_text", create_or_stop)
+        yield
+
+
+def tag_rows(address, tokens, day="2020-06-07"):
+    """Rows of the tag table from ``tag:weight`` text; a bare tag has a null weight."""
+    parts = (token.partition(":") for token in tokens)
+    return [(address, tag, weight if colon else None, day) for tag, colon, weight in parts]
+
+
+def sets_by_key(pairs):
+    """The set of values of each key, ignoring nulls."""
+    sets = defaultdict(set)
+    for key, value in pairs:
+        if key is not None and value is not None:
+            sets[key].add(value)
+    return dict(sets)
+
+
+def physical_plan(rows):
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
