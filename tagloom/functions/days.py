@@ -60,13 +60,13 @@ def reads_as_day(text: Column, day: str | date) -> Column:
 
 
 def slot_start(moment: Column, minutes: int) -> Column:
-    """The start of a zoneless timestamp's slot, when each day is cut into slots of that length.
+    """The start of a zoneless timestamp's slot, when time is cut into slots of that length.
 
     ``date_trunc`` would pass through the session's time zone and move daylight-saving hours.
     """
-    minute_of_day = F.hour(moment) * 60 + F.minute(moment)
-    midnight = moment.cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+    origin = F.lit("0001-01-01").cast("timestamp_ntz")
+    seconds = (moment - origin).cast("long")
+    return origin + (seconds - seconds % (60 * minutes)).cast("interval second")
 
 
 def day_text(moment: Column) -> Column:

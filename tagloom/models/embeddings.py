@@ -25,7 +25,8 @@ def embed_tags(pairs: DataFrame, dimensions: int = 32, steps: int = 2) -> DataFr
     axes = [f"x{axis}" for axis in range(dimensions)]
 
     def averaged(received: GroupedData) -> DataFrame:
-        return received.agg(*[F.avg(axis).alias(axis) for axis in axes])
+        # Unlike averages, the sums share one count.
+        return received.agg(*[F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes])
 
     seeds = graph.addresses.withColumns({axis: _noise(axis) for axis in axes})
     tags = materialize(averaged(graph.to_tags(seeds, axes)))

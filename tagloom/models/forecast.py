@@ -23,6 +23,8 @@ ship_with_tasks(__name__)
 
 # Imagined extra holders of every tag, which keep a tag with few holders from voting loudly.
 _DOUBT = 5
+# What a single address holds together is no evidence, and a scanner holds nearly everything.
+_MIN_SHARED = 2
 # Votes are whole millionths, so their sums do not depend on the order of adding.
 _VOTE_UNIT = 1_000_000
 _ADDRESSES_PER_BLOCK = 1024
@@ -62,7 +64,8 @@ def _forecast_by_matrix(packed: DataFrame, vocabulary: Vocabulary, places: int)
     together[a, b] = together[b, a] = count_ab
     holders = together.diagonal()
     by_popularity = np.argsort(-holders, kind="stable")[: vocabulary.size]
-    votes = np.ceil(together[:, by_popularity] * _VOTE_UNIT / (holders[:, None] + _DOUBT))
+    shared = np.where(together >= _MIN_SHARED, together, 0)[:, by_popularity]
+    votes = np.ceil(shared * _VOTE_UNIT / (holders[:, None] + _DOUBT))
 
     def elected(ballot: np.ndarray | None) -> DataFrame:
         def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +98,9 @@ def _best_unheld(
 
 
 def _forecast_by_joins(held: DataFrame, places: int) -> Forecast:
-    counts = count_baskets(Baskets(held))
-    baseline = materialize(_most_popular_unheld(held, counts.tags, places))
+    counts = count_baskets(Baskets(held), _MIN_SHARED)
+    tags = materialize(held.groupBy("tagid").agg(F.count("*").alias("n_tag")))
+    baseline = materialize(_most_popular_unheld(held, tags, places))
     vote = F.ceil(F.col("count_ab") * _VOTE_UNIT / (F.col("n_tag") + _DOUBT)).alias("vote")
     votes = both_directions(with_metrics(counts.pairs), "count_ab").select("tagid", "other", vote)
     totals = (
@@ -106,7 +110,7 @@ def _forecast_by_joins(held: DataFrame, places: int) -> Forecast:
         .groupBy("ipid", "tagid")
         .agg(F.sum("vote").alias("votes"))
         .join(held, ["ipid", "tagid"], "left_anti")
-        .join(counts.tags, "tagid")
+        .join(tags, "tagid")
     )
     voted = _first_places(totals, places, F.desc("votes"), F.desc("n_tag"), "tagid")
     return Forecast(voted, baseline)

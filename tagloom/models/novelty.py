@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +14,42 @@ from tagloom.operators.pairing import pairs_within
 from tagloom.operators.slices import entity_tag_pairs, on_day, sightings
 from tagloom.scratch import lookup_side, materialize
 
+# The surprise of any pair with a tag that was never seen before.
+_UNSEEN = math.log(2)
+
 
 def profile_surprise(tags: DataFrame, day: str) -> DataFrame:
     """The mean and greatest surprise among the tag pairs of each address with two tags on ``day``.
 
     A pair's surprise is ``-ln((nAB + 1) / (min(nA, nB) + 2))`` over earlier address-days: high if
-    the rarer tag was often seen, but seldom beside the other.
+    the rarer tag was often seen, but seldom beside the other. Only tags seen before are paired up.
     """
     today = materialize(entity_tag_pairs(on_day(tags, day)).distinct())
     todays_tags = lookup_side(today.select("tagid").distinct())
     earlier = sightings(tags.where(F.col("dt") < checked_day(day)))
     history = count_baskets(Baskets(earlier.join(todays_tags, "tagid", "left_semi"), ADDRESS_DAY))
 
-    held = today.join(lookup_side(history.tags), "tagid", "left").fillna(0, ["n_tag"])
-    pairs = pairs_within(held, ["ipid"], F.struct("tagid", "n_tag"), max_width=todays_tags.count())
+    known = today.join(lookup_side(history.tags), "tagid")
+    pairs = pairs_within(known, ["ipid"], F.struct("tagid", "n_tag"), max_width=todays_tags.count())
     surprise = -F.log((F.coalesce("count_ab", F.lit(0)) + 1) / (F.least("a.n_tag", "b.n_tag") + 2))
     rated = (
         pairs.withColumns({"tag_a": F.col("a.tagid"), "tag_b": F.col("b.tagid")})
         .join(lookup_side(history.pairs.select(*PAIR, "count_ab")), list(PAIR), "left")
         .groupBy("ipid")
-        .agg(F.avg(surprise).alias("mean_surprise"), F.max(surprise).alias("max_surprise"))
+        .agg(F.count("*").alias("n"), F.sum(surprise).alias("total"), F.max(surprise).alias("most"))
+    )
+    n_pairs = F.col("n_tags") * (F.col("n_tags") - 1) / 2
+    n_unseen = n_pairs - F.col("n")
+    return (
+        today.groupBy("ipid")
+        .agg(F.count("*").alias("n_tags"))
+        .where(F.col("n_tags") >= 2)
+        .join(rated, "ipid", "left")
+        .fillna(0)
+        .select(
+            "ipid",
+            "n_tags",
+            ((F.col("total") + n_unseen * _UNSEEN) / n_pairs).alias("mean_surprise"),
+            F.greatest("most", F.when(n_unseen > 0, _UNSEEN)).alias("max_surprise"),
+        )
     )
-    return today.groupBy("ipid").agg(F.count("*").alias("n_tags")).join(rated, "ipid")

@@ -115,7 +115,7 @@ def mine_rules(
     if counting == "rows":
         counts = count_rows(baskets)
     else:
-        counts = count_baskets(baskets, thresholds.min_count, thresholds.needed_count())
+        counts = count_baskets(baskets, thresholds.min_count, needed=thresholds.needed_count())
     return strong_rules(with_metrics(counts.pairs), thresholds)
 
 

@@ -10,7 +10,7 @@ The method follows the vocabulary, which is measured first:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,15 +38,22 @@ class Counts:
     pairs: DataFrame
 
 
-def count_baskets(baskets: Baskets, min_count: int = 1, needed: Column | None = None) -> Counts:
-    """How many baskets hold each tag and each pair.
+def count_baskets(
+    baskets: Baskets,
+    min_count: int = 1,
+    *,
+    relevant: Callable[[DataFrame], DataFrame] = lambda tags: tags,
+    needed: Column | None = None,
+) -> Counts:
+    """How many baskets hold each tag and each pair, where at least ``min_count`` do.
 
-    Counts below ``min_count`` are left out. ``needed`` works out, from a tag's ``n_tag`` and
-    ``n_baskets``, a count below which its pairs are of no use, and these may be left out too.
+    Two hints let a large vocabulary skip work, so that what they rule out may be missing.
+    ``relevant`` filters the table of tag counts. ``needed`` works out, from a tag's ``n_tag`` and
+    ``n_baskets``, the count below which its pairs are of no use.
     """
     vocabulary = Vocabulary.of(baskets.rows)
     if vocabulary is None:
-        return _count_open_vocabulary(baskets, min_count, F.lit(1) if needed is None else needed)
+        return _count_open_vocabulary(baskets, min_count, relevant, needed)
     cells = materialize(_joint_counts(baskets, vocabulary, min_count))
     is_tag = F.col("tag_a") == F.col("tag_b")
     tags = cells.where(is_tag).select(
@@ -83,10 +90,15 @@ def _joint_counts(baskets: Baskets, vocabulary: Vocabulary, min_count: int = 1)
     return vocabulary.joint_counts(packed, baskets.scope, min_count)
 
 
-def _count_open_vocabulary(baskets: Baskets, min_count: int, needed: Column) -> Counts:
-    needed = F.greatest(needed, F.lit(min_count))
+def _count_open_vocabulary(
+    baskets: Baskets,
+    min_count: int,
+    relevant: Callable[[DataFrame], DataFrame],
+    needed: Column | None,
+) -> Counts:
+    needed = F.lit(min_count) if needed is None else F.greatest(needed, F.lit(min_count))
     held = baskets.with_rows(materialize(baskets.memberships()))
-    all_tags = held.per_tag(F.count("*").alias("n_tag")).withColumn("needed", needed)
+    all_tags = relevant(held.per_tag(F.count("*").alias("n_tag"))).withColumn("needed", needed)
     tags = lookup_side(all_tags.where(F.col("n_tag") >= F.col("needed")))
     vocabulary = Vocabulary.of(tags)
     if vocabulary is None:

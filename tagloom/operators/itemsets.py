@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.counts import exact_product
 from tagloom.operators.association import Thresholds
 from tagloom.operators.baskets import Baskets
+from tagloom.operators.pairing import spread
 from tagloom.scratch import lookup_side, materialize
 
 
@@ -25,7 +26,7 @@ def frequent_sets(pairs: DataFrame, thresholds: Thresholds) -> DataFrame:
     counts = baskets.rows.groupBy("tagid").count()
     frequent = lookup_side(counts.where(thresholds.is_frequent("count", F.lit(n_baskets))))
     transactions = materialize(
-        baskets.rows.join(frequent, "tagid", "left_semi")
+        spread(baskets.rows.join(frequent, "tagid", "left_semi"), "ipid")
         .groupBy("ipid")
         .agg(F.collect_list("tagid").alias("items"))
         .select("items")

@@ -11,8 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.addresses import ipv4_to_long
 from tagloom.operators.profiles import PROFILE_KEY
-from tagloom.operators.scoring import HIGH_SCORE, sum_points
+from tagloom.operators.scoring import HIGH_SCORE, PUBLIC_PROFILES, outside_ranges, sum_points
+from tagloom.scratch import materialize
 
 ADOPTED_CARD = "live"
 CARDS_PER_PASS = 16
@@ -78,22 +80,45 @@ def high_score_lift(
     token_points: DataFrame, scorecard: DataFrame, high_score: int = HIGH_SCORE
 ) -> DataFrame:
     """For each tag without a rule, how much likelier than usual its profiles are to score high."""
-    n_high = F.count_if(F.col("score") >= high_score)
-    usual = sum_points(token_points).agg(F.try_divide(n_high, F.count("*"))).scalar()
-    unruled = _tags_of_scored_profiles(token_points).join(
-        scorecard.select(F.col("tagid").alias("tag")), "tag", "left_anti"
+    is_high, is_first = F.col("score") >= high_score, F.col("tag") == F.col("first_tag")
+    # Counting each profile under its first tag gives the overall totals from the same pass.
+    per_tag = materialize(
+        _tags_of_scored_profiles(token_points)
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("n_profiles"),
+            F.count_if(is_high).alias("n_high"),
+            F.count_if(is_first).alias("n_led"),
+            F.count_if(is_first & is_high).alias("n_high_led"),
+        )
     )
+    usual = per_tag.agg(F.sum("n_high_led") / F.sum("n_led")).scalar()
     return (
-        unruled.groupBy("tag")
-        .agg(F.count("*").alias("n_profiles"), n_high.alias("n_high"))
+        per_tag.join(scorecard.select(F.col("tagid").alias("tag")), "tag", "left_anti")
+        .select("tag", "n_profiles", "n_high")
         .withColumn("confidence", F.col("n_high") / F.col("n_profiles"))
         .withColumn("lift", F.try_divide("confidence", usual))
     )
 
 
 def _tags_of_scored_profiles(token_points: DataFrame) -> DataFrame:
-    held = token_points.groupBy(*PROFILE_KEY, "tag").agg(F.count("*").alias("n_tokens"))
-    return held.join(sum_points(token_points).select(*PROFILE_KEY, "score"), PROFILE_KEY)
+    """A row per scored profile and ``tag``: its ``n_tokens``, the ``score`` and the ``first_tag``."""
+    profile = Window.partitionBy(*PROFILE_KEY)
+    is_first = F.col("tag") == F.col("first_tag")
+    held = (
+        token_points.groupBy(*PROFILE_KEY, "tag")
+        .agg(F.count("*").alias("n_tokens"), F.sum("points").alias("points"))
+        .withColumns(
+            {
+                "size": F.sum("n_tokens").over(profile),
+                "score": F.sum("points").over(profile),
+                "first_tag": F.min("tag").over(profile),
+            }
+        )
+        .where(F.col("size") >= PUBLIC_PROFILES.min_tokens)
+        .withColumn("ip_long", F.max(F.when(is_first, ipv4_to_long("ip"))).over(profile))
+    )
+    return outside_ranges(held, PUBLIC_PROFILES.excluded)
 
 
 def _compare(

@@ -36,10 +36,12 @@ def rule_drift(
     is_new = F.col("day") > F.lit(shift_day(last_day, -days)).cast("date")
     seen = sightings(between_days(tags, shift_day(last_day, 1 - 2 * days), checked_day(last_day)))
     baskets = Baskets(seen, ADDRESS_DAY, population=F.when(is_new, "new").otherwise("old"))
-    ever_frequent = F.bool_or(thresholds.is_frequent("n_tag")).over(Window.partitionBy("tagid"))
-    needed = F.when(ever_frequent, 1).otherwise(F.col("n_tag") + 1)
-    metrics = with_metrics(count_baskets(baskets, needed=needed).pairs)
 
+    def ever_frequent(counts: DataFrame) -> DataFrame:
+        keep = F.bool_or(thresholds.is_frequent("n_tag")).over(Window.partitionBy("tagid"))
+        return counts.withColumn("keep", keep).where("keep").drop("keep")
+
+    metrics = with_metrics(count_baskets(baskets, relevant=ever_frequent).pairs)
     periods = {name: F.col("population") == name for name in ("old", "new")}
     is_strong = thresholds.is_strong()
     compared = metrics.groupBy(*PAIR).agg(
@@ -89,13 +91,16 @@ def exclusive_pairs(baskets: Baskets, min_expected: int = 5, shortfall: int = 5)
     their count, so each meets only those common enough to be expected with it.
     """
     n_tag, n_baskets = F.col("n_tag"), F.col("n_baskets")
-    counts = count_baskets(baskets)
-    most_common = counts.tags.agg(F.max("n_tag")).scalar()
-    eligible = counts.tags.where(exact_product(n_tag, most_common) >= min_expected * n_baskets)
+
+    def ever_expected(tags: DataFrame) -> DataFrame:
+        most_common = tags.agg(F.max("n_tag")).scalar()
+        return tags.where(exact_product(n_tag, most_common) >= min_expected * n_baskets)
 
     def magnitude(count: Column) -> Column:
         return F.floor(F.log2(count))
 
+    counts = count_baskets(baskets, relevant=ever_expected)
+    eligible = ever_expected(counts.tags)
     rarer = eligible.select(
         F.struct("n_tag", "tagid").alias("rarer"),
         magnitude(n_tag).alias("magnitude"),

@@ -141,7 +141,10 @@ class OutputTable:
         They replace the whole table or, if ``days`` are given, just those days and their own.
         """
         days = None if days is None else list(days)
-        write, written = self._write(rows, many_days=days is None or len(days) != 1)
+        if self.day_column and (days is None or len(days) != 1):
+            # Gather each day into few files. Unlike repartition, rebalance splits a large day.
+            rows = rows.hint("rebalance", self.day_column)
+        write, written = self._write(rows)
         kept = {} if days is None else {**self._manifest.writes_by_day, **{day: [] for day in days}}
         self._commit(rows, write, {**kept, **{day: [write] for day in written}}, batch_id, notes)
         return self.read(written)
@@ -166,7 +169,7 @@ class OutputTable:
         """Add rows. Repeating the last ``batch_id`` writes nothing and gives the same answer."""
         if not self.has_batch(batch_id):
             self._compact()
-            write, written = self._write(rows, many_days=True)
+            write, written = self._write(rows)
             stored = self._manifest.writes_by_day
             grown = {day: [*stored.get(day, []), write] for day in written}
             self._commit(rows, write, {**stored, **grown}, batch_id, notes)
@@ -198,12 +201,9 @@ class OutputTable:
         paths = [self._path(write, day) for day, write in parts]
         return reader.option("basePath", self._folder.path).load(paths).select(*schema.names)
 
-    def _write(self, rows: DataFrame, many_days: bool) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         target = self._folder.new_subfolder(f"write={self.version + 1:06d}-")
         self._own_writes.append(target)
-        if self.day_column and many_days:
-            # Unlike repartition, rebalance splits a large day over many tasks.
-            rows = rows.hint("rebalance", self.day_column)
         writer = rows.write.format(self.file_format)
         if self._rows_per_file:
             writer = writer.option("maxRecordsPerFile", self._rows_per_file)

@@ -142,27 +142,26 @@ def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     Spans that start in the same slot of ``gap_minutes`` always share a session. The window thus
     sees one row per slot, a few dozen a day, even for an address that is never silent.
     """
-    bounds = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    slot = slot_start(F.col("first_at"), gap_minutes).alias("slot")
-    slot_tags = materialize(
-        spans.groupBy("ipid", slot, "tagid").agg(*bounds, F.sum("n_rows").alias("n_rows"))
-    )
+    slotted = spans.withColumn("slot", slot_start(F.col("first_at"), gap_minutes))
     timeline = Window.partitionBy("ipid").orderBy("slot")
     busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     after_silence = F.col("first_at") > busy_until + F.lit(timedelta(minutes=gap_minutes))
     session = Window.partitionBy("ipid", "session")
-    slots = (
-        slot_tags.groupBy("ipid", "slot")
-        .agg(*bounds)
+    sessions_of_slots = (
+        slotted.groupBy("ipid", "slot")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .withColumn("after_silence", after_silence)
         .withColumn("session", F.count_if("after_silence").over(timeline))
-        .withColumns(
-            {"first_at": F.min("first_at").over(session), "last_at": F.max("last_at").over(session)}
+        .select(
+            "ipid",
+            "slot",
+            F.min("first_at").over(session).alias("first_at"),
+            F.max("last_at").over(session).alias("last_at"),
         )
     )
     return (
-        slot_tags.drop("first_at", "last_at")
-        .join(slots, ["ipid", "slot"])
+        slotted.drop("first_at", "last_at")
+        .join(lookup_side(sessions_of_slots), ["ipid", "slot"])
         .groupBy("ipid", "first_at", "last_at", "tagid")
         .agg(F.sum("n_rows").alias("n_rows"))
         .withColumn("end_day", day_text(F.col("last_at")))

@@ -143,17 +143,14 @@ def _earliest_arrivals(tokens: DataFrame) -> DataFrame:
 
 
 def _first_alerts(token_points: DataFrame, alert_level: int) -> DataFrame:
-    instants = token_points.groupBy(*PROFILE_KEY, "loaded_at").agg(
-        F.count("*").alias("tokens"), F.sum("points").alias("points")
-    )
+    # The default frame takes in all tokens of the same instant.
     so_far = Window.partitionBy(*PROFILE_KEY).orderBy("loaded_at")
-    running = instants.withColumns({name: F.sum(name).over(so_far) for name in ("tokens", "points")})
-    alerting = running.where(
-        (F.col("tokens") >= PUBLIC_PROFILES.min_tokens) & (F.col("points") >= alert_level)
-    )
+    alerting = token_points.withColumns(
+        {"tokens": F.count("*").over(so_far), "score": F.sum("points").over(so_far)}
+    ).where((F.col("tokens") >= PUBLIC_PROFILES.min_tokens) & (F.col("score") >= alert_level))
     return eligible_profiles(
         alerting,
         F.max("tokens"),
         F.min("loaded_at").alias("alert_at"),
-        F.min_by("points", "loaded_at").alias("score_at_alert"),
+        F.min_by("score", "loaded_at").alias("score_at_alert"),
     ).drop("n_tokens", "ip_long")
