@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,22 +40,22 @@ def run_day(
     """
     spark, day = tags.sparkSession, checked_day(run_date)
 
-    def finished(name: str, produce: Callable[[str], object]) -> OutputTable:
-        path = f"{output}/{name}"
-        if start_over or day not in OutputTable.open(spark, path).days():
-            produce(path)
-        else:
-            _log.info("keeping the %s of %s", name, day)
-        return OutputTable.open(spark, path)
+    def stored(name: str) -> OutputTable:
+        return OutputTable(spark, f"{output}/{name}", "run_date", "json")
 
-    def publish(path: str) -> None:
-        receipts = publish_scores(read_day_scores(scores, day), destination, index, doc_type)
-        table = OutputTable(spark, path, "run_date", "json")
-        table.replace(receipts.withColumn("run_date", F.lit(day)), [day])
+    if start_over or day not in stored("scores").days():
+        _log.info("scoring %s", day)
+        score_day(tags, scorecard, f"{output}/scores", day, eligibility)
+    if start_over or day not in stored("rules").days():
+        _log.info("mining the rules of %s", day)
+        mine_day(tags, f"{output}/rules", day, thresholds)
 
-    scores = finished("scores", lambda path: score_day(tags, scorecard, path, day, eligibility))
-    rules = finished("rules", lambda path: mine_day(tags, path, day, thresholds))
-    deliveries = finished("deliveries", publish)
+    scores, rules, deliveries = map(stored, ("scores", "rules", "deliveries"))
+    if deliveries.notes.get(day) != scores.edition(day):
+        _log.info("publishing the scores of %s", day)
+        receipts = publish_scores(read_day_scores(scores, day), destination, index, doc_type)
+        published = {day: scores.edition(day)}
+        deliveries.replace(receipts.withColumn("run_date", F.lit(day)), [day], notes=published)
 
     sizes = {
         "scores": (scores, F.count("*")),

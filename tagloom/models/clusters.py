@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.models.features import feature_sets, vocabulary, weighted_vectors
+from tagloom.models.features import feature_axes, feature_sets, weighted_vectors
 from tagloom.operators.slices import tagged
 from tagloom.scratch import lookup_side, materialize
 
@@ -32,7 +32,7 @@ def cluster_profiles(tags: DataFrame, scorecard: DataFrame, k: int = 8, seed: in
     if profiles.isEmpty():
         points = profiles.select("features", F.lit(1).alias("weight"), F.lit(0).alias("cluster_id"))
     else:
-        vectors = weighted_vectors(profiles.select("features"), vocabulary(scorecard, "tagid"))
+        vectors = weighted_vectors(profiles.select("features"), feature_axes(scorecard, "tagid"))
         estimator = KMeans(featuresCol="vector", weightCol="weight", predictionCol="cluster_id")
         # Unlike the block solver, the row solver copes with fewer than k different points.
         model = estimator.setParams(k=k, seed=seed, maxIter=300, tol=1e-9, solver="row").fit(vectors)

@@ -14,7 +14,7 @@ MAX_FEATURES = 2**18
 _VECTORS_PER_PARTITION = 50_000
 
 
-def vocabulary(rows: DataFrame, column: str) -> list[str]:
+def feature_axes(rows: DataFrame, column: str) -> list[str]:
     """A column's sorted distinct values: the axes of a model, which has to fit in memory."""
     values = rows.select(column).dropna().distinct().limit(MAX_FEATURES + 1).collect()
     if len(values) > MAX_FEATURES:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.addresses import is_ipv4
-from tagloom.models.features import MAX_FEATURES, feature_sets, vocabulary, weighted_vectors
+from tagloom.models.features import MAX_FEATURES, feature_axes, feature_sets, weighted_vectors
 from tagloom.operators.slices import tagged
 from tagloom.operators.verdicts import latest_labels
 from tagloom.scratch import materialize
@@ -38,13 +38,13 @@ def learn_scorecard(
     addresses that occur in ``tags``. Without verdicts of both kinds the weights are null.
     """
     scorecard_tags = scorecard.select("tagid", F.col("tagid").alias("feature"))
-    held = feature_sets(tags.join(scorecard_tags, "tagid", "left").select("ipid", "feature").distinct())
-    examples = materialize(held.join(latest_labels(verdicts), "ipid").drop("ipid"))
-    axes = vocabulary(scorecard, "tagid")
+    held = tags.join(scorecard_tags, "tagid", "left").select("ipid", "feature").distinct()
+    examples = materialize(feature_sets(held).join(latest_labels(verdicts), "ipid").drop("ipid"))
+    axes = feature_axes(scorecard, "tagid")
     learnable = axes and all(_label_counts(examples))
     model = _fit(examples, axes, penalty) if learnable else LinearModel({}, None)
 
-    holders = examples.select(F.explode("features").alias("tagid")).groupBy("tagid").count()
+    holders = _holders(examples).withColumnRenamed("feature", "tagid")
     weights = _weight_table(tags.sparkSession, model.weights).withColumnRenamed("feature", "tagid")
     return (
         scorecard.join(holders, "tagid", "left")
@@ -77,12 +77,13 @@ def train_classifier(addresses: DataFrame, prior_strength: float = 25.0) -> Data
     """A model table of ``feature`` and ``weight`` from the ``train`` split, intercept included.
 
     The penalty is ``prior_strength`` against the summed loss, so it fades as verdicts accumulate.
-    Without verdicts of both kinds the model is just their smoothed odds.
+    A tag that only one address holds could just memorise its verdict, and gets no weight. With
+    nothing to learn from, the model is the verdicts' smoothed odds.
     """
     examples = addresses.where(F.col("data_split") == "train").select("features", "malicious")
     n_malicious, n_benign = _label_counts(examples)
-    if n_malicious and n_benign:
-        axes = vocabulary(examples.select(F.explode("features").alias("feature")), "feature")
+    axes = feature_axes(_holders(examples).where(F.col("count") > 1), "feature")
+    if axes and n_malicious and n_benign:
         model = _fit(examples, axes, prior_strength / (n_malicious + n_benign))
     else:
         model = LinearModel({}, math.log((n_malicious + 1) / (n_benign + 1)))
@@ -111,6 +112,10 @@ def held_out_auc(classified: DataFrame) -> float | None:
     return evaluator.evaluate(held_out.withColumn("label", F.col("malicious").cast("double")))
 
 
+def _holders(examples: DataFrame) -> DataFrame:
+    return examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
+
+
 def _label_counts(examples: DataFrame) -> tuple[int, int]:
     return tuple(examples.agg(F.count_if("malicious"), F.count_if(~F.col("malicious"))).first())
 

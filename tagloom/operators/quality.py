@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.addresses import (
@@ -77,3 +77,16 @@ def tag_conflicts(tags: DataFrame) -> DataFrame:
         )
         .where(F.col("n_entries") > 1)
     )
+
+
+def feed_completeness(tag_feed: DataFrame) -> DataFrame:
+    """How a day's distinct rows came in: those new after each ``delay_days``, and the share so far."""
+    delay = F.datediff(F.col("first_loaded_at").cast("date"), F.col("dt").cast("date"))
+    whole_day = Window.partitionBy("dt")
+    so_far = F.sum("n_rows").over(whole_day.orderBy("delay_days"))
+    return (
+        distinct_rows(tagged(on_real_days(tag_feed)))
+        .groupBy("dt", delay.alias("delay_days"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share_arrived", so_far / F.sum("n_rows").over(whole_day))
+    )

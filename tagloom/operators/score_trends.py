@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.addresses import network_name, network_start
 from tagloom.operators.profiles import PROFILE_KEY, daily_tokens
-from tagloom.operators.scoring import HIGH_SCORE, eligible_profiles, with_points
+from tagloom.operators.scoring import HIGH_SCORE, eligible_profiles, sum_points, with_points
 from tagloom.operators.slices import on_real_days
+from tagloom.scratch import lookup_side
 
 
 def top_scored(scores: DataFrame, places: int = 100) -> DataFrame:
@@ -100,7 +101,7 @@ def trailing_scores(tags: DataFrame, scorecard: DataFrame, days: int = 7) -> Dat
     windows = eligible_profiles(
         shares, F.sum("tokens"), F.count("*").alias("active_days"), F.sum("points").alias("score")
     )
-    end_days = on_real_days(tags).select(F.col("dt").alias("end_day")).distinct()
+    end_days = lookup_side(on_real_days(tags).select(F.col("dt").alias("end_day")).distinct())
     return windows.join(end_days, F.col("tag_time") == F.col("end_day").try_cast("date")).select(
         "ip", "end_day", "n_tokens", "active_days", "score"
     )
@@ -156,6 +157,60 @@ def score_changes(profiles: DataFrame, old_day: str, new_day: str) -> DataFrame:
     )
 
 
+def score_change_reasons(token_points: DataFrame, old_day: str, new_day: str) -> DataFrame:
+    """For addresses whose score differs between two days, each ``tag`` whose points differ.
+
+    An address's ``new_points`` less its ``old_points`` add up to the change in its score.
+    """
+    periods = {"old": F.col("tag_time") == old_day, "new": F.col("tag_time") == new_day}
+    both_days = token_points.where(periods["old"] | periods["new"])
+
+    def side_by_side(column: str) -> list[Column]:
+        return [
+            F.sum(F.when(within, F.col(column))).alias(f"{name}_{column}")
+            for name, within in periods.items()
+        ]
+
+    scores = sum_points(both_days).groupBy("ip").agg(*side_by_side("score"))
+    return (
+        both_days.groupBy("ip", "tag")
+        .agg(*side_by_side("points"))
+        .fillna(0)
+        .where(F.col("old_points") != F.col("new_points"))
+        .join(scores.where(F.col("old_score") != F.col("new_score")), "ip")
+    )
+
+
+def score_stability(scores: DataFrame, band_width: int = 10, days: int = 7) -> DataFrame:
+    """How far each day's spread of scores lies from that of the ``days`` before it.
+
+    ``psi`` is the population stability index over bands of scores, with half an address added to
+    each band in use. Above 0.25, a feed or a scorecard has usually changed.
+    """
+    is_own = F.col("age") == 0
+    bands = (
+        scores.groupBy(_day().alias("day"), F.floor(F.col("score") / band_width).alias("band"))
+        .count()
+        .withColumn("age", F.explode(F.lit(list(range(days + 1)))))
+        .groupBy(F.date_add("day", "age").cast("string").alias("tag_time"), "band")
+        .agg(
+            F.sum(is_own.cast("int") * F.col("count")).alias("n_scored"),
+            F.sum((~is_own).cast("int") * F.col("count")).alias("n_before"),
+        )
+    )
+    counts = ("n_scored", "n_before")
+    now, before = (
+        (F.col(count) + 0.5) / F.sum(F.col(count) + 0.5).over(Window.partitionBy("tag_time"))
+        for count in counts
+    )
+    return (
+        bands.withColumn("psi", (now - before) * F.log(now / before))
+        .groupBy("tag_time")
+        .agg(*[F.sum(name).alias(name) for name in (*counts, "psi")])
+        .where(F.least(*counts) > 0)
+    )
+
+
 def _day() -> Column:
     return F.col("tag_time").try_cast("date")
 

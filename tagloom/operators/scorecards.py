@@ -104,7 +104,8 @@ def high_score_lift(
 def _tags_of_scored_profiles(token_points: DataFrame) -> DataFrame:
     """A row per scored profile and ``tag``: its ``n_tokens``, the ``score`` and the ``first_tag``."""
     profile = Window.partitionBy(*PROFILE_KEY)
-    is_first = F.col("tag") == F.col("first_tag")
+    # The address is parsed in one row of each profile, and the window hands it to the others.
+    parsed_once = F.when(F.col("tag") == F.col("first_tag"), ipv4_to_long("ip"))
     held = (
         token_points.groupBy(*PROFILE_KEY, "tag")
         .agg(F.count("*").alias("n_tokens"), F.sum("points").alias("points"))
@@ -116,7 +117,7 @@ def _tags_of_scored_profiles(token_points: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("size") >= PUBLIC_PROFILES.min_tokens)
-        .withColumn("ip_long", F.max(F.when(is_first, ipv4_to_long("ip"))).over(profile))
+        .withColumn("ip_long", F.max(parsed_once).over(profile))
     )
     return outside_ranges(held, PUBLIC_PROFILES.excluded)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.slices import tagged
-from tagloom.scratch import lookup_side
+from tagloom.operators.baskets import PAIR, Baskets
+from tagloom.operators.cooccurrence import count_baskets
+from tagloom.operators.slices import entity_tag_pairs, tagged
+from tagloom.scratch import lookup_side, materialize
 
 _LISTS = ("all_of", "any_of", "none_of")
 
@@ -36,6 +38,22 @@ def segment_members(tags: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def segment_overlap(members: DataFrame) -> DataFrame:
+    """For searches that share addresses, how many, and how nearly one repeats the other.
+
+    ``similarity`` is the shared part of both searches' addresses, ``containment`` of the smaller's.
+    """
+    memberships = materialize(entity_tag_pairs(members, tag="segment_id"))
+    ids, shared = [F.col(tag).cast("long") for tag in PAIR], F.col("count_ab")
+    return count_baskets(Baskets(memberships)).pairs.select(
+        F.greatest(*ids).alias("segment_a"),
+        F.least(*ids).alias("segment_b"),
+        shared.alias("n_shared"),
+        (shared / (F.col("count_a") + F.col("count_b") - shared)).alias("similarity"),
+        (shared / F.least("count_a", "count_b")).alias("containment"),
+    )
+
+
 def _search_terms(segments: DataFrame) -> DataFrame:
     """One row per search and mentioned tag (``term``), with a flag for each list that has it."""
 

@@ -46,6 +46,27 @@ def threshold_quality(score_counts: DataFrame) -> DataFrame:
     )
 
 
+def tag_evidence(pairs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How well each tag on its own separates the judged addresses, as scorecard builders rate it.
+
+    ``weight_of_evidence`` is the log of how much commoner the tag is among malicious addresses.
+    ``information_value`` also counts its absence; from about 0.1 a tag is worth points. Half an
+    address is added to every count, so that neither is infinite.
+    """
+    judged = materialize(pairs.distinct().join(latest_labels(verdicts), "ipid"))
+    kinds = {"n_malicious": F.col("malicious"), "n_benign": ~F.col("malicious")}
+    counts = [F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()]
+    totals = judged.select("ipid", "malicious").distinct().agg(*counts).first()
+    bad, good = ((F.col(name) + 0.5) / (totals[name] + 1) for name in kinds)
+    log_odds_ratio = F.log(bad / good) - F.log((1 - bad) / (1 - good))
+    return (
+        judged.groupBy("tagid")
+        .agg(*counts)
+        .withColumn("weight_of_evidence", F.log(bad / good))
+        .withColumn("information_value", (bad - good) * log_odds_ratio)
+    )
+
+
 def spread_risk(
     pairs: DataFrame, verdicts: DataFrame, steps: int = 10, prior: float = 0.5
 ) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.functions.days import checked_day, shift_day
 from tagloom.operators import ranges, score_trends, scorecards, scoring, sketches, verdicts
 from tagloom.operators.scoring import HIGH_SCORE
+from tagloom.operators.slices import entity_tag_pairs
+from tagloom.plans import REPORT_DAY
 from tagloom.sources.tables import Tables
 
 
@@ -99,6 +102,23 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.score_quantiles(_scores(Tables(spark, data_dir)))
 
 
+def score_change_reasons(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    """Explain each score that changed since the day before by the tags that moved it."""
+    token_points = _token_points(Tables(spark, data_dir))
+    return score_trends.score_change_reasons(token_points, shift_day(day, -1), checked_day(day))
+
+
+def score_stability(spark: SparkSession, data_dir: str, band_width: int = 10) -> DataFrame:
+    """Compare each day's spread of scores with the week before, to notice drift early."""
+    return score_trends.score_stability(_scores(Tables(spark, data_dir)), band_width)
+
+
+def tag_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every tag by how well it alone predicts the verdicts, to pick tags for the scorecard."""
+    tables = Tables(spark, data_dir)
+    return verdicts.tag_evidence(entity_tag_pairs(tables.tags()), tables.verdicts())
+
+
 def _scores(tables: Tables) -> DataFrame:
     return scoring.daily_scores(tables.tags(), tables.scorecard())
 

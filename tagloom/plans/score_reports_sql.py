@@ -138,3 +138,44 @@ SELECT threshold, count(*) FILTER (malicious) AS true_pos,
        sum(malicious::INT) / (SELECT nullif(sum(malicious::INT), 0) FROM peaks) AS alert_recall
 FROM (SELECT DISTINCT score AS threshold FROM peaks) JOIN peaks ON score >= threshold
 GROUP BY threshold"""
+
+SCORE_CHANGE_REASONS = f"""
+WITH {scored("dt IN ('2020-06-06', '2020-06-07')")},
+moves AS (
+    SELECT ip, tag, sum(if(tag_time = '2020-06-06', points, 0))::BIGINT AS old_points,
+           sum(if(tag_time = '2020-06-07', points, 0))::BIGINT AS new_points
+    FROM tokens GROUP BY ip, tag)
+SELECT moves.*, a.score AS old_score, b.score AS new_score
+FROM moves JOIN scores a USING (ip) JOIN scores b USING (ip)
+WHERE a.tag_time < b.tag_time AND a.score != b.score AND old_points != new_points"""
+
+SCORE_STABILITY = f"""
+WITH {scored()},
+bands AS (
+    SELECT e.tag_time, count(*) FILTER (s.tag_time = e.tag_time) AS n_now,
+           count(*) FILTER (s.tag_time < e.tag_time) AS n_then
+    FROM (SELECT DISTINCT tag_time FROM scores) e, scores s
+    WHERE try_cast(e.tag_time AS DATE) - try_cast(s.tag_time AS DATE) BETWEEN 0 AND 7
+    GROUP BY e.tag_time, floor(score / 10)),
+shares AS (
+    SELECT *, (n_now + 0.5) / sum(n_now + 0.5) OVER (PARTITION BY tag_time) AS p,
+           (n_then + 0.5) / sum(n_then + 0.5) OVER (PARTITION BY tag_time) AS q
+    FROM bands)
+SELECT tag_time, sum(n_now)::BIGINT AS n_scored, sum(n_then)::BIGINT AS n_before,
+       sum((p - q) * ln(p / q)) AS psi
+FROM shares GROUP BY tag_time HAVING n_before > 0"""
+
+TAG_INFORMATION_VALUE = f"""
+WITH {LABELS},
+held AS (
+    SELECT DISTINCT ipid, tagid, malicious FROM profile_tag_ip JOIN judged USING (ipid)
+    WHERE {TAGGED}),
+shares AS (
+    SELECT tagid, count(*) FILTER (malicious) AS n_malicious,
+           count(*) FILTER (NOT malicious) AS n_benign,
+           (n_malicious + 0.5) / (SELECT count(DISTINCT ipid) + 1 FROM held WHERE malicious) AS p,
+           (n_benign + 0.5) / (SELECT count(DISTINCT ipid) + 1 FROM held WHERE NOT malicious) AS q
+    FROM held GROUP BY tagid)
+SELECT tagid, n_malicious, n_benign, ln(p / q) AS weight_of_evidence,
+       (p - q) * ln(p / q) + (q - p) * ln((1 - p) / (1 - q)) AS information_value
+FROM shares"""

@@ -50,6 +50,11 @@ def tag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.tag_conflicts(Tables(spark, data_dir).tags())
 
 
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each day had arrived after each delay, to choose a grace period."""
+    return quality.feed_completeness(Tables(spark, data_dir).tag_feed())
+
+
 def heavy_hitter_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find the addresses and tags that flood each day's feed, in bounded memory."""
     return sketches.heavy_hitters(Tables(spark, data_dir).tags(), min_share=min_share)
@@ -91,6 +96,11 @@ def segment_members(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -
     return segments.segment_members(on_day(tables.tags(), day), tables.segments())
 
 
+def segment_overlap(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    """Measure how far saved searches match the same addresses, to find redundant ones."""
+    return segments.segment_overlap(segment_members(spark, data_dir, day))
+
+
 def tag_history_intervals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

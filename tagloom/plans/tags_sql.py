@@ -114,3 +114,20 @@ moves AS (
     FROM settled a JOIN settled b ON a.ipid = b.ipid AND a.family = b.family AND a.d + 1 = b.d
     GROUP BY ALL)
 SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY family, from_level) AS share FROM moves"""
+
+FEED_COMPLETENESS = f"""
+WITH arrivals AS (
+    SELECT dt, (min(loaded_at)::DATE - try_cast(dt AS DATE))::INT AS delay_days
+    FROM profile_tag_ip WHERE {TAGGED} AND {REAL_DAY} GROUP BY ipid, tagid, tagweight, dt)
+SELECT dt, delay_days, count(*) AS n_rows, max(share) AS share_arrived
+FROM (SELECT *, cume_dist() OVER (PARTITION BY dt ORDER BY delay_days) AS share FROM arrivals)
+GROUP BY dt, delay_days"""
+
+SEGMENT_OVERLAP = f"""
+WITH members AS (
+    SELECT *, count(*) OVER (PARTITION BY segment_id) AS size FROM ({SEGMENT_MEMBERS}))
+SELECT a.segment_id AS segment_a, b.segment_id AS segment_b, count(*) AS n_shared,
+       n_shared / (a.size + b.size - n_shared) AS similarity,
+       n_shared / least(a.size, b.size) AS containment
+FROM members a JOIN members b ON a.ipid = b.ipid AND a.segment_id > b.segment_id
+GROUP BY a.segment_id, b.segment_id, a.size, b.size"""

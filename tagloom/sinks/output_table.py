@@ -29,6 +29,8 @@ MAX_APPENDS_PER_DAY = 16
 READABLE_VERSIONS = 8
 _MANIFESTS = "_manifests"
 _WHOLE_TABLE = ""
+# By default a damaged line, or one with a text of over 20 MB, would be read as a row of nulls.
+_WHOLE_JSON_LINES = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
 
 @dataclass(frozen=True)
@@ -198,6 +200,8 @@ class OutputTable:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(schema)
+        if self.file_format == "json":
+            reader = reader.options(**_WHOLE_JSON_LINES)
         paths = [self._path(write, day) for day, write in parts]
         return reader.option("basePath", self._folder.path).load(paths).select(*schema.names)
 

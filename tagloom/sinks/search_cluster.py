@@ -72,7 +72,8 @@ class SearchCluster:
                     yield pa.record_batch({"path": batch["path"], "n_documents": counts})
 
         if self.max_clients:
-            requests = requests.repartition(self.max_clients)
+            # A repeated task may pack its documents differently, so requests are never shuffled.
+            requests = materialize(requests).coalesce(self.max_clients)
         return materialize(requests.mapInArrow(post, "path string, n_documents bigint"))
 
 

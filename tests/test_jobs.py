@@ -96,6 +96,15 @@ def test_the_daily_run_redoes_only_what_is_unfinished(
     assert index.contents().count() == len(lines_of(spark, f"{output}/scores"))
 
 
+def test_scores_that_were_redone_are_published_again(spark, tags, scorecard, output, monkeypatch):
+    index = FolderIndex(spark, f"{output}/index")
+    daily.run_day(tags.where("ipid LIKE '240.%'"), scorecard, output, index, DAY)
+    with stop_before_finishing(monkeypatch, "rules"):
+        daily.run_day(tags, scorecard, output, index, DAY, start_over=True)
+    counts = dict(daily.run_day(tags, scorecard, output, index, DAY).collect())
+    assert counts["documents"] == counts["scores"] == index.contents().count()
+
+
 def test_a_stopped_or_repeated_merge_changes_no_score(
     spark, scorecard, awkward_dir, output, monkeypatch
 ):

@@ -61,6 +61,12 @@ def test_a_second_writer_cannot_undo_the_first(spark, table, output):
     assert_rows(OutputTable.open(spark, output).read(), [(MONDAY, 5)])
 
 
+def test_a_very_long_json_value_is_read_back_whole(spark, output):
+    rows = spark.range(1).select(F.repeat(F.col("id").cast("string"), 21_000_000).alias("text"))
+    stored = OutputTable(spark, output, file_format="json").replace(rows)
+    assert stored.select(F.length("text")).collect() == [(21_000_000,)]
+
+
 def test_a_table_keeps_its_layout(spark, table, output):
     with pytest.raises(ValueError, match="another layout"):
         OutputTable(spark, output, file_format="json")
