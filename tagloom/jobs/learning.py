@@ -28,7 +28,7 @@ def write_learned_scorecard(
 
 
 def train_address_classifier(tags: DataFrame, verdicts: DataFrame, output: str) -> DataFrame:
-    """Train on the verdicts and store the ``model``, its ``predictions`` and a held-out ``report``."""
+    """Train on the verdicts; store the ``model``, its ``predictions`` and a held-out ``report``."""
     spark = tags.sparkSession
     addresses = materialize(logistic.with_data_split(logistic.address_features(tags), verdicts))
     model = OutputTable(spark, f"{output}/model").replace(logistic.train_classifier(addresses))
@@ -83,7 +83,9 @@ def write_tag_embeddings(entity_tags: DataFrame, output: str, dimensions: int =
     return OutputTable(entity_tags.sparkSession, output).replace(vectors)
 
 
-def find_nearest_tags(spark: SparkSession, embeddings: str, tag: str, places: int = 10) -> DataFrame:
+def find_nearest_tags(
+    spark: SparkSession, embeddings: str, tag: str, places: int = 10
+) -> DataFrame:
     """List the tags whose stored vectors lie closest to one tag's."""
     return nearest_tags(OutputTable(spark, embeddings).read(), tag, places)
 

@@ -47,7 +47,9 @@ def publish_scores(
 ) -> DataFrame:
     """Send scored profiles as documents whose ids make a retry overwrite. Returns the receipts."""
     documents = profiles.select(
-        F.col("ip").alias("label"), daily_document_id().alias("doc_id"), score_document().alias("doc")
+        F.col("ip").alias("label"),
+        daily_document_id().alias("doc_id"),
+        score_document().alias("doc"),
     )
     return destination.send(bulk_requests(documents, index, doc_type, max_documents))
 
@@ -109,9 +111,10 @@ def write_index_delta(
     profiles = score_profiles(tag_tokens(tags), scorecard)
     changes = materialize(score_changes(profiles, shift_day(new_day, -1), new_day))
     # Creates and updates are both whole-document writes: safe to repeat, and lost tags disappear.
-    entry = F.when(F.col("action") == "delete", action_line(index, F.col("ip"), "delete")).otherwise(
-        bulk_entry(index, F.col("ip"), score_document())
-    )
+    write = bulk_entry(index, F.col("ip"), score_document())
+    delete = action_line(index, F.col("ip"), "delete")
+    entry = F.when(F.col("action") == "delete", delete).otherwise(write)
     files = bulk_file_table(tags.sparkSession, output, "run_date")
     files.replace(changes.select(entry.alias("entry"), F.lit(new_day).alias("run_date")), [new_day])
-    return changes.select("ip", "action", "old_score", F.col("score").alias("new_score"), "tag_list")
+    new_score = F.col("score").alias("new_score")
+    return changes.select("ip", "action", "old_score", new_score, "tag_list")

@@ -80,7 +80,8 @@ def write_score_documents(
     """Write one flat JSON document per scored address as text lines, replacing that day's."""
     day = checked_day(run_date)
     profiles = score_profiles(tag_tokens(on_day(tags, day)), scorecard, eligibility)
-    documents = profiles.select(score_document(score_key).alias("doc"), F.lit(day).alias("run_date"))
+    document = score_document(score_key).alias("doc")
+    documents = profiles.select(document, F.lit(day).alias("run_date"))
     lines = OutputTable(tags.sparkSession, output, "run_date", "text").replace(documents, [day])
     # The address is always the first value, and never holds a quote.
     return lines.select(F.regexp_extract("doc", r'\A\{"ip":"([^"]*)"', 1).alias("ip"), "doc")

@@ -21,7 +21,9 @@ class Clustering:
     centres: DataFrame
 
 
-def cluster_profiles(tags: DataFrame, scorecard: DataFrame, k: int = 8, seed: int = 1) -> Clustering:
+def cluster_profiles(
+    tags: DataFrame, scorecard: DataFrame, k: int = 8, seed: int = 1
+) -> Clustering:
     """Group the addresses that hold a scorecard tag, the same way for the same input.
 
     Addresses with the same tags are one weighted point, so the iterations cost only as much as
@@ -35,8 +37,8 @@ def cluster_profiles(tags: DataFrame, scorecard: DataFrame, k: int = 8, seed: in
         vectors = weighted_vectors(profiles.select("features"), feature_axes(scorecard, "tagid"))
         estimator = KMeans(featuresCol="vector", weightCol="weight", predictionCol="cluster_id")
         # Unlike the block solver, the row solver copes with fewer than k different points.
-        model = estimator.setParams(k=k, seed=seed, maxIter=300, tol=1e-9, solver="row").fit(vectors)
-        points = materialize(model.transform(vectors).drop("vector"))
+        estimator.setParams(k=k, seed=seed, maxIter=300, tol=1e-9, solver="row")
+        points = materialize(estimator.fit(vectors).transform(vectors).drop("vector"))
 
     centres = lookup_side(_centres(points))
     # For a 0/1 vector x: |x - m|^2 = |m|^2 + the sum of (1 - 2 m[t]) over its tags t.

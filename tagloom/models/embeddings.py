@@ -1,22 +1,17 @@
 """Short vectors for tags, close together for tags that the same addresses hold.
 
-This is subspace iteration (Halko, Martinsson and Tropp, 2011) on the degree-normalised graph of
-addresses and tags. Random vectors pass back and forth along the edges and so turn towards the main
-directions of co-occurrence. The work is linear in the edges, and no pair of tags is ever formed.
+Every address starts with a random vector. Tags then take the mean of their addresses, and addresses
+the mean of their tags, a few times over. That is a random projection of each tag's neighbourhood
+(Chen and others, 2019). The work is linear in the edges, and no pair of tags is ever formed.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagloom.operators.tag_graph import TagGraph
 from tagloom.scratch import materialize
-from tagloom.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 
 def embed_tags(pairs: DataFrame, dimensions: int = 32, steps: int = 2) -> DataFrame:
@@ -29,12 +24,17 @@ def embed_tags(pairs: DataFrame, dimensions: int = 32, steps: int = 2) -> DataFr
         return received.agg(*[F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes])
 
     seeds = graph.addresses.withColumns({axis: _noise(axis) for axis in axes})
-    tags = materialize(averaged(graph.to_tags(seeds, axes)))
+    tags = averaged(graph.to_tags(seeds, axes))
     for _ in range(steps):
-        tags = materialize(averaged(graph.to_tags(averaged(graph.to_addresses(tags, axes)), axes)))
-    vectors = tags.select("tag", "n_ips", F.array(*axes).alias("vector"))
-    embedded = _rescaled(vectors, _second_moments(vectors, dimensions), n_passes=2 * steps + 1)
-    return embedded.join(graph.tags.drop("n_ips"), "tag").select("tagid", "n_ips", "vector")
+        addresses = averaged(graph.to_addresses(materialize(tags), axes))
+        tags = averaged(graph.to_tags(addresses, axes))
+    vectors = materialize(tags.select("tag", F.array(*axes).alias("vector")))
+    unit_length = F.transform("vector", lambda value: value / F.col("length"))
+    return (
+        vectors.withColumn("length", F.sqrt(_dot("vector", "vector")))
+        .join(graph.tags, "tag")
+        .select("tagid", "n_ips", unit_length.alias("vector"))
+    )
 
 
 def nearest_tags(embeddings: DataFrame, tagid: str, places: int = 10) -> DataFrame:
@@ -42,9 +42,8 @@ def nearest_tags(embeddings: DataFrame, tagid: str, places: int = 10) -> DataFra
     wanted = embeddings.where(F.col("tagid") == tagid).select("vector").first()
     if wanted is None:
         raise ValueError(f"the tag {tagid!r} has no vector")
-    products = F.zip_with("vector", F.lit(wanted.vector), lambda own, other: own * other)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    others = embeddings.where(F.col("tagid") != tagid).select("tagid", cosine.alias("cosine"))
+    cosine = _dot("vector", F.lit(wanted.vector)).alias("cosine")
+    others = embeddings.where(F.col("tagid") != tagid).select("tagid", cosine)
     return others.orderBy(F.desc("cosine"), "tagid").limit(places)
 
 
@@ -53,43 +52,6 @@ def _noise(axis: str) -> Column:
     return F.xxhash64("ipid", F.lit(axis)) / 2.0**63 / F.sqrt("n_tags")
 
 
-def _as_matrix(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
-    return batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
-
-
-def _second_moments(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    """The sum of the vectors' outer products, each weighted by its tag's number of addresses."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((dimensions, dimensions))
-        for batch in batches:
-            block = _as_matrix(batch, dimensions)
-            total += (block.T * batch["n_ips"].to_numpy()) @ block
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    cells = vectors.mapInArrow(partial_sums, "cell bigint, value double")
-    moments = np.zeros(dimensions**2)
-    for cell, value in cells.groupBy("cell").sum("value").collect():
-        moments[cell] = value
-    return moments.reshape(dimensions, dimensions)
-
-
-def _rescaled(vectors: DataFrame, moments: np.ndarray, n_passes: int) -> DataFrame:
-    """Weigh each direction by its share of co-occurrence, then scale each vector to length one.
-
-    Every pass has multiplied a direction by its singular value. Keeping two of these factors stops
-    the strongest directions from drowning the rest, without lifting mere noise to their level.
-    """
-    strengths, directions = np.linalg.eigh(moments)
-    real = strengths > strengths.max() * 1e-12
-    weights = strengths[real] ** (1 / n_passes - 1 / 2)
-    transform = (directions[:, real] * weights) @ directions[:, real].T
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = _as_matrix(batch, len(transform)) @ transform
-            block /= np.maximum(np.linalg.norm(block, axis=1, keepdims=True), np.finfo(float).tiny)
-            column = pa.FixedSizeListArray.from_arrays(block.ravel(), len(transform))
-            yield pa.record_batch([*batch.columns[:2], column], batch.schema)
-
-    return vectors.mapInArrow(apply, vectors.schema)
+def _dot(one: Column | str, other: Column | str) -> Column:
+    products = F.zip_with(one, other, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -67,7 +67,7 @@ def address_features(tags: DataFrame) -> DataFrame:
 
 
 def with_data_split(addresses: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add ``malicious`` and ``data_split``. Judged addresses ending in a multiple of 5 are tests."""
+    """Add ``malicious`` and ``data_split``. Addresses that end in a multiple of 5 are held out."""
     is_held_out = F.substring_index("ipid", ".", -1).try_cast("int") % 5 == 0
     split = F.when(F.isnull("malicious"), "unlabelled").when(is_held_out, "test").otherwise("train")
     return addresses.join(latest_labels(verdicts), "ipid", "left").withColumn("data_split", split)

@@ -90,7 +90,7 @@ class Vocabulary:
         """Per scope, how many rows have ``tag_a`` and ``tag_b``, if at least ``min_count`` do.
 
         Gives ``count_a``, ``count_b``, ``count_ab`` and the scope's ``n_baskets``. Both tags come
-        from ``bits``, with ``tag_a`` >= ``tag_b``, unless ``against`` names a bit set for the second.
+        from ``bits``, with ``tag_a`` >= ``tag_b``, unless ``against`` names ``tag_b``'s bit set.
         """
         scope, sides = list(scope), ["bits", against] if against else ["bits"]
 
@@ -132,7 +132,9 @@ def as_flags(words: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.astype("<i8").view(np.uint8), axis=-1, bitorder="little")
 
 
-def _cells_by_scope(chunk: pa.Table, scope: list[str], sides: list[str]) -> Iterator[pa.RecordBatch]:
+def _cells_by_scope(
+    chunk: pa.Table, scope: list[str], sides: list[str]
+) -> Iterator[pa.RecordBatch]:
     words = [as_words(chunk[side]) for side in sides]
     for rows in _rows_by_scope(chunk, scope):
         a, b, n = _product([side[rows] for side in words])

@@ -37,7 +37,11 @@ def tag_churn(tags: DataFrame) -> DataFrame:
     A tag is gained on a period's first day, kept on the others, and lost on the day after it.
     """
     day, first, last = F.col("day"), F.col("first"), F.col("last")
-    fates = {"n_gained": day == first, "n_kept": (day > first) & (day <= last), "n_lost": day > last}
+    fates = {
+        "n_gained": day == first,
+        "n_kept": (day > first) & (day <= last),
+        "n_lost": day > last,
+    }
     changes = materialize(
         _periods(sightings(tags))
         .groupBy("tagid", first, last)
@@ -134,7 +138,8 @@ def _count_marked_steps(seen: DataFrame, min_count: int) -> DataFrame:
     periods = materialize(_periods(seen))
 
     def marked(mark: str, day: Column) -> DataFrame:
-        return periods.select("ipid", F.concat(F.lit(mark), "tagid").alias("tagid"), day.alias("day"))
+        tagid = F.concat(F.lit(mark), "tagid")
+        return periods.select("ipid", tagid.alias("tagid"), day.alias("day"))
 
     held = marked(">", F.explode(F.sequence("first", "last")))
     rows = held.unionByName(marked("<", F.date_sub("first", 1)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def consecutive_periods(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key with the ``first`` and ``last`` date of every run of ``day``s on which it has rows."""
+    """Per key, the ``first`` and ``last`` date of every run of ``day``s on which it has rows."""
     masks = (
         rows.withColumn("bit", F.pmod(F.unix_date("day"), 64))
         .groupBy(*key, F.date_sub("day", "bit").alias("origin"))

@@ -80,7 +80,7 @@ def tag_conflicts(tags: DataFrame) -> DataFrame:
 
 
 def feed_completeness(tag_feed: DataFrame) -> DataFrame:
-    """How a day's distinct rows came in: those new after each ``delay_days``, and the share so far."""
+    """A day's distinct rows by the ``delay_days`` of their first arrival, and the share so far."""
     delay = F.datediff(F.col("first_loaded_at").cast("date"), F.col("dt").cast("date"))
     whole_day = Window.partitionBy("dt")
     so_far = F.sum("n_rows").over(whole_day.orderBy("delay_days"))

@@ -35,7 +35,8 @@ def with_narrowest_range(
         .where(F.col("range_id").isNotNull() | (F.col("block") == _block(0, F.col("ip_long"))))
         .groupBy(*rows.columns)
         .agg(F.min(choice).alias("chosen"))
-        .select(*rows.columns, *[F.col("chosen")[name].alias(name) for name in ("range_id", *columns)])
+        .select(*rows.columns, "chosen.*")
+        .drop("width")
     )
 
 

@@ -102,7 +102,7 @@ def high_score_lift(
 
 
 def _tags_of_scored_profiles(token_points: DataFrame) -> DataFrame:
-    """A row per scored profile and ``tag``: its ``n_tokens``, the ``score`` and the ``first_tag``."""
+    """Each scored profile's ``tag``s with their ``n_tokens``, its ``score`` and ``first_tag``."""
     profile = Window.partitionBy(*PROFILE_KEY)
     # The address is parsed in one row of each profile, and the window hands it to the others.
     parsed_once = F.when(F.col("tag") == F.col("first_tag"), ipv4_to_long("ip"))

@@ -147,5 +147,6 @@ def scoring_funnel(tags: DataFrame, eligibility: Eligibility = PUBLIC_PROFILES)
     )
     fates = ("invalid", "private", "too_few", "scored")
     return profiles.groupBy(F.col("tag_time").alias("dt")).agg(
-        F.count("*").alias("n_ips"), *[F.count_if(fate == name).alias(f"n_{name}") for name in fates]
+        F.count("*").alias("n_ips"),
+        *[F.count_if(fate == name).alias(f"n_{name}") for name in fates],
     )

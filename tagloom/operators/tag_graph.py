@@ -19,12 +19,12 @@ TAG = ("tag", "n_ips")
 class TagGraph:
     """The distinct address-tag pairs, with both ends numbered so that no step handles text.
 
-    ``addresses`` gives each ``ipid`` its number ``address`` and its degree ``n_tags``; ``tags`` gives
-    each ``tagid`` its ``tag`` and ``n_ips``; ``edges`` has both numbers and degrees.
+    ``addresses`` gives each ``ipid`` its number ``address`` and its degree ``n_tags``; ``tags``
+    gives each ``tagid`` its ``tag`` and ``n_ips``; ``edges`` has both numbers and degrees.
 
     A step joins one value per sender to the edges and groups by receiver. Few enough values are
-    broadcast. Otherwise a sender with many edges is salted: its edges are hashed into shards and its
-    value is copied to each, so a tag that most addresses hold is no harder than any other.
+    broadcast. Otherwise a sender with many edges is salted: its edges are hashed into shards and
+    its value is copied to each, so a tag that most addresses hold is no harder than any other.
     """
 
     addresses: DataFrame

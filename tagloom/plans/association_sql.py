@@ -20,7 +20,8 @@ _DIRECTED_RULES = f"""directed AS (
     UNION ALL SELECT tag_b, tag_a, confidence_ba FROM metrics WHERE {STRONG})"""
 
 _FREQUENT_SETS = f"""
-    day_tags AS (SELECT DISTINCT ipid, tagid FROM profile_tag_ip WHERE {TAGGED} AND {reads_as_june(1)}),
+    day_tags AS (
+        SELECT DISTINCT ipid, tagid FROM profile_tag_ip WHERE {TAGGED} AND {reads_as_june(1)}),
     day_size AS (SELECT count(DISTINCT ipid) AS n FROM day_tags),
     grown AS (
         SELECT [tagid] AS tags, ipid FROM day_tags, day_size
@@ -66,7 +67,8 @@ RULE_DRIFT = f"""
 WITH {SIGHTINGS}, {paired(_WEEKLY_BASKETS)},
 weekly AS (SELECT scope, tag_a, tag_b, support, {STRONG} AS strong FROM metrics)
 SELECT tag_a, tag_b,
-       CASE WHEN o.strong AND n.strong THEN 'kept' WHEN n.strong THEN 'new' ELSE 'gone' END AS status,
+       CASE WHEN o.strong AND n.strong THEN 'kept' WHEN n.strong THEN 'new'
+            ELSE 'gone' END AS status,
        coalesce(o.support, 0) AS old_support, coalesce(n.support, 0) AS new_support
 FROM (FROM weekly WHERE NOT scope) o FULL JOIN (FROM weekly WHERE scope) n USING (tag_a, tag_b)
 WHERE o.strong OR n.strong"""

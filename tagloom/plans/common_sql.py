@@ -99,7 +99,8 @@ TAG_POINTS = """tag_points AS (
 
 DOCUMENTS = """
     tag_keys AS (
-        SELECT ip, string_agg(',' || to_json(tag)::VARCHAR || ':' || points, '' ORDER BY tag) AS tail
+        SELECT ip,
+               string_agg(',' || to_json(tag)::VARCHAR || ':' || points, '' ORDER BY tag) AS tail
         FROM (SELECT DISTINCT ip, tag, points FROM tokens)
         WHERE tag NOT IN ('ip', 'sorce', 'tag_time', 'tagList') GROUP BY ip),
     docs AS (

@@ -41,7 +41,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verdict_risk_spread(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
-    """Estimate the risk of unreviewed addresses from the verdicts on those that share their tags."""
+    """Estimate the risk of unreviewed addresses from verdicts on those that share their tags."""
     tables = Tables(spark, data_dir)
     return spread_risk(entity_tag_pairs(tables.entity_tags()), tables.verdicts(), steps)
 

@@ -5,7 +5,8 @@ from tagloom.plans.common_sql import LABELS, SIGHTINGS, TRAITS, paired, scored
 # The rising least-squares fit is the greatest, over spans' starts, of the least mean of a span.
 SCORE_CALIBRATION = f"""
 WITH {scored()}, {LABELS},
-peaks AS (SELECT ip, malicious, max(score) AS score FROM scores JOIN judged ON ipid = ip GROUP BY ALL),
+peaks AS (
+    SELECT ip, malicious, max(score) AS score FROM scores JOIN judged ON ipid = ip GROUP BY ALL),
 counts AS (
     SELECT score, count(*) AS n_ips, count(*) FILTER (malicious) AS n_malicious
     FROM peaks GROUP BY score),
@@ -34,7 +35,8 @@ risk_0 AS (
     SELECT DISTINCT ipid, coalesce(malicious::INT::DOUBLE, 0.5) AS risk
     FROM traits LEFT JOIN judged USING (ipid)),
 {_SPREADING_STEPS}
-SELECT ipid, malicious IS NOT NULL AS is_labelled, risk FROM risk_10 LEFT JOIN judged USING (ipid)"""
+SELECT ipid, malicious IS NOT NULL AS is_labelled, risk
+FROM risk_10 LEFT JOIN judged USING (ipid)"""
 
 UNUSUAL_PROFILES = f"""
 WITH {SIGHTINGS}, {paired("SELECT 0, (ipid, d), tagid, 1 FROM seen WHERE d < DATE '2020-06-07'")},

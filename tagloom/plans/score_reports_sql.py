@@ -132,7 +132,8 @@ FROM unruled GROUP BY tag"""
 
 SCORE_THRESHOLD_QUALITY = f"""
 WITH {scored()}, {LABELS},
-peaks AS (SELECT ip, malicious, max(score) AS score FROM scores JOIN judged ON ipid = ip GROUP BY ALL)
+peaks AS (
+    SELECT ip, malicious, max(score) AS score FROM scores JOIN judged ON ipid = ip GROUP BY ALL)
 SELECT threshold, count(*) FILTER (malicious) AS true_pos,
        count(*) FILTER (NOT malicious) AS false_pos, avg(malicious::INT) AS alert_precision,
        sum(malicious::INT) / (SELECT nullif(sum(malicious::INT), 0) FROM peaks) AS alert_recall

@@ -45,7 +45,9 @@ def index_documents(spark: SparkSession, data_dir: str, output: str | None = Non
     return folder.items().select(_record_id(), "index_name", "doc_type", "doc")
 
 
-def search_cluster_delivery(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def search_cluster_delivery(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
     """Send the acceptable queued documents to a live cluster over HTTP, and count the delivery.
 
     The cluster is ``url`` or the session's ``spark.tagloom.search.url``. With neither this is a

@@ -32,7 +32,8 @@ WITH gaps AS (
     FROM profile_tag_ip WHERE ipid IS NOT NULL
     WINDOW timeline AS (PARTITION BY ipid ORDER BY loaded_at)),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ipid ORDER BY loaded_at) AS burst FROM gaps)
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ipid ORDER BY loaded_at) AS burst
+    FROM gaps)
 SELECT ipid, min(loaded_at) AS first_at, max(loaded_at) AS last_at, count(*) AS n_rows,
        count(DISTINCT tagid) AS n_tags
 FROM numbered GROUP BY ipid, burst"""

@@ -70,7 +70,9 @@ class RunningRules(StreamJob):
         tags = counts.where(F.col("tagid").isNotNull()).withColumn("n_baskets", n_baskets)
         return lookup_side(tags.where(self._thresholds.is_frequent("n_tag")))
 
-    def _count_pairs(self, arrived: DataFrame, earlier: DataFrame, frequent: DataFrame) -> DataFrame:
+    def _count_pairs(
+        self, arrived: DataFrame, earlier: DataFrame, frequent: DataFrame
+    ) -> DataFrame:
         """The counts of all pairs of frequent tags: those stored, plus those not counted yet."""
         tags = frequent.select("tagid")
         counts = tags.select(*[F.col("tagid").alias(name) for name in PAIR], F.lit(0).alias("n"))

@@ -93,7 +93,8 @@ def _tag_feed(rng):
     repeats = rng.choices(rows, k=200) + rng.choices([r for r in rows if r[0] == GATEWAY], k=1400)
     for address, tag, weight, day, loaded_at in repeats:
         delay = timedelta(minutes=rng.choice([0, 0, 31, 4000]))
-        rows.append((address, tag, _sometimes(rng, 0.2, ODD_WEIGHTS, weight), day, loaded_at + delay))
+        reweighted = _sometimes(rng, 0.2, ODD_WEIGHTS, weight)
+        rows.append((address, tag, reweighted, day, loaded_at + delay))
     # An hour that does not exist in the tests' time zone.
     rows.append((GATEWAY, "A11U001_001", "1", "2020-03-07", datetime(2020, 3, 8, 2, 30)))
     rng.shuffle(rows)
@@ -122,8 +123,9 @@ def _index_records(rng):
 
 def _verdicts(rng):
     judged = [GATEWAY, "192.0.2.1", *ADDRESSES, *ODD_ADDRESSES]
+    decisions = [True, False, False, None]
     return [
-        (n, rng.choice(judged), rng.choice([True, False, False, None]), datetime(2020, 6, 1 + n % 2))
+        (n, rng.choice(judged), rng.choice(decisions), datetime(2020, 6, 1 + n % 2))
         for n in range(60)
     ]
 

@@ -103,7 +103,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_finishing(monkeypatch, table, after=0):
-    """Expect a job to die with a table's files written but not yet current, ``after`` good writes."""
+    """Make a job die with a table's files written but not yet current, ``after`` good writes."""
     create_text, attempts = Folder.create_text, count()
 
     def create_or_stop(folder, name, text):

@@ -69,10 +69,12 @@ def test_the_narrowest_range_wins(spark):
 def test_components_of_a_long_chain_a_hub_and_small_groups(spark, as_if_large):
     rng = random.Random(3)
     nodes = [f"n{n}" for n in rng.sample(range(1000), 460)]
-    chain, hub, triples = nodes[:300], nodes[300:400], [nodes[n : n + 3] for n in range(400, 460, 3)]
+    chain, hub = nodes[:300], nodes[300:400]
+    triples = [nodes[n : n + 3] for n in range(400, 460, 3)]
     edges = [*zip(chain, chain[1:]), *((hub[0], node) for node in hub)]
     edges += [pair for triple in triples for pair in combinations(triple, 2)] * 2
-    expected = [(node, min(group), len(group)) for group in (chain, hub, *triples) for node in group]
+    groups = [chain, hub, *triples]
+    expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_rows(connected_components(frame(spark, edges, "x string, y string"), "x", "y"), expected)
 
 

@@ -28,7 +28,8 @@ def arguments(awkward_dir, output):
             id="score",
         ),
         pytest.param(
-            "score-period --tags {TAGS} --output {OUT} --first-day 2020-06-01 --last-day 2020-06-07",
+            "score-period --tags {TAGS} --output {OUT} "
+            "--first-day 2020-06-01 --last-day 2020-06-07",
             scoring_sql.IP_SCORES_RANGE,
             id="score-period",
         ),
@@ -59,7 +60,7 @@ def test_commands_give_their_jobs_results(spark, awkward_dir, arguments, command
     assert_matches_sql(result.drop("tag_points"), awkward_dir, statement)
 
 
-@pytest.mark.parametrize("command", [*cli.JOBS, *(f"stream {name}" for name in cli.STREAMS), "query"])
+@pytest.mark.parametrize("command", [*cli.JOBS, *(f"stream {job}" for job in cli.STREAMS), "query"])
 def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit) as stop:
         PARSER.parse_args([*command.split(), "--help"])

@@ -62,5 +62,5 @@ def test_ranges_are_matched_by_equality_even_without_a_broadcast(tables, as_if_l
 
 @pytest.mark.parametrize("report", [history.tag_intervals, history.level_transitions])
 def test_rows_are_merged_before_any_shuffle_or_window(tables, report):
-    operators = operators_of(report(tables.tags()))
-    assert operators.index("HashAggregate") < operators.index("Exchange") < operators.index("Window")
+    first = operators_of(report(tables.tags())).index
+    assert first("HashAggregate") < first("Exchange") < first("Window")

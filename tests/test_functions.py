@@ -131,6 +131,6 @@ def test_large_counts_multiply_and_order_exactly(spark):
     big = 10**12 - 1
     fractions = [(big - 1, big), (big - 2, big - 1), (big - 3, big - 2), (1, big)]
     rows = frame(spark, fractions, "a bigint, b bigint")
-    ordered = rows.orderBy(fraction_order(rows.a, rows.b)).select("*", exact_product(rows.a, rows.b))
+    ordered = rows.sort(fraction_order(rows.a, rows.b)).select("*", exact_product(rows.a, rows.b))
     expected = sorted(fractions, key=lambda pair: Fraction(*pair))
     assert ordered.collect() == [(a, b, a * b) for a, b in expected]

@@ -38,7 +38,8 @@ def lines_of(spark, path):
 
 def test_scores_are_plain_json_lines_that_a_rerun_replaces(spark, tags, scorecard, output):
     scoring.score_day(tags, scorecard, output, DAY)
-    scoring.score_day(frame(spark, tag_rows("203.0.113.1", FIVE), schemas.TAGS), scorecard, output, DAY)
+    corrected = frame(spark, tag_rows("203.0.113.1", FIVE), schemas.TAGS)
+    scoring.score_day(corrected, scorecard, output, DAY)
     (record,) = map(json.loads, lines_of(spark, output))
     assert (record["ip"], record["score"], record["tag_time"]) == ("203.0.113.1", 38, DAY)
     assert record["tag_points"][0] == {"tag": "A10U009_001", "points": 10}

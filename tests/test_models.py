@@ -41,7 +41,8 @@ def stored(spark, output, name):
 
 
 def test_the_learned_scorecard_minimises_its_objective(tables, output):
-    labels = dict(select(tables, f"WITH {LABELS} FROM judged SEMI JOIN profile_tag_ip USING (ipid)"))
+    judged = f"WITH {LABELS} FROM judged SEMI JOIN profile_tag_ip USING (ipid)"
+    labels = dict(select(tables, judged))
     held = sets_by_key(select(tables, "SELECT DISTINCT ipid, tagid FROM profile_tag_ip"))
     result = learning.write_learned_scorecard(
         tables.tags(), tables.scorecard(), tables.verdicts(), output
@@ -75,10 +76,9 @@ def test_nothing_is_learned_from_one_kind_of_verdict(spark, scorecard, output):
 
 def test_the_classifier_ranks_unseen_addresses_and_can_be_reused(spark, standard, output):
     rows = learning.train_address_classifier(standard.tags(), standard.verdicts(), output).collect()
-    bad, good = (
-        np.array([row.probability for row in rows if (row.data_split, row.malicious) == ("test", kind)])
-        for kind in (True, False)
-    )
+    held_out = [row for row in rows if row.data_split == "test"]
+    bad = np.array([row.probability for row in held_out if row.malicious])
+    good = np.array([row.probability for row in held_out if not row.malicious])
     auc = np.mean(np.sign(bad[:, None] - good) + 1) / 2
     assert auc >= 0.7
     assert stored(spark, output, "report").first().test_auc == pytest.approx(auc)
@@ -99,8 +99,8 @@ def test_the_classifier_never_sees_test_labels(spark, awkward_dir, output):
 
 
 def test_clusters_are_a_settled_k_means_solution(spark, tables, output):
-    day = "SELECT ipid, tagid FROM profile_tag_ip JOIN scorecard USING (tagid) WHERE dt = '2020-06-07'"
-    held = sets_by_key(select(tables, day))
+    with_rule = "SELECT ipid, tagid FROM profile_tag_ip JOIN scorecard USING (tagid)"
+    held = sets_by_key(select(tables, f"{with_rule} WHERE dt = '2020-06-07'"))
     members = rows_of(learning.cluster_day(tables.tags(), tables.scorecard(), output, "2020-06-07"))
     addresses, groups, distances = map(np.array, zip(*members))
     x = np.array([[tag in held[ip] for tag in POINTS] for ip in addresses], float)
@@ -112,22 +112,23 @@ def test_clusters_are_a_settled_k_means_solution(spark, tables, output):
     assert distances.sum() <= 0.8 * ((x - x.mean(axis=0)) ** 2).sum()
     for centre in stored(spark, output, "centres").collect():
         assert centre.size == sum(groups == centre.cluster_id)
-        assert [centre.mean.get(tag, 0) for tag in POINTS] == pytest.approx(means[centre.cluster_id])
+        mean = [centre.mean.get(tag, 0) for tag in POINTS]
+        assert mean == pytest.approx(means[centre.cluster_id])
 
     reordered = on_day(tables.tags(), "2020-06-07").repartition(5)
     assert_rows(cluster_profiles(reordered, tables.scorecard()).members, members)
 
 
 def test_fewer_behaviours_than_clusters(spark, scorecard):
-    tags = frame(spark, tag_rows("a", FIVE) + tag_rows("b", FIVE) + tag_rows("c", FOUR), schemas.TAGS)
-    a, b, c = rows_of(cluster_profiles(tags, scorecard).members)
+    rows = tag_rows("a", FIVE) + tag_rows("b", FIVE) + tag_rows("c", FOUR)
+    a, b, c = rows_of(cluster_profiles(frame(spark, rows, schemas.TAGS), scorecard).members)
     assert a[1] == b[1] != c[1] and a[2] == b[2] == c[2] == 0
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_the_forecast_beats_popularity(spark, data_root, scale, output):
     tables = Tables(spark, str(data_root / scale))
-    seen = select(tables, f"WITH {SIGHTINGS} SELECT DISTINCT ipid, tagid, d < '2020-06-07' FROM seen")
+    seen = select(tables, f"WITH {SIGHTINGS} SELECT ipid, tagid, d < '2020-06-07' FROM seen")
     held = sets_by_key((ip, tag) for ip, tag, is_history in seen if is_history)
     later = {(ip, tag) for ip, tag, is_history in seen if not is_history}
     holders = Counter(tag for tags in held.values() for tag in tags)
@@ -165,7 +166,20 @@ def test_embeddings_recover_planted_groups_despite_a_scanner(spark, output):
     vectors = np.array([row.vector for row in rows])
     assert len(rows) == 161 and np.linalg.norm(vectors, axis=1) == pytest.approx(1)
     neighbours = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:8]
-    same_kit = [rows[n].tagid[:5] == row.tagid[:5] for row, near in zip(rows, neighbours) for n in near]
-    assert np.mean(same_kit) > 0.95
+    kit_of = np.array([row.tagid[:5] for row in rows])
+    assert np.mean(kit_of[neighbours] == kit_of[:, None]) > 0.95
     nearest = learning.find_nearest_tags(spark, output, kits[0][0], places=3)
     assert {row.tagid for row in nearest.collect()} < set(kits[0][1:])
+
+
+def test_embeddings_bring_the_tags_of_unseen_addresses_together(standard, output):
+    pairs, is_held_out = standard.entity_tags(), F.col("ipid").rlike("[05]$")
+    learned = learning.write_tag_embeddings(pairs.where(~is_held_out), output)
+    vectors = {row.tagid: row.vector for row in learned.collect()}
+    unseen = sets_by_key(rows_of(pairs.where(is_held_out))).values()
+    known = [sorted(tags & vectors.keys()) for tags in unseen]
+    rng = random.Random(8)
+    together = [rng.sample(tags, 2) for tags in known if len(tags) > 1 for _ in range(5)]
+    one, other = (np.array([vectors[tag] for tag in side]) for side in zip(*together))
+    by_chance = np.roll(other, 100, axis=0)
+    assert np.mean((one * other).sum(axis=1) > (one * by_chance).sum(axis=1)) > 0.7

@@ -176,11 +176,11 @@ def test_delta_files_turn_one_days_index_into_the_next(tables, scorecard, output
 
 
 def test_a_request_carries_the_path_headers_and_timeouts():
-    script = Script(ACCEPTED)
-    assert script.deliver(bulk_request(), headers={"Authorization": "Bearer made-up"}) == [3]
+    script, headers = Script(ACCEPTED), {"Authorization": "Bearer made-up"}
+    assert script.deliver(bulk_request(), headers=headers) == [3]
     (sent,) = script.requests
     assert (sent.method, sent.path, sent.body) == ("POST", "/base/ip_tag/_bulk", "".join(ENTRIES))
-    assert sent.headers == {"Content-Type": "application/x-ndjson", "Authorization": "Bearer made-up"}
+    assert sent.headers == {"Content-Type": "application/x-ndjson", **headers}
     assert sent.connection.address == ("search.example", 9200)
     assert sent.connection.timeouts == [10, 10] and sent.connection.sock is None
 

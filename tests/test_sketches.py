@@ -34,18 +34,16 @@ def test_reach_is_close_to_the_exact_counts(spark, folder):
 
 def test_stored_summaries_stay_small_and_merge_across_loads(spark, output):
     for day, first in (("2020-06-01", 0), ("2020-06-02", 100_000)):
-        load = spark.range(first, first + 200_000).select(
-            F.col("id").cast("string").alias("ipid"), F.lit("t").alias("tagid"), F.lit(day).alias("dt")
-        )
-        summaries = upkeep.write_reach_summaries(load, output)
+        load = spark.range(first, first + 200_000).selectExpr("string(id) AS ipid", "'t' AS tagid")
+        summaries = upkeep.write_reach_summaries(load.withColumn("dt", F.lit(day)), output)
     assert max(len(row.summary) for row in summaries.collect()) < 17_000
     reach = upkeep.estimate_reach(spark, output, "2020-06-01", "2020-06-02")
     assert reach.first().n_ips == pytest.approx(300_000, rel=0.03)
 
 
 def test_quantiles_have_a_small_rank_error(spark, folder):
-    scores = defaultdict(list)
-    for day, score in rows_of(run_sql(folder, f"WITH {scored()} SELECT tag_time, score FROM scores")):
+    scores, statement = defaultdict(list), f"WITH {scored()} SELECT tag_time, score FROM scores"
+    for day, score in rows_of(run_sql(folder, statement)):
         scores[day].append(score)
     estimates = rows_of(score_reports.approx_score_quantiles(spark, folder))
     assert len(estimates) == 5 * len(scores)

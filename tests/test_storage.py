@@ -96,7 +96,8 @@ def test_missing_tables_and_columns_are_named(spark, table, output):
 
 @pytest.mark.parametrize(("kind", "convert"), [("string", str), ("date", date.fromisoformat)])
 def test_a_catalog_table_is_found_and_pruned_by_day(spark, output, kind, convert):
-    rows = [("a", "", 1, convert(MONDAY))] * 2 + [("b", "t", 2, convert(TUESDAY)), ("c", "t", 3, None)]
+    rows = [("a", "", 1, convert(MONDAY))] * 2
+    rows += [("b", "t", 2, convert(TUESDAY)), ("c", "t", 3, None)]
     tags = frame(spark, rows, f"ipid string, tagid string, tagweight int, dt {kind}")
     tags.createOrReplaceTempView("a_view")
     database = f"by_{kind}"

@@ -113,7 +113,8 @@ def test_a_day_is_published_when_its_grace_period_ends(spark, scorecard, inbox,
 
     def published_scores():
         files = [file for path in job.bulk_files.folders() for file in Path(path).glob("part-*")]
-        return [json.loads(doc)["sorce"] for file in files for doc in file.read_text().split("\n")[1::2]]
+        lines = [line for file in files for line in file.read_text().splitlines()]
+        return [json.loads(doc)["sorce"] for doc in lines[1::2]]
 
     job.catch_up(inbox.add(loaded(FIVE, deadline - 1)))
     assert published_scores() == []
