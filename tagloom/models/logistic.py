@@ -38,8 +38,8 @@ def learn_scorecard(
     addresses that occur in ``tags``. Without verdicts of both kinds the weights are null.
     """
     scorecard_tags = scorecard.select("tagid", F.col("tagid").alias("feature"))
-    held = tags.join(scorecard_tags, "tagid", "left").select("ipid", "feature").distinct()
-    examples = materialize(feature_sets(held).join(latest_labels(verdicts), "ipid").drop("ipid"))
+    held = feature_sets(tags.join(scorecard_tags, "tagid", "left"))
+    examples = materialize(held.join(latest_labels(verdicts), "ipid").drop("ipid"))
     axes = feature_axes(scorecard, "tagid")
     learnable = axes and all(_label_counts(examples))
     model = _fit(examples, axes, penalty) if learnable else LinearModel({}, None)
@@ -61,9 +61,9 @@ def learn_scorecard(
 
 def address_features(tags: DataFrame) -> DataFrame:
     """Each valid address with its tags hashed into ``features``, which bounds the model's size."""
-    feature = F.pmod(F.xxhash64("tagid"), MAX_FEATURES).alias("feature")
-    hashed = tagged(tags).where(is_ipv4("ipid")).select("ipid", feature).distinct()
-    return feature_sets(hashed.withColumn("feature", F.col("feature").cast("string")))
+    feature = F.pmod(F.xxhash64("tagid"), MAX_FEATURES).cast("string")
+    entities = materialize(feature_sets(tagged(tags).withColumn("feature", feature)))
+    return entities.where(is_ipv4("ipid"))
 
 
 def with_data_split(addresses: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tagloom.functions.counts import exact_product
 from tagloom.operators.association import Thresholds
 from tagloom.operators.baskets import Baskets
-from tagloom.operators.pairing import spread
 from tagloom.scratch import lookup_side, materialize
 
+_BASKETS_PER_TASK = 200_000
+
 
 def frequent_sets(pairs: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Every sorted set of ``tags`` that enough addresses hold, by Spark's parallel FP-growth.
@@ -25,8 +26,10 @@ def frequent_sets(pairs: DataFrame, thresholds: Thresholds) -> DataFrame:
     n_baskets = baskets.totals().first().n_baskets
     counts = baskets.rows.groupBy("tagid").count()
     frequent = lookup_side(counts.where(thresholds.is_frequent("count", F.lit(n_baskets))))
+    n_cores = pairs.sparkSession.sparkContext.defaultParallelism
     transactions = materialize(
-        spread(baskets.rows.join(frequent, "tagid", "left_semi"), "ipid")
+        baskets.rows.join(frequent, "tagid", "left_semi")
+        .repartition(max(n_cores, n_baskets // _BASKETS_PER_TASK), "ipid")
         .groupBy("ipid")
         .agg(F.collect_list("tagid").alias("items"))
         .select("items")
@@ -34,8 +37,7 @@ def frequent_sets(pairs: DataFrame, thresholds: Thresholds) -> DataFrame:
     # FP-growth takes a share of the remaining baskets and its ceiling; the exact test follows.
     lowest = max(thresholds.min_count, math.floor(thresholds.min_support * n_baskets))
     share = min(1.0, (lowest - 0.5) / max(transactions.count(), 1))
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(minSupport=share, numPartitions=partitions).fit(transactions)
+    model = FPGrowth(minSupport=share).fit(transactions)
     return model.freqItemsets.where(thresholds.is_frequent("freq", F.lit(n_baskets))).select(
         F.sort_array("items").alias("tags"),
         F.size("items").alias("n_tags"),

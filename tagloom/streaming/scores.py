@@ -107,7 +107,8 @@ class ClosedDayPublisher(StreamJob):
         on_time = F.col("loaded_at") < F.col("dt").cast("timestamp_ntz") + F.lit(self._open_for)
         clock = max(self._clock(), batch.agg(F.max("loaded_at")).first()[0] or datetime.min)
         self.late.append(batch.where(~on_time), batch_id=batch_id)
-        tokens = tag_tokens(batch.where(on_time)).distinct()
+        # Repeats go when the day is compacted or scored, so taking a batch needs no shuffle.
+        tokens = tag_tokens(batch.where(on_time))
         self._tokens.append(tokens, batch_id=batch_id, notes={"clock": clock.isoformat()})
         ages = {day: clock - datetime.fromisoformat(day) for day in self._tokens.days()}
         self._publish([day for day, age in ages.items() if age >= self._open_for])
