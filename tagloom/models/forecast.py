@@ -16,8 +16,9 @@ from tagloom.operators.association import both_directions, with_metrics
 from tagloom.operators.baskets import Baskets
 from tagloom.operators.bitsets import Vocabulary, as_flags, as_words
 from tagloom.operators.cooccurrence import count_baskets
+from tagloom.operators.products import BASKETS_PER_BLOCK, count_matrix
 from tagloom.scratch import lookup_side, materialize
-from tagloom.workers import ship_with_tasks
+from tagloom.workers import in_blocks, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,7 +28,6 @@ _DOUBT = 5
 _MIN_SHARED = 2
 # Votes are whole millionths, so their sums do not depend on the order of adding.
 _VOTE_UNIT = 1_000_000
-_ADDRESSES_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -53,15 +53,7 @@ def count_hits(forecast: DataFrame, later_pairs: DataFrame) -> int:
 
 def _forecast_by_matrix(packed: DataFrame, vocabulary: Vocabulary, places: int) -> Forecast:
     """For a numbered vocabulary the model is one matrix of at most 8 MiB."""
-    cells = (
-        vocabulary.joint_counts(packed)
-        .join(vocabulary.codes.toDF("tag_a", "a"), "tag_a")
-        .join(vocabulary.codes.toDF("tag_b", "b"), "tag_b")
-        .select("a", "b", "count_ab")
-    )
-    a, b, count_ab = (column.to_numpy() for column in cells.toArrow().columns)
-    together = np.zeros((vocabulary.n_bits, vocabulary.n_bits))
-    together[a, b] = together[b, a] = count_ab
+    together = count_matrix(packed, vocabulary.n_bits)
     holders = together.diagonal()
     by_popularity = np.argsort(-holders, kind="stable")[: vocabulary.size]
     shared = np.where(together >= _MIN_SHARED, together, 0)[:, by_popularity]
@@ -69,10 +61,8 @@ def _forecast_by_matrix(packed: DataFrame, vocabulary: Vocabulary, places: int)
 
     def elected(ballot: np.ndarray | None) -> DataFrame:
         def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _ADDRESSES_PER_BLOCK):
-                    block = batch.slice(start, _ADDRESSES_PER_BLOCK)
-                    yield _best_unheld(block, by_popularity, ballot, places)
+            for block in in_blocks(batches, BASKETS_PER_BLOCK):
+                yield _best_unheld(block, by_popularity, ballot, places)
 
         chosen = packed.mapInArrow(elect, "ipid string, place int, code int")
         return chosen.join(vocabulary.codes, "code").select("ipid", "place", "tagid")

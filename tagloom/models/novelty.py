@@ -1,55 +1,94 @@
-"""Rate how surprising an address's combination of tags is, given all earlier days."""
+"""Rate how surprising an address's combination of tags is, given all earlier days.
 
-from __future__ import annotations
+A pair's surprise is ``-ln((nAB + 1) / (min(nA, nB) + 2))`` over earlier address-days: high if the
+rarer tag was often seen, but seldom beside the other.
+"""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.days import checked_day
 from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
+from tagloom.operators.bitsets import Vocabulary, as_flags, as_words
 from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.pairing import pairs_within
+from tagloom.operators.products import count_matrix
 from tagloom.operators.slices import entity_tag_pairs, on_day, sightings
 from tagloom.scratch import lookup_side, materialize
+from tagloom.workers import in_blocks, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The surprise of any pair with a tag that was never seen before.
 _UNSEEN = math.log(2)
+_PROFILES_PER_BLOCK = 4096
 
 
 def profile_surprise(tags: DataFrame, day: str) -> DataFrame:
-    """The mean and greatest surprise among the tag pairs of each address with two tags on ``day``.
-
-    A pair's surprise is ``-ln((nAB + 1) / (min(nA, nB) + 2))`` over earlier address-days: high if
-    the rarer tag was often seen, but seldom beside the other. Only tags seen before are paired up.
-    """
-    today = materialize(entity_tag_pairs(on_day(tags, day)).distinct())
-    todays_tags = lookup_side(today.select("tagid").distinct())
+    """The mean and greatest surprise among the pairs of each address with two tags on ``day``."""
+    today = entity_tag_pairs(on_day(tags, day))
     earlier = sightings(tags.where(F.col("dt") < checked_day(day)))
-    history = count_baskets(Baskets(earlier.join(todays_tags, "tagid", "left_semi"), ADDRESS_DAY))
+    vocabulary = Vocabulary.of(today)
+    if vocabulary is None:
+        rated = _rate_by_joins(materialize(today.distinct()), earlier)
+    else:
+        rated = _rate_by_matrix(today, earlier, vocabulary)
+    n_pairs = F.col("n_tags") * (F.col("n_tags") - 1) / 2
+    return rated.where(n_pairs > 0).select(
+        "ipid", "n_tags", (F.col("total") / n_pairs).alias("mean_surprise"), "max_surprise"
+    )
+
+
+def _rate_by_matrix(today: DataFrame, earlier: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    together = count_matrix(vocabulary.pack(earlier, ADDRESS_DAY), vocabulary.n_bits)
+    rarer = np.minimum.outer(together.diagonal(), together.diagonal())
+    surprise = -np.log((together + 1) / (rarer + 2))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, _PROFILES_PER_BLOCK):
+            yield _rate_block(block, surprise)
 
+    columns = "ipid string, n_tags bigint, total double, max_surprise double"
+    return vocabulary.pack(today, ["ipid"]).mapInArrow(rate, columns)
+
+
+def _rate_block(block: pa.RecordBatch, surprise: np.ndarray) -> pa.RecordBatch:
+    held = as_flags(as_words(block["bits"]))
+    total, greatest = np.zeros((2, block.num_rows))
+    for code in np.flatnonzero(held.any(axis=0)):
+        holders = np.flatnonzero(held[:, code])
+        with_lower_codes = held[holders, :code] * surprise[code, :code]
+        total[holders] += with_lower_codes.sum(axis=1)
+        greatest[holders] = np.maximum(greatest[holders], with_lower_codes.max(axis=1))
+    n_tags = held.sum(axis=1, dtype=np.int64)
+    return pa.record_batch(
+        {"ipid": block["ipid"], "n_tags": n_tags, "total": total, "max_surprise": greatest}
+    )
+
+
+def _rate_by_joins(today: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Only tags that were seen before are paired up, since all other pairs are rated alike."""
+    relevant = earlier.join(lookup_side(today.select("tagid").distinct()), "tagid", "left_semi")
+    history = count_baskets(Baskets(relevant, ADDRESS_DAY))
     known = today.join(lookup_side(history.tags), "tagid")
-    pairs = pairs_within(known, ["ipid"], F.struct("tagid", "n_tag"), max_width=todays_tags.count())
     surprise = -F.log((F.coalesce("count_ab", F.lit(0)) + 1) / (F.least("a.n_tag", "b.n_tag") + 2))
     rated = (
-        pairs.withColumns({"tag_a": F.col("a.tagid"), "tag_b": F.col("b.tagid")})
+        pairs_within(known, ["ipid"], F.struct("tagid", "n_tag"))
+        .withColumns({"tag_a": F.col("a.tagid"), "tag_b": F.col("b.tagid")})
         .join(lookup_side(history.pairs.select(*PAIR, "count_ab")), list(PAIR), "left")
         .groupBy("ipid")
-        .agg(F.count("*").alias("n"), F.sum(surprise).alias("total"), F.max(surprise).alias("most"))
+        .agg(F.count("*").alias("n"), F.sum(surprise).alias("sum"), F.max(surprise).alias("max"))
     )
-    n_pairs = F.col("n_tags") * (F.col("n_tags") - 1) / 2
-    n_unseen = n_pairs - F.col("n")
+    sizes = today.groupBy("ipid").agg(F.count("*").alias("n_tags"))
+    n_unseen = F.col("n_tags") * (F.col("n_tags") - 1) / 2 - F.col("n")
     return (
-        today.groupBy("ipid")
-        .agg(F.count("*").alias("n_tags"))
-        .where(F.col("n_tags") >= 2)
-        .join(rated, "ipid", "left")
+        sizes.join(rated, "ipid", "left")
         .fillna(0)
-        .select(
-            "ipid",
-            "n_tags",
-            ((F.col("total") + n_unseen * _UNSEEN) / n_pairs).alias("mean_surprise"),
-            F.greatest("most", F.when(n_unseen > 0, _UNSEEN)).alias("max_surprise"),
-        )
+        .withColumn("total", F.col("sum") + n_unseen * _UNSEEN)
+        .withColumn("max_surprise", F.greatest("max", F.when(n_unseen > 0, _UNSEEN)))
     )

@@ -1,29 +1,24 @@
 """Baskets as bit sets of a fixed width, for vocabularies that are small enough to number.
 
-A basket is then one short row, merged before the shuffle however many rows it came from. How often
-tags meet is the product of the baskets' 0/1 matrix with itself, which every task computes for its
-own baskets. No pairs are written out per basket, and a full basket costs no more than an empty one.
+A basket is then one short row, merged before the shuffle however many rows it came from.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.scratch import MAX_BROADCAST_BYTES
-from tagloom.workers import in_chunks, ship_with_tasks
+from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MAX_TAGS = 1023
-# Below 2**24, so that single-precision sums of ones are exact.
-BASKETS_PER_CHUNK = 250_000
-_BASKETS_PER_PRODUCT = 2048
 _WORD_BITS = 64
 
 
@@ -31,7 +26,7 @@ _WORD_BITS = 64
 class Vocabulary:
     """``size`` tags, and a broadcast table that gives each ``tagid`` a ``code``.
 
-    Codes start at 1 and follow the tags' byte order. Bit 0 stands for the basket itself.
+    Codes start at 1 and follow the tags' byte order. Code 0 is kept for the basket itself.
     """
 
     codes: DataFrame
@@ -58,15 +53,21 @@ class Vocabulary:
         """The width of a bit set: whole words with room for every code."""
         return (self.size // _WORD_BITS + 1) * _WORD_BITS
 
-    def pack(self, rows: DataFrame, basket: Sequence[str]) -> DataFrame:
-        """Each basket with its tags as the array ``bits``. Tags without a code are left out."""
+    def pack(self, rows: DataFrame, basket: Sequence[str], weight: str | None = None) -> DataFrame:
+        """Each basket with its tags as the array ``bits``. Tags without a code are left out.
+
+        Rows that are unique per basket and tag may have a ``weight``. Its values become the array
+        ``weights``, in the order of the codes.
+        """
         words = ", ".join(
-            f"bit_or(if(word = {word}, bit, 0))" for word in range(self.n_bits // _WORD_BITS)
-        )
-        places = self.codes.selectExpr(
-            "tagid", f"code div {_WORD_BITS} AS word", f"shiftleft(1L, code % {_WORD_BITS}) AS bit"
+            f"bit_or(if(code div {_WORD_BITS} = {word}, shiftleft(1L, code % {_WORD_BITS}), 0))"
+            for word in range(self.n_bits // _WORD_BITS)
         )
-        return rows.join(places, "tagid").groupBy(*basket).agg(F.expr(f"array({words}) AS bits"))
+        columns = [F.expr(f"array({words}) AS bits")]
+        if weight:
+            in_order = F.sort_array(F.collect_list(F.struct("code", weight)))
+            columns.append(in_order[weight].alias("weights"))
+        return rows.join(self.codes, "tagid").groupBy(*basket).agg(*columns)
 
     def unpack(self, packed: DataFrame) -> DataFrame:
         """One row per ``tagid`` in each row's ``bits``, beside all the row's columns."""
@@ -80,46 +81,11 @@ class Vocabulary:
             .select(*packed.columns, "tagid")
         )
 
-    def joint_counts(
-        self,
-        packed: DataFrame,
-        scope: Sequence[str] = (),
-        min_count: int = 1,
-        against: str | None = None,
-    ) -> DataFrame:
-        """Per scope, how many rows have ``tag_a`` and ``tag_b``, if at least ``min_count`` do.
-
-        Gives ``count_a``, ``count_b``, ``count_ab`` and the scope's ``n_baskets``. Both tags come
-        from ``bits``, with ``tag_a`` >= ``tag_b``, unless ``against`` names ``tag_b``'s bit set.
-        """
-        scope, sides = list(scope), ["bits", against] if against else ["bits"]
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in in_chunks(batches, BASKETS_PER_CHUNK):
-                for cells in in_chunks(_cells_by_scope(chunk, scope, sides), BASKETS_PER_CHUNK):
-                    yield from cells.combine_chunks().to_batches()
-
-        scope_types = [f"{name} {kind}" for name, kind in packed.select(*scope).dtypes]
-        partial = packed.select(*scope, *sides).mapInArrow(
-            multiply, ", ".join([*scope_types, "a int", "b int", "n bigint"])
-        )
-        # No cell exceeds its tag's own count, and the cells of bit 0 carry the number of baskets.
-        same_a, same_b = (Window.partitionBy(*scope, side) for side in "ab")
-        return (
-            partial.groupBy(*scope, "a", "b")
-            .agg(F.sum("n").alias("count_ab"))
-            .where(F.col("count_ab") >= min_count)
-            .withColumn("count_b", F.max("count_ab").over(same_b))
-            .withColumns(
-                {
-                    "count_a": F.max("count_ab").over(same_a),
-                    "n_baskets": F.max("count_b").over(same_a),
-                }
-            )
-            .join(self.codes.toDF("tag_a", "a"), "a")
-            .join(self.codes.toDF("tag_b", "b"), "b")
-            .select(*scope, "tag_a", "tag_b", "count_a", "count_b", "count_ab", "n_baskets")
-        )
+    def name_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Replace the codes ``a`` and ``b`` by the tags ``tag_a`` and ``tag_b``."""
+        named = pairs.join(self.codes.toDF("tag_a", "a"), "a")
+        named = named.join(self.codes.toDF("tag_b", "b"), "b")
+        return named.select(*[{"a": "tag_a", "b": "tag_b"}.get(c, c) for c in pairs.columns])
 
 
 def as_words(bits: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -130,38 +96,3 @@ def as_words(bits: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_flags(words: np.ndarray) -> np.ndarray:
     """Words as one 0 or 1 per code."""
     return np.unpackbits(words.astype("<i8").view(np.uint8), axis=-1, bitorder="little")
-
-
-def _cells_by_scope(
-    chunk: pa.Table, scope: list[str], sides: list[str]
-) -> Iterator[pa.RecordBatch]:
-    words = [as_words(chunk[side]) for side in sides]
-    for rows in _rows_by_scope(chunk, scope):
-        a, b, n = _product([side[rows] for side in words])
-        population = {name: pa.repeat(chunk[name][rows[0]], len(n)) for name in scope}
-        yield pa.record_batch({**population, "a": a, "b": b, "n": n})
-
-
-def _rows_by_scope(chunk: pa.Table, scope: list[str]) -> list[np.ndarray]:
-    rows = np.arange(chunk.num_rows)
-    if not scope:
-        return [rows]
-    numbered = chunk.select(scope).append_column("row", pa.array(rows))
-    groups = numbered.group_by(scope, use_threads=False).aggregate([("row", "list")])
-    return [group.values.to_numpy() for group in groups["row_list"]]
-
-
-def _product(sides: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The codes and counts of the non-zero cells, over just the codes that these baskets use."""
-    for words in sides:
-        words[:, 0] |= 1
-    used = [np.flatnonzero(as_flags(np.bitwise_or.reduce(words))) for words in sides]
-    total = np.zeros((len(used[0]), len(used[-1])), np.float32)
-    for start in range(0, len(sides[0]), _BASKETS_PER_PRODUCT):
-        flags = [
-            as_flags(words[start : start + _BASKETS_PER_PRODUCT])[:, codes].astype(np.float32)
-            for words, codes in zip(sides, used)
-        ]
-        total += flags[0].T @ flags[-1]
-    a, b = np.nonzero(np.tril(total) if len(sides) == 1 else total)
-    return used[0][a].astype(np.int32), used[-1][b].astype(np.int32), total[a, b].astype(np.int64)

@@ -2,7 +2,7 @@
 
 The method follows the vocabulary, which is measured first:
 
-- Up to about a thousand tags, baskets become bit sets and one shuffle is enough (``bitsets``).
+- Up to about a thousand tags, baskets become bit sets and one shuffle is enough (``products``).
 - With more, the tags too rare to matter go first, which often leaves few enough for bit sets.
 - Otherwise baskets are paired up in tiles of bounded size (``pairing``), and the widest baskets are
   only asked about the pairs that the others suggest.
@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.counts import exact_product
 from tagloom.operators import pairing
 from tagloom.operators.baskets import PAIR, Baskets
 from tagloom.operators.bitsets import Vocabulary
+from tagloom.operators.products import joint_counts
 from tagloom.scratch import lookup_side, materialize
 
 # Each tag withholds at most this many baskets. Any further ones are paired up like all others.
@@ -54,22 +54,21 @@ def count_baskets(
     vocabulary = Vocabulary.of(baskets.rows)
     if vocabulary is None:
         return _count_open_vocabulary(baskets, min_count, relevant, needed)
-    cells = materialize(_joint_counts(baskets, vocabulary, min_count))
-    is_tag = F.col("tag_a") == F.col("tag_b")
-    tags = cells.where(is_tag).select(
-        *baskets.scope, F.col("tag_a").alias("tagid"), F.col("count_a").alias("n_tag"), "n_baskets"
-    )
-    return Counts(tags, cells.where(~is_tag))
+    return _count_bit_sets(baskets, vocabulary, min_count)
 
 
 def count_rows(baskets: Baskets) -> Counts:
-    """Counts in which repeats weigh more: a pair counts the product of its tags' rows."""
+    """Counts in which repeats weigh more: a pair counts the product of its tags' rows.
+
+    Such products can exceed 64 bits, so ``count_ab`` is a double.
+    """
+    vocabulary = Vocabulary.of(baskets.rows)
+    if vocabulary is not None:
+        return _count_bit_sets(baskets.with_rows(baskets.multiplicities()), vocabulary, weight="n")
     held = baskets.with_rows(materialize(baskets.multiplicities()))
     tags = lookup_side(held.per_tag(F.sum("n").alias("n_tag")))
-    pairs = pairing.pairs_within(
-        held.rows, held.basket_columns, F.struct("tagid", "n"), max_width=tags.count()
-    )
-    together = _per_pair(pairs, held.scope, F.sum(exact_product(F.col("a.n"), F.col("b.n"))))
+    pairs = pairing.pairs_within(held.rows, held.basket_columns, F.struct("tagid", "n"))
+    together = _per_pair(pairs, held.scope, F.sum(F.col("a.n").cast("double") * F.col("b.n")))
     return Counts(tags, pair_statistics(together, tags, held.scope))
 
 
@@ -85,9 +84,16 @@ def pair_statistics(together: DataFrame, tags: DataFrame, scope: Sequence[str] =
     )
 
 
-def _joint_counts(baskets: Baskets, vocabulary: Vocabulary, min_count: int = 1) -> DataFrame:
-    packed = baskets.with_population(vocabulary.pack(baskets.rows, baskets.key))
-    return vocabulary.joint_counts(packed, baskets.scope, min_count)
+def _count_bit_sets(
+    baskets: Baskets, vocabulary: Vocabulary, min_count: int = 1, weight: str | None = None
+) -> Counts:
+    packed = baskets.with_population(vocabulary.pack(baskets.rows, baskets.key, weight))
+    cells = materialize(vocabulary.name_pairs(joint_counts(packed, baskets.scope, min_count)))
+    is_tag = F.col("tag_a") == F.col("tag_b")
+    tags = cells.where(is_tag).select(
+        *baskets.scope, F.col("tag_a").alias("tagid"), F.col("count_a").alias("n_tag"), "n_baskets"
+    )
+    return Counts(tags, cells.where(~is_tag))
 
 
 def _count_open_vocabulary(
@@ -105,7 +111,7 @@ def _count_open_vocabulary(
         kept = held.rows.join(tags.drop("n_baskets"), held.tag_columns)
         together = _count_sparing_wide_baskets(held.with_rows(kept))
     else:
-        together = _joint_counts(held, vocabulary).where(F.col("tag_a") != F.col("tag_b"))
+        together = _count_bit_sets(held, vocabulary, min_count).pairs
     often = together.where(F.col("count_ab") >= min_count)
     return Counts(tags.drop("needed"), pair_statistics(often, tags, held.scope))
 

@@ -14,6 +14,7 @@ from tagloom.operators.baskets import ADDRESS_DAY, Baskets
 from tagloom.operators.bitsets import Vocabulary
 from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.periods import consecutive_periods
+from tagloom.operators.products import joint_counts
 from tagloom.operators.slices import sightings
 from tagloom.scratch import materialize
 
@@ -122,9 +123,9 @@ def _count_packed_steps(seen: DataFrame, vocabulary: Vocabulary, min_count: int)
         vocabulary.pack(seen, ADDRESS_DAY)
         .withColumn("next", _next_day("bits"))
         .where(F.col("next").isNotNull())
-        .withColumn("gained", gained)
+        .withColumn("other_bits", gained)
     )
-    return vocabulary.joint_counts(steps, min_count=min_count, against="gained")
+    return vocabulary.name_pairs(joint_counts(steps, min_count=min_count))
 
 
 def _count_marked_steps(seen: DataFrame, min_count: int) -> DataFrame:

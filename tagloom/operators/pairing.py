@@ -23,11 +23,6 @@ def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return widths.where(F.col("width") > TILE_SIZE)
 
 
-def fits_one_tile(width: int | None) -> bool:
-    """Whether a known bound on the size of groups makes measuring them needless."""
-    return width is not None and width <= TILE_SIZE
-
-
 def pairs_within(
     rows: DataFrame, group: Sequence[str], item: Column, *, max_width: int | None = None
 ) -> DataFrame:
@@ -38,7 +33,7 @@ def pairs_within(
     group = list(group)
     items = rows.select(*group, item.alias("item"))
     oversized = oversized_groups(rows, group)
-    if fits_one_tile(max_width) or oversized.isEmpty():
+    if (max_width is not None and max_width <= TILE_SIZE) or oversized.isEmpty():
         return _inside_tiles(_gather(items, group), group)
 
     n_tiles = F.ceil(F.coalesce("width", F.lit(1)) / TILE_SIZE)

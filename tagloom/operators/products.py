@@ -1,0 +1,122 @@
+"""Count how often tags meet by multiplying the baskets' matrix with itself.
+
+Every task multiplies its own baskets, as ``bitsets`` packs them, and Spark adds up the products. No
+pair is written out per basket, and a full basket costs no more than a thin one. With a 1 in column
+0 of every basket, the same product also counts each tag and the baskets themselves.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tagloom.operators.bitsets import as_flags, as_words
+from tagloom.workers import in_blocks, in_chunks, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Far below 2**24, so that single-precision sums of ones are exact.
+BASKETS_PER_CHUNK = 250_000
+BASKETS_PER_BLOCK = 1024
+
+
+def joint_counts(packed: DataFrame, scope: Sequence[str] = (), min_count: int = 1) -> DataFrame:
+    """Per scope, the codes ``a`` >= ``b`` that at least ``min_count`` rows have in their ``bits``.
+
+    Gives ``count_a``, ``count_b``, ``count_ab`` and the scope's ``n_baskets``. If rows also have
+    ``other_bits``, ``b`` is any code of those. If they have ``weights``, these count instead of 1s,
+    and ``count_ab`` is a double.
+    """
+
+    def of_code_zero(side: str, column: str, shared: str) -> Column:
+        value = F.when(F.col(side) == 0, F.col(column)).cast("long")
+        return F.max(value).over(Window.partitionBy(*scope, shared))
+
+    return (
+        _cells(packed, list(scope))
+        .where((F.col("count_ab") >= min_count) | (F.least("a", "b") == 0))
+        .withColumn("count_b", of_code_zero("a", "count_ab", shared="b"))
+        .withColumns(
+            {
+                "count_a": of_code_zero("b", "count_ab", shared="a"),
+                "n_baskets": of_code_zero("b", "count_b", shared="a"),
+            }
+        )
+        .where(F.least("a", "b") > 0)
+        .select(*scope, "a", "b", "count_a", "count_b", "count_ab", "n_baskets")
+    )
+
+
+def count_matrix(packed: DataFrame, n_bits: int) -> np.ndarray:
+    """The baskets that hold each two codes, as a symmetric matrix of at most 8 MiB."""
+    a, b, count_ab = (column.to_numpy() for column in _cells(packed, []).toArrow().columns)
+    matrix = np.zeros((n_bits, n_bits))
+    matrix[a, b] = matrix[b, a] = count_ab
+    matrix[0, :] = matrix[:, 0] = 0
+    return matrix
+
+
+def _cells(packed: DataFrame, scope: list[str]) -> DataFrame:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = (
+            _product(baskets, scope)
+            for chunk in in_chunks(batches, BASKETS_PER_CHUNK)
+            for baskets in _split_by(chunk.combine_chunks(), scope)
+        )
+        for cells in in_chunks(products, BASKETS_PER_CHUNK):
+            yield from cells.combine_chunks().to_batches()
+
+    factors = [name for name in ("bits", "other_bits", "weights") if name in packed.columns]
+    fields = [*map(" ".join, packed.select(*scope).dtypes), "a int", "b int"]
+    fields.append("n double" if "weights" in factors else "n bigint")
+    partial = packed.select(*scope, *factors).mapInArrow(multiply, ", ".join(fields))
+    return partial.groupBy(*scope, "a", "b").agg(F.sum("n").alias("count_ab"))
+
+
+def _split_by(chunk: pa.Table, scope: list[str]) -> Iterator[pa.Table]:
+    if not scope:
+        yield chunk
+        return
+    numbered = chunk.select(scope).append_column("row", pa.array(np.arange(chunk.num_rows)))
+    groups = numbered.group_by(scope, use_threads=False).aggregate([("row", "list")])
+    for rows in groups["row_list"]:
+        yield chunk.take(rows.values)
+
+
+def _product(baskets: pa.Table, scope: list[str]) -> pa.RecordBatch:
+    """The non-zero cells for baskets of one scope, computed over just the codes that they use."""
+    two_sided, weighted = (name in baskets.column_names for name in ("other_bits", "weights"))
+    a_codes = _codes_in_use(baskets["bits"])
+    b_codes = _codes_in_use(baskets["other_bits"]) if two_sided else a_codes
+    total = np.zeros((len(a_codes), len(b_codes)), np.float64 if weighted else np.float32)
+    for block in in_blocks(baskets.to_batches(), BASKETS_PER_BLOCK):
+        left = _matrix(block["bits"], a_codes, block["weights"] if weighted else None)
+        total += left.T @ (_matrix(block["other_bits"], b_codes) if two_sided else left)
+    if not two_sided:
+        total[1:] = np.tril(total)[1:]
+    a, b = np.nonzero(total)
+    return pa.record_batch(
+        {
+            **{name: pa.repeat(baskets[name][0], len(a)) for name in scope},
+            "a": a_codes[a],
+            "b": b_codes[b],
+            "n": total[a, b] if weighted else total[a, b].astype(np.int64),
+        }
+    )
+
+
+def _codes_in_use(bits: pa.ChunkedArray) -> np.ndarray:
+    used = np.flatnonzero(as_flags(np.bitwise_or.reduce(as_words(bits))))
+    return np.insert(used, 0, 0).astype(np.int32)
+
+
+def _matrix(bits: pa.Array, codes: np.ndarray, weights: pa.Array | None = None) -> np.ndarray:
+    held = as_flags(as_words(bits))[:, codes]
+    matrix = held.astype(np.float32 if weights is None else np.float64)
+    if weights is not None:
+        matrix[held == 1] = pc.list_flatten(weights).to_numpy()
+    matrix[:, 0] = 1
+    return matrix

@@ -25,4 +25,11 @@ def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """A task's batches cut into blocks of at most ``n_rows`` rows, none of them empty."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, n_rows):
+            yield batch.slice(start, n_rows)
+
+
 ship_with_tasks(__name__)

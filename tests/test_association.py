@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.operators import association, bitsets, cooccurrence, pairing
+from tagloom.operators import association, bitsets, cooccurrence, pairing, products
 from tagloom.operators.association import RULE_COLUMNS, Thresholds, mine_rules
 from tagloom.operators.baskets import Baskets
 from tagloom.sources import schemas
@@ -99,7 +99,7 @@ def test_each_method_finds_exactly_the_rules(spark, monkeypatch, max_tags, tile_
 
 
 def test_populations_are_counted_apart_across_chunks(spark, monkeypatch):
-    monkeypatch.setattr(bitsets, "BASKETS_PER_CHUNK", 20)
+    monkeypatch.setattr(products, "BASKETS_PER_CHUNK", 20)
     pairs, thresholds = random_pairs(1), Thresholds(0, 0, 2)
     expected = [
         (digit, *rule)

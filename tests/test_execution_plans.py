@@ -6,6 +6,7 @@ import pytest
 
 from tagloom.operators import history, profiles, score_trends, scoring, slices
 from tagloom.operators.bitsets import Vocabulary
+from tagloom.operators.products import joint_counts
 from tagloom.operators.ranges import with_narrowest_range
 from tagloom.sources import schemas
 from tagloom.sources.tables import Tables, read_table
@@ -46,7 +47,7 @@ def test_pair_counting_shuffles_baskets_once_and_explodes_nothing(tables):
     vocabulary = Vocabulary.of(pairs)
     packed = vocabulary.pack(pairs, ["ipid"])
     assert operators_of(packed).count("Exchange") == 1 and "partial_bit_or" in physical_plan(packed)
-    assert "Generate" not in operators_of(vocabulary.joint_counts(packed))
+    assert "Generate" not in operators_of(joint_counts(packed))
 
 
 def test_a_watch_list_is_cut_in_each_task_before_a_day_is_gathered(tables):
