@@ -21,7 +21,7 @@ from tagloom.plans.registry import named_queries
 from tagloom.scratch import clear_scratch
 from tagloom.session import build_session
 from tagloom.sinks.index_requests import DeliveryError
-from tagloom.sources import schemas
+from tagloom.sources import catalog, schemas
 from tagloom.sources.scorecard import default_scorecard
 from tagloom.sources.tables import read_table
 from tagloom.streaming import feed, index_copy, rules, scores
@@ -55,6 +55,8 @@ JOBS = {
     "forecast": learning.forecast_new_tags,
     "embed-tags": learning.write_tag_embeddings,
     "nearest-tags": learning.find_nearest_tags,
+    "store-tags": catalog.store_tag_table,
+    "register": catalog.register_output,
     "folders": upkeep.list_output_folders,
 }
 

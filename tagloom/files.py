@@ -11,9 +11,9 @@ class Folder:
     """A folder on HDFS, an object store or a mounted disk, reached with Spark's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
 
     def child(self, name: str) -> str:
         """The full path of an entry."""

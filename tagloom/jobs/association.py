@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.days import checked_day
-from tagloom.jobs.backfill import DAYS_PER_STEP, backfill
+from tagloom.jobs.backfill import ROWS_PER_STEP, backfill
 from tagloom.operators.association import RULE_COLUMNS, STRONG, Thresholds, mine_rules
 from tagloom.operators.baskets import Baskets
 from tagloom.operators.slices import pairs_of_day, tagged
@@ -35,7 +35,7 @@ def backfill_rules(
     output: str,
     thresholds: Thresholds = STRONG,
     redo: Sequence[str] = (),
-    days_per_step: int = DAYS_PER_STEP,
+    rows_per_step: int = ROWS_PER_STEP,
 ) -> DataFrame:
     """Mine every day that the day-partitioned rule table lacks, and those to be redone."""
 
@@ -45,4 +45,4 @@ def backfill_rules(
         return rules.select(F.col("population").alias("dt"), *RULE_COLUMNS)
 
     table = OutputTable(tags.sparkSession, output, "dt")
-    return backfill(table, tags, compute, redo, days_per_step)
+    return backfill(table, tags, compute, redo, rows_per_step)

@@ -1,18 +1,18 @@
-"""Fill a day-partitioned table a few days at a time, so that a restart loses little."""
+"""Fill a day-partitioned table step by step, so that a restart loses little."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.days import checked_day
-from tagloom.operators.slices import days_present
+from tagloom.operators.slices import rows_per_day
 from tagloom.sinks.output_table import OutputTable
 
-DAYS_PER_STEP = 31
+ROWS_PER_STEP = 500_000_000
 
 _log = logging.getLogger(__name__)
 
@@ -22,16 +22,29 @@ def backfill(
     tags: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
     redo: Iterable[str] = (),
-    days_per_step: int = DAYS_PER_STEP,
+    rows_per_step: int = ROWS_PER_STEP,
 ) -> DataFrame:
-    """Store ``compute`` of each day that is unfinished or in ``redo``, and read the whole table."""
-    if days_per_step < 1:
-        raise ValueError("a step must cover at least one day")
-    due = sorted({*map(checked_day, redo)} | (set(days_present(tags)) - set(table.days())))
-    for start in range(0, len(due), days_per_step):
-        days = due[start : start + days_per_step]
+    """Store ``compute`` of each day that is unfinished or in ``redo``, and read the whole table.
+
+    Small days share a step, up to ``rows_per_step`` rows. A larger day is a step of its own.
+    """
+    sizes = rows_per_day(tags)
+    due = sorted({*map(checked_day, redo)} | (sizes.keys() - table.days()))
+    for days in _steps({day: sizes.get(day, 0) for day in due}, rows_per_step):
         _log.info("computing %s to %s", days[0], days[-1])
         table.replace(compute(tags.where(F.col("dt").isin(days))), days)
     if not table.version:
         table.replace(compute(tags.limit(0)))
     return table.read()
+
+
+def _steps(sizes: dict[str, int], rows_per_step: int) -> Iterator[list[str]]:
+    days, n_rows = [], 0
+    for day, size in sizes.items():
+        if days and n_rows + size > rows_per_step:
+            yield days
+            days, n_rows = [], 0
+        days.append(day)
+        n_rows += size
+    if days:
+        yield days

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.days import checked_day, checked_period
 from tagloom.functions.documents import DEFAULT_SCORE_KEY, score_document
-from tagloom.jobs.backfill import DAYS_PER_STEP, backfill
+from tagloom.jobs.backfill import ROWS_PER_STEP, backfill
 from tagloom.jobs.ledger import Ledger
 from tagloom.operators.profiles import PROFILE_KEY, daily_tokens, tag_tokens
 from tagloom.operators.scoring import (
@@ -92,7 +92,7 @@ def backfill_scores(
     scorecard: DataFrame,
     output: str,
     redo: Sequence[str] = (),
-    days_per_step: int = DAYS_PER_STEP,
+    rows_per_step: int = ROWS_PER_STEP,
     eligibility: Eligibility = PUBLIC_PROFILES,
 ) -> DataFrame:
     """Score every day that the day-partitioned score table lacks, and those to be redone."""
@@ -102,7 +102,7 @@ def backfill_scores(
         return profiles.select(*PROFILE_KEY, "score", "tag_list")
 
     table = OutputTable(tags.sparkSession, output, "tag_time")
-    return backfill(table, tags, compute, redo, days_per_step)
+    return backfill(table, tags, compute, redo, rows_per_step)
 
 
 def score_ledger(spark: SparkSession, scorecard: DataFrame, output: str) -> Ledger:

@@ -69,9 +69,9 @@ def estimate_reach(spark: SparkSession, summaries: str, first_day: str, last_day
     return reach_between(OutputTable(spark, summaries, "dt").read(), first_day, last_day)
 
 
-def list_output_folders(spark: SparkSession, table: str) -> DataFrame:
+def list_output_folders(spark: SparkSession, output: str) -> DataFrame:
     """List an output table's current folders, and the unused ones that may be cleared away."""
-    stored = OutputTable.open(spark, table)
+    stored = OutputTable.open(spark, output)
     folders = [(path, "current") for path in stored.folders()]
     folders += [(path, "unused") for path in stored.unused_folders()]
     return spark.createDataFrame(folders, "folder string, state string")

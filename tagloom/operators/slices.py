@@ -31,9 +31,9 @@ def on_real_days(tags: DataFrame) -> DataFrame:
     return tags.where(is_real_day(F.col("dt")))
 
 
-def days_present(tags: DataFrame) -> list[str]:
-    """The real days that have rows, in order. The calendar bounds their number."""
-    return sorted(row.dt for row in on_real_days(tags).select("dt").distinct().collect())
+def rows_per_day(tags: DataFrame) -> dict[str, int]:
+    """The number of rows of each real day that has any. The calendar bounds the result."""
+    return dict(on_real_days(tags).groupBy("dt").count().collect())
 
 
 def tagged(tags: DataFrame) -> DataFrame:

@@ -71,13 +71,14 @@ def network_rules(tags: DataFrame, thresholds: Thresholds, prefix_len: int = 16)
 
 def related_tags(baskets: Baskets, places: int = 10, min_count: int = 3) -> DataFrame:
     """Each tag's partners with the highest ``lift``; ties go to the larger count, then the name."""
-    pairs = mine_rules(baskets, Thresholds(0, 0, min_count))
-    lift = F.col("confidence_ab") * F.col("confidence_ba") / F.col("support")
+    observed = F.col("count_ab").cast("double") * F.col("n_baskets")
+    lift = observed / (F.col("count_a").cast("double") * F.col("count_b"))
+    pairs = with_metrics(count_baskets(baskets, min_count).pairs.withColumn("lift", lift))
     strongest_first = Window.partitionBy("tagid").orderBy(
         fraction_order(F.col("count_ab"), F.col("n_other")).desc(), F.desc("count_ab"), "other"
     )
     return (
-        both_directions(pairs.withColumn("lift", lift), "count_ab", "lift")
+        both_directions(pairs, "count_ab", "lift")
         .withColumn("place", F.row_number().over(strongest_first))
         .where(F.col("place") <= places)
         .select("tagid", "place", F.col("other").alias("related_tag"), "count_ab", "lift")

@@ -14,18 +14,18 @@ from tagloom.operators.baskets import PAIR, Baskets
 from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.tag_relations import pair_holders
 from tagloom.plans import REPORT_DAY, WEEK_START
-from tagloom.plans.tags import CATALOG_TABLE
 from tagloom.scratch import scratch_path
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import catalog
 from tagloom.sources.tables import Tables
 
+STAGING_TABLE = "tagloom_staging.profile_tag_ip"
 # Any valid address, however few its tokens.
 UNFILTERED = scoring.Eligibility(min_tokens=1, excluded=())
 
 
 def catalog_listing(
-    spark: SparkSession, data_dir: str, table: str = CATALOG_TABLE, output: str | None = None
+    spark: SparkSession, data_dir: str, table: str = STAGING_TABLE, output: str | None = None
 ) -> DataFrame:
     """Put the tags in the catalog, then list their database's tables with their row counts."""
     output = output or scratch_path(spark, "catalog")

@@ -21,7 +21,7 @@ _TAG_ROWS = "SELECT ipid, tagid, tagweight, dt FROM profile_tag_ip"
 _ALL_PROFILES = scored(ON_REPORT_DAY, keep="true")
 
 CATALOG_LISTING = f"""
-SELECT 'tagloom' AS database_name, 'profile_tag_ip' AS table_name, count(*) AS n_rows
+SELECT 'tagloom_staging' AS database_name, 'profile_tag_ip' AS table_name, count(*) AS n_rows
 FROM profile_tag_ip WHERE {REAL_DAY}"""
 
 FILTER_DAY = f"{_TAG_ROWS} WHERE {ON_REPORT_DAY}"

@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream makes checkpoints in every batch. Let Spark drop those that it no longer refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same stages again and again. Let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression triples planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

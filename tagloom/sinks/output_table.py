@@ -78,6 +78,7 @@ class OutputTable:
         self.day_column = day_column
         self.file_format = file_format
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._combine = combine
         self._rows_per_file = rows_per_file
         self._own_writes: list[OwnedFolder] = []
@@ -194,7 +195,7 @@ class OutputTable:
 
     def _load(self, parts: list[tuple[str, str]]) -> DataFrame:
         if not self.version:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+            raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(self._manifest.schema)
         if not parts:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -203,7 +204,7 @@ class OutputTable:
         if self.file_format == "json":
             reader = reader.options(**_WHOLE_JSON_LINES)
         paths = [self._path(write, day) for day, write in parts]
-        return reader.option("basePath", self._folder.path).load(paths).select(*schema.names)
+        return reader.option("basePath", self.path).load(paths).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         target = self._folder.new_subfolder(f"write={self.version + 1:06d}-")

@@ -1,4 +1,4 @@
-"""Keep the tag table in the catalog and find it there. Works with or without a Hive metastore."""
+"""Give stored tables a name in the catalog and find them there, with or without a metastore."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.files import Folder
 from tagloom.functions.days import is_real_day
+from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.sources.tables import InputError, read_table
 
@@ -43,28 +43,39 @@ def find_tag_table(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table, schemas.TAGS)
 
 
-def store_tag_table(tags: DataFrame, table: str, location: str) -> None:
-    """Store the rows that have a real day as the external table ``database.table``, by ``dt``.
+def store_tag_table(tags: DataFrame, table: str, output: str) -> DataFrame:
+    """Store the tag rows that have a real day as a catalog table that is partitioned by day."""
+    dated = tags.where(is_real_day(F.col("dt")))
+    OutputTable(tags.sparkSession, output, "dt").replace(dated)
+    return register_output(tags.sparkSession, output, table)
+
+
+def register_output(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """Point the external table ``database.table`` at an output's current files, for SQL users.
 
-    The files go to a new folder under ``location`` and the name is pointed at them only once they
-    are complete. The files of an earlier table of that name stay where they are.
+    Repeat it after a rerun. The files of an earlier table of that name stay where they are.
     """
-    spark = tags.sparkSession
     database, name = _name_parts(table)
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise InputError(f"{table} is not an external table, so replacing it would lose its data")
-    files = Folder(spark, location).new_subfolder(f"{name}-").path
-    dated = tags.where(is_real_day(F.col("dt")))
-    dated.hint("rebalance", "dt").write.partitionBy("dt").parquet(files)
-
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{path}}", path=location)
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+    stored = OutputTable.open(spark, output)
+    quoted, columns = f"`{database}`.`{name}`", stored.read().schema.toNullable().toDDL()
+    folders = {day: folder for day in stored.days() for folder in stored.folders([day])}
+    if len(folders) < len(stored.folders()):
+        raise InputError(f"{output} was appended to, so a day has no single folder")
+
+    layout = f"PARTITIONED BY ({stored.day_column})" if stored.day_column else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :path", {"path": stored.path})
+    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     spark.sql(
-        f"CREATE TABLE `{database}`.`{name}` ({tags.schema.toNullable().toDDL()}) "
-        "USING parquet PARTITIONED BY (dt) LOCATION {path}",
-        path=files,
+        f"CREATE TABLE {quoted} ({columns}) USING {stored.file_format} {layout} LOCATION :path",
+        {"path": stored.path if stored.day_column else stored.folders()[0]},
     )
-    spark.catalog.recoverPartitions(table)
+    if stored.day_column:
+        add = f"ALTER TABLE {quoted} ADD PARTITION ({stored.day_column} = :day) LOCATION :path"
+        for day, folder in folders.items():
+            spark.sql(add, {"day": day, "path": folder})
+    return spark.table(table)
 
 
 def _name_parts(table: str) -> tuple[str, str]:

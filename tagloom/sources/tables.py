@@ -57,8 +57,9 @@ def read_arrivals(
         # The file source takes only folders and patterns, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schemas.ddl(schema))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default a file is skipped if its timestamp lies a week behind that of the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schemas.ddl(schema)).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.days import day_text, is_real_day, slot_start
 from tagloom.jobs.ledger import Ledger
-from tagloom.operators.slices import days_present, on_real_days, tagged
+from tagloom.operators.slices import on_real_days, rows_per_day, tagged
 from tagloom.scratch import lookup_side, materialize
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
@@ -38,7 +38,7 @@ class DistinctTags(StreamJob):
             new = materialize(new)
             profile = ["ipid", "dt"]
             touched = lookup_side(new.select(*profile).distinct())
-            stored = self.table.read(days_present(new)).join(touched, profile, "left_semi")
+            stored = self.table.read(rows_per_day(new)).join(touched, profile, "left_semi")
             new = new.subtract(stored.select(*new.columns))
         self.table.append(new, batch_id=batch_id)
 

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, to show that no result depends on the session's zone.

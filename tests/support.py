@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
+from importlib import import_module
 from io import StringIO
 from itertools import count
 from pathlib import Path
@@ -70,6 +71,11 @@ def run_sql(folder, statement):
         return pa.table(connection.sql(statement))
 
 
+def statement_of(query):
+    """The SQL that states a ready-made query's result, or None if it has none."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def assert_matches_sql(result, folder, statement):
     """The same column names, types and rows as a statement gives."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
@@ -135,3 +141,10 @@ def physical_plan(rows):
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def current_lines(table):
+    """The lines of an output table's current files, read without Spark."""
+    folders = [Path(folder.removeprefix("file:")) for folder in table.folders()]
+    files = [file for folder in folders for file in folder.glob("part-*")]
+    return [line.decode() for file in files for line in file.read_bytes().splitlines()]

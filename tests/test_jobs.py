@@ -1,13 +1,13 @@
 """Batch jobs that are stopped, repeated, fed out of order, or lose tasks."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tagloom.jobs import association, daily, scoring, upkeep
+from tagloom.operators.slices import rows_per_day
 from tagloom.plans import association_sql, scoring_sql
 from tagloom.sinks.folder_index import FolderIndex
 from tagloom.sinks.output_table import OutputTable
@@ -17,6 +17,7 @@ from tests.support import (
     FIVE,
     assert_matches_sql,
     assert_rows,
+    current_lines,
     frame,
     rows_of,
     stop_before_finishing,
@@ -32,8 +33,7 @@ def tags(spark, awkward_dir):
 
 
 def lines_of(spark, path):
-    folders = map(Path, OutputTable.open(spark, path).folders())
-    return [line for folder in folders for file in folder.glob("part-*") for line in file.open()]
+    return current_lines(OutputTable.open(spark, path))
 
 
 def test_scores_are_plain_json_lines_that_a_rerun_replaces(spark, tags, scorecard, output):
@@ -59,8 +59,9 @@ def test_an_invalid_address_fails_the_job_only_if_asked(spark, scorecard, output
 def test_a_score_backfill_resumes_and_redoes_single_days(
     spark, tags, scorecard, awkward_dir, output, monkeypatch
 ):
+    five_days = sum(n_rows for _, n_rows in sorted(rows_per_day(tags).items())[:5])
     with stop_before_finishing(monkeypatch, output, after=1):
-        scoring.backfill_scores(tags, scorecard, output, days_per_step=5)
+        scoring.backfill_scores(tags, scorecard, output, rows_per_step=five_days)
     stopped = OutputTable.open(spark, output)
     assert len(stopped.days()) == 5
 
@@ -75,7 +76,7 @@ def test_a_score_backfill_resumes_and_redoes_single_days(
 
 def test_a_rule_backfill_resumes(tags, awkward_dir, output, monkeypatch):
     with stop_before_finishing(monkeypatch, output, after=1):
-        association.backfill_rules(tags, output, days_per_step=7)
+        association.backfill_rules(tags, output, rows_per_step=2500)
     rules = association.backfill_rules(tags, output)
     assert_matches_sql(rules, awkward_dir, association_sql.DAILY_ASSOCIATION_RULES)
 

@@ -1,21 +1,13 @@
 """Every ready-made query against the plain SQL that states its result."""
 
-from importlib import import_module
-
 import pytest
 
 from tagloom.plans.registry import named_queries
 from tests.sample_tables import POINTS, write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, statement_of
 
 QUERIES = named_queries()
-
-
-def statement_of(name):
-    return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
-
-
-EXACT = [name for name in QUERIES if statement_of(name)]
+EXACT = [name for name in QUERIES if statement_of(QUERIES[name])]
 
 # The queries that choose their method by the size of their input.
 SIZE_DEPENDENT = [
@@ -42,7 +34,7 @@ def empty_dir(spark, tmp_path_factory):
 
 
 def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, statement_of(name))
+    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, statement_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -114,6 +114,16 @@ def test_a_catalog_table_is_found_and_pruned_by_day(spark, output, kind, convert
         catalog.find_tag_table(spark, f"{database}.other")
 
 
+@pytest.mark.parametrize("day_column", ["dt", None])
+def test_a_registered_output_shows_its_current_files(spark, output, day_column):
+    stored = OutputTable(spark, f"{output}/it's here", day_column, "json")
+    for rows in ([(MONDAY, 1), (TUESDAY, 2)], [(TUESDAY, 3)], []):
+        stored.replace(frame(spark, rows, COLUMNS))
+        catalog.register_output(spark, f"{output}/it's here", "reports.counts")
+        assert_rows(spark.sql("SELECT dt, n FROM reports.counts"), rows)
+    assert sum(file.read_text().count("\n") for file in Path(output).rglob("part-*")) == 3
+
+
 def test_a_managed_table_is_never_replaced(spark, output):
     spark.range(3).write.saveAsTable("default.managed")
     with pytest.raises(InputError, match="would lose its data"):
@@ -124,7 +134,7 @@ def test_a_managed_table_is_never_replaced(spark, output):
 def test_scratch_goes_to_the_folder_that_the_session_names(spark, output):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {scratch.CHECKPOINT_SETTING: output}):
-            assert scratch.scratch_path(spark, "job").startswith(f"{output}/job-")
+            assert scratch.scratch_path(spark, "job").startswith(f"file:{output}/job-")
 
 
 def test_a_cluster_never_gets_a_local_scratch_folder():

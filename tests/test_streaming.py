@@ -22,6 +22,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
+    current_lines,
     frame,
     stop_before_finishing,
     tag_rows,
@@ -51,11 +52,12 @@ class Inbox:
         self.path, self._n_files = str(folder), 0
         folder.mkdir()
 
-    def add(self, rows, schema=schemas.TAG_FEED):
+    def add(self, rows, schema=schemas.TAG_FEED, written_at=NOON):
         self._n_files += 1
-        file = f"{self.path}/{self._n_files}.parquet"
-        pq.write_table(arrow_table(rows, schema), file)
-        os.utime(file, (self._n_files, self._n_files))
+        draft = Path(self.path, "_draft")
+        pq.write_table(arrow_table(rows, schema), draft)
+        os.utime(draft, (written_at.timestamp() + self._n_files,) * 2)
+        draft.rename(f"{self.path}/{self._n_files}.parquet")
         return self.path
 
 
@@ -90,6 +92,17 @@ def test_a_stream_without_files_has_an_empty_result(spark, scorecard, inbox, out
     assert kind(spark, output, *extras).run_to_end(inbox.path).isEmpty()
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, scorecard, inbox, output):
+    query = RunningScores(spark, output, scorecard).start(inbox.path, interval="0 seconds")
+    try:
+        for tokens, written_at in ((FIVE[:4], NOON), (FIVE[4:], NOON - timedelta(days=400))):
+            inbox.add(loaded(tokens), written_at=written_at)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(RunningScores(spark, output, scorecard).result(), [(ADDRESS, "2020-06-07", 38, 5)])
+
+
 def test_a_late_row_joins_two_sessions_across_midnight(spark, inbox, output):
     job = AddressSessions(spark, output)
     assert job.catch_up(inbox.add(loaded(["a"], 680) + loaded(["a", "b"], 740))).count() == 2
@@ -112,9 +125,7 @@ def test_a_day_is_published_when_its_grace_period_ends(spark, scorecard, inbox,
     job, deadline = ClosedDayPublisher(spark, output, scorecard), 36 * 60
 
     def published_scores():
-        files = [file for path in job.bulk_files.folders() for file in Path(path).glob("part-*")]
-        lines = [line for file in files for line in file.read_text().splitlines()]
-        return [json.loads(doc)["sorce"] for doc in lines[1::2]]
+        return [json.loads(doc)["sorce"] for doc in current_lines(job.bulk_files)[1::2]]
 
     job.catch_up(inbox.add(loaded(FIVE, deadline - 1)))
     assert published_scores() == []
