@@ -190,6 +190,8 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: object) -
             help="leave out all private blocks, or as 'legacy' only the inside of 10.0.0.0/8",
         )
         return
+    if name == "destination":
+        command.add_argument("--max-clients", type=int, help="tasks that may send at the same time")
     if default is inspect.Parameter.empty:
         inferred = {"required": True}
     elif default is False:
@@ -210,7 +212,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
         return Eligibility(options.min_tokens, ADDRESS_FILTERS[options.address_filter])
     value = getattr(options, name)
     if name == "destination":
-        return publishing.open_destination(spark, value)
+        return publishing.open_destination(spark, value, options.max_clients)
     if name == "scorecard" and value is None:
         return default_scorecard(spark)
     return read_table(spark, value, _TABLES[name]) if name in _TABLES else value

@@ -31,10 +31,12 @@ from tagloom.sinks.index_requests import (
 from tagloom.sinks.search_cluster import HttpSettings, SearchCluster
 
 
-def open_destination(spark: SparkSession, location: str) -> Destination:
+def open_destination(
+    spark: SparkSession, location: str, max_clients: int | None = None
+) -> Destination:
     """A live cluster for an http or https URL, otherwise a folder that stands in for one."""
     if location.startswith(("http://", "https://")):
-        return SearchCluster(HttpSettings(location))
+        return SearchCluster(HttpSettings(location), max_clients)
     return FolderIndex(spark, location)
 
 

@@ -63,11 +63,12 @@ class Vocabulary:
             f"bit_or(if(code div {_WORD_BITS} = {word}, shiftleft(1L, code % {_WORD_BITS}), 0))"
             for word in range(self.n_bits // _WORD_BITS)
         )
-        columns = [F.expr(f"array({words}) AS bits")]
+        inputs, outputs = [*basket, "tagid"], [F.expr(f"array({words}) AS bits")]
         if weight:
             in_order = F.sort_array(F.collect_list(F.struct("code", weight)))
-            columns.append(in_order[weight].alias("weights"))
-        return rows.join(self.codes, "tagid").groupBy(*basket).agg(*columns)
+            inputs.append(weight)
+            outputs.append(in_order[weight].alias("weights"))
+        return rows.select(*inputs).join(self.codes, "tagid").groupBy(*basket).agg(*outputs)
 
     def unpack(self, packed: DataFrame) -> DataFrame:
         """One row per ``tagid`` in each row's ``bits``, beside all the row's columns."""

@@ -11,10 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.addresses import ipv4_to_long
 from tagloom.operators.profiles import PROFILE_KEY
-from tagloom.operators.scoring import HIGH_SCORE, PUBLIC_PROFILES, outside_ranges, sum_points
-from tagloom.scratch import materialize
+from tagloom.operators.scoring import HIGH_SCORE, sum_points
+from tagloom.scratch import lookup_side
 
 ADOPTED_CARD = "live"
 CARDS_PER_PASS = 16
@@ -63,8 +62,12 @@ def compare_cards(
 
 def scorecard_coverage(token_points: DataFrame, scorecard: DataFrame) -> DataFrame:
     """How much each rule adds to the scores, including unused rules and tags without a rule."""
+    # On this key both sides are shuffled afresh, which lets adaptive execution split a hot profile.
+    profile = F.struct(*PROFILE_KEY).alias("profile")
     usage = (
-        _tags_of_scored_profiles(token_points)
+        token_points.groupBy(profile, "tag")
+        .agg(F.count("*").alias("n_tokens"))
+        .join(sum_points(token_points).select(profile), "profile")
         .groupBy("tag")
         .agg(F.count("*").alias("n_profiles"), F.sum("n_tokens").alias("n_tokens"))
     )
@@ -80,48 +83,21 @@ def high_score_lift(
     token_points: DataFrame, scorecard: DataFrame, high_score: int = HIGH_SCORE
 ) -> DataFrame:
     """For each tag without a rule, how much likelier than usual its profiles are to score high."""
-    is_high, is_first = F.col("score") >= high_score, F.col("tag") == F.col("first_tag")
-    # Counting each profile under its first tag gives the overall totals from the same pass.
-    per_tag = materialize(
-        _tags_of_scored_profiles(token_points)
-        .groupBy("tag")
-        .agg(
-            F.count("*").alias("n_profiles"),
-            F.count_if(is_high).alias("n_high"),
-            F.count_if(is_first).alias("n_led"),
-            F.count_if(is_first & is_high).alias("n_high_led"),
-        )
-    )
-    usual = per_tag.agg(F.sum("n_high_led") / F.sum("n_led")).scalar()
+    n_high = F.count_if(F.col("score") >= high_score)
+    scores = lookup_side(sum_points(token_points).select(*PROFILE_KEY, "score"))
+    usual = scores.agg(F.try_divide(n_high, F.count("*"))).scalar()
+    unruled = token_points.join(scorecard.select(F.col("tagid").alias("tag")), "tag", "left_anti")
     return (
-        per_tag.join(scorecard.select(F.col("tagid").alias("tag")), "tag", "left_anti")
-        .select("tag", "n_profiles", "n_high")
+        unruled.select(*PROFILE_KEY, "tag")
+        .distinct()
+        .join(scores, PROFILE_KEY)
+        .groupBy("tag")
+        .agg(F.count("*").alias("n_profiles"), n_high.alias("n_high"))
         .withColumn("confidence", F.col("n_high") / F.col("n_profiles"))
         .withColumn("lift", F.try_divide("confidence", usual))
     )
 
 
-def _tags_of_scored_profiles(token_points: DataFrame) -> DataFrame:
-    """Each scored profile's ``tag``s with their ``n_tokens``, its ``score`` and ``first_tag``."""
-    profile = Window.partitionBy(*PROFILE_KEY)
-    # The address is parsed in one row of each profile, and the window hands it to the others.
-    parsed_once = F.when(F.col("tag") == F.col("first_tag"), ipv4_to_long("ip"))
-    held = (
-        token_points.groupBy(*PROFILE_KEY, "tag")
-        .agg(F.count("*").alias("n_tokens"), F.sum("points").alias("points"))
-        .withColumns(
-            {
-                "size": F.sum("n_tokens").over(profile),
-                "score": F.sum("points").over(profile),
-                "first_tag": F.min("tag").over(profile),
-            }
-        )
-        .where(F.col("size") >= PUBLIC_PROFILES.min_tokens)
-        .withColumn("ip_long", F.max(parsed_once).over(profile))
-    )
-    return outside_ranges(held, PUBLIC_PROFILES.excluded)
-
-
 def _compare(
     token_points: DataFrame, revisions: DataFrame, cards: list[str], high_score: int
 ) -> DataFrame:

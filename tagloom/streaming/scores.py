@@ -91,7 +91,7 @@ class ClosedDayPublisher(StreamJob):
     ):
         super().__init__(spark, output)
         self.table = OutputTable(spark, f"{output}/scores", "tag_time")
-        self.late = OutputTable(spark, f"{output}/late")
+        self.late = OutputTable(spark, f"{output}/late", "dt", combine=lambda rows: rows)
         self.bulk_files = bulk_file_table(spark, f"{output}/bulk", "tag_time")
         self._tokens = OutputTable(
             spark, f"{output}/tokens", "tag_time", combine=lambda tokens: tokens.distinct()

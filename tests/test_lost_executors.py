@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, statement_of
 
 @contextmanager
 def losing_executor_data(spark, jobs_between_losses=4):
-    """Every few Spark jobs, forget all shuffle output and cached blocks, as a lost executor does."""
+    """Every few Spark jobs, forget all shuffle output and cached blocks."""
     context, finished, losses = spark.sparkContext._jsc.sc(), threading.Event(), []
 
     def lose_now_and_then():
