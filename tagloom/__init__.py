@@ -3,6 +3,7 @@
 The layers, from the bottom up:
 
 - ``functions``: column expressions for addresses, days, tokens and JSON.
+- ``algorithms``: distributed techniques for pairs, runs of days and graphs.
 - ``operators`` and ``models``: transformations from DataFrames to a DataFrame.
 - ``sources`` and ``sinks``: checked input tables, restartable outputs and the search index.
 - ``jobs`` and ``streaming``: operators wired to stored outputs.

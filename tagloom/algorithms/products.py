@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators.bitsets import as_flags, as_words
+from tagloom.algorithms.bitsets import as_flags, as_words
 from tagloom.workers import in_blocks, in_chunks, ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagloom.operators.tag_graph import TagGraph
+from tagloom.algorithms.tag_graph import TagGraph
 from tagloom.scratch import materialize
 
 

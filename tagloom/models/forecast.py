@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.bitsets import Vocabulary, as_flags, as_words
+from tagloom.algorithms.products import BASKETS_PER_BLOCK, count_matrix
 from tagloom.operators.association import both_directions, with_metrics
 from tagloom.operators.baskets import Baskets
-from tagloom.operators.bitsets import Vocabulary, as_flags, as_words
 from tagloom.operators.cooccurrence import count_baskets
-from tagloom.operators.products import BASKETS_PER_BLOCK, count_matrix
 from tagloom.scratch import lookup_side, materialize
 from tagloom.workers import in_blocks, ship_with_tasks
 

@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.bitsets import Vocabulary, as_flags, as_words
+from tagloom.algorithms.pairing import pairs_within
+from tagloom.algorithms.products import count_matrix
 from tagloom.functions.days import checked_day
 from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
-from tagloom.operators.bitsets import Vocabulary, as_flags, as_words
 from tagloom.operators.cooccurrence import count_baskets
-from tagloom.operators.pairing import pairs_within
-from tagloom.operators.products import count_matrix
 from tagloom.operators.slices import entity_tag_pairs, on_day, sightings
 from tagloom.scratch import lookup_side, materialize
 from tagloom.workers import in_blocks, ship_with_tasks

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.pairing import pairs_within
 from tagloom.operators.baskets import PAIR, Baskets
 from tagloom.operators.cooccurrence import count_baskets, count_rows
-from tagloom.operators.pairing import pairs_within
 from tagloom.scratch import materialize
 
 COUNTING_MODES = ("entities", "rows")

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators import pairing
+from tagloom.algorithms import pairing
+from tagloom.algorithms.bitsets import Vocabulary
+from tagloom.algorithms.products import joint_counts
 from tagloom.operators.baskets import PAIR, Baskets
-from tagloom.operators.bitsets import Vocabulary
-from tagloom.operators.products import joint_counts
 from tagloom.scratch import lookup_side, materialize
 
 # Each tag withholds at most this many baskets. Any further ones are paired up like all others.

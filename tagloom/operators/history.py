@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.bitsets import Vocabulary
+from tagloom.algorithms.periods import consecutive_periods
+from tagloom.algorithms.products import joint_counts
 from tagloom.functions.tokens import is_tag_code, tag_family, tag_level
 from tagloom.operators.baskets import ADDRESS_DAY, Baskets
-from tagloom.operators.bitsets import Vocabulary
 from tagloom.operators.cooccurrence import count_baskets
-from tagloom.operators.periods import consecutive_periods
-from tagloom.operators.products import joint_counts
 from tagloom.operators.slices import sightings
 from tagloom.scratch import materialize
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.bitsets import Vocabulary
+from tagloom.algorithms.components import connected_components
+from tagloom.algorithms.pairing import pairs_within
 from tagloom.functions.tokens import set_fingerprint
 from tagloom.operators.baskets import ADDRESS_DAY, PAIR
-from tagloom.operators.bitsets import Vocabulary
-from tagloom.operators.components import connected_components
-from tagloom.operators.pairing import pairs_within
 from tagloom.operators.slices import sightings
 from tagloom.scratch import lookup_side, materialize
 

@@ -14,8 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.algorithms import pairing
 from tagloom.functions.tokens import set_fingerprint
-from tagloom.operators import pairing
 from tagloom.scratch import lookup_side, materialize
 
 _SIGNATURE_TAGS = 5

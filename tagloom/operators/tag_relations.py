@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.pairing import spread
 from tagloom.functions.addresses import ipv4_to_long, network_name, network_start
 from tagloom.functions.counts import exact_product, fraction_order
 from tagloom.functions.days import checked_day, shift_day
@@ -17,7 +18,6 @@ from tagloom.operators.association import (
 )
 from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
 from tagloom.operators.cooccurrence import count_baskets
-from tagloom.operators.pairing import spread
 from tagloom.operators.slices import between_days, sightings
 from tagloom.scratch import lookup_side
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.operators.tag_graph import ADDRESS, TagGraph
+from tagloom.algorithms.tag_graph import ADDRESS, TagGraph
 from tagloom.scratch import materialize
 
 

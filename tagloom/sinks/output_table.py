@@ -144,9 +144,6 @@ class OutputTable:
         They replace the whole table or, if ``days`` are given, just those days and their own.
         """
         days = None if days is None else list(days)
-        if self.day_column and (days is None or len(days) != 1):
-            # Gather each day into few files. Unlike repartition, rebalance splits a large day.
-            rows = rows.hint("rebalance", self.day_column)
         write, written = self._write(rows)
         kept = {} if days is None else {**self._manifest.writes_by_day, **{day: [] for day in days}}
         self._commit(rows, write, {**kept, **{day: [write] for day in written}}, batch_id, notes)
@@ -253,7 +250,9 @@ class OutputTable:
         stored = self._manifest.writes_by_day
         crowded = [day for day, writes in stored.items() if len(writes) >= MAX_APPENDS_PER_DAY]
         if self._combine and crowded:
-            self.replace(self.read(crowded), crowded)
+            # Gather each day into few files. Unlike repartition, rebalance splits a large day.
+            by_day = [self.day_column] if self.day_column else []
+            self.replace(self.read(crowded).hint("rebalance", *by_day), crowded)
 
 
 def _newest_manifest(folder: Folder) -> _Manifest:

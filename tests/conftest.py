@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tagloom import scratch
-from tagloom.operators import bitsets, components, pairing, tag_graph
+from tagloom.algorithms import bitsets, components, pairing, tag_graph
 from tagloom.session import build_session
 from tagloom.sources.scorecard import default_scorecard
 from tests.sample_tables import awkward_tables, write_tables
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             # The 2 lets a failed task run once more, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

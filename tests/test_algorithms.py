@@ -8,11 +8,12 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.algorithms import pairing
+from tagloom.algorithms.components import connected_components
+from tagloom.algorithms.periods import consecutive_periods
 from tagloom.functions.addresses import LAST_ADDRESS
-from tagloom.operators import itemsets, pairing
+from tagloom.operators import itemsets
 from tagloom.operators.association import Thresholds
-from tagloom.operators.components import connected_components
-from tagloom.operators.periods import consecutive_periods
 from tagloom.operators.ranges import with_narrowest_range
 from tagloom.operators.similarity import similar_pairs
 from tagloom.sources import schemas

@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.operators import association, bitsets, cooccurrence, pairing, products
+from tagloom.algorithms import bitsets, pairing, products
+from tagloom.operators import association, cooccurrence
 from tagloom.operators.association import RULE_COLUMNS, Thresholds, mine_rules
 from tagloom.operators.baskets import Baskets
 from tagloom.sources import schemas

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
+from tagloom.algorithms.bitsets import Vocabulary
+from tagloom.algorithms.products import joint_counts
 from tagloom.operators import history, profiles, score_trends, scoring, slices
-from tagloom.operators.bitsets import Vocabulary
-from tagloom.operators.products import joint_counts
 from tagloom.operators.ranges import with_narrowest_range
 from tagloom.sources import schemas
 from tagloom.sources.tables import Tables, read_table

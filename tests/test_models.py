@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.algorithms import bitsets
 from tagloom.jobs import learning
 from tagloom.models import logistic
 from tagloom.models.clusters import cluster_profiles
 from tagloom.models.forecast import forecast_tags
-from tagloom.operators import bitsets
 from tagloom.operators.slices import entity_tag_pairs, on_day
 from tagloom.plans.common_sql import LABELS, SIGHTINGS
 from tagloom.sinks.output_table import OutputTable

@@ -2,9 +2,10 @@
 
 import pytest
 
+from tagloom.operators.association import Thresholds
 from tagloom.plans.registry import named_queries
 from tests.sample_tables import POINTS, write_tables
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_matches_sql, run_sql, statement_of
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if statement_of(QUERIES[name])]
@@ -44,6 +45,7 @@ def test_matches_sql_on_the_standard_tables(spark, data_root, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql_on_awkward_rows(spark, awkward_dir, name):
+    assert run_sql(awkward_dir, statement_of(QUERIES[name])).num_rows > 0
     check(spark, name, awkward_dir)
 
 
@@ -52,6 +54,33 @@ def test_matches_sql_when_nothing_is_small(spark, awkward_dir, as_if_large, name
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "options", "edits"),
+    [
+        ("ip_scores", {"day": "2020-05-29"}, {"2020-06-07": "2020-05-29"}),
+        ("top_scored_ips", {"places": 3}, {"<= 100": "<= 3"}),
+        ("rolling_week_scores", {"days": 2}, {"e - 6": "e - 1"}),
+        ("score_spikes", {"jump": 2}, {"+ 15": "+ 2"}),
+        ("high_score_streaks", {"high_score": 35, "days": 2}, {">= 3": ">= 2", ">= 60": ">= 35"}),
+        ("related_tags_top", {"places": 2}, {"<= 10": "<= 2"}),
+        ("rule_tag_clusters", {"thresholds": Thresholds(0.01, 0.2)}, {"> 0.5": "> 0.2"}),
+        (
+            "wide_vocabulary_rules",
+            {"entity_column": "tagid", "tag_column": "ipid"},
+            {"SELECT 0, ipid, tagid": "SELECT 0, tagid, ipid"},
+        ),
+    ],
+)
+def test_options_change_the_result_as_in_sql(spark, awkward_dir, name, options, edits):
+    statement = statement_of(QUERIES[name])
+    for default, chosen in edits.items():
+        assert default in statement
+        statement = statement.replace(default, chosen)
+    result = QUERIES[name](spark, awkward_dir, **options)
+    assert not result.isEmpty()
+    assert_matches_sql(result, awkward_dir, statement)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_copes_with_empty_tables(spark, empty_dir, name):
     if name in EXACT:

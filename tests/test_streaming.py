@@ -86,6 +86,18 @@ def test_shuffled_batches_and_a_restart(
     assert_matches_sql(result, awkward_dir, statement)
 
 
+@pytest.mark.parametrize("kind", [RunningScores, HourlyTagCounts, AddressSessions])
+def test_batches_in_arrival_order_leave_old_days_alone(
+    spark, scorecard, awkward_dir, inbox, output, as_if_large, kind
+):
+    rows = sorted(awkward_tables()["profile_tag_ip"], key=lambda row: row[-1])
+    job = kind(spark, output, *([scorecard] if kind in SCORING_JOBS else []))
+    job.catch_up(inbox.add(rows[:-800]))
+    old_files = job.table.folders(["2020-05-27"])
+    assert_matches_sql(job.catch_up(inbox.add(rows[-800:])), awkward_dir, JOBS[kind][1])
+    assert old_files and job.table.folders(["2020-05-27"]) == old_files
+
+
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_stream_without_files_has_an_empty_result(spark, scorecard, inbox, output, kind):
     extras = [scorecard] if kind in SCORING_JOBS else []
