@@ -107,13 +107,13 @@ def mine_rules(
 ) -> DataFrame:
     """Counts and metrics of the strong pairs.
 
-    With ``counting="rows"`` repeats multiply, so that a pair can outnumber its own tags. Ratios may
-    then exceed 1, and no tag can be ruled out for being rare.
+    With ``counting="rows"`` repeats multiply, so that a pair can outnumber its own tags and ratios
+    may exceed 1.
     """
     if counting not in COUNTING_MODES:
         raise ValueError(f"counting must be one of {COUNTING_MODES}, not {counting!r}")
     if counting == "rows":
-        counts = count_rows(baskets)
+        counts = count_rows(baskets, thresholds.min_support)
     else:
         counts = count_baskets(baskets, thresholds.min_count, needed=thresholds.needed_count())
     return strong_rules(with_metrics(counts.pairs), thresholds)

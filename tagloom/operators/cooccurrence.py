@@ -57,19 +57,21 @@ def count_baskets(
     return _count_bit_sets(baskets, vocabulary, min_count)
 
 
-def count_rows(baskets: Baskets) -> Counts:
+def count_rows(baskets: Baskets, min_support: float = 0.0) -> Counts:
     """Counts in which repeats weigh more: a pair counts the product of its tags' rows.
 
-    Such products can exceed 64 bits, so ``count_ab`` is a double.
+    Such products can exceed 64 bits, so ``count_ab`` is a double. Pairs below ``min_support`` may
+    be missing.
     """
     vocabulary = Vocabulary.of(baskets.rows)
     if vocabulary is not None:
         return _count_bit_sets(baskets.with_rows(baskets.multiplicities()), vocabulary, weight="n")
     held = baskets.with_rows(materialize(baskets.multiplicities()))
-    tags = lookup_side(held.per_tag(F.sum("n").alias("n_tag")))
-    pairs = pairing.pairs_within(held.rows, held.basket_columns, F.struct("tagid", "n"))
-    together = _per_pair(pairs, held.scope, F.sum(F.col("a.n").cast("double") * F.col("b.n")))
-    return Counts(tags, pair_statistics(together, tags, held.scope))
+    tags = lookup_side(held.per_tag(F.sum("n").alias("n_tag"), F.sum(F.pow("n", 2)).alias("own")))
+    # No pair outnumbers both its tags' pairs with themselves (the Cauchy-Schwarz inequality).
+    anchors = tags.where(F.col("own") >= min_support * F.col("n_baskets"))
+    together = _count_rows_around(held, anchors)
+    return Counts(tags.drop("own"), pair_statistics(together, tags, held.scope))
 
 
 def pair_statistics(together: DataFrame, tags: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -88,6 +90,9 @@ def _count_bit_sets(
     baskets: Baskets, vocabulary: Vocabulary, min_count: int = 1, weight: str | None = None
 ) -> Counts:
     packed = baskets.with_population(vocabulary.pack(baskets.rows, baskets.key, weight))
+    if baskets.scope:
+        # Products need many baskets. Ranges gather small populations and split large ones.
+        packed = packed.repartitionByRange(*baskets.scope, F.hash(*baskets.key))
     cells = materialize(vocabulary.name_pairs(joint_counts(packed, baskets.scope, min_count)))
     is_tag = F.col("tag_a") == F.col("tag_b")
     tags = cells.where(is_tag).select(
@@ -156,6 +161,23 @@ def _count_sparing_wide_baskets(held: Baskets) -> DataFrame:
     return both.groupBy(*held.scope, *PAIR).agg(F.sum("count_ab").alias("count_ab"))
 
 
+def _count_rows_around(held: Baskets, anchors: DataFrame) -> DataFrame:
+    """``count_ab``, by rows, of the pairs that have one of the ``anchors`` in them."""
+    marked = held.rows.join(anchors, held.tag_columns, "left").select(
+        *held.basket_columns,
+        F.struct("tagid", "n").alias("item"),
+        F.col("n_tag").isNotNull().alias("is_anchor"),
+    )
+    pairs = (
+        marked.where("is_anchor")
+        .select(*held.basket_columns, F.col("item").alias("anchor"))
+        .join(marked, held.basket_columns)
+        .where(~F.col("is_anchor") | (F.col("item") < F.col("anchor")))
+        .withColumns({"a": F.greatest("item", "anchor"), "b": F.least("item", "anchor")})
+    )
+    return _per_pair(pairs, held.scope, F.sum(F.col("a.n").cast("double") * F.col("b.n")))
+
+
 def _count_in_tiles(held: Baskets, max_width: int | None = None) -> DataFrame:
     """Count pairs, but not those with a tag that is too rare for what the other one needs."""
     item = F.struct("tagid", "n_tag", "needed")

@@ -109,32 +109,38 @@ class AddressSessions(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int | None) -> None:
         state = self._session_tags
-        horizon = F.min("first_at") - F.lit(timedelta(minutes=self._gap_minutes))
-        first_day = batch.agg(day_text(horizon)).first()[0]
-
-        def within_reach(table: OutputTable) -> list[str]:
-            return [day for day in table.days() if first_day and day >= first_day]
-
-        touched = lookup_side(batch.select("ipid").distinct()) if within_reach(state) else None
-
-        def touched_state() -> DataFrame:
-            rows = state.read(within_reach(state))
-            return rows if touched is None else rows.join(touched, "ipid", "left_semi")
+        earliest_end = F.min("first_at") - F.lit(timedelta(minutes=self._gap_minutes))
+        first_day = batch.agg(day_text(earliest_end)).first()[0]
+        meets_stored_sessions = bool(_days_from(state, first_day))
+        touched = lookup_side(batch.select("ipid").distinct()) if meets_stored_sessions else None
 
         if not state.has_batch(batch_id):
-            spans = batch if touched is None else batch.unionByName(touched_state().drop("end_day"))
+            spans = batch
+            if meets_stored_sessions:
+                spans = spans.unionByName(self._state_of(touched, first_day).drop("end_day"))
             merged = _merge_spans(spans, self._gap_minutes)
-            state.upsert(merged, touched, within_reach(state), batch_id=batch_id)
+            state.upsert(merged, touched, _days_from(state, first_day), batch_id=batch_id)
+
         sessions = (
-            touched_state()
+            self._state_of(touched, first_day)
             .groupBy("ipid", "first_at", "last_at", "end_day")
             .agg(F.sum("n_rows").alias("n_rows"), F.count("tagid").alias("n_tags"))
         )
-        self.table.upsert(sessions, touched, within_reach(self.table))
+        self.table.upsert(sessions, touched, _days_from(self.table, first_day))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("end_day")
 
+    def _state_of(self, addresses: DataFrame | None, first_day: str | None) -> DataFrame:
+        """The stored rows of some or all addresses' sessions that end on that day or later."""
+        rows = self._session_tags.read(_days_from(self._session_tags, first_day))
+        return rows if addresses is None else rows.join(addresses, "ipid", "left_semi")
+
+
+def _days_from(table: OutputTable, first_day: str | None) -> list[str]:
+    """A table's days from that one on. An empty batch has no first day and reaches none."""
+    return [day for day in table.days() if first_day and day >= first_day]
+
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """Stretch each span of an address and tag to its whole session, and add up their rows.

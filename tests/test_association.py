@@ -67,6 +67,24 @@ def test_repeats_matter_only_when_rows_are_counted(spark):
     assert_rows(by_rows, [("y", "x", 1.0, 2.0, 2 / 3)])
 
 
+@pytest.mark.parametrize("max_tags", [1023, 2])
+def test_row_counting_multiplies_repeats(spark, monkeypatch, max_tags):
+    monkeypatch.setattr(bitsets, "MAX_TAGS", max_tags)
+    pairs = random_pairs(9) + [("scanner0", "flood")] * 50
+    rows, alone, together = Counter(pairs), Counter(tag for _, tag in pairs), Counter()
+    baskets = sets_by_key(pairs)
+    for address, basket in baskets.items():
+        for b, a in combinations(sorted(basket), 2):
+            together[a, b] += rows[address, a] * rows[address, b]
+    expected = [
+        (a, b, n / len(baskets), n / alone[a], n / alone[b])
+        for (a, b), n in together.items()
+        if n / len(baskets) > 0.1 and n / max(alone[a], alone[b]) > 0.2
+    ]
+    rules = mine_rules(baskets_of(spark, pairs), Thresholds(0.1, 0.2), counting="rows")
+    assert_rows(rules.select(*RULE_COLUMNS), expected)
+
+
 def test_row_counts_may_exceed_32_bits(spark):
     rows = spark.range(140_000).selectExpr("'gateway' AS ipid", "string(id % 2) AS tagid")
     assert mine_rules(Baskets(rows), counting="rows").first().support == 70_000**2
