@@ -1,5 +1,8 @@
 """Every ready-made query against the plain SQL that states its result."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tagloom.operators.association import Thresholds
@@ -88,3 +91,8 @@ def test_copes_with_empty_tables(spark, empty_dir, name):
     else:
         expected = len(POINTS) if name == "learned_scorecard" else 0
         assert len(QUERIES[name](spark, empty_dir).collect()) == expected
+
+
+def test_the_documentation_lists_every_query():
+    page = Path(__file__).parents[1] / "docs" / "queries.md"
+    assert re.findall(r"^\| `(\w+)`", page.read_text(), re.MULTILINE) == list(QUERIES)
