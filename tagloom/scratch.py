@@ -14,6 +14,8 @@ from tagloom.files import Folder, OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Generous sizes of a row's entry in a hash table, and of a field apart from its text.
 _ENTRY_BYTES = 48
 _FIELD_BYTES = 16
@@ -41,9 +43,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in the shared folder, for output that the caller gave no place to."""
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnedFolder:
     folder = Folder(spark, shared_folder(spark)).new_subfolder(f"{label}-")
     _made_here.append(folder)
-    return folder.path
+    return folder
 
 
 def clear_scratch() -> None:
@@ -69,6 +75,30 @@ def as_scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """One step of a long job whose intermediate results would not fit on the disks together.
+
+    The rows are written to the shared folder, and the shuffle files behind them are released at
+    once. ``remove`` frees the table itself when no later step reads it.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = _new_folder(spark, "step")
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # Rows may hold megabytes, so the writer must look at its buffer after each one.
+            rows.write.option("parquet.page.size.row.check.min", 1).parquet(self._folder.path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def remove(self) -> None:
+        """Delete the table's files."""
+        self._folder.remove()
+
+
 def fits_broadcast(n_rows: int, n_columns: int) -> bool:
     """Whether that many rows of numbers are few enough to copy to every executor."""
     return n_rows * (_ENTRY_BYTES + n_columns * _FIELD_BYTES) <= MAX_BROADCAST_BYTES
