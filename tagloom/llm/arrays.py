@@ -53,6 +53,12 @@ def in_longer_runs(heads: np.ndarray) -> np.ndarray:
     return ~(heads & np.roll(heads, -1))
 
 
+def true_runs(flags: np.ndarray) -> np.ndarray:
+    """The start and exclusive end of each maximal run of true values, as rows."""
+    padded = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+
 def sorted_order(keys: np.ndarray) -> np.ndarray:
     """An order that sorts non-negative keys. Sorting values is ten times as fast as ``argsort``."""
     bits = len(keys).bit_length()
@@ -61,6 +67,25 @@ def sorted_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
+def lexical_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rows by several non-negative columns, and the heads of its runs of equal rows.
+
+    This is a radix sort whose digits are as wide as ``sorted_order`` can sort by value.
+    """
+    room = 63 - len(columns[0]).bit_length()
+    digits, used = [0], 0
+    for column in reversed(columns):
+        width = int(column.max(initial=0)).bit_length()
+        while width > (taken := room - used):
+            digits[-1:] = digits[-1] | (column & (1 << taken) - 1) << used, 0
+            column, width, used = column >> taken, width - taken, 0
+        digits[-1], used = digits[-1] | column << used, used + width
+    order = sorted_order(digits[0])
+    for digit in digits[1:]:
+        order = order[sorted_order(digit[order])]
+    return order, run_heads(*[digit[order] for digit in digits])
+
+
 def dense_ranks(keys: np.ndarray) -> np.ndarray:
     """For each non-negative key, the number of distinct smaller ones."""
     order = sorted_order(keys)

@@ -68,6 +68,7 @@ class ContextTree:
     """One language's frozen statistics, built from the counts of its longest grams."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        self.n_bytes = int(counts.sum())
         self._depths = [_Depth(grams, counts, 0, None)]
         for length in range(1, order + 1):
             self._depths.append(_Depth(grams, counts, length, self._depths[-1]))
@@ -159,12 +160,16 @@ def _sample(labelled: DataFrame, max_bytes: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & (size > 0))
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS))
-    distinct = rows.select("lang", draw, size.alias("size")).distinct()
-    totals = lookup_side(distinct.groupBy("lang").agg(F.sum("size").alias("total")))
+    totals = lookup_side(
+        rows.select("lang", draw.alias("draw"), size.alias("size"))
+        .distinct()
+        .groupBy("lang")
+        .agg(F.sum("size").alias("total"), F.min("draw").alias("first"))
+    )
     share = max_bytes / max(totals.count(), 1)
     # Thin each language to about twice its share, so that the running sum sees a bounded group.
     thinned = rows.join(totals, "lang").where(
-        draw / _DRAWS * F.col("total") < 2 * F.greatest(F.lit(share), size)
+        (draw / _DRAWS * F.col("total") < 2 * share) | (draw == F.col("first"))
     )
     running = Window.partitionBy("lang").orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -11,8 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import decontamination, language, packing, quality, simhash, token_counts
+from tagloom.llm import (
+    decontamination,
+    language,
+    licenses,
+    packing,
+    pii,
+    pseudo_likelihood,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+)
 from tagloom.llm.corpus import BENCHMARK, DOCUMENTS
+from tagloom.llm.pii_examples import weakly_labelled
+from tagloom.llm.pii_patterns import PATTERN_KINDS
 from tagloom.sources.tables import Tables
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -82,6 +95,44 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return packing_plan(read_documents(spark, folder), tokenizer_dir)
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a masked model of the whole corpus."""
+    docs = read_documents(spark, folder)
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_masked_model(docs))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pattern matches, as counts and a digest, and all its spans as text."""
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter("pattern_spans", lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    docs = read_documents(spark, folder)
+    return pii.find_personal_data(docs, pii.train_tagger(weakly_labelled(docs))).select(
+        "doc_id",
+        *map(count_of, PATTERN_KINDS),
+        F.sha2(listed("pattern_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document repeat an earlier one, and a digest of what is left."""
+    no_bytes = F.lit(0).cast("long")
+    n_removed = F.aggregate("removed", no_bytes, lambda total, span: total + span.end - span.start)
+    return repeats.remove_repeats(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        _count("removed").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_tokens(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -92,6 +143,24 @@ def document_tokens(
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names a common license, and all the labels that the rules give it."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return licenses.scan_licenses(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        _count("mentions").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "detections.label")).alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items."""
     docs, benchmark = read_documents(spark, folder), read_benchmark(spark, folder)
