@@ -7,108 +7,116 @@
 
 The text lies in blocks, and a suffix ends with its block. Every sort spans all blocks, so names and
 ranks are global. The recursion stops as soon as the order is decided to the depth asked for.
+
+A symbol is six bytes, which saves two levels of recursion. A block is read once from each of the
+six offsets, so that every byte still starts a suffix.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tagloom.llm.number_codec import pack, unpack
-from tagloom.llm.sample_sort import Sorting, rows_in, sort_blocks
+from tagloom.llm.arrays import eight_byte_windows
+from tagloom.llm.number_codec import unpack
+from tagloom.llm.sample_sort import Sorting, sort_blocks
 from tagloom.scratch import ScratchTable
 from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Bytes count from 1, because 0 is what follows the end of a block.
-_BYTE_ALPHABET = 257
-_MAX_DIRECT_NAME = 2**31
+_SYMBOL_BYTES = 6
+
+_Reader = Callable[[dict], np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Text:
+    """Blocks of about ``size`` symbols in all. Symbols count from 1; a 0 follows each block."""
+
+    blocks: DataFrame
+    symbols_of: _Reader
+    size: int
 
 
 def rank_suffixes(blocks: DataFrame, n_bytes: int, depth: int, range_size: int) -> ScratchTable:
-    """Store ``blocks`` with the packed ``ranks`` of the suffixes of each one's binary ``text``.
+    """Store ``blocks`` with the ``ranks`` of the suffixes of their binary ``text``.
 
-    ``block`` is a unique number from 0 up, and no text is empty. A suffix has the lower rank if its
-    first ``depth`` bytes sort lower, so suffixes that agree that far are neighbours in rank order.
-    A few ranks of padding may follow a text's own. One task sorts about ``range_size`` tuples.
+    ``block`` is a unique number from 0 up. A suffix has the lower rank if its first ``depth`` bytes
+    sort lower, so suffixes that agree that far are neighbours in rank order. One task sorts about
+    ``range_size`` tuples at a time. Read the ranks with ``ranks_of``.
     """
-    # Every level's length must be a multiple of 3.
+    depth = math.ceil(depth / _SYMBOL_BYTES)
+    # The length must be a multiple of 3 at every level of the recursion.
     unit = 1
     while 3 * unit < depth:
         unit *= 3
+    text = _Text(blocks.select("block", "text"), partial(_text_symbols, unit=unit), n_bytes)
+    return _rank(text, depth, range_size, blocks)
 
-    def symbols_of(block: dict) -> np.ndarray:
-        text = np.frombuffer(block["text"], np.uint8)
-        return np.pad(text, (0, -len(text) % unit)).astype(np.int64) + 1
 
-    level = _map_symbols(blocks.select("block", "text"), symbols_of)
-    return _rank(level, n_bytes, _BYTE_ALPHABET, depth, range_size, blocks)
+def ranks_of(block: dict) -> np.ndarray:
+    """The rank of the suffix that starts at each byte of a ranked block."""
+    return unpack(block["ranks"]).reshape(_SYMBOL_BYTES, -1).T.ravel()[: len(block["text"])]
 
 
-def _rank(
-    level: DataFrame, size: int, alphabet: int, depth: int, range_size: int, beside: DataFrame
-) -> ScratchTable:
-    """Store ``beside`` with the ranks of the suffixes of ``level``'s symbols."""
+def _rank(text: _Text, depth: int, range_size: int, beside: DataFrame) -> ScratchTable:
+    """Store ``beside`` with the ranks of the text's suffixes by their first ``depth`` symbols."""
     if depth <= 3:
-        sorting = Sorting(partial(_prefixes, depth=depth), [[0]], _counted_from_one)
-        return sort_blocks(level, sorting, size, range_size, beside, "ranks")
-
-    n_sampled = math.ceil(2 * size / 3)
-    if alphabet**3 < _MAX_DIRECT_NAME:
-        # Read as a number, a triple of small symbols is a name that sorts rightly already.
-        digits = alphabet ** np.array([2, 1, 0])
-        names = ScratchTable(_map_symbols(level, lambda block: digits @ _triples(block)[0]))
-    else:
-        sorting = Sorting(_triples, [[0]], _counted_from_one)
-        names = sort_blocks(level, sorting, n_sampled, range_size, level.select("block"), "symbols")
-
-    sampled = _rank(names.rows, n_sampled, alphabet**3, math.ceil(depth / 3), range_size, level)
+        sorting = Sorting(partial(_prefixes, text.symbols_of, depth), [[0]], _counted_from_one)
+        return sort_blocks(text.blocks, sorting, text.size, range_size, beside, "ranks")
+
+    n_sampled, numbers = math.ceil(2 * text.size / 3), text.blocks.select("block")
+    naming = Sorting(partial(_sampled_triples, text.symbols_of), [[0]], _counted_from_one)
+    names = sort_blocks(text.blocks, naming, n_sampled, range_size, numbers, "names")
+
+    reduced = _Text(names.rows, lambda block: unpack(block["names"]), n_sampled)
+    sampled = _rank(reduced, math.ceil(depth / 3), range_size, text.blocks)
     names.remove()
-    merging = Sorting(_merge_keys, [[0, 1], [0], [3], [2]], _merged_ranks)
+
+    merging = Sorting(partial(_merge_keys, text.symbols_of), [[0, 1], [0], [3], [2]], _merged_ranks)
     ranked = sort_blocks(sampled.rows, merging, 2 * n_sampled, range_size, beside, "ranks")
     sampled.remove()
     return ranked
 
 
-def _map_symbols(blocks: DataFrame, symbols_of) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in rows_in(batches):
-            yield pa.record_batch({"block": [block["block"]], "symbols": [pack(symbols_of(block))]})
-
-    return blocks.mapInArrow(run, "block long, symbols binary")
+def _text_symbols(block: dict, unit: int) -> np.ndarray:
+    """The block's readings from each offset, one after the other, each ending in zero bytes."""
+    n_bytes = _SYMBOL_BYTES * unit * math.ceil((len(block["text"]) / _SYMBOL_BYTES + 1) / unit)
+    symbols = eight_byte_windows(block["text"].ljust(n_bytes + 7, b"\0")) >> 64 - 8 * _SYMBOL_BYTES
+    return symbols.view(np.int64).reshape(-1, _SYMBOL_BYTES).T.ravel() + 1
 
 
-def _prefixes(block: dict, depth: int) -> list[np.ndarray]:
-    symbols = np.pad(unpack(block["symbols"]), (0, depth - 1))
-    return [np.lib.stride_tricks.sliding_window_view(symbols, depth).T]
+def _prefixes(symbols_of: _Reader, depth: int, block: dict) -> list[np.ndarray]:
+    return [sliding_window_view(np.pad(symbols_of(block), (0, depth - 1)), depth).T]
 
 
-def _triples(block: dict) -> list[np.ndarray]:
-    [triples] = _prefixes(block, 3)
-    return [np.hstack([triples[:, 1::3].copy(), triples[:, 2::3].copy()])]
+def _sampled_triples(symbols_of: _Reader, block: dict) -> list[list[np.ndarray]]:
+    [triples] = _prefixes(symbols_of, 3, block)
+    return [[np.concatenate([column[1::3], column[2::3]]) for column in triples]]
 
 
 def _counted_from_one(block: dict, counts: list[np.ndarray]) -> np.ndarray:
     return counts[0] + 1
 
 
-def _merge_keys(block: dict) -> list[np.ndarray]:
+def _merge_keys(symbols_of: _Reader, block: dict) -> list[list[np.ndarray]]:
     """Keys that compare positions 0 with 1 modulo 3, and then keys that compare 0 with 2."""
-    at_0, at_1, at_2 = unpack(block["symbols"]).reshape(-1, 3).T
+    at_0, at_1, at_2 = symbols_of(block).reshape(-1, 3).T.copy()
     rank_1, rank_2 = unpack(block["ranks"]).reshape(2, -1)
     at_3, rank_4 = np.append(at_0[1:], 0), np.append(rank_1[1:], 0)
     unused = np.zeros_like(at_0)
     return [
-        np.stack([unused, at_0, rank_1]),
-        np.stack([unused, at_1, rank_2]),
-        np.stack([at_0, at_1, rank_2]),
-        np.stack([at_2, at_3, rank_4]),
+        [unused, at_0, rank_1],
+        [unused, at_1, rank_2],
+        [at_0, at_1, rank_2],
+        [at_2, at_3, rank_4],
     ]
 
 

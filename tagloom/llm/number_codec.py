@@ -1,45 +1,78 @@
-"""A compact form for arrays of 64-bit numbers on their way through a shuffle or a table."""
+"""A compact form for arrays of 64-bit numbers on their way through a shuffle or a table.
+
+Each column is cut into as many byte planes as it needs, and the planes are compressed. For values
+that are mostly *ascending*, their much smaller differences are stored instead.
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import zstandard
 
+from tagloom.llm.arrays import bounds_of
 from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-def compress(values: np.ndarray) -> bytes:
-    """An array's bytes, compressed for speed rather than size."""
-    return zstandard.compress(values.tobytes(), 1)
+def compress_runs(rows: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
+    """The bytes of each run along an array's last axis, compressed for speed rather than size."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(rows[..., first:end].tobytes()) for first, end in pairwise(bounds)]
 
 
-def decompress(packed: bytes) -> bytes:
-    """The bytes that ``compress`` was given."""
-    return zstandard.decompress(packed)
+def decompress_runs(runs: Sequence[bytes]) -> list[bytes]:
+    """The bytes that ``compress_runs`` was given."""
+    return list(map(zstandard.ZstdDecompressor().decompress, runs))
 
 
-def pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """Compress one column, or the rows of a matrix, byte plane by byte plane.
+def pack_runs(columns: Sequence[np.ndarray], bounds: Sequence[int], ascending: bool) -> list[bytes]:
+    """The rows between each two ``bounds``, packed on their own."""
+    planes, widths = [], []
+    for column in columns:
+        column = np.asarray(column, np.int64)
+        if ascending:
+            firsts = [first for first in bounds if first < len(column)]
+            steps = np.diff(column, prepend=0)
+            steps[firsts] = column[firsts]
+            column = steps << 1 ^ steps >> 63
+        widths.append(max((int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8, 1))
+        planes += [(column >> 8 * place).astype(np.uint8) for place in range(widths[-1])]
+    header = bytes([ascending, len(widths), *widths])
+    return [header + run for run in compress_runs(np.stack(planes), bounds)]
+
 
-    For values that are mostly ``ascending``, their much smaller differences are stored.
-    """
-    columns = np.array(values, np.int64, order="C", ndmin=2)
-    if ascending:
-        columns[:, 1:] = np.diff(columns)
-        columns = columns << 1 ^ columns >> 63
-    width = max((int(columns.view(np.uint64).max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = columns.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([len(columns), width, ascending]) + compress(planes)
+def unpack_runs(runs: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of one or more packed runs laid end to end, and the bounds of the runs."""
+    ascending, n_columns = runs[0][:2]
+    widths = [run[2 : 2 + n_columns] for run in runs]
+    raw = decompress_runs([run[2 + n_columns :] for run in runs])
+    bounds = bounds_of([len(data) // sum(own) for data, own in zip(raw, widths)])
+    planes = [np.zeros((max(own), bounds[-1]), np.uint8) for own in zip(*widths)]
+    for data, own, (first, end) in zip(raw, widths, pairwise(bounds.tolist())):
+        stored = np.frombuffer(data, np.uint8).reshape(sum(own), -1)
+        for target, width in zip(planes, own):
+            target[:width, first:end], stored = stored[:width], stored[width:]
+
+    columns = []
+    for own in planes:
+        column = own[-1].astype(np.int64)
+        for plane in own[-2::-1]:
+            column <<= 8
+            column |= plane
+        if ascending:
+            sums = bounds_of((column.view(np.uint64) >> 1).view(np.int64) ^ -(column & 1))
+            column = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+        columns.append(column)
+    return columns, bounds
+
+
+def pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """One column as a single run."""
+    return pack_runs([values], [0, len(values)], ascending)[0]
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """What ``pack`` was given; a single column comes back as a flat array."""
-    n_columns, width, ascending = packed[:3]
-    planes = np.frombuffer(decompress(packed[3:]), np.uint8).reshape(width, -1)
-    octets = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        octets[:, place] = plane
-    columns = octets.view("<i8").reshape(n_columns, -1)
-    if ascending:
-        columns = np.cumsum((columns.view(np.uint64) >> 1).view(np.int64) ^ -(columns & 1), axis=1)
-    return columns if n_columns > 1 else columns[0]
+    """What ``pack`` was given."""
+    return unpack_runs([packed])[0][0]

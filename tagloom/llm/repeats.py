@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import arrays
 from tagloom.llm.corpus import text_slices
-from tagloom.llm.difference_cover import rank_suffixes
-from tagloom.llm.number_codec import compress, decompress, pack, unpack
+from tagloom.llm.difference_cover import rank_suffixes, ranks_of
+from tagloom.llm.number_codec import compress_runs, decompress_runs, pack_runs, unpack_runs
 from tagloom.llm.sample_sort import rows_in
 from tagloom.llm.spans import around, merged
 from tagloom.llm.stretches import shared_stretches
@@ -31,7 +31,7 @@ WINDOW_BYTES = 50
 BLOCK_BYTES = 1_000_000
 
 # Prefixes are the bulkiest thing that is shuffled, so only a part of them is under way at a time.
-_COMPARISON_PASSES = 4
+_COMPARISON_PASSES = 3
 _SPANS = "doc_id long, key long, start long, end long"
 
 
@@ -95,7 +95,7 @@ class _Windows:
         lengths = np.array(block["lengths"])
         self.bounds = arrays.bounds_of(lengths)
         starts = arrays.ranges(self.bounds[:-1], lengths - window + 1)
-        ranks = unpack(block["ranks"])
+        ranks = ranks_of(block)
         if turn is not None:
             starts = starts[ranks[starts] // range_size % _COMPARISON_PASSES == turn]
         self.starts = starts[arrays.sorted_order(ranks[starts])]
@@ -125,8 +125,8 @@ def _repeated_spans(ranked: DataFrame, window: int, range_size: int) -> DataFram
         block = own.to_pylist()[0]
         found = _Windows(block, window, range_size)
         beaten = np.zeros(len(found.firsts), bool)
-        for ranks in replies["later"].to_pylist():
-            beaten[np.searchsorted(found.ranks, unpack(ranks))] = True
+        [ranks], _ = unpack_runs(replies["later"].to_pylist())
+        beaten[np.searchsorted(found.ranks, ranks)] = True
         group = arrays.owners_of(np.append(found.firsts, len(found.starts)))
         repeated = np.zeros(found.bounds[-1], bool)
         repeated[found.starts] = beaten[group] | (found.owners > found.earliest[group])
@@ -162,38 +162,36 @@ def _compare_neighbours(ranked: DataFrame, window: int, range_size: int, turn: i
             found = _Windows(block, window, range_size, turn)
             parts, cuts = np.unique(found.ranks // range_size, return_index=True)
             if len(parts):
-                numbers = np.split(np.stack([found.ranks, found.earliest]), cuts[1:], axis=1)
+                bounds = np.append(cuts, len(found.ranks))
                 yield pa.record_batch(
                     {
                         "block": [block["block"]] * len(parts),
                         "part": parts,
-                        "numbers": [pack(own, ascending=True) for own in numbers],
-                        "prefixes": list(map(compress, np.split(found.prefixes, cuts[1:]))),
+                        "numbers": pack_runs([found.ranks, found.earliest], bounds, ascending=True),
+                        "prefixes": compress_runs(found.prefixes, bounds),
                     }
                 )
 
     def compare(part: pa.Table) -> pa.Table:
-        runs = [unpack(run) for run in part["numbers"].to_pylist()]
-        sizes = [run.shape[1] for run in runs]
-        ranks, owners = np.hstack(runs)
-        joined = b"".join(map(decompress, part["prefixes"].to_pylist()))
+        (ranks, owners), bounds = unpack_runs(part["numbers"].to_pylist())
+        joined = b"".join(decompress_runs(part["prefixes"].to_pylist()))
         order = arrays.sorted_order(ranks)
         heads = arrays.run_heads(np.frombuffer(joined, f"S{window}").take(order))
         group = np.cumsum(heads) - 1
         earliest = np.empty_like(owners)
         earliest[order] = np.minimum.reduceat(owners[order], np.flatnonzero(heads))[group]
 
-        senders = part["block"].to_numpy()
-        beaten = np.split(owners > earliest, np.cumsum(sizes)[:-1])
-        rows = [
-            (sender, pack(run[0, own], ascending=True), None, None)
-            for sender, run, own in zip(senders, runs, beaten)
-        ]
-        senders = np.repeat(senders, sizes)
-        for at in order[(group == 0) | (group == group[-1])]:
-            prefix = joined[at * window : (at + 1) * window]
-            rows.append((senders[at], pack(ranks[at]), prefix, owners[at]))
-        return pa.table(list(map(list, zip(*rows))), ["block", "later", "prefix", "owner"])
+        later, edges = np.flatnonzero(owners > earliest), order[(group == 0) | (group == group[-1])]
+        senders, nulls = part["block"].to_numpy(), [None] * part.num_rows
+        cuts = np.append(np.searchsorted(later, bounds), len(later) + 1 + np.arange(len(edges)))
+        return pa.table(
+            {
+                "block": np.append(senders, senders[np.searchsorted(bounds, edges, "right") - 1]),
+                "later": pack_runs([ranks[np.append(later, edges)]], cuts, ascending=True),
+                "prefix": nulls + [joined[at * window : (at + 1) * window] for at in edges],
+                "owner": nulls + owners[edges].tolist(),
+            }
+        )
 
     return (
         ranked.mapInArrow(deal, "block long, part long, numbers binary, prefixes binary")

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.llm import arrays
-from tagloom.llm.number_codec import pack, unpack
+from tagloom.llm.number_codec import pack, pack_runs, unpack_runs
 from tagloom.scratch import ScratchTable
 from tagloom.workers import in_blocks, ship_with_tasks
 
@@ -36,12 +35,12 @@ _SAMPLES_PER_RANGE = 32
 class Sorting:
     """What to sort, and what to make of the outcome.
 
-    ``lists_of`` gives a block's lists of tuples, as matrices of one width with a tuple per column.
+    ``lists_of`` gives a block's lists of tuples, each list as the same number of columns.
     A tuple of list ``i`` learns the number of smaller tuples in the lists ``counted[i]`` of all
     blocks. ``finish`` turns a block and those counts, list by list, into one array.
     """
 
-    lists_of: Callable[[dict], list[np.ndarray]]
+    lists_of: Callable[[dict], list[Sequence[np.ndarray]]]
     counted: Sequence[Sequence[int]]
     finish: Callable[[dict, list[np.ndarray]], np.ndarray]
 
@@ -71,15 +70,15 @@ def sort_blocks(
 
     def receive(own: pa.Table, replies: pa.Table) -> pa.Table:
         block = own.select(inputs).to_pylist()[0]
-        counts = [[] for _ in sorting.counted]
-        for reply in replies.sort_by("part").to_pylist():
-            offset = before.value[reply["part"], sorting.counted[reply["kind"]]].sum()
-            counts[reply["kind"]].append(unpack(reply["counts"]) + offset)
+        counts = []
         for kind, tuples in enumerate(sorting.lists_of(block)):
+            runs = replies.filter(replies["kind"].to_numpy() == kind).sort_by("part")
+            [distinct], bounds = unpack_runs(runs["counts"].to_pylist())
+            offsets = before.value[runs["part"].to_numpy()][:, sorting.counted[kind]].sum(axis=1)
+            distinct += np.repeat(offsets, np.diff(bounds))
             order, heads = arrays.lexical_runs(*tuples)
-            in_order = np.concatenate(counts[kind])[np.cumsum(heads) - 1]
-            counts[kind] = np.empty_like(in_order)
-            counts[kind][order] = in_order
+            counts.append(np.empty_like(order))
+            counts[kind][order] = distinct[np.cumsum(heads) - 1]
         return pa.table({"beside": own["beside"], column: [pack(sorting.finish(block, counts))]})
 
     joined = blocks.join(beside.select("block", F.struct("*").alias("beside")), "block")
@@ -93,9 +92,9 @@ def sort_blocks(
     return outcome
 
 
-def _as_records(tuples: np.ndarray) -> np.ndarray:
+def _as_records(tuples: Sequence[np.ndarray]) -> np.ndarray:
     """Tuples as the elements of a flat array, which NumPy compares field by field."""
-    return np.ascontiguousarray(tuples.T).view([("", np.int64)] * len(tuples)).ravel()
+    return np.column_stack(list(tuples)).view([("", np.int64)] * len(tuples)).ravel()
 
 
 def _splitters(
@@ -108,9 +107,9 @@ def _splitters(
         for block in rows_in(batches):
             random = np.random.default_rng(block["block"])
             for tuples in sorting.lists_of(block):
-                drawn = random.choice(tuples.shape[1], random.binomial(tuples.shape[1], rate))
-                values = pa.array(tuples[:, drawn].T.tolist(), pa.list_(pa.int64()))
-                yield pa.record_batch({"tuple": values})
+                drawn = random.choice(len(tuples[0]), random.binomial(len(tuples[0]), rate))
+                values = np.column_stack([column[drawn] for column in tuples]).tolist()
+                yield pa.record_batch({"tuple": pa.array(values, pa.list_(pa.int64()))})
 
     if n_ranges == 1:
         return None
@@ -128,25 +127,28 @@ def _answers(blocks: DataFrame, sorting: Sorting, splitters: np.ndarray | None)
         for block in rows_in(batches):
             for kind, tuples in enumerate(sorting.lists_of(block)):
                 order, heads = arrays.lexical_runs(*tuples)
-                distinct = tuples.take(order[heads], axis=1)
-                weighted = np.vstack([distinct, np.diff(np.flatnonzero(heads), append=len(heads))])
-                cuts = []
+                firsts = order[heads]
+                distinct = [column[firsts] for column in tuples]
+                weights = np.diff(np.flatnonzero(heads), append=len(heads))
+                cuts = np.array([0, len(firsts)])
                 if shared.value is not None:
-                    cuts = np.searchsorted(_as_records(distinct), shared.value)
-                runs = [
-                    (block["block"], kind, part, pack(weighted[:, first:end], ascending=True))
-                    for part, (first, end) in enumerate(pairwise([0, *cuts, weighted.shape[1]]))
-                    if first < end
-                ]
-                yield pa.record_batch(list(map(list, zip(*runs))), ["block", "kind", "part", "run"])
+                    cuts = np.insert(cuts, 1, np.searchsorted(_as_records(distinct), shared.value))
+                parts = np.flatnonzero(np.diff(cuts))
+                yield pa.record_batch(
+                    {
+                        "block": np.full_like(parts, block["block"]),
+                        "kind": np.full_like(parts, kind),
+                        "part": parts,
+                        "run": pack_runs([*distinct, weights], np.unique(cuts), ascending=True),
+                    }
+                )
 
     def answer(questions: pa.Table) -> pa.Table:
-        runs = [unpack(run) for run in questions["run"].to_pylist()]
-        sizes, kinds = [run.shape[1] for run in runs], questions["kind"].to_numpy()
-        *tuples, weights = np.hstack(runs)
-        del runs
-        counts, totals = _count_smaller(tuples, weights, np.repeat(kinds, sizes), sorting.counted)
-        replies = [pack(own, ascending=True) for own in np.split(counts, np.cumsum(sizes)[:-1])]
+        (*tuples, weights), bounds = unpack_runs(questions["run"].to_pylist())
+        kinds = questions["kind"].to_numpy().astype(np.int8)
+        kind_of = np.repeat(kinds, np.diff(bounds))
+        counts, totals = _count_smaller(tuples, weights, kind_of, sorting.counted)
+        replies = pack_runs([counts], bounds, ascending=True)
         senders = {name: questions[name] for name in ("block", "kind", "part")}
         return pa.table({**senders, "counts": replies, "total": totals[kinds]})
 
@@ -165,7 +167,7 @@ def _count_smaller(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Within one range: each tuple's count, and the total weight of each list."""
     order, heads = arrays.lexical_runs(*tuples)
-    weights, kinds, ranks = weights[order], kinds.astype(np.int8)[order], np.cumsum(heads) - 1
+    weights, kinds, ranks = weights[order], kinds[order], np.cumsum(heads) - 1
     members = [np.flatnonzero(kinds == kind) for kind in range(len(counted))]
     below = [
         arrays.bounds_of(np.bincount(ranks[own], weights[own], ranks[-1] + 1)) for own in members

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +19,25 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import arrays
 from tagloom.llm.corpus import text_slices
-from tagloom.llm.number_codec import pack, unpack
+from tagloom.llm.number_codec import pack_runs, unpack_runs
 from tagloom.scratch import ScratchTable
 from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_COLUMNS = (
+_STRETCH_COLUMNS = "text binary, doc_id long, key long, start long, anchor long"
+_BLOCK_COLUMNS = (
     "text binary, doc_ids array<long>, keys array<long>, starts array<long>, lengths array<long>"
 )
 
-_ANCHOR_BITS = 48
+# Anchors get this many bits more than their number needs, so one in a thousand collides.
+_SPARE_BITS = 10
 _SLICE_BYTES = 8 * 1024 * 1024
 _BYTES_PER_ANCHOR = 10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchors_of(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors_of(text: bytes, window: int, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchors along a text, and the bounds of the run of windows that each one stands for."""
     n_words = max(window * 2 // 3 // 8, 1)
     words = arrays.eight_byte_windows(text).astype(np.uint64)
@@ -49,7 +50,7 @@ def anchors_of(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     while step := min(reach, wanted - reach):
         hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
     firsts = np.flatnonzero(arrays.run_heads(hashes))
-    return hashes[firsts].view(np.int64) & (1 << _ANCHOR_BITS) - 1, np.append(firsts, len(hashes))
+    return hashes[firsts].view(np.int64) & (1 << n_bits) - 1, np.append(firsts, len(hashes))
 
 
 def shared_stretches(texts: DataFrame, n_bytes: int, window: int, block_size: int) -> ScratchTable:
@@ -58,76 +59,85 @@ def shared_stretches(texts: DataFrame, n_bytes: int, window: int, block_size: in
     ``texts`` has ``doc_id``, a ``text`` of at least ``window`` bytes, and a non-negative hash of it
     as ``key``. A block has a unique number ``block``, about ``block_size`` bytes of ``text``, and
     for each stretch its document, that one's key, its start there and its length.
+
+    Stretches are gathered by their smallest anchor. Copies of a passage thus tend to share a block,
+    where their equal suffixes are merged before every later shuffle.
     """
+    n_anchors = n_bytes // _BYTES_PER_ANCHOR + 1
+    n_bits = n_anchors.bit_length() + _SPARE_BITS
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches):
-            owners = zip(rows["doc_id"].to_pylist(), rows["key"].to_pylist())
-            for (doc_id, key), text, shared in zip(owners, bodies, rows["anchors"]):
-                anchors, bounds = anchors_of(text, window)
-                for first, end in bounds[arrays.true_runs(np.isin(anchors, shared.values))]:
-                    for start in range(first, end, block_size):
-                        stretch = text[start : min(start + block_size, end) + window - 1]
-                        yield stretch, doc_id, key, start, len(stretch)
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for stretch in stretches(batches):
-            if held and size + stretch[-1] > block_size:
-                yield _block(held)
-                held, size = [], 0
-            held.append(stretch)
-            size += stretch[-1]
-        if held:
-            yield _block(held)
-
-    n_parts = max(math.ceil(n_bytes / _BYTES_PER_ANCHOR / block_size), 1)
-    shared = ScratchTable(_shared_anchors(texts, window, n_parts))
+            owners, found = zip(rows["doc_id"].to_pylist(), rows["key"].to_pylist()), []
+            for (doc_id, key), text, listed in zip(owners, bodies, rows["anchors"]):
+                anchors, bounds = anchors_of(text, window, n_bits)
+                shared = np.sort(listed.values.to_numpy())
+                is_shared = shared.take(shared.searchsorted(anchors), mode="clip") == anchors
+                for first, end in arrays.true_runs(is_shared).tolist():
+                    smallest = int(anchors[first:end].min())
+                    for start in range(bounds[first], bounds[end], block_size):
+                        stop = min(start + block_size, bounds[end]) + window - 1
+                        found.append((text[start:stop], doc_id, key, start, smallest))
+            if found:
+                names = ["text", "doc_id", "key", "start", "anchor"]
+                yield pa.record_batch(list(map(list, zip(*found))), names)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bodies in text_slices(batches, block_size):
+            layout = {f"{name}s": [rows[name].to_numpy()] for name in ("doc_id", "key", "start")}
+            lengths = [len(body) for body in bodies]
+            yield pa.record_batch({"text": [b"".join(bodies)], **layout, "lengths": [lengths]})
+
+    shared = ScratchTable(_shared_anchors(texts, window, n_bits, math.ceil(n_anchors / block_size)))
     by_text = shared.rows.groupBy("key").agg(F.flatten(F.collect_set("anchors")).alias("anchors"))
-    joined = texts.join(by_text.hint("shuffle_hash"), "key").mapInArrow(blocks, BLOCK_COLUMNS)
-    stored = ScratchTable(joined.withColumn("block", F.monotonically_increasing_id()))
+    stored = ScratchTable(
+        texts.join(by_text.hint("shuffle_hash"), "key")
+        .mapInArrow(cut, _STRETCH_COLUMNS)
+        # Unlike repartition, rebalance splits the stretches of a passage that is everywhere.
+        .hint("rebalance", "anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(join, _BLOCK_COLUMNS)
+        .withColumn("block", F.monotonically_increasing_id())
+    )
     shared.remove()
     return stored
 
 
-def _block(stretches: list[tuple]) -> pa.RecordBatch:
-    texts, *layout = zip(*stretches)
-    columns = [[b"".join(texts)], *[[column] for column in layout]]
-    return pa.record_batch(columns, ["text", "doc_ids", "keys", "starts", "lengths"])
-
-
-def _shared_anchors(texts: DataFrame, window: int, n_parts: int) -> DataFrame:
+def _shared_anchors(texts: DataFrame, window: int, n_bits: int, n_parts: int) -> DataFrame:
     """Lists of the ``anchors`` that the text with a ``key`` shares with another text."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches, _SLICE_BYTES):
-            found = [anchors_of(text, window)[0] for text in bodies]
+            found = [anchors_of(text, window, n_bits)[0] for text in bodies]
             keys = np.repeat(rows["key"].to_numpy(), [len(own) for own in found])
-            pairs, heads = _by_anchor(np.stack([keys, np.concatenate(found)]))
+            anchors = np.concatenate(found)
             # One holder of each anchor goes to the anchor's part. Holders that have met here
             # already stay together, in any part, so that a frequent anchor crowds none.
-            firsts, met = pairs[:, heads], pairs[:, arrays.in_longer_runs(heads)]
-            firsts = firsts[:, arrays.lexical_runs(firsts[1] % n_parts, firsts[0])[0]]
-            cuts = np.flatnonzero(arrays.run_heads(firsts[1] % n_parts))
-            runs = [firsts[:, first:end] for first, end in pairwise([*cuts, firsts.shape[1]])]
-            parts = np.append(firsts[1, cuts], keys[0]) % n_parts
-            packed = [pack(run, ascending=True) for run in [*runs, met[:, np.argsort(met[0])]]]
-            yield pa.record_batch({"part": parts, "pairs": packed})
+            firsts, met = _holders(keys, anchors)
+            sent = np.append(np.sort(firsts), np.sort(met))
+            part_of = anchors[sent] % n_parts
+            part_of[len(firsts) :] = keys[0] % n_parts
+            sent = sent[arrays.sorted_order(part_of)]
+            parts, sizes = np.unique(part_of, return_counts=True)
+            runs = pack_runs([keys[sent], anchors[sent]], arrays.bounds_of(sizes), ascending=True)
+            yield pa.record_batch({"part": parts, "run": runs})
 
     def meet(part: pa.Table) -> pa.Table:
-        pairs, heads = _by_anchor(np.hstack([unpack(run) for run in part["pairs"].to_pylist()]))
-        shared = pairs[:, arrays.in_longer_runs(heads)]
-        keys, anchors = shared[:, np.argsort(shared[0], kind="stable")]
-        cuts = np.flatnonzero(arrays.run_heads(keys))
-        lists = pa.ListArray.from_arrays(np.append(cuts, len(keys)), anchors)
-        return pa.table({"key": keys[cuts], "anchors": lists})
-
-    dealt = texts.select("key", "text").mapInArrow(deal, "part long, pairs binary")
+        (keys, anchors), _ = unpack_runs(part["run"].to_pylist())
+        _, met = _holders(keys, anchors)
+        met = met[np.argsort(keys[met], kind="stable")]
+        cuts = np.flatnonzero(arrays.run_heads(keys[met]))
+        lists = pa.ListArray.from_arrays(np.append(cuts, len(met)), anchors[met])
+        return pa.table({"key": keys[met[cuts]], "anchors": lists})
+
+    dealt = texts.select("key", "text").mapInArrow(deal, "part long, run binary")
     return dealt.groupBy("part").applyInArrow(meet, "key long, anchors array<long>")
 
 
-def _by_anchor(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (key, anchor) columns in the order of the anchors, and each anchor's first."""
-    order, distinct = arrays.lexical_runs(pairs[1], pairs[0])
-    pairs = pairs.take(order[distinct], axis=1)
-    return pairs, arrays.run_heads(pairs[1])
+def _holders(keys: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each anchor, and the rows of the anchors that have more than one key."""
+    order, heads = arrays.lexical_runs(anchors)
+    anchor_of, new_key = np.cumsum(heads) - 1, arrays.run_heads(keys[order])
+    is_shared = np.zeros(len(order), bool)
+    is_shared[anchor_of[new_key & ~heads]] = True
+    return order[heads], order[is_shared[anchor_of] & (heads | new_key)]

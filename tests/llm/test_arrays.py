@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagloom.llm import arrays
-from tagloom.llm.number_codec import pack, unpack
+from tagloom.llm.number_codec import pack, pack_runs, unpack, unpack_runs
 from tagloom.llm.spans import around, merged
 from tagloom.llm.words import BY_PUNCTUATION_LOWERED, BY_SPACE, Words
 
@@ -28,7 +28,10 @@ def test_rows_sort_like_tuples(rows):
 @given(st.lists(st.tuples(SIGNED, NUMBER)), st.booleans())
 def test_packed_numbers_come_back(rows, ascending):
     columns = np.array(rows, np.int64).reshape(-1, 2).T
-    assert np.array_equal(unpack(pack(columns, ascending)), columns)
+    bounds = [0, len(rows) // 3, len(rows) // 2, len(rows)]
+    runs = pack_runs(columns, bounds, ascending) + pack_runs([[1], [2]], [0, 1], ascending)
+    found, found_bounds = unpack_runs(runs)
+    assert list(zip(*found)) == [*rows, (1, 2)] and found_bounds[:-1].tolist() == bounds
     assert np.array_equal(unpack(pack(columns[1], ascending)), columns[1])
 
 

@@ -3,8 +3,7 @@ from random import Random
 
 import pytest
 
-from tagloom.llm.difference_cover import rank_suffixes
-from tagloom.llm.number_codec import unpack
+from tagloom.llm.difference_cover import rank_suffixes, ranks_of
 from tagloom.llm.repeats import remove_repeats
 from tests.llm.corpora import awkward_rows, corpus, numbered, prose
 from tests.support import assert_rows, frame
@@ -26,7 +25,7 @@ def removals_by_hand(rows, window):
         yield doc_id, len(text), spans, bytes(byte for byte, lost in zip(text, gone) if not lost)
 
 
-@pytest.mark.parametrize("depth", [2, 120])
+@pytest.mark.parametrize("depth", [12, 200])
 def test_ranks_sort_the_suffixes_of_all_blocks(spark, depth):
     random = Random(depth)
     texts = [bytes(random.choices(b"ab", k=length)) for length in (1, 2, 3, 80, 81, 82, 100)]
@@ -36,7 +35,7 @@ def test_ranks_sort_the_suffixes_of_all_blocks(spark, depth):
     suffixes = sorted(
         (rank, bytes(row.text[at : at + depth]))
         for row in ranked
-        for at, rank in enumerate(unpack(row.ranks)[: len(row.text)])
+        for at, rank in enumerate(ranks_of(row))
     )
     assert len(suffixes) == sum(map(len, texts))
     assert [prefix for _, prefix in suffixes] == sorted(prefix for _, prefix in suffixes)
