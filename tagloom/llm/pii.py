@@ -110,24 +110,27 @@ class Tagger:
         ]
 
 
-def train_tagger(
-    labelled: DataFrame,
-    max_examples: int = 8000,
-    steps: int = 300,
-    batch_size: int = 48,
-    hidden_size: int = 10,
-    learning_rate: float = 0.04,
-) -> Tagger:
+def train_tagger(labelled: DataFrame, max_examples: int = 8000, **training) -> Tagger:
     """Fit the tagger to short ``text`` values and their ``spans``, in code points.
 
     At most ``max_examples`` rows, those with the smallest hashes, are collected for this. The same
     rows always give the same tagger. Null texts are skipped, and null spans count as none.
     """
     rows = labelled.select("text", "spans").where(F.col("text").isNotNull())
-    examples = rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
+    return fit_tagger(rows.orderBy(F.xxhash64("text", "spans")).take(max_examples), **training)
+
+
+def fit_tagger(
+    examples: Sequence[tuple],
+    steps: int = 400,
+    batch_size: int = 48,
+    hidden_size: int = 10,
+    learning_rate: float = 0.04,
+) -> Tagger:
+    """Maximize the CRF's likelihood of texts with their spans of kind, start and end."""
     if not examples:
         raise ValueError("the tagger needs at least one labelled text")
-    found = {span.kind for _, spans in examples for span in spans or []}
+    found = {kind for _, spans in examples for kind, _, _ in spans or []}
     kinds = (*PATTERN_KINDS, *sorted(found - set(PATTERN_KINDS)))
 
     symbols, tags = [], []

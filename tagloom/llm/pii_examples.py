@@ -35,7 +35,7 @@ _SIGNS = {
     "*": ("0123456789abcdef", 16, 40),
     "!": (string.ascii_letters + string.digits, 20, 32),
 }
-# Shapes of values by kind. Only the part after a bar is labelled.
+# Shapes of values by kind. Where there are bars, only the second part is labelled.
 _SHAPES = {
     "email": ("~@~.~", "~.~@~.~", "~.&@~#.~.~", "~_~&@~.~", "~[at]~.~", "~(at)~.~"),
     "ip": ("&.&.&.&",),
@@ -83,23 +83,33 @@ def _example(text: str, known: list[dict], random: Random) -> tuple[str, list[di
     first = random.randrange(max(len(text) - _EXCERPT_CHARS, 0) + 1)
     excerpt = text[first : first + _EXCERPT_CHARS]
     if inside := [s for s in known if first < s["end"] and s["start"] < first + len(excerpt)]:
-        return excerpt, [
-            s | {"start": max(s["start"] - first, 0), "end": min(s["end"] - first, len(excerpt))}
-            for s in inside
-        ]
+        return text[first : max(span["end"] for span in inside) + 8], _moved(inside, -first)
     if random.random() < 0.08:
         excerpt = excerpt.upper()
+    text, spans = _made_up(random)
+    if random.random() < 0.2:
+        second, more = _made_up(random)
+        text, spans = f"{text} {second}", spans + _moved(more, len(text) + 1)
+
+    room = max(_EXCERPT_CHARS - len(text), 0)
+    cut = 0 if random.random() < 0.1 else random.randint(0, room)
+    before = excerpt[:cut] + random.choice("    \n") if cut else ""
+    after = "" if random.random() < 0.1 else random.choice("    \n") + excerpt[cut:room]
+    return before + text + after, _moved(spans, len(before))
+
+
+def _made_up(random: Random) -> tuple[str, list[dict]]:
+    """A value of a random kind with its span, or a harmless one without."""
     kind = random.choice([*_SHAPES, "email", "credential", None, None, None])
     shape = random.choice(_SHAPES[kind] if kind else _HARMLESS)
     lead, value, tail, *_ = f"{shape}|".split("|") if "|" in shape else ("", shape, "")
     value = "".join(_fill(sign, random) for sign in value)
+    spans = [{"kind": kind, "start": len(lead), "end": len(lead + value)}] if kind else []
+    return lead + value + tail + random.choice(_ENDINGS), spans
 
-    room = max(_EXCERPT_CHARS - len(lead + value), 0)
-    cut = 0 if random.random() < 0.1 else random.randint(0, room)
-    before = (excerpt[:cut] + random.choice("    \n") if cut else "") + lead
-    after = "" if random.random() < 0.1 else random.choice("    \n") + excerpt[cut:room]
-    spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
-    return before + value + tail + random.choice(_ENDINGS) + after, spans
+
+def _moved(spans: list[dict], by: int) -> list[dict]:
+    return [span | {"start": max(span["start"] + by, 0), "end": span["end"] + by} for span in spans]
 
 
 def _fill(sign: str, random: Random) -> str:
