@@ -34,12 +34,17 @@ class Vocabulary:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self | None:
-        """Number the ``tagid``s of some rows; None if they are too many or too long for that."""
-        is_short = F.octet_length("tagid") <= MAX_BROADCAST_BYTES // (MAX_TAGS + 1)
-        name = F.when(is_short, F.col("tagid").cast("binary"))
-        tags = [row[0] for row in rows.select("tagid").distinct().select(name).take(MAX_TAGS + 1)]
-        if len(tags) > MAX_TAGS or None in tags:
+        """Number the ``tagid``s of some rows; None if they are too many, or too long together."""
+        distinct = rows.select(F.col("tagid").cast("binary")).distinct()
+        size = F.length("tagid")
+        # A long tag is only measured at first, and fetched once all tags are known to fit.
+        if_short = F.when(size <= MAX_BROADCAST_BYTES // (MAX_TAGS + 1), F.col("tagid"))
+        found = distinct.select(if_short, size).take(MAX_TAGS + 1)
+        if len(found) > MAX_TAGS or sum(row[1] for row in found) > MAX_BROADCAST_BYTES:
             return None
+        if any(row[0] is None for row in found):
+            found = distinct.collect()
+        tags = [row[0] for row in found]
         table = pa.table(
             {"tagid": pa.array(sorted(tags), pa.binary()), "code": np.arange(len(tags)) + 1}
         )

@@ -7,6 +7,7 @@ the pairs in the task that makes them, so pairs are not shuffled one by one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,34 +18,51 @@ from tagloom.scratch import lookup_side
 TILE_SIZE = 512
 
 
-def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+def oversized_groups(
+    rows: DataFrame, group: Sequence[str], tile_size: int | None = None
+) -> DataFrame:
     """The groups that do not fit in one tile, with their ``width``."""
     widths = rows.groupBy(*group).agg(F.count("*").alias("width"))
-    return widths.where(F.col("width") > TILE_SIZE)
+    return widths.where(F.col("width") > (tile_size or TILE_SIZE))
 
 
 def pairs_within(
-    rows: DataFrame, group: Sequence[str], item: Column, *, max_width: int | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    item: Column,
+    *,
+    max_width: int | None = None,
+    tile_size: int | None = None,
 ) -> DataFrame:
     """The group's columns with ``a`` and ``b``, for each two of its distinct items with a > b.
 
     ``rows`` are read more than once unless ``max_width`` promises that all groups are small.
     """
-    group = list(group)
+    group, tile_size = list(group), tile_size or TILE_SIZE
     items = rows.select(*group, item.alias("item"))
-    oversized = oversized_groups(rows, group)
-    if (max_width is not None and max_width <= TILE_SIZE) or oversized.isEmpty():
+    if (max_width or math.inf) <= tile_size or oversized_groups(rows, group, tile_size).isEmpty():
         return _inside_tiles(_gather(items, group), group)
-
-    n_tiles = F.ceil(F.coalesce("width", F.lit(1)) / TILE_SIZE)
-    placed = items.join(lookup_side(oversized), group, "left").withColumns(
-        {"n_tiles": n_tiles, "tile": F.pmod(F.xxhash64("item"), n_tiles)}
-    )
-    tiles = _gather(placed, [*group, "n_tiles", "tile"])
+    tiles = _gather(_in_tiles(items, group, tile_size), [*group, "n_tiles", "tile"])
     across = _across_tiles(tiles.where(F.col("n_tiles") > 1), group)
     return _inside_tiles(tiles, group).unionByName(across)
 
 
+def pairs_between(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, each ``item`` of ``left`` as ``a`` with each of ``right`` as ``b``."""
+    group = list(group)
+
+    def tiles(rows: DataFrame, side: str) -> DataFrame:
+        gathered = _gather(_in_tiles(rows, group, TILE_SIZE), [*group, "tile"])
+        return gathered.toDF(*group, f"tile_{side}", f"items_{side}")
+
+    meetings = tiles(left, "a").join(tiles(right, "b"), group)
+    return (
+        spread(meetings, *group, "tile_a", "tile_b")
+        .select(*group, "items_b", F.explode("items_a").alias("a"))
+        .select(*group, "a", F.explode("items_b").alias("b"))
+    )
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, however few bytes they are.
 
@@ -54,8 +72,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def _in_tiles(items: DataFrame, group: list[str], tile_size: int) -> DataFrame:
+    oversized = lookup_side(oversized_groups(items, group, tile_size))
+    n_tiles = F.ceil(F.coalesce("width", F.lit(1)) / tile_size)
+    return items.join(oversized, group, "left").withColumns(
+        {"n_tiles": n_tiles, "tile": F.pmod(F.xxhash64("item"), n_tiles)}
+    )
+
+
 def _gather(items: DataFrame, keys: list[str]) -> DataFrame:
-    return items.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    in_order = F.sort_array(F.collect_list("item")).alias("items")
+    return spread(items, *keys).groupBy(*keys).agg(in_order)
 
 
 def _inside_tiles(tiles: DataFrame, group: list[str]) -> DataFrame:

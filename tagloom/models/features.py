@@ -18,7 +18,7 @@ def feature_axes(rows: DataFrame, column: str) -> list[str]:
     """A column's sorted distinct values: the axes of a model, which has to fit in memory."""
     values = rows.select(column).dropna().distinct().limit(MAX_FEATURES + 1).collect()
     if len(values) > MAX_FEATURES:
-        raise ValueError(f"{column} has more than {MAX_FEATURES} values; hash them into features")
+        raise ValueError(f"{column} has more than {MAX_FEATURES} values, too many for one model")
     return sorted(row[0] for row in values)
 
 

@@ -1,7 +1,7 @@
 """Predict the tags that an address will acquire, from the addresses that share its tags.
 
-Each tag that an address has held votes for every other tag, with the share of its holders that have
-held that one too. Tags without votes, and ties, go by popularity and then by name.
+Each tag that an address has held votes for its most frequent partners, with the share of its
+holders that have held the partner too. Tags without votes, and ties, go by popularity and by name.
 """
 
 from collections.abc import Iterator
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tagloom.algorithms.bitsets import Vocabulary, as_flags, as_words
 from tagloom.algorithms.products import BASKETS_PER_BLOCK, count_matrix
-from tagloom.operators.association import both_directions, with_metrics
 from tagloom.operators.baskets import Baskets
-from tagloom.operators.cooccurrence import count_baskets
+from tagloom.operators.tag_classes import TagClasses
 from tagloom.scratch import lookup_side, materialize
 from tagloom.workers import in_blocks, ship_with_tasks
 
@@ -38,12 +37,16 @@ class Forecast:
     baseline: DataFrame
 
 
-def forecast_tags(history: DataFrame, places: int = 5) -> Forecast:
-    """For each address of some address-tag pairs, the likeliest tags that it has never held."""
+def forecast_tags(history: DataFrame, places: int = 5, neighbours: int = 50) -> Forecast:
+    """For each address of some address-tag pairs, the likeliest tags that it has never held.
+
+    ``neighbours`` is the size of the model: the number of partners that each tag votes for.
+    """
     vocabulary = Vocabulary.of(history)
     if vocabulary is None:
-        return _forecast_by_joins(materialize(history.distinct()), places)
-    return _forecast_by_matrix(materialize(vocabulary.pack(history, ["ipid"])), vocabulary, places)
+        return _forecast_by_joins(materialize(history.distinct()), places, neighbours)
+    packed = materialize(vocabulary.pack(history, ["ipid"]))
+    return _forecast_by_matrix(packed, vocabulary, places, neighbours)
 
 
 def count_hits(forecast: DataFrame, later_pairs: DataFrame) -> int:
@@ -51,12 +54,15 @@ def count_hits(forecast: DataFrame, later_pairs: DataFrame) -> int:
     return forecast.join(later_pairs, ["ipid", "tagid"], "left_semi").count()
 
 
-def _forecast_by_matrix(packed: DataFrame, vocabulary: Vocabulary, places: int) -> Forecast:
+def _forecast_by_matrix(
+    packed: DataFrame, vocabulary: Vocabulary, places: int, neighbours: int
+) -> Forecast:
     """For a numbered vocabulary the model is one matrix of at most 8 MiB."""
     together = count_matrix(packed, vocabulary.n_bits)
     holders = together.diagonal()
     by_popularity = np.argsort(-holders, kind="stable")[: vocabulary.size]
-    shared = np.where(together >= _MIN_SHARED, together, 0)[:, by_popularity]
+    shared = np.where(together >= _MIN_SHARED, together - np.diag(holders), 0)[:, by_popularity]
+    np.put_along_axis(shared, np.argsort(-shared, kind="stable")[:, neighbours:], 0, axis=1)
     votes = np.ceil(shared * _VOTE_UNIT / (holders[:, None] + _DOUBT))
 
     def elected(ballot: np.ndarray | None) -> DataFrame:
@@ -87,12 +93,13 @@ def _best_unheld(
     )
 
 
-def _forecast_by_joins(held: DataFrame, places: int) -> Forecast:
-    counts = count_baskets(Baskets(held), _MIN_SHARED)
+def _forecast_by_joins(held: DataFrame, places: int, neighbours: int) -> Forecast:
+    classes = TagClasses.of(Baskets(held), _MIN_SHARED)
+    partners = classes.best_partners(neighbours, F.desc("count_ab"), F.desc("n_other"))
     tags = materialize(held.groupBy("tagid").agg(F.count("*").alias("n_tag")))
     baseline = materialize(_most_popular_unheld(held, tags, places))
     vote = F.ceil(F.col("count_ab") * _VOTE_UNIT / (F.col("n_tag") + _DOUBT)).alias("vote")
-    votes = both_directions(with_metrics(counts.pairs), "count_ab").select("tagid", "other", vote)
+    votes = partners.select("tagid", "other", vote)
     totals = (
         held.join(lookup_side(votes), "tagid")
         .select("ipid", F.col("other").alias("tagid"), "vote")
@@ -110,12 +117,7 @@ def _most_popular_unheld(held: DataFrame, tags: DataFrame, places: int) -> DataF
     """An address with n tags finds enough others among the n + ``places`` most popular."""
     sizes = materialize(held.groupBy("ipid").count())
     widest = sizes.agg(F.max("count")).first()[0] or 0
-    order = [F.desc("n_tag"), F.asc("tagid")]
-    leaders = (
-        tags.orderBy(*order)
-        .limit(widest + places)
-        .select("tagid", F.row_number().over(Window.orderBy(*order)).alias("rank"))
-    )
+    leaders = _ranked_by_popularity(tags).where(F.col("rank") <= widest + places)
     unheld = (
         sizes.select("ipid", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("rank"))
         .join(lookup_side(leaders), "rank")
@@ -124,6 +126,16 @@ def _most_popular_unheld(held: DataFrame, tags: DataFrame, places: int) -> DataF
     return _first_places(unheld, places, "rank")
 
 
+def _ranked_by_popularity(tags: DataFrame) -> DataFrame:
+    """Number the tags within each sorted range, and add the sizes of the ranges before it."""
+    order = [F.desc("n_tag"), F.asc("tagid")]
+    ranged = materialize(tags.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    offsets = lookup_side(ranged.groupBy("part").count().select("part", before.alias("before")))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return ranged.join(offsets, "part").select("tagid", (F.col("before") + place).alias("rank"))
+
+
 def _first_places(candidates: DataFrame, places: int, *order: Column | str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("ipid").orderBy(*order))
     return candidates.select("ipid", place.alias("place"), "tagid").where(F.col("place") <= places)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.addresses import is_ipv4
-from tagloom.models.features import MAX_FEATURES, feature_axes, feature_sets, weighted_vectors
+from tagloom.models.features import feature_axes, feature_sets, weighted_vectors
 from tagloom.operators.slices import tagged
 from tagloom.operators.verdicts import latest_labels
 from tagloom.scratch import materialize
@@ -60,10 +60,9 @@ def learn_scorecard(
 
 
 def address_features(tags: DataFrame) -> DataFrame:
-    """Each valid address with its tags hashed into ``features``, which bounds the model's size."""
-    feature = F.pmod(F.xxhash64("tagid"), MAX_FEATURES).cast("string")
-    entities = materialize(feature_sets(tagged(tags).withColumn("feature", feature)))
-    return entities.where(is_ipv4("ipid"))
+    """Each valid address with its tags as ``features``, marked so that none is the intercept."""
+    valid = tagged(tags).where(is_ipv4("ipid"))
+    return materialize(feature_sets(valid.withColumn("feature", F.concat(F.lit("tag:"), "tagid"))))
 
 
 def with_data_split(addresses: DataFrame, verdicts: DataFrame) -> DataFrame:

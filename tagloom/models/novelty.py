@@ -17,8 +17,8 @@ from tagloom.algorithms.pairing import pairs_within
 from tagloom.algorithms.products import count_matrix
 from tagloom.functions.days import checked_day
 from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
-from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.slices import entity_tag_pairs, on_day, sightings
+from tagloom.operators.tag_classes import TagClasses
 from tagloom.scratch import lookup_side, materialize
 from tagloom.workers import in_blocks, ship_with_tasks
 
@@ -72,18 +72,26 @@ def _rate_block(block: pa.RecordBatch, surprise: np.ndarray) -> pa.RecordBatch:
 
 
 def _rate_by_joins(today: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Only tags that were seen before are paired up, since all other pairs are rated alike."""
+    """Pair up only classes of tags with the same history. Pairs with an unseen tag rate alike."""
     relevant = earlier.join(lookup_side(today.select("tagid").distinct()), "tagid", "left_semi")
-    history = count_baskets(Baskets(relevant, ADDRESS_DAY))
-    known = today.join(lookup_side(history.tags), "tagid")
-    surprise = -F.log((F.coalesce("count_ab", F.lit(0)) + 1) / (F.least("a.n_tag", "b.n_tag") + 2))
-    rated = (
-        pairs_within(known, ["ipid"], F.struct("tagid", "n_tag"))
-        .withColumns({"tag_a": F.col("a.tagid"), "tag_b": F.col("b.tagid")})
-        .join(lookup_side(history.pairs.select(*PAIR, "count_ab")), list(PAIR), "left")
-        .groupBy("ipid")
-        .agg(F.count("*").alias("n"), F.sum(surprise).alias("sum"), F.max(surprise).alias("max"))
+    classes = TagClasses.of(Baskets(relevant, ADDRESS_DAY))
+    known = materialize(
+        today.join(lookup_side(classes.members), "tagid")
+        .groupBy("ipid", "leader", "n_tag")
+        .agg(F.count("*").alias("held"))
     )
+    within = known.where("held > 1").selectExpr(
+        "ipid", "held * (held - 1) div 2 AS n", "n_tag AS count_ab", "n_tag AS rarer"
+    )
+    between = (
+        pairs_within(known, ["ipid"], F.struct("leader", "n_tag", "held"))
+        .withColumns({"tag_a": F.col("a.leader"), "tag_b": F.col("b.leader")})
+        .join(lookup_side(classes.pairs), list(PAIR), "left")
+        .selectExpr("ipid", "a.held * b.held", "coalesce(count_ab, 0)", "least(a.n_tag, b.n_tag)")
+    )
+    surprise = -F.log((F.col("count_ab") + 1) / (F.col("rarer") + 2))
+    total, greatest = F.sum(F.col("n") * surprise).alias("sum"), F.max(surprise).alias("max")
+    rated = within.union(between).groupBy("ipid").agg(F.sum("n").alias("n"), total, greatest)
     sizes = today.groupBy("ipid").agg(F.count("*").alias("n_tags"))
     n_unseen = F.col("n_tags") * (F.col("n_tags") - 1) / 2 - F.col("n")
     return (

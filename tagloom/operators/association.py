@@ -41,9 +41,13 @@ class Thresholds:
 
     def needed_count(self) -> Column:
         """A count below which no pair is strong, given one tag's ``n_tag`` and ``n_baskets``."""
+
+        def first_above(total: str, share: float) -> Column:
+            near = F.floor(F.col(total) * share)
+            return F.when(near / F.col(total) > share, near).otherwise(near + 1)
+
         return F.greatest(
-            F.ceil(F.col("n_tag") * self.min_confidence),
-            F.ceil(F.col("n_baskets") * self.min_support),
+            first_above("n_tag", self.min_confidence), first_above("n_baskets", self.min_support)
         )
 
     def is_strong(self) -> Column:
@@ -69,10 +73,11 @@ def candidate_pairs(pairs: DataFrame) -> DataFrame:
     """Every two tags with their numbers of addresses, whether or not they occur together.
 
     The result is quadratic in the vocabulary and independent of the number of rows. Mining never
-    needs it; it is a report for a closed set of tags.
+    needs it; it is a report for a closed set of tags. The tags are hashed into small tiles, and
+    each two tiles meet in a task of their own.
     """
     counts = materialize(pairs.distinct().groupBy("tagid").count().withColumn("all", F.lit(0)))
-    return pairs_within(counts, ["all"], F.struct("tagid", "count")).select(
+    return pairs_within(counts, ["all"], F.struct("tagid", "count"), tile_size=32).select(
         F.col("a.tagid").alias("tag_a"),
         F.col("b.tagid").alias("tag_b"),
         F.col("a.count").alias("count_a"),
@@ -103,19 +108,24 @@ def strong_rules(metrics: DataFrame, thresholds: Thresholds = STRONG) -> DataFra
 
 
 def mine_rules(
-    baskets: Baskets, thresholds: Thresholds = STRONG, counting: str = "entities"
+    baskets: Baskets,
+    thresholds: Thresholds = STRONG,
+    counting: str = "entities",
+    *,
+    read_once: bool = False,
 ) -> DataFrame:
     """Counts and metrics of the strong pairs.
 
     With ``counting="rows"`` repeats multiply, so that a pair can outnumber its own tags and ratios
-    may exceed 1.
+    may exceed 1. ``read_once`` is as for ``count_baskets``.
     """
     if counting not in COUNTING_MODES:
         raise ValueError(f"counting must be one of {COUNTING_MODES}, not {counting!r}")
     if counting == "rows":
-        counts = count_rows(baskets, thresholds.min_support)
+        counts = count_rows(baskets, thresholds.min_support, read_once=read_once)
     else:
-        counts = count_baskets(baskets, thresholds.min_count, needed=thresholds.needed_count())
+        needed = thresholds.needed_count()
+        counts = count_baskets(baskets, thresholds.min_count, needed=needed, read_once=read_once)
     return strong_rules(with_metrics(counts.pairs), thresholds)
 
 

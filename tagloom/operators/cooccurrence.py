@@ -44,20 +44,22 @@ def count_baskets(
     *,
     relevant: Callable[[DataFrame], DataFrame] = lambda tags: tags,
     needed: Column | None = None,
+    read_once: bool = False,
 ) -> Counts:
     """How many baskets hold each tag and each pair, where at least ``min_count`` do.
 
     Two hints let a large vocabulary skip work, so that what they rule out may be missing.
     ``relevant`` filters the table of tag counts. ``needed`` works out, from a tag's ``n_tag`` and
-    ``n_baskets``, the count below which its pairs are of no use.
+    ``n_baskets``, the count below which its pairs are of no use. A caller that will read the result
+    only once can save its checkpoint with ``read_once``.
     """
     vocabulary = Vocabulary.of(baskets.rows)
     if vocabulary is None:
         return _count_open_vocabulary(baskets, min_count, relevant, needed)
-    return _count_bit_sets(baskets, vocabulary, min_count)
+    return _count_bit_sets(baskets, vocabulary, min_count, read_once=read_once)
 
 
-def count_rows(baskets: Baskets, min_support: float = 0.0) -> Counts:
+def count_rows(baskets: Baskets, min_support: float = 0.0, *, read_once: bool = False) -> Counts:
     """Counts in which repeats weigh more: a pair counts the product of its tags' rows.
 
     Such products can exceed 64 bits, so ``count_ab`` is a double. Pairs below ``min_support`` may
@@ -65,7 +67,8 @@ def count_rows(baskets: Baskets, min_support: float = 0.0) -> Counts:
     """
     vocabulary = Vocabulary.of(baskets.rows)
     if vocabulary is not None:
-        return _count_bit_sets(baskets.with_rows(baskets.multiplicities()), vocabulary, weight="n")
+        weighted = baskets.with_rows(baskets.multiplicities())
+        return _count_bit_sets(weighted, vocabulary, weight="n", read_once=read_once)
     held = baskets.with_rows(materialize(baskets.multiplicities()))
     tags = lookup_side(held.per_tag(F.sum("n").alias("n_tag"), F.sum(F.pow("n", 2)).alias("own")))
     # No pair outnumbers both its tags' pairs with themselves (the Cauchy-Schwarz inequality).
@@ -87,13 +90,19 @@ def pair_statistics(together: DataFrame, tags: DataFrame, scope: Sequence[str] =
 
 
 def _count_bit_sets(
-    baskets: Baskets, vocabulary: Vocabulary, min_count: int = 1, weight: str | None = None
+    baskets: Baskets,
+    vocabulary: Vocabulary,
+    min_count: int = 1,
+    weight: str | None = None,
+    read_once: bool = False,
 ) -> Counts:
     packed = baskets.with_population(vocabulary.pack(baskets.rows, baskets.key, weight))
     if baskets.scope:
         # Products need many baskets. Ranges gather small populations and split large ones.
         packed = packed.repartitionByRange(*baskets.scope, F.hash(*baskets.key))
-    cells = materialize(vocabulary.name_pairs(joint_counts(packed, baskets.scope, min_count)))
+    cells = vocabulary.name_pairs(joint_counts(packed, baskets.scope, min_count))
+    if not read_once:
+        cells = materialize(cells)
     is_tag = F.col("tag_a") == F.col("tag_b")
     tags = cells.where(is_tag).select(
         *baskets.scope, F.col("tag_a").alias("tagid"), F.col("count_a").alias("n_tag"), "n_baskets"
@@ -109,8 +118,9 @@ def _count_open_vocabulary(
 ) -> Counts:
     needed = F.lit(min_count) if needed is None else F.greatest(needed, F.lit(min_count))
     held = baskets.with_rows(materialize(baskets.memberships()))
-    all_tags = relevant(held.per_tag(F.count("*").alias("n_tag"))).withColumn("needed", needed)
-    tags = lookup_side(all_tags.where(F.col("n_tag") >= F.col("needed")))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*held.key), 64))
+    all_tags = held.per_tag(F.count("*").alias("n_tag"), F.bit_xor(own_bit).alias("signature"))
+    tags = lookup_side(relevant(all_tags).withColumn("needed", needed).where("n_tag >= needed"))
     vocabulary = Vocabulary.of(tags)
     if vocabulary is None:
         kept = held.rows.join(tags.drop("n_baskets"), held.tag_columns)
@@ -118,7 +128,7 @@ def _count_open_vocabulary(
     else:
         together = _count_bit_sets(held, vocabulary, min_count).pairs
     often = together.where(F.col("count_ab") >= min_count)
-    return Counts(tags.drop("needed"), pair_statistics(often, tags, held.scope))
+    return Counts(tags.drop("needed", "signature"), pair_statistics(often, tags, held.scope))
 
 
 def _count_sparing_wide_baskets(held: Baskets) -> DataFrame:
@@ -163,26 +173,27 @@ def _count_sparing_wide_baskets(held: Baskets) -> DataFrame:
 
 def _count_rows_around(held: Baskets, anchors: DataFrame) -> DataFrame:
     """``count_ab``, by rows, of the pairs that have one of the ``anchors`` in them."""
-    marked = held.rows.join(anchors, held.tag_columns, "left").select(
-        *held.basket_columns,
-        F.struct("tagid", "n").alias("item"),
-        F.col("n_tag").isNotNull().alias("is_anchor"),
-    )
+    item = F.struct("tagid", "n", F.col("n_tag").isNotNull().alias("is_anchor")).alias("item")
+    marked = held.rows.join(anchors, held.tag_columns, "left").select(*held.basket_columns, item)
     pairs = (
-        marked.where("is_anchor")
-        .select(*held.basket_columns, F.col("item").alias("anchor"))
-        .join(marked, held.basket_columns)
-        .where(~F.col("is_anchor") | (F.col("item") < F.col("anchor")))
-        .withColumns({"a": F.greatest("item", "anchor"), "b": F.least("item", "anchor")})
+        pairing.pairs_between(marked.where("item.is_anchor"), marked, held.basket_columns)
+        .where(~F.col("b.is_anchor") | (F.col("b") < F.col("a")))
+        .withColumns({"a": F.greatest("a", "b"), "b": F.least("a", "b")})
     )
     return _per_pair(pairs, held.scope, F.sum(F.col("a.n").cast("double") * F.col("b.n")))
 
 
 def _count_in_tiles(held: Baskets, max_width: int | None = None) -> DataFrame:
-    """Count pairs, but not those with a tag that is too rare for what the other one needs."""
-    item = F.struct("tagid", "n_tag", "needed")
+    """Count pairs, but drop before the shuffle those that cannot reach what their tags need.
+
+    Each basket flips one bit of its tags' ``signature``. So every bit in which two signatures
+    differ proves a basket that holds just one of the two tags.
+    """
+    item = F.struct("tagid", "n_tag", "needed", "signature")
     pairs = pairing.pairs_within(held.rows, held.basket_columns, item, max_width=max_width)
-    within_reach = F.least("a.n_tag", "b.n_tag") >= F.greatest("a.needed", "b.needed")
+    unshared = F.expr("bit_count(a.signature ^ b.signature)")
+    at_most = F.least("a.n_tag", "b.n_tag", (F.col("a.n_tag") + F.col("b.n_tag") - unshared) / 2)
+    within_reach = at_most >= F.greatest("a.needed", "b.needed")
     return _per_pair(pairs.where(within_reach), held.scope, F.count("*"))
 
 

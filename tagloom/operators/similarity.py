@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.algorithms import pairing
-from tagloom.functions.tokens import set_fingerprint
+from tagloom.algorithms.identical_sets import identical_sets
 from tagloom.scratch import lookup_side, materialize
 
 _SIGNATURE_TAGS = 5
@@ -79,18 +79,11 @@ def similar_pairs(pairs: DataFrame, min_similarity: float = 0.8, min_tags: int =
 
 def _group_identical_sets(held: DataFrame, min_tags: int) -> DataFrame:
     """Each address with its ``size``, the ``leader`` of its copies, and its ``shard`` of them."""
-    prints = materialize(
-        held.groupBy("ipid")
-        .agg(set_fingerprint("tagid").alias("print"))
-        .where(F.col("print.size") >= min_tags)
-    )
-    groups = prints.groupBy("print").agg(
-        F.min("ipid").alias("leader"), F.ceil(F.count("*") / pairing.TILE_SIZE).alias("n_shards")
-    )
-    shard = F.pmod(F.xxhash64("ipid"), F.col("n_shards")).alias("shard")
-    return prints.join(lookup_side(groups), "print").select(
-        "ipid", "print.size", "leader", "n_shards", shard
-    )
+    members = identical_sets(held, "ipid", "tagid", min_tags)
+    n_shards = F.ceil(F.count("*") / pairing.TILE_SIZE).alias("n_shards")
+    groups = lookup_side(members.groupBy("leader").agg(n_shards))
+    shard = F.pmod(F.xxhash64("ipid"), F.col("n_shards"))
+    return members.join(groups, "leader").withColumn("shard", shard)
 
 
 def _candidates(shared: DataFrame, bounds: _Bounds) -> DataFrame:

@@ -9,9 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.association import Thresholds, mine_rules
-from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
-from tagloom.operators.slices import between_days, on_real_days, sightings, tagged
+from tagloom.operators.slices import between_days, on_real_days, tagged
 
 # 2**14 HyperLogLog registers: at most 16 KiB per summary, and a standard error of 0.8%.
 REACH_PRECISION = 14
@@ -87,20 +85,3 @@ def heavy_hitters(
         .select("dt", "field", F.inline("top").alias("field_value", "est_rows"), "n_total")
         .where(F.col("est_rows") > reported_share * F.col("n_total"))
     )
-
-
-def sampled_pair_support(
-    tags: DataFrame, min_support: float = 0.01, sample_baskets: int = 300_000
-) -> DataFrame:
-    """Pairs whose ``est_support`` among all address-days exceeds ``min_support``.
-
-    The estimate comes from about ``sample_baskets`` whole baskets, chosen by a hash so that reruns
-    agree; a smaller table is counted exactly. At the default size, the larger of 0.003 and 5% of
-    the support is about seven standard errors. Only the sample is shuffled.
-    """
-    seen = sightings(tags).withColumn("ticket", F.xxhash64("ipid", "day"))
-    n_baskets = seen.agg(F.approx_count_distinct("ticket")).first()[0]
-    if n_baskets > sample_baskets:
-        seen = seen.where(F.abs(F.col("ticket") / 2.0**63) < sample_baskets / n_baskets)
-    pairs = mine_rules(Baskets(seen, ADDRESS_DAY), Thresholds(min_support, 0))
-    return pairs.select(*PAIR, F.col("support").alias("est_support"))

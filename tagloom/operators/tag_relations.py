@@ -19,6 +19,7 @@ from tagloom.operators.association import (
 from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
 from tagloom.operators.cooccurrence import count_baskets
 from tagloom.operators.slices import between_days, sightings
+from tagloom.operators.tag_classes import TagClasses
 from tagloom.scratch import lookup_side
 
 _NO_NETWORK = -1
@@ -71,18 +72,12 @@ def network_rules(tags: DataFrame, thresholds: Thresholds, prefix_len: int = 16)
 
 def related_tags(baskets: Baskets, places: int = 10, min_count: int = 3) -> DataFrame:
     """Each tag's partners with the highest ``lift``; ties go to the larger count, then the name."""
-    observed = F.col("count_ab").cast("double") * F.col("n_baskets")
-    lift = observed / (F.col("count_a").cast("double") * F.col("count_b"))
-    pairs = with_metrics(count_baskets(baskets, min_count).pairs.withColumn("lift", lift))
-    strongest_first = Window.partitionBy("tagid").orderBy(
-        fraction_order(F.col("count_ab"), F.col("n_other")).desc(), F.desc("count_ab"), "other"
-    )
-    return (
-        both_directions(pairs, "count_ab", "lift")
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= places)
-        .select("tagid", "place", F.col("other").alias("related_tag"), "count_ab", "lift")
-    )
+    by_lift = fraction_order(F.col("count_ab"), F.col("n_other")).desc()
+    partners = TagClasses.of(baskets, min_count).best_partners(places, by_lift, F.desc("count_ab"))
+    observed = F.col("count_ab").cast("double") * baskets.totals().scalar()
+    lift = observed / (F.col("n_tag").cast("double") * F.col("n_other"))
+    related = F.col("other").alias("related_tag")
+    return partners.select("tagid", "place", related, "count_ab", lift.alias("lift"))
 
 
 def exclusive_pairs(baskets: Baskets, min_expected: int = 5, shortfall: int = 5) -> DataFrame:

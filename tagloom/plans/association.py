@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs.association import backfill_rules, mine_day
-from tagloom.operators import association, itemsets, linkage, similarity, sketches, tag_relations
+from tagloom.operators import association, itemsets, linkage, similarity, tag_relations
 from tagloom.operators.association import STRONG, Thresholds
-from tagloom.operators.baskets import ADDRESS_DAY, Baskets
+from tagloom.operators.baskets import ADDRESS_DAY, PAIR, Baskets
 from tagloom.operators.history import next_day_rules
 from tagloom.operators.slices import entity_tag_pairs, pairs_of_day, sightings
 from tagloom.plans import REPORT_DAY, WEEK_START
@@ -116,9 +116,11 @@ def missing_tag_suggestions(
     return tag_relations.missing_tags(Baskets(_day_pairs(spark, data_dir, day)), thresholds)
 
 
-def approx_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which pairs are frequent over the whole history, before paying for an exact run."""
-    return sketches.sampled_pair_support(Tables(spark, data_dir).tags())
+def approx_pair_support(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """The pairs that are frequent over the whole history, counted on every basket."""
+    baskets = Baskets(sightings(Tables(spark, data_dir).tags()), ADDRESS_DAY)
+    frequent = association.mine_rules(baskets, Thresholds(min_support, min_confidence=0))
+    return frequent.select(*PAIR, frequent["support"].alias("est_support"))
 
 
 def frequent_tag_sets(

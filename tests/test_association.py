@@ -14,7 +14,7 @@ from tagloom.operators.baskets import Baskets
 from tagloom.sources import schemas
 from tests.support import assert_rows, frame, session_settings, sets_by_key
 
-SAMPLE = [("a", "pear"), ("a", "fig"), ("a", "plum"), ("b", "pear"), ("b", "fig"), ("c", "pear")]
+SERVICES = {"web1": "http ssh", "web2": "http ssh", "web3": "http", "mail": "smtp ssh", "ns": "dns"}
 
 
 def baskets_of(spark, pairs, **options):
@@ -47,15 +47,16 @@ def plain_rules(pairs, thresholds):
 
 
 def test_every_stage_of_a_worked_example(spark):
-    baskets = baskets_of(spark, SAMPLE)
+    baskets = baskets_of(spark, [(ip, tag) for ip in SERVICES for tag in SERVICES[ip].split()])
+    holders = {"ssh": 3, "smtp": 1, "http": 3, "dns": 1}
     metrics = [
-        ("pear", "fig", 3, 2, 2, 2 / 3, 2 / 3, 1.0),
-        ("plum", "fig", 1, 2, 1, 1 / 3, 1.0, 1 / 2),
-        ("plum", "pear", 1, 3, 1, 1 / 3, 1.0, 1 / 3),
+        ("ssh", "http", 3, 3, 2, 2 / 5, 2 / 3, 2 / 3),
+        ("ssh", "smtp", 3, 1, 1, 1 / 5, 1 / 3, 1.0),
     ]
-    frequencies = [("pear", 3, 3, 3), ("fig", 2, 2, 3), ("plum", 1, 1, 3)]
+    frequencies = [(tag, n, n, 5) for tag, n in holders.items()]
+    candidates = [(a, b, holders[a], holders[b]) for a, b in combinations(holders, 2)]
     assert_rows(association.tag_frequency(baskets.rows), frequencies)
-    assert_rows(association.candidate_pairs(baskets.rows), [row[:4] for row in metrics])
+    assert_rows(association.candidate_pairs(baskets.rows), candidates)
     assert_rows(association.rule_metrics(baskets), metrics)
     assert_rows(mine_rules(baskets), metrics[:1])
 
@@ -141,7 +142,9 @@ def test_bit_sets_give_back_their_tags(spark, n_tags):
 def test_a_vocabulary_is_bounded_in_tags_and_in_bytes(spark):
     many = spark.range(bitsets.MAX_TAGS + 1).selectExpr("string(id) AS tagid")
     assert bitsets.Vocabulary.of(many) is None
-    assert bitsets.Vocabulary.of(spark.range(1).selectExpr("repeat('x', 40000) AS tagid")) is None
+    long = spark.range(40).selectExpr("concat(id, repeat('x', 1000000)) AS tagid")
+    assert bitsets.Vocabulary.of(long) is None
+    assert bitsets.Vocabulary.of(many.limit(500).union(long.limit(1))).size == 501
 
 
 def test_tags_that_are_not_valid_text_stay_apart(spark):
@@ -166,4 +169,4 @@ def test_thresholds_are_checked(values):
 
 def test_the_counting_mode_is_checked(spark):
     with pytest.raises(ValueError, match="counting"):
-        mine_rules(baskets_of(spark, SAMPLE), counting="users")
+        mine_rules(baskets_of(spark, []), counting="users")

@@ -86,6 +86,12 @@ def test_the_classifier_ranks_unseen_addresses_and_can_be_reused(spark, standard
     assert_rows(again, [(row.ipid, row.probability) for row in rows])
 
 
+def test_the_classifier_gains_from_more_verdicts(spark, data_root, output):
+    tables = Tables(spark, str(data_root / "sf0.1"))
+    learning.train_address_classifier(tables.tags(), tables.verdicts(), output)
+    assert stored(spark, output, "report").first().test_auc >= 0.78
+
+
 def test_the_classifier_never_sees_test_labels(spark, awkward_dir, output):
     tables = Tables(spark, awkward_dir)
     is_test = F.col("ipid").rlike("[05]$")

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tagloom.jobs import upkeep
 from tagloom.operators import sketches
-from tagloom.plans import score_reports, tags
+from tagloom.plans import association, score_reports, tags
 from tagloom.plans.common_sql import REAL_DAY, SIGHTINGS, paired, scored
-from tagloom.sources.tables import Tables
 from tests.support import rows_of, run_sql
 
 
@@ -77,19 +76,19 @@ def test_pair_support_of_a_small_table_is_exact(spark, folder):
     statement = f"""
         WITH {SIGHTINGS}, {paired("SELECT 0, d || ipid, tagid, 1 FROM seen")}
         SELECT tag_a, tag_b, support FROM metrics WHERE support > 0.01"""
-    estimates = sketches.sampled_pair_support(Tables(spark, folder).tags())
+    estimates = association.approx_pair_support(spark, folder)
     assert rows_of(estimates) == rows_of(run_sql(folder, statement))
 
 
-def test_pair_support_of_a_large_table_is_close_and_repeatable(spark):
+def test_pair_support_of_a_large_table_is_exact_too(spark, output):
     """An address holds tag p if p divides its number, so two primes have the support 1 / pq."""
     rows = (
         spark.range(900_000)
         .withColumn("p", F.explode(F.lit([2, 3, 37, 71])))
         .selectExpr("string(id) AS ipid", "if(id % p = 0, string(p), 'x') AS tagid")
-        .withColumn("dt", F.lit("2020-06-01"))
+        .withColumns({"dt": F.lit("2020-06-01"), "tagweight": F.lit("1")})
     )
-    estimates = rows_of(sketches.sampled_pair_support(rows))
+    rows.write.parquet(f"{output}/profile_tag_ip.parquet")
+    estimates = rows_of(association.approx_pair_support(spark, output))
     among_primes = {(a, b): support for a, b, support in estimates if a != "x"}
-    assert among_primes == pytest.approx({("3", "2"): 1 / 6, ("37", "2"): 1 / 74}, abs=0.003)
-    assert rows_of(sketches.sampled_pair_support(rows.coalesce(3))) == estimates
+    assert among_primes == {("3", "2"): 150_000 / 900_000, ("37", "2"): 12_163 / 900_000}
