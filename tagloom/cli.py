@@ -1,6 +1,7 @@
 """Score tagged IP addresses, mine tag associations and feed a search index, on Spark.
 
 Tables are Parquet paths or catalog names. Run a command with --help to see its options.
+An argument @FILE reads more arguments from a file, one per line, which suits secret headers.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.addresses import ADDRESS_FILTERS
 from tagloom.functions.days import checked_day
-from tagloom.jobs import association, daily, learning, publishing, scoring, upkeep
+from tagloom.jobs import association, daily, exports, learning, publishing, scoring, upkeep
 from tagloom.operators.association import COUNTING_MODES, Thresholds
 from tagloom.operators.scoring import Eligibility
 from tagloom.plans.registry import named_queries
 from tagloom.scratch import clear_scratch
 from tagloom.session import build_session
 from tagloom.sinks.index_requests import DeliveryError
+from tagloom.sinks.search_cluster import HttpSettings
 from tagloom.sources import catalog, schemas
 from tagloom.sources.scorecard import default_scorecard
 from tagloom.sources.tables import read_table
@@ -35,9 +37,12 @@ JOBS = {
     "backfill-scores": scoring.backfill_scores,
     "merge-tags": scoring.merge_tag_load,
     "merge-latest": scoring.merge_latest_scores,
+    "blocklist": exports.write_blocklist,
+    "score-notes": exports.write_scored_notes,
     "rules": association.mine_day,
     "backfill-rules": association.backfill_rules,
     "publish": publishing.publish_day,
+    "publish-one-by-one": publishing.publish_day_one_by_one,
     "index-delta": publishing.write_index_delta,
     "load-index": publishing.load_index,
     "index-one-by-one": publishing.index_one_by_one,
@@ -55,6 +60,7 @@ JOBS = {
     "forecast": learning.forecast_new_tags,
     "embed-tags": learning.write_tag_embeddings,
     "nearest-tags": learning.find_nearest_tags,
+    "browse": catalog.browse_catalog,
     "store-tags": catalog.store_tag_table,
     "register": catalog.register_output,
     "folders": upkeep.list_output_folders,
@@ -79,6 +85,13 @@ _TABLES = {
     "scorecard": schemas.SCORECARD,
     "records": schemas.INDEX_RECORDS,
     "verdicts": schemas.VERDICTS,
+    "address_ranges": schemas.ADDRESS_RANGES,
+}
+
+_CLIENT_SETTINGS = {
+    "max_connections": "connections of each sending task",
+    "connect_timeout": "seconds to wait for a connection",
+    "read_timeout": "seconds to wait for an answer",
 }
 
 
@@ -89,6 +102,13 @@ def _day(text: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from None
 
 
+def _header(text: str) -> tuple[str, str]:
+    name, colon, value = text.partition(":")
+    if not colon:
+        raise argparse.ArgumentTypeError("a header has the form 'Name: value'")
+    return name.strip(), value.strip()
+
+
 _OPTIONS = {
     "tags": {"help": "table of ipid, tagid, tagweight and dt"},
     "tag_feed": {"help": "tag table that also has loaded_at"},
@@ -96,6 +116,7 @@ _OPTIONS = {
     "scorecard": {"help": "table of tagid and points (default: built in)", "required": False},
     "records": {"help": "table of record_id, doc_id, doc and updated_at"},
     "verdicts": {"help": "table of verdict_id, ipid, malicious and decided_at"},
+    "address_ranges": {"help": "table of range_id, first_addr, last_addr, holder and is_excluded"},
     "data_dir": {"help": "folder that holds the standard tables as <name>.parquet"},
     "output": {"help": "folder for the job's tables; a rerun continues there"},
     "destination": {"help": "URL of a search cluster, or a folder that stands in for one"},
@@ -113,7 +134,7 @@ _OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all batch jobs, ``stream`` jobs and ready-made queries."""
-    parser = argparse.ArgumentParser(prog="tagloom", description=__doc__)
+    parser = argparse.ArgumentParser(prog="tagloom", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--hive", action="store_true", help="look tables up in the Hive metastore")
     commands = parser.add_subparsers(metavar="command", required=True)
     for name, job in JOBS.items():
@@ -191,7 +212,7 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: object) -
         )
         return
     if name == "destination":
-        command.add_argument("--max-clients", type=int, help="tasks that may send at the same time")
+        _add_client_options(command)
     if default is inspect.Parameter.empty:
         inferred = {"required": True}
     elif default is False:
@@ -203,6 +224,18 @@ def _add_options(command: argparse.ArgumentParser, name: str, default: object) -
     command.add_argument(f"--{name.replace('_', '-')}", **{**inferred, **_OPTIONS.get(name, {})})
 
 
+def _add_client_options(command: argparse.ArgumentParser) -> None:
+    client = command.add_argument_group("search client")
+    client.add_argument("--max-clients", type=int, help="tasks that may send at the same time")
+    for name, meaning in _CLIENT_SETTINGS.items():
+        default = getattr(HttpSettings, name)
+        option, text = f"--{name.replace('_', '-')}", f"{meaning} (default: {default})"
+        client.add_argument(option, type=type(default), default=default, help=text)
+    client.add_argument(
+        "--header", type=_header, action="append", help="'Name: value', sent with every request"
+    )
+
+
 def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> object:
     if name == "spark":
         return spark
@@ -212,7 +245,9 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
         return Eligibility(options.min_tokens, ADDRESS_FILTERS[options.address_filter])
     value = getattr(options, name)
     if name == "destination":
-        return publishing.open_destination(spark, value, options.max_clients)
+        settings = {setting: getattr(options, setting) for setting in _CLIENT_SETTINGS}
+        settings["headers"] = dict(options.header or [])
+        return publishing.open_destination(spark, value, options.max_clients, **settings)
     if name == "scorecard" and value is None:
         return default_scorecard(spark)
     return read_table(spark, value, _TABLES[name]) if name in _TABLES else value

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 from ipaddress import IPv4Address, IPv4Network
 from operator import add, or_
@@ -35,6 +36,25 @@ def is_ipv4(ip: Column | str) -> Column:
     return F.rlike(ip, F.lit(_IPV4))
 
 
+def is_ipv4_outside(ip: Column | str, ranges: tuple[AddressRange, ...]) -> Column:
+    """Whether text is a valid address in none of a few ranges, by one pattern and no parsing."""
+    inside = [_between(low.to_bytes(4), high.to_bytes(4)) for low, high in ranges if low <= high]
+    return F.rlike(ip, F.lit(r"\A" + "".join(f"(?!{pattern})" for pattern in inside) + _IPV4))
+
+
+def _between(first: bytes, last: bytes) -> str:
+    """A pattern that matches the start of every valid dotted text from ``first`` to ``last``."""
+    if not first.strip(b"\x00") and not last.strip(b"\xff"):
+        return ""
+    octets_by_rest = defaultdict(list)
+    for octet in range(first[0], last[0] + 1):
+        low = first[1:] if octet == first[0] else b"\x00" * (len(first) - 1)
+        high = last[1:] if octet == last[0] else b"\xff" * (len(last) - 1)
+        octets_by_rest[_between(low, high)].append(str(octet))
+    choices = [rf"0*(?:{'|'.join(own)})(?:\.|\z){rest}" for rest, own in octets_by_rest.items()]
+    return f"(?:{'|'.join(choices)})"
+
+
 def ipv4_to_long(ip: Column | str) -> Column:
     """An address as a number, or null if it is not valid. Leading zeros are decimal."""
     octets = [

@@ -5,6 +5,7 @@ so disagree with the standard. These helpers ask Python's parser, one Arrow batc
 """
 
 import json
+import re
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ ship_with_tasks(__name__)
 
 MAX_ID_BYTES = 512
 
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[\[\]{}])', re.DOTALL)
 _JSON_TYPES = {
     str: "string",
     float: "number",
@@ -53,6 +55,24 @@ def json_field_types(doc: Column) -> Column:
     return describe(doc)
 
 
+def json_strings(doc: Column, *keys: str) -> Column:
+    """A struct of a JSON object's top-level strings under some keys; null for other text.
+
+    A field is null if its key is absent or its last value is not a string.
+    """
+
+    def strings(members: dict) -> dict:
+        return {key: _encodable(members[key]) for key in keys if isinstance(members.get(key), str)}
+
+    @F.arrow_udf(", ".join(f"`{key}` string" for key in keys))
+    def extract(docs: pa.Array) -> pa.Array:
+        objects = map(_object_parser(), docs.to_pylist())
+        fields = [None if members is None else strings(members) for members in objects]
+        return pa.array(fields, pa.struct(dict.fromkeys(keys, pa.string())))
+
+    return extract(doc)
+
+
 def index_status(doc_id: Column, doc: Column) -> Column:
     """Why a search index would refuse a record (no_doc, not_object, bad_id), or else ``ok``."""
     return (
@@ -71,16 +91,38 @@ def _object_parser() -> Callable[[str | None], dict | None]:
 
     def parse(text: str | None) -> dict | None:
         try:
-            value = decoder.decode(text or "")
-        except (ValueError, RecursionError):
+            value = _decode(text or "", decoder)
+        except ValueError:
             return None
         return value if isinstance(value, dict) else None
 
     return parse
 
 
-def _encodable(key: str) -> str:
-    """A key without the lone surrogates that an escape can spell but UTF-8 cannot hold."""
-    if key.isascii():
-        return key
-    return key.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+def _decode(text: str, decoder: json.JSONDecoder) -> object:
+    """A document's value. In one too deep for the decoder, the inner containers come back empty.
+
+    Those are checked one at a time from the inside out, which needs no recursion.
+    """
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        unclosed = [[]]
+    for part in _STRING_OR_BRACKET.split(text):
+        if part in ("[", "{"):
+            unclosed.append([])
+        unclosed[-1].append(part)
+        if part in ("]", "}") and len(unclosed) > 2:
+            inner = unclosed.pop()
+            decoder.decode("".join(inner))
+            unclosed[-1].append(inner[0] + part)
+    if len(unclosed) > 2:
+        raise ValueError("a bracket is never closed")
+    return decoder.decode("".join(map("".join, unclosed)))
+
+
+def _encodable(text: str) -> str:
+    """Text without the lone surrogates that an escape can spell but UTF-8 cannot hold."""
+    if text.isascii():
+        return text
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

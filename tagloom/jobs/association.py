@@ -24,10 +24,10 @@ def mine_day(
 ) -> DataFrame:
     """Find the tags that imply each other on one day's addresses; write them as JSON lines."""
     day = checked_day(run_date)
-    found = mine_rules(Baskets(pairs_of_day(tags, day)), thresholds, counting)
+    found = mine_rules(Baskets(pairs_of_day(tags, day)), thresholds, counting, read_once=True)
     rules = found.select(*RULE_COLUMNS, F.lit(day).alias("run_date"))
     table = OutputTable(tags.sparkSession, output, "run_date", "json")
-    return table.replace(rules, [day]).drop("run_date")
+    return table.replace(rules, [day], notes={day: repr((thresholds, counting))}).drop("run_date")
 
 
 def backfill_rules(
@@ -41,7 +41,7 @@ def backfill_rules(
 
     def compute(rows: DataFrame) -> DataFrame:
         baskets = Baskets(tagged(rows), ("ipid", "dt"), population=F.col("dt"))
-        rules = mine_rules(baskets, thresholds)
+        rules = mine_rules(baskets, thresholds, read_once=True)
         return rules.select(F.col("population").alias("dt"), *RULE_COLUMNS)
 
     table = OutputTable(tags.sparkSession, output, "dt")

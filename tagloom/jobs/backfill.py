@@ -28,8 +28,9 @@ def backfill(
 
     Small days share a step, up to ``rows_per_step`` rows. A larger day is a step of its own.
     """
-    sizes = rows_per_day(tags)
-    due = sorted({*map(checked_day, redo)} | (sizes.keys() - table.days()))
+    redo = set(map(checked_day, redo))
+    sizes = rows_per_day(tags.where(~F.col("dt").isin(set(table.partitions()) - redo)))
+    due = sorted(redo | sizes.keys())
     for days in _steps({day: sizes.get(day, 0) for day in due}, rows_per_step):
         _log.info("computing %s to %s", days[0], days[-1])
         table.replace(compute(tags.where(F.col("dt").isin(days))), days)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.days import checked_day
-from tagloom.functions.documents import BULK_DOC_TYPE, DEFAULT_INDEX
+from tagloom.functions.documents import BULK_DOC_TYPE, DEFAULT_INDEX, DEFAULT_SCORE_KEY
 from tagloom.jobs.association import mine_day
 from tagloom.jobs.publishing import publish_scores
 from tagloom.jobs.scoring import read_day_scores, score_day
@@ -31,10 +31,12 @@ def run_day(
     doc_type: str = BULK_DOC_TYPE,
     eligibility: Eligibility = PUBLIC_PROFILES,
     thresholds: Thresholds = STRONG,
+    score_key: str = DEFAULT_SCORE_KEY,
     start_over: bool = False,
 ) -> DataFrame:
     """Score, mine and publish one date, skipping the outputs that an earlier attempt finished.
 
+    An output counts as finished only for the settings and the destination that it was made for.
     Documents are made from the stored scores, so the index agrees with them even if rows arrive
     between attempts. Returns each ``output_name`` with the ``n_rows`` that were written.
     """
@@ -43,19 +45,20 @@ def run_day(
     def stored(name: str) -> OutputTable:
         return OutputTable(spark, f"{output}/{name}", "run_date", "json")
 
-    if start_over or day not in stored("scores").days():
+    if start_over or stored("scores").notes.get(day) != repr(eligibility):
         _log.info("scoring %s", day)
         score_day(tags, scorecard, f"{output}/scores", day, eligibility)
-    if start_over or day not in stored("rules").days():
+    if start_over or stored("rules").notes.get(day) != repr((thresholds, "entities")):
         _log.info("mining the rules of %s", day)
         mine_day(tags, f"{output}/rules", day, thresholds)
 
     scores, rules, deliveries = map(stored, ("scores", "rules", "deliveries"))
-    if deliveries.notes.get(day) != scores.edition(day):
+    delivery = repr((scores.edition(day), destination.location, index, doc_type, score_key))
+    if deliveries.notes.get(day) != delivery:
         _log.info("publishing the scores of %s", day)
-        receipts = publish_scores(read_day_scores(scores, day), destination, index, doc_type)
-        published = {day: scores.edition(day)}
-        deliveries.replace(receipts.withColumn("run_date", F.lit(day)), [day], notes=published)
+        profiles = read_day_scores(scores, day)
+        sent = publish_scores(profiles, destination, index, doc_type, score_key=score_key)
+        deliveries.replace(sent.withColumn("run_date", F.lit(day)), [day], notes={day: delivery})
 
     sizes = {
         "scores": (scores, F.count("*")),

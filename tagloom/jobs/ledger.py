@@ -33,7 +33,7 @@ class Ledger:
         combine: Transform,
         derive: Transform,
     ):
-        self.facts = OutputTable(spark, f"{path}/facts", day_column, combine=combine)
+        self.facts = OutputTable(spark, f"{path}/facts", day_column)
         self.results = OutputTable(spark, f"{path}/results", day_column)
         self._key = list(key)
         self._combine = combine
@@ -51,4 +51,4 @@ class Ledger:
             touched = lookup_side(added.rows.select(*self._key).distinct())
             earlier = added.earlier.join(touched, self._key, "left_semi")
             current = self._combine(added.rows.unionByName(earlier))
-        self.results.upsert(self._derive(current), touched, added.days)
+        self.results.upsert(self._derive(current), touched, added.partitions)

@@ -9,6 +9,7 @@ from tagloom.functions.days import checked_day, shift_day
 from tagloom.functions.documents import (
     BULK_DOC_TYPE,
     DEFAULT_INDEX,
+    DEFAULT_SCORE_KEY,
     SINGLE_DOC_TYPE,
     action_line,
     daily_document_id,
@@ -20,7 +21,7 @@ from tagloom.operators.score_trends import score_changes
 from tagloom.operators.scoring import PUBLIC_PROFILES, Eligibility, score_profiles
 from tagloom.operators.slices import on_day
 from tagloom.scratch import materialize
-from tagloom.sinks.bulk_files import bulk_entry, bulk_file_table, read_bulk_files
+from tagloom.sinks.bulk_files import as_bulk_files, bulk_entry, bulk_file_table, read_bulk_files
 from tagloom.sinks.folder_index import FolderIndex
 from tagloom.sinks.index_requests import (
     MAX_BULK_DOCUMENTS,
@@ -32,11 +33,14 @@ from tagloom.sinks.search_cluster import HttpSettings, SearchCluster
 
 
 def open_destination(
-    spark: SparkSession, location: str, max_clients: int | None = None
+    spark: SparkSession, location: str, max_clients: int | None = None, **client_settings
 ) -> Destination:
-    """A live cluster for an http or https URL, otherwise a folder that stands in for one."""
+    """A live cluster for an http or https URL, otherwise a folder that stands in for one.
+
+    ``client_settings`` are fields of ``HttpSettings``, such as timeouts and headers.
+    """
     if location.startswith(("http://", "https://")):
-        return SearchCluster(HttpSettings(location), max_clients)
+        return SearchCluster(HttpSettings(location, **client_settings), max_clients)
     return FolderIndex(spark, location)
 
 
@@ -46,13 +50,10 @@ def publish_scores(
     index: str = DEFAULT_INDEX,
     doc_type: str = BULK_DOC_TYPE,
     max_documents: int = MAX_BULK_DOCUMENTS,
+    score_key: str = DEFAULT_SCORE_KEY,
 ) -> DataFrame:
     """Send scored profiles as documents whose ids make a retry overwrite. Returns the receipts."""
-    documents = profiles.select(
-        F.col("ip").alias("label"),
-        daily_document_id().alias("doc_id"),
-        score_document().alias("doc"),
-    )
+    documents = _score_documents(profiles, score_key)
     return destination.send(bulk_requests(documents, index, doc_type, max_documents))
 
 
@@ -65,10 +66,37 @@ def publish_day(
     doc_type: str = BULK_DOC_TYPE,
     max_documents: int = MAX_BULK_DOCUMENTS,
     eligibility: Eligibility = PUBLIC_PROFILES,
+    score_key: str = DEFAULT_SCORE_KEY,
 ) -> DataFrame:
     """Score one day and publish one document per address to the search index."""
     profiles = score_profiles(tag_tokens(on_day(tags, run_date)), scorecard, eligibility)
-    return publish_scores(profiles, destination, index, doc_type, max_documents)
+    return publish_scores(profiles, destination, index, doc_type, max_documents, score_key)
+
+
+def publish_day_one_by_one(
+    tags: DataFrame,
+    scorecard: DataFrame,
+    destination: Destination,
+    run_date: str | None = None,
+    index: str = DEFAULT_INDEX,
+    doc_type: str = SINGLE_DOC_TYPE,
+    eligibility: Eligibility = PUBLIC_PROFILES,
+    score_key: str = DEFAULT_SCORE_KEY,
+) -> DataFrame:
+    """Score one day and send each document in a request of its own.
+
+    No id is sent, so a rerun or a repeated task adds its documents a second time.
+    """
+    profiles = score_profiles(tag_tokens(on_day(tags, run_date)), scorecard, eligibility)
+    return destination.send(single_requests(_score_documents(profiles, score_key), index, doc_type))
+
+
+def _score_documents(profiles: DataFrame, score_key: str) -> DataFrame:
+    return profiles.select(
+        F.col("ip").alias("label"),
+        daily_document_id().alias("doc_id"),
+        score_document(score_key).alias("doc"),
+    )
 
 
 def load_index(
@@ -97,7 +125,7 @@ def write_bulk_actions(records: DataFrame, output: str, index: str = DEFAULT_IND
     """Write every queued document to bulk files that can be loaded later."""
     entry = bulk_entry(index, F.col("doc_id"), F.col("doc")).alias("entry")
     files = bulk_file_table(records.sparkSession, output)
-    files.replace(as_documents(records).select(entry))
+    files.replace(as_bulk_files(as_documents(records).select(entry)))
     return read_bulk_files(files)
 
 
@@ -107,16 +135,18 @@ def write_index_delta(
     output: str,
     run_date: str | None = None,
     index: str = DEFAULT_INDEX,
+    score_key: str = DEFAULT_SCORE_KEY,
 ) -> DataFrame:
     """Write, as bulk files, the fewest changes that move an index of current scores on one day."""
     new_day = checked_day(run_date)
     profiles = score_profiles(tag_tokens(tags), scorecard)
     changes = materialize(score_changes(profiles, shift_day(new_day, -1), new_day))
     # Creates and updates are both whole-document writes: safe to repeat, and lost tags disappear.
-    write = bulk_entry(index, F.col("ip"), score_document())
+    write = bulk_entry(index, F.col("ip"), score_document(score_key))
     delete = action_line(index, F.col("ip"), "delete")
     entry = F.when(F.col("action") == "delete", delete).otherwise(write)
     files = bulk_file_table(tags.sparkSession, output, "run_date")
-    files.replace(changes.select(entry.alias("entry"), F.lit(new_day).alias("run_date")), [new_day])
+    texts = as_bulk_files(changes.select(entry.alias("entry")))
+    files.replace(texts.withColumn("run_date", F.lit(new_day)), [new_day])
     new_score = F.col("score").alias("new_score")
     return changes.select("ip", "action", "old_score", new_score, "tag_list")

@@ -21,6 +21,8 @@ from tagloom.operators.scoring import (
     with_points,
 )
 from tagloom.operators.slices import between_days, on_day, require_valid_addresses
+from tagloom.scratch import materialize
+from tagloom.sinks.keyed_table import BUCKET, KeyedTable
 from tagloom.sinks.output_table import OutputTable
 
 
@@ -43,7 +45,7 @@ def score_day(
         "ip", "score", "tag_time", "tag_list", points.alias("tag_points")
     )
     table = OutputTable(tags.sparkSession, output, "run_date", "json")
-    table.replace(scores.withColumn("run_date", F.lit(day)), [day])
+    table.replace(scores.withColumn("run_date", F.lit(day)), [day], notes={day: repr(eligibility)})
     return read_day_scores(table, day)
 
 
@@ -61,12 +63,17 @@ def score_period(
     last_day: str,
     eligibility: Eligibility = PUBLIC_PROFILES,
 ) -> DataFrame:
-    """Score each address on all tokens of a range of days, and write the scores as JSON lines."""
+    """Score each address on all tokens of a range of days, and write the scores as JSON lines.
+
+    Each period has a partition of its own, such as ``period=2020-06-01_2020-06-07``.
+    """
     period = checked_period(first_day, last_day)
     tokens = tag_tokens(between_days(tags, *period), pooled_as="/".join(period))
     scores = score_profiles(tokens, scorecard, eligibility)
-    table = OutputTable(tags.sparkSession, output, file_format="json")
-    return table.replace(scores.select("ip", "n_tokens", "score", "tag_list"))
+    name = "_".join(period)
+    rows = scores.select("ip", "n_tokens", "score", "tag_list", F.lit(name).alias("period"))
+    table = OutputTable(tags.sparkSession, output, "period", "json")
+    return table.replace(rows, [name]).drop("period")
 
 
 def write_score_documents(
@@ -143,27 +150,37 @@ def merge_tag_load(tags: DataFrame, scorecard: DataFrame, output: str) -> DataFr
 
 
 def merge_latest_scores(tags: DataFrame, scorecard: DataFrame, output: str) -> DataFrame:
-    """Score the whole days in a load and upsert them into a table with one row per address.
+    """Score the profiles in a load and upsert them into ``current``, which has a row per address.
 
-    A row keeps its address's score for each day, so days may come in any order or twice.
+    Days may come in any order or twice. New days are added to their addresses' rows. Only if a day
+    comes again are the load's addresses worked out afresh, from the scores kept in ``daily``.
     """
-    table = OutputTable(tags.sparkSession, output)
-    by_day = F.map_from_entries(F.collect_list(F.struct("tag_time", "score")))
-    history = daily_scores(tags, scorecard).groupBy("ip").agg(by_day.alias("day_scores"))
-    if table.version:
-        stored = table.read().select("ip", F.col("day_scores").alias("stored"))
-        both = F.map_zip_with("day_scores", "stored", lambda _, new, old: F.coalesce(new, old))
-        history = history.join(stored, "ip", "full").select(
-            "ip", F.coalesce(both, "day_scores", "stored").alias("day_scores")
-        )
-    days = F.map_keys("day_scores")
-    current = history.select(
-        "ip",
-        F.array_min(days).alias("first_day"),
-        F.array_max(days).alias("last_day"),
-        F.size(days).cast("long").alias("days_scored"),
-        F.element_at("day_scores", F.array_max(days)).alias("last_score"),
-        F.array_max(F.map_values("day_scores")).alias("max_score"),
-        "day_scores",
+    daily = OutputTable(tags.sparkSession, f"{output}/daily", "tag_time")
+    current = KeyedTable(tags.sparkSession, f"{output}/current", "ip")
+    scores = materialize(daily_scores(tags, scorecard).select(*PROFILE_KEY, "score"))
+    days = [row.tag_time for row in scores.select("tag_time").distinct().collect()]
+    daily.upsert(scores, scores.select(*PROFILE_KEY), days)
+
+    merged = dict.fromkeys(days, "merged")
+    if current.notes.keys().isdisjoint(days):
+        current.merge(_summaries(scores), _combined, notes=merged)
+    else:
+        history = daily.read([*current.notes, *days]).join(scores, "ip", "left_semi")
+        current.merge(_summaries(history), notes=merged)
+    return current.read().drop(BUCKET)
+
+
+def _summaries(scores: DataFrame) -> DataFrame:
+    rows = scores.select("ip", "tag_time", "tag_time", F.lit(1), "score", "score")
+    names = ("ip", "first_day", "last_day", "days_scored", "last_score", "max_score")
+    return _combined(rows.toDF(*names))
+
+
+def _combined(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("ip").agg(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("days_scored").alias("days_scored"),
+        F.max_by("last_score", "last_day").alias("last_score"),
+        F.max("max_score").alias("max_score"),
     )
-    return table.replace(current).drop("day_scores")

@@ -60,7 +60,7 @@ def write_reach_summaries(tags: DataFrame, output: str) -> DataFrame:
     Returns all stored summaries, from which any range of days can be answered.
     """
     table = OutputTable(tags.sparkSession, output, "dt")
-    table.replace(reach_summaries(tags), days=[])
+    table.replace(reach_summaries(tags), partitions=[])
     return table.read()
 
 

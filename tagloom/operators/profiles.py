@@ -29,6 +29,11 @@ def daily_tokens(tags: DataFrame, *carried: Column | str) -> DataFrame:
     return tag_tokens(on_real_days(tags), *carried)
 
 
+def earliest_arrivals(tokens: DataFrame) -> DataFrame:
+    """Each profile's distinct tokens, with the first time that they were ``loaded_at``."""
+    return tokens.groupBy(*PROFILE_KEY, "token").agg(F.min("loaded_at").alias("loaded_at"))
+
+
 def tag_profiles(tags: DataFrame) -> DataFrame:
     """Each ``ipid`` with its sorted set of ``tokens`` over all given rows, and ``n_tokens``.
 
@@ -54,24 +59,29 @@ def decode_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.withColumns({"tag": token_tag("token"), "tagweight": token_weight("token")})
 
 
+def tag_weight_runs(tags: DataFrame) -> DataFrame:
+    """Each ``ip`` with its sorted ``runs`` of ``tagid``, ``tagweight`` and number of rows ``n``.
+
+    Unlike the written-out lists, this does not grow with the repeats of a busy address.
+    """
+    counted = tagged(tags).groupBy("ipid", "tagid", "tagweight").agg(F.count("*").alias("n"))
+    return counted.groupBy(F.col("ipid").alias("ip")).agg(
+        F.sort_array(F.collect_list(F.struct("tagid", "tagweight", "n"))).alias("runs")
+    )
+
+
 def tag_weight_lists(tags: DataFrame) -> DataFrame:
     """Each ``ip`` with parallel, sorted lists ``tagids`` and ``tagweights``, one entry per row.
 
     Repeats cross the shuffles as counts and are written out only in the final lists. Sorting whole
     entries keeps the lists in step where a weight is null.
     """
-    counted = tagged(tags).groupBy("ipid", "tagid", "tagweight").agg(F.count("*").alias("n"))
-    runs = counted.groupBy("ipid").agg(
-        F.sort_array(F.collect_list(F.struct("tagid", "tagweight", "n"))).alias("runs")
-    )
 
     def written_out(field: str) -> Column:
         return F.flatten(
             F.transform("runs", lambda run: F.array_repeat(run[field], run["n"].cast("int")))
         )
 
-    return runs.select(
-        F.col("ipid").alias("ip"),
-        written_out("tagid").alias("tagids"),
-        written_out("tagweight").alias("tagweights"),
+    return tag_weight_runs(tags).select(
+        "ip", written_out("tagid").alias("tagids"), written_out("tagweight").alias("tagweights")
     )

@@ -8,12 +8,13 @@ however many ranges there are and however deeply they overlap.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.addresses import LAST_ADDRESS
-from tagloom.scratch import lookup_side
+from tagloom.functions.addresses import LAST_ADDRESS, network_name
+from tagloom.scratch import lookup_side, materialize
 
 _STEP_BITS = 4
 _BLOCK_BITS = range(0, 32, _STEP_BITS)
@@ -46,6 +47,37 @@ def outside_listed_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return matched.where(F.col("range_id").isNull()).drop("range_id")
 
 
+def covering_blocks(addresses: DataFrame, value: str) -> DataFrame:
+    """The fewest CIDR blocks that hold exactly the distinct addresses ``ip_long``.
+
+    Gives ``network``, ``n_addresses`` and the greatest ``value``. Full blocks are found an octet at
+    a time, and a full block is listed unless its sibling is full too.
+    """
+    greatest, bits = F.max(value).alias(value), F.col("bits")
+    full = [materialize(addresses.selectExpr("0 AS bits", "ip_long AS number", value))]
+    for base in (0, 8, 16, 24):
+        units = full[-1].where(bits == base)
+        if units.isEmpty():
+            break
+        larger = (
+            units.withColumn("bits", F.explode(F.lit(list(range(base + 1, base + 9)))))
+            .groupBy("bits", F.expr(f"shiftright(number, bits - {base}) AS number"))
+            .agg(greatest, F.count("*").alias("n_units"))
+        )
+        full.append(materialize(larger.where(f"n_units = 1 << bits - {base}").drop("n_units")))
+    return (
+        reduce(DataFrame.unionByName, full)
+        .groupBy("bits", F.shiftright("number", 1))
+        .agg(F.min("number").alias("number"), greatest, F.count("*").alias("n_halves"))
+        .where(F.col("n_halves") == 1)
+        .select(
+            network_name(F.expr("number << bits"), 32 - bits).alias("network"),
+            F.expr("1L << bits AS n_addresses"),
+            value,
+        )
+    )
+
+
 def _block(bits: Column | int, number: Column) -> Column:
     """One key for the block with that number among the blocks of ``2**bits`` addresses."""
     return number * 32 + bits

@@ -9,10 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.addresses import PRIVATE_RANGES, AddressRange, in_ranges, ipv4_to_long
+from tagloom.functions.addresses import (
+    PRIVATE_RANGES,
+    AddressRange,
+    in_ranges,
+    ipv4_to_long,
+    is_ipv4_outside,
+)
 from tagloom.functions.tokens import render_tag_list, token_tag
 from tagloom.operators.profiles import PROFILE_KEY, daily_tokens
 from tagloom.sources.scorecard import DEFAULT_FAMILIES
@@ -42,11 +48,6 @@ def with_points(tokens: DataFrame, scorecard: DataFrame) -> DataFrame:
     return joined.withColumn("points", F.coalesce("points", F.lit(0)))
 
 
-def outside_ranges(rows: DataFrame, ranges: tuple[AddressRange, ...] = PRIVATE_RANGES) -> DataFrame:
-    """Rows that have an ``ip_long`` outside a few fixed ranges."""
-    return rows.where(F.col("ip_long").isNotNull() & ~in_ranges(F.col("ip_long"), ranges))
-
-
 def eligible_profiles(
     rows: DataFrame,
     n_tokens: Column,
@@ -55,14 +56,15 @@ def eligible_profiles(
 ) -> DataFrame:
     """Aggregate rows per ``ip`` and ``tag_time``, and keep the profiles that may be scored.
 
-    Tying ``ip_long`` to the size gate keeps the address filter above the aggregate, where it parses
-    an address once per profile. Pushed down, it would parse each row's address once per range end.
+    The address test is a single pattern, which Spark moves down to the scan. Excluded and malformed
+    addresses are therefore never joined, gathered or shuffled.
     """
-    number = F.when(n_tokens >= eligibility.min_tokens, ipv4_to_long("ip"))
-    profiles = rows.groupBy(*PROFILE_KEY).agg(
-        n_tokens.alias("n_tokens"), number.alias("ip_long"), *aggregates
+    return (
+        rows.where(is_ipv4_outside("ip", eligibility.excluded))
+        .groupBy(*PROFILE_KEY)
+        .agg(n_tokens.alias("n_tokens"), ipv4_to_long("ip").alias("ip_long"), *aggregates)
+        .where(F.col("n_tokens") >= eligibility.min_tokens)
     )
-    return outside_ranges(profiles, eligibility.excluded)
 
 
 def score_profiles(
@@ -110,6 +112,18 @@ def sum_points(
     return eligible_profiles(token_points, F.count("*"), score, *extra, eligibility=eligibility)
 
 
+def score_steps(token_points: DataFrame, eligibility: Eligibility = PUBLIC_PROFILES) -> DataFrame:
+    """A profile's ``score`` at each ``loaded_at`` of its distinct tokens, once it is eligible."""
+    so_far = Window.partitionBy(*PROFILE_KEY).orderBy("loaded_at")
+    return (
+        token_points.where(is_ipv4_outside("ip", eligibility.excluded))
+        .groupBy(*PROFILE_KEY, "loaded_at")
+        .agg(F.count("*").alias("n_tokens"), F.sum("points").alias("score"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("n_tokens", "score")})
+        .where(F.col("n_tokens") >= eligibility.min_tokens)
+    )
+
+
 def daily_token_points(tags: DataFrame, scorecard: DataFrame) -> DataFrame:
     """The distinct tokens of every address and real day, with ``tag`` and ``points``."""
     return with_points(daily_tokens(tags).distinct(), scorecard)

@@ -13,6 +13,8 @@ TAGGED = "ipid IS NOT NULL AND tagid IS NOT NULL"
 TOKEN = "array_to_string(string_split(concat_ws(':', tagid, tagweight), ':')[1:2], ':')"
 TOKEN_TAG = "trim(split_part(token, ':', 1), ' ')"
 TOKEN_WEIGHT = "string_split(token, ':')[2]"
+# DuckDB's parser also takes NaN and trailing commas, which the unit tests cover instead.
+IS_OBJECT = "CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END"
 
 ADDRESS_NUMBER = r"""
     CASE WHEN regexp_full_match(ipid, '[0-9]{1,3}(\.[0-9]{1,3}){3}')

@@ -9,9 +9,10 @@ from tagloom.functions.addresses import LEGACY_RANGES
 from tagloom.functions.days import checked_day
 from tagloom.functions.documents import DEFAULT_SCORE_KEY
 from tagloom.functions.tokens import render_tag_points
-from tagloom.jobs import scoring
+from tagloom.jobs import exports, scoring
 from tagloom.jobs.daily import run_day
-from tagloom.operators.scoring import Eligibility
+from tagloom.operators.score_lookups import replay_scores
+from tagloom.operators.scoring import HIGH_SCORE, Eligibility
 from tagloom.plans import REPORT_DAY, WEEK_START
 from tagloom.scratch import scratch_path
 from tagloom.sinks.folder_index import FolderIndex
@@ -96,3 +97,32 @@ def daily_run(
     tables, output = Tables(spark, data_dir), output or scratch_path(spark, "daily-run")
     index = FolderIndex(spark, f"{output}/index")
     return run_day(tables.tags(), tables.scorecard(), output, index, day)
+
+
+def blocklist_export(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str = WEEK_START,
+    last_day: str = REPORT_DAY,
+    min_score: int = HIGH_SCORE,
+    output: str | None = None,
+) -> DataFrame:
+    """The shortest firewall list of a week's high scorers that spares the excluded ranges."""
+    tables, output = Tables(spark, data_dir), output or scratch_path(spark, "blocklist")
+    inputs = tables.tags(), tables.scorecard(), tables.address_ranges()
+    return exports.write_blocklist(*inputs, output, first_day, last_day, min_score)
+
+
+def note_score_enrichment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Give each queued sensor note its address's score as of the day it was seen, for ranking."""
+    tables, output = Tables(spark, data_dir), output or scratch_path(spark, "notes")
+    inputs = tables.index_records(), tables.tags(), tables.scorecard()
+    return exports.write_scored_notes(*inputs, output).drop("doc")
+
+
+def verdict_score_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score that was known when each verdict was made, to test the card without hindsight."""
+    tables = Tables(spark, data_dir)
+    return replay_scores(tables.verdicts(), tables.tag_feed(), tables.scorecard())

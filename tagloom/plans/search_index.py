@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.files import Folder
 from tagloom.functions.documents import DEFAULT_INDEX
 from tagloom.jobs import publishing
 from tagloom.jobs.upkeep import validate_records
 from tagloom.operators.index_queue import field_census
 from tagloom.plans import REPORT_DAY
-from tagloom.scratch import scratch_path
+from tagloom.scratch import scratch_path, shared_folder
 from tagloom.sinks.folder_index import FolderIndex
 from tagloom.sinks.search_cluster import SearchCluster
 from tagloom.sources.tables import Tables
@@ -31,6 +32,19 @@ def publish_ip_scores(
     return folder.contents().select("doc_id", "action", "doc")
 
 
+def publish_scores_one_by_one(
+    spark: SparkSession,
+    data_dir: str,
+    day: str = REPORT_DAY,
+    index: str = DEFAULT_INDEX,
+    output: str | None = None,
+) -> DataFrame:
+    """Send each of a day's score documents in its own request without an id, and show them."""
+    tables, folder = Tables(spark, data_dir), _folder_index(spark, output)
+    publishing.publish_day_one_by_one(tables.tags(), tables.scorecard(), folder, day, index)
+    return folder.items().select(F.col("label").alias("ip"), "index_name", "doc_type", "doc")
+
+
 def bulk_index_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the document queue in bulk, and show the record behind each document in the index."""
     folder = _folder_index(spark, output)
@@ -46,23 +60,25 @@ def index_documents(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def search_cluster_delivery(
-    spark: SparkSession, data_dir: str, url: str | None = None
+    spark: SparkSession, data_dir: str, url: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Send the acceptable queued documents to a live cluster over HTTP, and count the delivery.
 
     The cluster is ``url`` or the session's ``spark.tagloom.search.url``. With neither this is a
-    ``dry_run``: the same requests are made and kept in a folder, and nothing is sent.
+    ``dry_run``: the same requests are made and kept in a folder, and nothing is sent. The records
+    that an index would refuse are counted as ``n_refused`` and kept in the table ``refused_in``.
     """
-    output = scratch_path(spark, "delivery")
+    output = output or Folder(spark, shared_folder(spark)).new_subfolder("delivery-").path
     location = url or spark.conf.get(SEARCH_URL_SETTING, None) or f"{output}/requests"
     destination = publishing.open_destination(spark, location)
     checked = validate_records(Tables(spark, data_dir).index_records(), output)
-    accepted = checked.where(F.col("status") == "ok").drop("status")
-    return (
-        publishing.load_index(accepted, destination)
-        .groupBy("path")
-        .agg(F.count("*").alias("n_requests"), F.sum("n_documents").alias("n_documents"))
-        .withColumn("dry_run", F.lit(not isinstance(destination, SearchCluster)))
+    is_ok = F.col("status") == "ok"
+    return publishing.load_index(checked.where(is_ok).drop("status"), destination).agg(
+        F.count("*").alias("n_requests"),
+        F.coalesce(F.sum("n_documents"), F.lit(0)).alias("n_documents"),
+        F.lit(checked.where(~is_ok).count()).cast("long").alias("n_refused"),
+        F.lit(f"{output}/quarantine").alias("refused_in"),
+        F.lit(not isinstance(destination, SearchCluster)).alias("dry_run"),
     )
 
 

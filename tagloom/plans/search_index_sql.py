@@ -1,16 +1,18 @@
 """What the queries of ``search_index`` return with their defaults, in DuckDB's SQL."""
 
-from tagloom.plans.common_sql import DOCUMENTS, ON_REPORT_DAY, scored
+from tagloom.plans.common_sql import DOCUMENTS, IS_OBJECT, ON_REPORT_DAY, scored
 
 _ONE_LINE = "replace(replace(doc, chr(13), ' '), chr(10), ' ')"
-# DuckDB's parser also takes NaN and trailing commas, which the unit tests cover instead.
-_IS_OBJECT = "CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END"
 
 PUBLISH_IP_SCORES = f"""
 WITH {scored(ON_REPORT_DAY)}, {DOCUMENTS}
 SELECT doc_id, '{{"index":{{"_index":"ip_tag","_id":"' || doc_id || '"}}}}' AS action, doc
 FROM docs"""
 
+PUBLISH_SCORES_ONE_BY_ONE = f"""
+WITH {scored(ON_REPORT_DAY)}, {DOCUMENTS}
+SELECT ip, 'ip_tag' AS index_name, 'repo' AS doc_type, doc FROM docs"""
+
 BULK_INDEX_SINK = f"""
 SELECT record_id, doc_id, {_ONE_LINE} AS doc
 FROM (SELECT DISTINCT * FROM index_records WHERE doc IS NOT NULL)
@@ -41,13 +43,13 @@ WHERE o.tag_list IS DISTINCT FROM n.tag_list"""
 INDEX_RECORD_QUARANTINE = rf"""
 SELECT DISTINCT record_id,
        CASE WHEN doc IS NULL OR regexp_full_match(doc, '[ \t\r\n]*') THEN 'no_doc'
-            WHEN NOT {_IS_OBJECT} THEN 'not_object'
+            WHEN NOT {IS_OBJECT} THEN 'not_object'
             WHEN doc_id = '' OR strlen(doc_id) > 512 THEN 'bad_id' ELSE 'ok' END AS status,
        strlen(doc) AS doc_bytes
 FROM index_records"""
 
 INDEX_FIELD_CENSUS = f"""
-WITH objects AS MATERIALIZED (SELECT DISTINCT record_id, doc FROM index_records WHERE {_IS_OBJECT}),
+WITH objects AS MATERIALIZED (SELECT DISTINCT record_id, doc FROM index_records WHERE {IS_OBJECT}),
 members AS (
     SELECT m.key AS field,
            CASE m.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'

@@ -74,15 +74,21 @@ def tag_profile_range(
     return profiles.tag_profiles(between_days(Tables(spark, data_dir).tags(), first_day, last_day))
 
 
-def tag_weight_lists(spark: SparkSession, data_dir: str, day: str = WEEK_START) -> DataFrame:
-    """Each address's tags and weights of a day as two parallel lists, repeats included."""
-    return profiles.tag_weight_lists(on_day(Tables(spark, data_dir).tags(), day))
+def tag_weight_lists(
+    spark: SparkSession, data_dir: str, day: str = WEEK_START, as_runs: bool = False
+) -> DataFrame:
+    """Each address's tags and weights of a day as two parallel lists, repeats included.
+
+    ``as_runs`` counts the repeats instead, for feeds in which a busy address would outgrow a row.
+    """
+    gather = profiles.tag_weight_runs if as_runs else profiles.tag_weight_lists
+    return gather(on_day(Tables(spark, data_dir).tags(), day))
 
 
 def explode_profile(spark: SparkSession, data_dir: str, day: str = PREVIOUS_DAY) -> DataFrame:
     """A day's profiles as one row per token, split into tag and weight as scoring reads them."""
-    tokens = profiles.tag_tokens(on_day(Tables(spark, data_dir).tags(), day))
-    return profiles.decode_tokens(tokens.select("ip", "token").distinct())
+    rows = on_day(Tables(spark, data_dir).tags(), day)
+    return profiles.explode_profiles(profiles.tag_profiles(rows))
 
 
 def identical_profile_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.documents import action_line, single_line
 from tagloom.sinks.output_table import OutputTable
+from tagloom.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ACTIONS_PER_FILE = 5000
+MAX_BULK_BYTES = 5 * 1024 * 1024
 
 
 def bulk_file_table(spark: SparkSession, path: str, day_column: str | None = None) -> OutputTable:
-    """A folder of bulk files, each small enough to be one request."""
-    return OutputTable(spark, path, day_column, "text", rows_per_file=ACTIONS_PER_FILE)
+    """A folder that stores each row of ``as_bulk_files`` as a file of its own."""
+    return OutputTable(spark, path, day_column, "text", rows_per_file=1)
+
+
+def as_bulk_files(entries: DataFrame) -> DataFrame:
+    """Join the entries in the first column into texts that each fit one request, without a shuffle.
+
+    Entries share a text only if their other columns are equal. One that is too large stands alone.
+    """
+    max_actions, max_bytes = ACTIONS_PER_FILE, MAX_BULK_BYTES
+    entry, *others = names = entries.columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shared, rows in groupby(as_tuples(batches), lambda row: row[1:]):
+            for chunk in bounded_chunks(rows, max_actions, max_bytes):
+                # The writer puts the last line break back.
+                text = b"".join(row[0] for row in chunk)[:-1]
+                yield pa.record_batch([[value] for value in (text, *shared)], names)
+
+    lines = entries.withColumn(entry, F.concat(entry, F.lit("\n")).cast("binary"))
+    lines = lines.sortWithinPartitions(*others) if others else lines
+    return lines.mapInArrow(pack, lines.schema).withColumn(entry, F.col(entry).cast("string"))
+
+
+def as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """A task's rows, one batch at a time."""
+    return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+
+
+def bounded_chunks(rows: Iterable[tuple], max_rows: int, max_bytes: int) -> Iterator[list[tuple]]:
+    """Consecutive rows, cut by their number and by the bytes in their first fields."""
+    chunk, size = [], 0
+    for row in rows:
+        if chunk and (len(chunk) == max_rows or size + len(row[0]) > max_bytes):
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(row)
+        size += len(row[0])
+    if chunk:
+        yield chunk
 
 
 def bulk_entry(index: str, doc_id: Column, doc: Column) -> Column:

@@ -30,6 +30,7 @@ class FolderIndex:
         strict: bool = False,
         max_request_bytes: int = MAX_REQUEST_BYTES,
     ):
+        self.location = path
         self._log = OutputTable(spark, path, file_format="json")
         self._strict = strict
         self._max_request_bytes = max_request_bytes

@@ -6,8 +6,7 @@ twice is harmless (``repeatable``).
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 from typing import Protocol
 
 import pyarrow as pa
@@ -15,17 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.documents import BULK_DOC_TYPE, DEFAULT_INDEX, SINGLE_DOC_TYPE
-from tagloom.sinks.bulk_files import bulk_entry
+from tagloom.sinks.bulk_files import MAX_BULK_BYTES, as_tuples, bounded_chunks, bulk_entry
 from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BULK_ENDPOINT = "/_bulk"
 MAX_BULK_DOCUMENTS = 1000
-MAX_BULK_BYTES = 5 * 1024 * 1024
 
 _REQUEST_COLUMNS = "path string, body string, labels array<string>, repeatable boolean"
-_Entry = tuple[str | None, bytes, bool]
 
 
 class DeliveryError(RuntimeError):
@@ -33,7 +30,9 @@ class DeliveryError(RuntimeError):
 
 
 class Destination(Protocol):
-    """Somewhere that requests can be sent."""
+    """Somewhere that requests can be sent, known by its ``location``."""
+
+    location: str
 
     def send(self, requests: DataFrame) -> DataFrame:
         """Deliver all requests now, or fail. Returns ``path`` and ``n_documents`` per request."""
@@ -56,9 +55,8 @@ def bulk_requests(
     path = _index_path(index, doc_type) + BULK_ENDPOINT
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        for chunk in _bounded_chunks(entries, max_documents, max_bytes):
-            labels, texts, have_ids = zip(*chunk)
+        for chunk in bounded_chunks(as_tuples(batches), max_documents, max_bytes):
+            texts, labels, have_ids = zip(*chunk)
             yield pa.record_batch(
                 {
                     "path": [path],
@@ -70,7 +68,7 @@ def bulk_requests(
 
     text = F.concat(bulk_entry(index, F.col("doc_id"), F.col("doc")), F.lit("\n"))
     return documents.select(
-        "label", text.cast("binary").alias("text"), F.col("doc_id").isNotNull().alias("has_id")
+        text.cast("binary").alias("text"), "label", F.col("doc_id").isNotNull().alias("has_id")
     ).mapInArrow(pack, _REQUEST_COLUMNS)
 
 
@@ -92,17 +90,3 @@ def _index_path(index: str, doc_type: str | None) -> str:
     if doc_type and not re.fullmatch(r"[\w-]+", doc_type, re.ASCII):
         raise ValueError(f"{doc_type!r} is not a valid document type")
     return f"/{index}/{doc_type}" if doc_type else f"/{index}"
-
-
-def _bounded_chunks(
-    entries: Iterable[_Entry], max_documents: int, max_bytes: int
-) -> Iterator[list[_Entry]]:
-    chunk, size = [], 0
-    for label, text, has_id in entries:
-        if chunk and (len(chunk) == max_documents or size + len(text) > max_bytes):
-            yield chunk
-            chunk, size = [], 0
-        chunk.append((label, text, has_id))
-        size += len(text)
-    if chunk:
-        yield chunk

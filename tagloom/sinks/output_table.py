@@ -1,34 +1,32 @@
-"""Job output that is replaced in one step, so a stopped job never leaves it half written.
+"""Job output that is replaced in one step, and without deleting what an earlier run wrote.
 
-Spark writes every change to a new ``write=<id>`` folder. A small numbered manifest, created last,
-then lists the folders that are current for each day::
+Spark writes every change to a new folder. A small numbered file, created last, then points each
+partition at its current folders::
 
     scores/_manifests/000002.json
-    scores/write=000001-3f9c/tag_time=2020-06-06/part-....parquet
-    scores/write=000002-a41e/tag_time=2020-06-07/part-....parquet
+    scores/v000001-3f9c/tag_time=2020-06-06/part-....parquet
+    scores/v000002-a41e/tag_time=2020-06-07/part-....parquet
 
-Nothing is overwritten in place, so readers keep a whole table throughout, and a day without rows
-still counts as finished. A table has one writer at a time.
+The versions are not named like partitions, so Spark refuses to merge them in a plain read of the
+folder. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagloom.files import Folder, OwnedFolder
+from tagloom.files import Folder
+from tagloom.sinks.external_table import point_external_table
 
-MAX_APPENDS_PER_DAY = 16
-READABLE_VERSIONS = 8
 _MANIFESTS = "_manifests"
-_WHOLE_TABLE = ""
+_WHOLE_TABLE = "all"
 # By default a damaged line, or one with a text of over 20 MB, would be read as a row of nulls.
 _WHOLE_JSON_LINES = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 
@@ -37,65 +35,55 @@ _WHOLE_JSON_LINES = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 class _Manifest:
     version: int = 0
     schema: dict | None = None
-    day_column: str | None = None
+    partition_column: str | None = None
     file_format: str = "parquet"
-    writes_by_day: dict[str, list[str]] = field(default_factory=dict)
+    writes: dict[str, list[str]] = field(default_factory=dict)
     last_write: str | None = None
     last_batch: int = -1
     notes: dict[str, str] = field(default_factory=dict)
-
-    def writes(self) -> set[str]:
-        return {write for writes in self.writes_by_day.values() for write in writes}
+    catalog_name: str | None = None
 
 
 @dataclass(frozen=True)
 class Appended:
-    """An append's days, its rows as stored, and those days' earlier rows if there are any."""
+    """An append's partitions, its rows as stored, and those partitions' earlier rows if any."""
 
-    days: list[str]
+    partitions: list[str]
     rows: DataFrame
     earlier: DataFrame | None
 
 
 class OutputTable:
-    """A folder of Parquet, JSON-lines or text files, optionally partitioned by a day column.
-
-    ``combine`` makes appends act as upserts. It reduces the rows of several appends to one row per
-    key, and is applied on reading and whenever a day has gathered too many appends.
-    """
+    """A folder of Parquet, JSON-lines or text files, optionally partitioned by one column."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        day_column: str | None = None,
+        partition_column: str | None = None,
         file_format: str = "parquet",
         *,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
         rows_per_file: int = 0,
     ):
         self.spark = spark
-        self.day_column = day_column
+        self.partition_column = partition_column
         self.file_format = file_format
         self._folder = Folder(spark, path)
-        self.path = self._folder.path
-        self._combine = combine
         self._rows_per_file = rows_per_file
-        self._own_writes: list[OwnedFolder] = []
-        self._history = deque([_newest_manifest(self._folder)], maxlen=READABLE_VERSIONS)
-        stored = self._manifest
-        if stored.version and (stored.day_column, stored.file_format) != (day_column, file_format):
+        self._manifest = stored = _newest_manifest(self._folder)
+        layout = (stored.partition_column, stored.file_format)
+        if stored.version and layout != (partition_column, file_format):
             raise ValueError(f"{path} already holds a table with another layout")
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> OutputTable:
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> OutputTable:
         """An existing table, in the layout that its manifest states."""
         stored = _newest_manifest(Folder(spark, path))
-        return cls(spark, path, stored.day_column, stored.file_format)
+        return OutputTable(spark, path, stored.partition_column, stored.file_format)
 
     @property
     def version(self) -> int:
-        """The number of finished writes; 0 for a table that does not exist yet."""
+        """The number of finished changes; 0 for a table that does not exist yet."""
         return self._manifest.version
 
     @property
@@ -104,155 +92,149 @@ class OutputTable:
         return self._manifest.notes
 
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether that micro-batch has been written already, before a restart."""
-        return batch_id is not None and batch_id <= self._manifest.last_batch
+        """Whether that micro-batch was written before a restart, which repeats only the last."""
+        if batch_id is not None and batch_id < self._manifest.last_batch:
+            raise ValueError(f"{self._folder.path} is ahead of the stream's checkpoint")
+        return batch_id == self._manifest.last_batch
 
-    def days(self) -> list[str]:
-        """The finished days, including those that have no rows."""
-        return sorted(self._manifest.writes_by_day)
+    def partitions(self) -> list[str]:
+        """The finished partitions, including those that have no rows."""
+        return sorted(self._manifest.writes)
 
-    def edition(self, day: str) -> str:
-        """A name for a day's current content, which changes whenever the day is written to."""
-        return max(self._manifest.writes_by_day.get(day, []), default="")
+    def edition(self, partition: str) -> str:
+        """A name for a partition's current content, which changes whenever it is written to."""
+        return max(self._manifest.writes.get(partition, []), default="")
 
-    def folders(self, days: Iterable[str] | None = None) -> list[str]:
-        """The folders with the current files of some or all days, for any tool to read."""
-        return [self._path(write, day) for day, write in self._parts(days)]
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The folders with the current files of some or all partitions, for any tool to read."""
+        return [self._path(*part) for part in self._parts(partitions)]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, which a retention policy may clear away."""
-        writes = {name for name in self._folder.names() if name.startswith("write=")}
-        return [self._folder.child(name) for name in sorted(writes - self._manifest.writes())]
-
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of some or all days. Later writes do not change the result."""
-        parts = self._parts(days)
-        rows = self._load(parts)
-        has_several_appends = len(parts) > len({day for day, _ in parts})
-        return self._combine(rows) if self._combine and has_several_appends else rows
+        """Folders of replaced partitions and unfinished writes, which may be cleared away."""
+        current, in_use, unused = set(self.folders()), {write for _, write in self._parts()}, []
+        for write in self._folder.names():
+            if write in in_use:
+                names = [name for name in self._folder.names(write) if "=" in name]
+                unused += [self._folder.child(f"{write}/{name}") for name in names]
+            elif write.startswith("v") and write[1:7].isdigit():
+                unused.append(self._folder.child(write))
+        return [folder for folder in unused if folder not in current]
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some or all partitions. Later writes do not change the result."""
+        return self._load(self._parts(partitions))
 
     def replace(
         self,
         rows: DataFrame,
-        days: Iterable[str] | None = None,
+        partitions: Iterable[str] | None = None,
         *,
         batch_id: int | None = None,
         notes: dict[str, str] | None = None,
     ) -> DataFrame:
         """Store ``rows`` and read them back.
 
-        They replace the whole table or, if ``days`` are given, just those days and their own.
+        They replace the whole table or, if ``partitions`` are given, just those and their own.
         """
-        days = None if days is None else list(days)
-        write, written = self._write(rows)
-        kept = {} if days is None else {**self._manifest.writes_by_day, **{day: [] for day in days}}
-        self._commit(rows, write, {**kept, **{day: [write] for day in written}}, batch_id, notes)
-        return self.read(written)
+        kept = {} if partitions is None else self._manifest.writes | dict.fromkeys(partitions, [])
+        return self.read(self._write(rows, kept, {}, batch_id, notes))
 
     def upsert(
         self,
         rows: DataFrame,
         keys: DataFrame | None,
-        days: Iterable[str],
+        partitions: list[str],
         *,
         batch_id: int | None = None,
     ) -> None:
-        """Within ``days``, swap the stored rows that match ``keys`` (or else all) for ``rows``."""
-        days = list(days)
-        if keys is not None and self._parts(days):
-            rows = rows.unionByName(self.read(days).join(keys, keys.columns, "left_anti"))
-        self.replace(rows, days, batch_id=batch_id)
+        """In ``partitions``, swap the rows that match ``keys``, or else all, for ``rows``."""
+        if keys is not None and self._parts(partitions):
+            rows = rows.unionByName(self.read(partitions).join(keys, keys.columns, "left_anti"))
+        self.replace(rows, partitions, batch_id=batch_id)
 
     def append(
         self, rows: DataFrame, *, batch_id: int | None = None, notes: dict[str, str] | None = None
     ) -> Appended:
         """Add rows. Repeating the last ``batch_id`` writes nothing and gives the same answer."""
         if not self.has_batch(batch_id):
-            self._compact()
-            write, written = self._write(rows)
-            stored = self._manifest.writes_by_day
-            grown = {day: [*stored.get(day, []), write] for day in written}
-            self._commit(rows, write, {**stored, **grown}, batch_id, notes)
-        added = [part for part in self._parts(None) if part[1] == self._manifest.last_write]
-        days = [day for day, _ in added]
-        earlier = [part for part in self._parts(days) if part not in added]
-        return Appended(days, self._load(added), self._load(earlier) if earlier else None)
-
-    @property
-    def _manifest(self) -> _Manifest:
-        return self._history[-1]
-
-    def _parts(self, days: Iterable[str] | None) -> list[tuple[str, str]]:
-        stored = self._manifest.writes_by_day
-        chosen = sorted(stored if days is None else set(days))
-        return [(day, write) for day in chosen for write in stored.get(day, [])]
-
-    def _path(self, write: str, day: str) -> str:
-        return self._folder.child(f"{write}/{self.day_column}={day}" if self.day_column else write)
+            self._write(rows, self._manifest.writes, self._manifest.writes, batch_id, notes)
+        added = [part for part in self._parts() if part[1] == self._manifest.last_write]
+        partitions = [partition for partition, _ in added]
+        earlier = [part for part in self._parts(partitions) if part not in added]
+        return Appended(partitions, self._load(added), self._load(earlier) if earlier else None)
+
+    def register(self, name: str) -> None:
+        """Show the table in the catalog as ``database.table``, now and after every later write."""
+        self._point_catalog(name)
+        self._commit(catalog_name=name)
+
+    def _parts(self, partitions: Iterable[str] | None = None) -> list[tuple[str, str]]:
+        stored = self._manifest.writes
+        chosen = sorted(stored if partitions is None else set(partitions))
+        return [(partition, write) for partition in chosen for write in stored.get(partition, [])]
+
+    def _path(self, partition: str, write: str) -> str:
+        return self._folder.child(f"{write}/{self.partition_column or 'rows'}={partition}")
+
+    def _schema(self) -> StructType:
+        if not self.version:
+            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+        return StructType.fromJson(self._manifest.schema)
 
     def _load(self, parts: list[tuple[str, str]]) -> DataFrame:
-        if not self.version:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(self._manifest.schema)
+        schema = self._schema()
         if not parts:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        if self.file_format == "json":
-            reader = reader.options(**_WHOLE_JSON_LINES)
-        paths = [self._path(write, day) for day, write in parts]
-        return reader.option("basePath", self.path).load(paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        target = self._folder.new_subfolder(f"write={self.version + 1:06d}-")
-        self._own_writes.append(target)
-        writer = rows.write.format(self.file_format)
-        if self._rows_per_file:
-            writer = writer.option("maxRecordsPerFile", self._rows_per_file)
-        writer.save(target.path, partitionBy=self.day_column)
-        if not self.day_column:
-            return target.name, [_WHOLE_TABLE]
-        prefix = f"{self.day_column}="
-        names = self._folder.names(target.name)
-        return target.name, [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-
-    def _commit(
+        options = _WHOLE_JSON_LINES if self.file_format == "json" else {}
+        reader = self.spark.read.options(basePath=self._folder.path, **options)
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        paths = [self._path(*part) for part in parts]
+        return reader.load(paths, self.file_format, schema).select(*schema.names)
+
+    def _write(
         self,
         rows: DataFrame,
-        write: str,
-        writes_by_day: dict[str, list[str]],
+        others: dict[str, list[str]],
+        earlier: dict[str, list[str]],
         batch_id: int | None,
         notes: dict[str, str] | None,
-    ) -> None:
-        manifest = _Manifest(
-            version=self.version + 1,
+    ) -> list[str]:
+        """Make ``rows`` current, after their partitions' ``earlier`` writes, and name those."""
+        write = self._folder.new_subfolder(f"v{self.version + 1:06d}-").name
+        whole = self._path(_WHOLE_TABLE, write)
+        target = self._folder.child(write) if self.partition_column else whole
+        writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.save(target, self.file_format, partitionBy=self.partition_column)
+        written = [name.partition("=")[2] for name in self._folder.names(write) if "=" in name]
+        self._commit(
             schema=rows.schema.toNullable().jsonValue(),
-            day_column=self.day_column,
+            partition_column=self.partition_column,
             file_format=self.file_format,
-            writes_by_day=writes_by_day,
+            writes=others | {name: [*earlier.get(name, []), write] for name in written},
             last_write=write,
             last_batch=self._manifest.last_batch if batch_id is None else batch_id,
-            notes={**self.notes, **(notes or {})},
+            notes=self.notes | (notes or {}),
         )
+        name = self._manifest.catalog_name
+        if name and self.spark.catalog.tableExists(name):
+            self._point_catalog(name)
+        return written
+
+    def _commit(self, **changes) -> None:
+        manifest = dataclasses.replace(self._manifest, version=self.version + 1, **changes)
         name = f"{_MANIFESTS}/{manifest.version:06d}.json"
         self._folder.create_text(name, json.dumps(dataclasses.asdict(manifest)))
-        self._history.append(manifest)
-        self._retire_own_writes()
-
-    def _retire_own_writes(self) -> None:
-        """Remove what this very object wrote and replaced long ago, as a stream keeps doing."""
-        readable = set().union(*(manifest.writes() for manifest in self._history))
-        for folder in [own for own in self._own_writes if own.name not in readable]:
-            folder.remove()
-            self._own_writes.remove(folder)
-
-    def _compact(self) -> None:
-        stored = self._manifest.writes_by_day
-        crowded = [day for day, writes in stored.items() if len(writes) >= MAX_APPENDS_PER_DAY]
-        if self._combine and crowded:
-            # Gather each day into few files. Unlike repartition, rebalance splits a large day.
-            by_day = [self.day_column] if self.day_column else []
-            self.replace(self.read(crowded).hint("rebalance", *by_day), crowded)
+        self._manifest = manifest
+
+    def _point_catalog(self, name: str) -> None:
+        schema, folders = self._schema(), {part[0]: self._path(*part) for part in self._parts()}
+        if len(folders) < len(self._parts()):
+            raise ValueError(f"{self._folder.path} is appended to, which a catalog cannot follow")
+        root = self._folder.path if self.partition_column else folders.pop(_WHOLE_TABLE)
+        point_external_table(
+            self.spark, name, schema, self.file_format, root, self.partition_column, folders
+        )
 
 
 def _newest_manifest(folder: Folder) -> _Manifest:

@@ -59,6 +59,7 @@ class SearchCluster:
 
     def __init__(self, settings: HttpSettings, max_clients: int | None = None):
         self.settings = settings
+        self.location = settings.url
         self.max_clients = max_clients
 
     def send(self, requests: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.days import is_real_day
+from tagloom.sinks.external_table import name_parts
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.sources.tables import InputError, read_table
@@ -19,24 +18,32 @@ def list_databases(spark: SparkSession) -> list[str]:
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:
-    """Select a database and list its tables, without temporary views.
-
-    The session's current database is put back afterwards.
-    """
+    """The names of a database's tables, without temporary views."""
     if database.lower() not in list_databases(spark):
         raise InputError(f"the database {database} does not exist")
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        listed = spark.sql("SHOW TABLES").collect()
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    listed = spark.sql(f"SHOW TABLES IN {_quoted(database)}").collect()
     return sorted(table.tableName for table in listed if not table.isTemporary)
 
 
+def browse_catalog(spark: SparkSession, database: str | None = None, prefix: str = "") -> DataFrame:
+    """List the tables and columns of one database, or of all whose names have a prefix.
+
+    Nothing is changed and no row is read. A database without tables has one row without a table.
+    """
+    named = [database.lower()] if database else list_databases(spark)
+    rows = []
+    for name in (name for name in named if name.startswith(prefix.lower())):
+        rows += [
+            (name, table, spark.table(f"{_quoted(name)}.{_quoted(table)}").columns)
+            for table in list_tables(spark, name)
+        ] or [(name, None, None)]
+    columns = "database_name string, table_name string, column_names array<string>"
+    return spark.createDataFrame(rows, columns)
+
+
 def find_tag_table(spark: SparkSession, table: str) -> DataFrame:
     """Look ``database.table`` up and read it. A miss names the tables that do exist."""
-    database, name = _name_parts(table)
+    database, name = name_parts(table)
     present = list_tables(spark, database)
     if name.lower() not in present:
         raise InputError(f"the table {table} does not exist; {database} has {present}")
@@ -51,35 +58,13 @@ def store_tag_table(tags: DataFrame, table: str, output: str) -> DataFrame:
 
 
 def register_output(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """Point the external table ``database.table`` at an output's current files, for SQL users.
+    """Show an output to SQL users as the external table ``database.table``.
 
-    Repeat it after a rerun. The files of an earlier table of that name stay where they are.
+    Later runs keep the table pointing at their current files.
     """
-    database, name = _name_parts(table)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise InputError(f"{table} is not an external table, so replacing it would lose its data")
-    stored = OutputTable.open(spark, output)
-    quoted, columns = f"`{database}`.`{name}`", stored.read().schema.toNullable().toDDL()
-    folders = {day: folder for day in stored.days() for folder in stored.folders([day])}
-    if len(folders) < len(stored.folders()):
-        raise InputError(f"{output} was appended to, so a day has no single folder")
-
-    layout = f"PARTITIONED BY ({stored.day_column})" if stored.day_column else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :path", {"path": stored.path})
-    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
-    spark.sql(
-        f"CREATE TABLE {quoted} ({columns}) USING {stored.file_format} {layout} LOCATION :path",
-        {"path": stored.path if stored.day_column else stored.folders()[0]},
-    )
-    if stored.day_column:
-        add = f"ALTER TABLE {quoted} ADD PARTITION ({stored.day_column} = :day) LOCATION :path"
-        for day, folder in folders.items():
-            spark.sql(add, {"day": day, "path": folder})
+    OutputTable.open(spark, output).register(table)
     return spark.table(table)
 
 
-def _name_parts(table: str) -> tuple[str, str]:
-    parts = re.fullmatch(r"(\w+)\.(\w+)", table, re.ASCII)
-    if not parts:
-        raise InputError(f"{table!r} is not a name of the form database.table")
-    return parts[1], parts[2]
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -26,8 +26,7 @@ class DistinctTags(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        # Appends never overlap, so combining them only merges their files.
-        self.table = OutputTable(spark, f"{output}/tags", "dt", combine=lambda rows: rows)
+        self.table = OutputTable(spark, f"{output}/tags", "dt")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return tagged(on_real_days(rows))
@@ -139,7 +138,7 @@ class AddressSessions(StreamJob):
 
 def _days_from(table: OutputTable, first_day: str | None) -> list[str]:
     """A table's days from that one on. An empty batch has no first day and reaches none."""
-    return [day for day in table.days() if first_day and day >= first_day]
+    return [day for day in table.partitions() if first_day and day >= first_day]
 
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.days import day_text
 from tagloom.operators.index_queue import newest_versions
+from tagloom.sinks.keyed_table import BUCKET, KeyedTable
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.streaming.job import StreamJob
@@ -15,17 +16,16 @@ from tagloom.streaming.job import StreamJob
 class IndexCopy(StreamJob):
     """Keep the newest version of each document id, from a queue that repeats and reorders them.
 
-    A batch appends its own newest versions, which are merged with the others on reading and now and
-    then in storage, so an upsert costs as much as the batch and not as much as the index. Copies of
-    a record share its ``updated_at``, so telling new records from repeats reads only their days.
+    The table has one row per id, and a batch rewrites only the hash buckets of its ids. Copies of a
+    record share its ``updated_at``, so telling new records from repeats reads only their days.
     """
 
     schema = schemas.INDEX_RECORDS
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = OutputTable(spark, f"{output}/documents", combine=_merge_versions)
-        self._seen = OutputTable(spark, f"{output}/seen", "update_day", combine=_distinct)
+        self.table = KeyedTable(spark, f"{output}/documents", "doc_id")
+        self._seen = OutputTable(spark, f"{output}/seen", "update_day")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.dropna(subset=["doc_id", "doc"])
@@ -37,11 +37,10 @@ class IndexCopy(StreamJob):
         tallies = new.select("doc_id", F.lit(1).alias("n_versions"))
         versions = batch.withColumn("n_versions", F.lit(0))
         both = versions.unionByName(tallies, allowMissingColumns=True)
-        self.table.append(_merge_versions(both), batch_id=batch_id)
+        self.table.merge(_merge_versions(both), _merge_versions, batch_id=batch_id)
 
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+    def result(self) -> DataFrame:
+        return self.table.read().drop(BUCKET)
 
 
 def _merge_versions(versions: DataFrame) -> DataFrame:

@@ -7,18 +7,26 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tagloom.files import Folder
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.sources.tables import read_arrivals
 
 FILES_PER_BATCH = 1000
 
+# Spark's record of the query's id, and the copy of it that ties the tables to that query.
+_QUERY_ID = "checkpoint/metadata"
+_OWNER_ID = "_query.json"
+
 
 class StreamJob(ABC):
     """Keeps ``table`` current from a folder of arriving files.
 
     The checkpoint and all tables lie under ``output``; a job made on the same path resumes there.
     After a stop Spark hands over the last batch again, which ``process`` has to tolerate.
+
+    Batch numbers mean something only within one checkpoint. So a job refuses to start on tables
+    that were written under another checkpoint, instead of mistaking new batches for repeats.
     """
 
     schema: schemas.Schema
@@ -44,8 +52,23 @@ class StreamJob(ABC):
         self, source: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
         """Look for files at an ``interval`` such as ``"1 hour"``, or else take those present."""
+        folder = Folder(self.spark, self.output)
+        if folder.exists(_OWNER_ID) and (
+            not folder.exists(_QUERY_ID)
+            or folder.read_text(_QUERY_ID) != folder.read_text(_OWNER_ID)
+        ):
+            raise ValueError(
+                f"the tables in {self.output} belong to another checkpoint; "
+                "restore that one, or rebuild them in a new output folder"
+            )
+
+        def claim_and_process(batch: DataFrame, batch_id: int) -> None:
+            if not folder.exists(_OWNER_ID):
+                folder.create_text(_OWNER_ID, folder.read_text(_QUERY_ID))
+            self.process(batch, batch_id)
+
         rows = self.prepare(read_arrivals(self.spark, source, self.schema, files_per_batch))
-        writer = rows.writeStream.foreachBatch(self.process)
+        writer = rows.writeStream.foreachBatch(claim_and_process)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoint")
 

@@ -16,6 +16,7 @@ from tagloom.operators.baskets import PAIR, Baskets
 from tagloom.operators.cooccurrence import count_baskets, pair_statistics
 from tagloom.operators.slices import tagged
 from tagloom.scratch import lookup_side, materialize
+from tagloom.sinks.keyed_table import KeyedTable
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.streaming.job import StreamJob
@@ -28,7 +29,8 @@ class RunningRules(StreamJob):
 
     Pairs are counted for the frequent tags alone. A batch adds the pairs that its new rows make
     with their addresses' other tags. When a tag becomes frequent, its pairs are counted once from
-    the stored rows of the addresses that hold it.
+    the stored rows of the addresses that hold it. Only then are all stored rows read; otherwise a
+    batch touches just the hash buckets of its own addresses.
     """
 
     schema = schemas.ENTITY_TAGS
@@ -36,9 +38,9 @@ class RunningRules(StreamJob):
     def __init__(self, spark: SparkSession, output: str, thresholds: Thresholds = STRONG):
         super().__init__(spark, output)
         self.table = OutputTable(spark, f"{output}/rules")
-        self._held = OutputTable(spark, f"{output}/held", combine=lambda rows: rows.distinct())
+        self._held = KeyedTable(spark, f"{output}/held", "ipid")
         # The row with a null tag counts the addresses.
-        self._tag_counts = OutputTable(spark, f"{output}/tag_counts", combine=_summed_per_tag)
+        self._tag_counts = KeyedTable(spark, f"{output}/tag_counts", "tagid")
         # A tag paired with itself marks that its pairs are being counted.
         self._pair_counts = OutputTable(spark, f"{output}/pair_counts")
         self._thresholds = thresholds
@@ -47,12 +49,15 @@ class RunningRules(StreamJob):
         return tagged(rows)
 
     def process(self, batch: DataFrame, batch_id: int | None) -> None:
-        added = self._held.append(batch.distinct(), batch_id=batch_id)
-        earlier = added.rows.limit(0) if added.earlier is None else added.earlier
-        arrived = materialize(_whole_baskets(added.rows, added.earlier))
+        number = F.lit(batch_id).cast("long")
+        pairs = materialize(batch.distinct().withColumn("first_batch", number))
+        self._held.merge(pairs, _first_batches, batch_id=batch_id)
+        baskets = self._held.rows_of(lookup_side(pairs.select("ipid").distinct()))
+        is_new = (F.col("first_batch") == number).alias("is_new")
+        arrived = materialize(baskets.select(*_MEMBERSHIP, is_new))
         frequent = self._count_tags(arrived, batch_id)
         if not self._pair_counts.has_batch(batch_id):
-            counts = self._count_pairs(arrived, earlier, frequent)
+            counts = self._count_pairs(arrived, frequent)
             self._pair_counts.replace(counts, batch_id=batch_id)
         pairs = self._pair_counts.read().where(F.col("tag_a") != F.col("tag_b"))
         rules = strong_rules(with_metrics(pair_statistics(pairs, frequent)), self._thresholds)
@@ -62,17 +67,14 @@ class RunningRules(StreamJob):
         """Add the batch to the stored counts, and return those of the tags now frequent."""
         newcomers = arrived.groupBy("ipid").agg(F.bool_and("is_new").alias("is_new"))
         gains = arrived.unionByName(newcomers, allowMissingColumns=True).where("is_new")
-        self._tag_counts.append(
-            _summed_per_tag(gains.withColumn("n_tag", F.lit(1))), batch_id=batch_id
-        )
-        counts = self._tag_counts.read()
+        gained = _summed_per_tag(gains.withColumn("n_tag", F.lit(1)))
+        self._tag_counts.merge(gained, _summed_per_tag, batch_id=batch_id)
+        counts = self._tag_counts.read().select("tagid", "n_tag")
         n_baskets = counts.where(F.col("tagid").isNull()).agg(F.max("n_tag")).scalar()
         tags = counts.where(F.col("tagid").isNotNull()).withColumn("n_baskets", n_baskets)
         return lookup_side(tags.where(self._thresholds.is_frequent("n_tag")))
 
-    def _count_pairs(
-        self, arrived: DataFrame, earlier: DataFrame, frequent: DataFrame
-    ) -> DataFrame:
+    def _count_pairs(self, arrived: DataFrame, frequent: DataFrame) -> DataFrame:
         """The counts of all pairs of frequent tags: those stored, plus those not counted yet."""
         tags = frequent.select("tagid")
         counts = tags.select(*[F.col("tagid").alias(name) for name in PAIR], F.lit(0).alias("n"))
@@ -81,6 +83,7 @@ class RunningRules(StreamJob):
             stored = self._pair_counts.read().withColumnRenamed("count_ab", "n")
             counted_tags = stored.select(F.col("tag_a").alias("tagid"))
             promoted = lookup_side(tags.subtract(counted_tags))
+            earlier = self._held.read().select(*_MEMBERSHIP)
             holders = lookup_side(earlier.join(promoted, "tagid").select("ipid").distinct())
             baskets = (
                 arrived.unionByName(earlier.join(holders, "ipid"), allowMissingColumns=True)
@@ -107,11 +110,5 @@ def _summed_per_tag(counts: DataFrame) -> DataFrame:
     return counts.groupBy("tagid").agg(F.sum("n_tag").alias("n_tag"))
 
 
-def _whole_baskets(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """All tags of the batch's addresses, each with whether it ``is_new`` on its address."""
-    rows = batch.withColumn("is_new", F.lit(True))
-    if earlier is None:
-        return rows
-    known = earlier.join(lookup_side(batch.select("ipid").distinct()), "ipid", "left_semi")
-    both = rows.unionByName(known.withColumn("is_new", F.lit(False)))
-    return both.groupBy(*_MEMBERSHIP).agg(F.bool_and("is_new").alias("is_new"))
+def _first_batches(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_MEMBERSHIP).agg(F.min("first_batch").alias("first_batch"))

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.documents import DEFAULT_INDEX, daily_document_id, score_document
+from tagloom.functions.documents import (
+    DEFAULT_INDEX,
+    DEFAULT_SCORE_KEY,
+    daily_document_id,
+    score_document,
+)
 from tagloom.jobs.ledger import Ledger
 from tagloom.jobs.scoring import score_ledger
-from tagloom.operators.profiles import PROFILE_KEY, daily_tokens, tag_tokens
-from tagloom.operators.scoring import (
-    HIGH_SCORE,
-    PUBLIC_PROFILES,
-    eligible_profiles,
-    score_profiles,
-    with_points,
-)
+from tagloom.operators.profiles import PROFILE_KEY, daily_tokens, earliest_arrivals, tag_tokens
+from tagloom.operators.scoring import HIGH_SCORE, score_profiles, score_steps, with_points
 from tagloom.operators.slices import on_real_days
-from tagloom.sinks.bulk_files import bulk_entry, bulk_file_table
+from tagloom.sinks.bulk_files import as_bulk_files, bulk_entry, bulk_file_table
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.streaming.job import FILES_PER_BATCH, StreamJob
@@ -59,7 +58,7 @@ class ScoreAlerts(StreamJob):
             output,
             day_column="tag_time",
             key=PROFILE_KEY,
-            combine=_earliest_arrivals,
+            combine=earliest_arrivals,
             derive=lambda tokens: _first_alerts(with_points(tokens, scorecard), alert_level),
         )
         self.table = self._ledger.results
@@ -88,16 +87,15 @@ class ClosedDayPublisher(StreamJob):
         scorecard: DataFrame,
         index: str = DEFAULT_INDEX,
         grace_hours: int = 24,
+        score_key: str = DEFAULT_SCORE_KEY,
     ):
         super().__init__(spark, output)
         self.table = OutputTable(spark, f"{output}/scores", "tag_time")
-        self.late = OutputTable(spark, f"{output}/late", "dt", combine=lambda rows: rows)
+        self.late = OutputTable(spark, f"{output}/late", "dt")
         self.bulk_files = bulk_file_table(spark, f"{output}/bulk", "tag_time")
-        self._tokens = OutputTable(
-            spark, f"{output}/tokens", "tag_time", combine=lambda tokens: tokens.distinct()
-        )
+        self._tokens = OutputTable(spark, f"{output}/tokens", "tag_time")
         self._scorecard = scorecard
-        self._index = index
+        self._entry = bulk_entry(index, F.col("doc_id"), score_document(score_key)).alias("entry")
         self._open_for = timedelta(days=1, hours=grace_hours)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -107,16 +105,16 @@ class ClosedDayPublisher(StreamJob):
         on_time = F.col("loaded_at") < F.col("dt").cast("timestamp_ntz") + F.lit(self._open_for)
         clock = max(self._clock(), batch.agg(F.max("loaded_at")).first()[0] or datetime.min)
         self.late.append(batch.where(~on_time), batch_id=batch_id)
-        # Repeats go when the day is compacted or scored, so taking a batch needs no shuffle.
+        # Repeats go when the day is scored, so taking a batch needs no shuffle.
         tokens = tag_tokens(batch.where(on_time))
         self._tokens.append(tokens, batch_id=batch_id, notes={"clock": clock.isoformat()})
-        ages = {day: clock - datetime.fromisoformat(day) for day in self._tokens.days()}
+        ages = {day: clock - datetime.fromisoformat(day) for day in self._tokens.partitions()}
         self._publish([day for day, age in ages.items() if age >= self._open_for])
 
     def run_to_end(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process the remaining files and close all days."""
         self.catch_up(source, files_per_batch)
-        self._publish(self._tokens.days())
+        self._publish(self._tokens.partitions())
         return self.result()
 
     def result(self) -> DataFrame:
@@ -134,24 +132,12 @@ class ClosedDayPublisher(StreamJob):
         profiles = score_profiles(self._tokens.read(due), self._scorecard).select(
             daily_document_id().alias("doc_id"), *PROFILE_KEY, "score", "tag_list", "tag_points"
         )
-        entry = bulk_entry(self._index, F.col("doc_id"), score_document()).alias("entry")
-        stored = self.table.replace(profiles, due)
-        self.bulk_files.replace(stored.select(entry, "tag_time"), due, notes=editions)
-
-
-def _earliest_arrivals(tokens: DataFrame) -> DataFrame:
-    return tokens.groupBy(*PROFILE_KEY, "token").agg(F.min("loaded_at").alias("loaded_at"))
+        entries = self.table.replace(profiles, due).select(self._entry, "tag_time")
+        self.bulk_files.replace(as_bulk_files(entries), due, notes=editions)
 
 
 def _first_alerts(token_points: DataFrame, alert_level: int) -> DataFrame:
-    # The default frame takes in all tokens of the same instant.
-    so_far = Window.partitionBy(*PROFILE_KEY).orderBy("loaded_at")
-    alerting = token_points.withColumns(
-        {"tokens": F.count("*").over(so_far), "score": F.sum("points").over(so_far)}
-    ).where((F.col("tokens") >= PUBLIC_PROFILES.min_tokens) & (F.col("score") >= alert_level))
-    return eligible_profiles(
-        alerting,
-        F.max("tokens"),
-        F.min("loaded_at").alias("alert_at"),
-        F.min_by("score", "loaded_at").alias("score_at_alert"),
-    ).drop("n_tokens", "ip_long")
+    alerting = score_steps(token_points).where(F.col("score") >= alert_level)
+    return alerting.groupBy(*PROFILE_KEY).agg(
+        F.min("loaded_at").alias("alert_at"), F.min_by("score", "loaded_at").alias("score_at_alert")
+    )

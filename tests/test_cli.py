@@ -8,6 +8,7 @@ import pytest
 
 from tagloom import cli
 from tagloom.plans import association_sql, scoring_sql, streams_sql, tags_sql
+from tagloom.sinks.search_cluster import HttpSettings, SearchCluster
 from tests.support import assert_matches_sql
 
 PARSER = cli.build_parser()
@@ -67,6 +68,19 @@ def test_every_command_has_help(command, capsys):
     assert stop.value.code == 0 and "usage: tagloom" in capsys.readouterr().out
 
 
+def test_client_settings_reach_the_cluster(spark, arguments, tmp_path, monkeypatch):
+    monkeypatch.setattr(SearchCluster, "send", lambda cluster, requests: cluster.settings)
+    # The host and the token are made up.
+    (tmp_path / "secret").write_text("--header\nAuthorization: Bearer a:b\n")
+    command = (
+        "publish-one-by-one --tags {TAGS} --destination https://search.example "
+        f"--max-connections 3 --read-timeout 2.5 @{tmp_path}/secret"
+    )
+    assert cli.run(spark, PARSER.parse_args(arguments(command))) == HttpSettings(
+        "https://search.example", 3, 10, 2.5, headers={"Authorization": "Bearer a:b"}
+    )
+
+
 def test_a_bad_date_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main("score --tags t --output o --run-date 2020-02-30".split())

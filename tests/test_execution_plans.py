@@ -31,6 +31,13 @@ def test_scoring_a_day_is_one_pruned_scan_and_one_shuffle(tables):
     assert "loaded_at" not in plan and "Python" not in plan
 
 
+def test_addresses_are_filtered_before_the_join_and_the_shuffle(tables):
+    scores = scoring.score_profiles(profiles.tag_tokens(tables.tags()), tables.scorecard())
+    steps = re.split(r"^\(\d+\) ", physical_plan(scores), flags=re.MULTILINE)[1:]
+    assert steps[0].startswith("Scan")
+    assert re.match(r"Filter.*RLIKE\(ipid.*168", steps[1], re.DOTALL)
+
+
 def test_every_choice_of_days_prunes_partitions(spark, tables, output):
     slices.on_real_days(tables.tags()).write.partitionBy("dt").parquet(output)
     tags = read_table(spark, output, schemas.TAGS)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -40,6 +40,24 @@ def test_every_octet_spelling_up_to_255_is_valid(spark):
     assert_maps(spark, addresses.ipv4_to_long(TEXT), expected)
 
 
+@a_few_batches
+@given(st.lists(st.tuples(*[st.ip_addresses(v=4).map(int)] * 2), max_size=2))
+@example(addresses.PRIVATE_RANGES)
+@example(addresses.LEGACY_RANGES)
+@example([(0, addresses.LAST_ADDRESS)])
+def test_the_range_pattern_agrees_with_the_numbers(spark, ranges):
+    steps = [sign * 256**power for sign in (-1, 0, 1) for power in range(4)]
+    numbers = {(end + step) % 2**32 for ends in ranges for end in ends for step in steps}
+    expected = {
+        ".".join(str(octet).zfill(width) for octet in number.to_bytes(4)): not any(
+            first <= number <= last for first, last in ranges
+        )
+        for number in numbers
+        for width in (1, 3)
+    }
+    assert_maps(spark, addresses.is_ipv4_outside(TEXT, ranges), expected | {"1.2.3.4\n": False})
+
+
 def test_malformed_addresses_have_no_number(spark):
     malformed = [None, "", "1.2.3", "1.2.3.4.5", "1.2.3.4\n", " 1.2.3.4", "1.2.3.4:80", "::1"]
     malformed += ["1.2.3.0004", "1..2.3", "+1.2.3.4", "１.2.3.4", "99999999999999999999.1.1.1"]

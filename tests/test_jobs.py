@@ -7,6 +7,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tagloom.jobs import association, daily, scoring, upkeep
+from tagloom.operators.association import Thresholds
+from tagloom.operators.scoring import Eligibility
 from tagloom.operators.slices import rows_per_day
 from tagloom.plans import association_sql, scoring_sql
 from tagloom.sinks.folder_index import FolderIndex
@@ -50,7 +52,7 @@ def test_an_invalid_address_fails_the_job_only_if_asked(spark, scorecard, output
     tags = frame(spark, rows, schemas.TAGS)
     with pytest.raises(Exception, match="not an IPv4 address: host"):
         scoring.score_day(tags, scorecard, output, DAY, fail_on_invalid=True)
-    assert OutputTable.open(spark, output).days() == []
+    assert OutputTable.open(spark, output).partitions() == []
     assert scoring.score_day(tags, scorecard, output, DAY).count() == 1
     valid = tags.where("ipid != 'host'")
     assert scoring.score_day(valid, scorecard, output, DAY, fail_on_invalid=True).count() == 1
@@ -63,11 +65,11 @@ def test_a_score_backfill_resumes_and_redoes_single_days(
     with stop_before_finishing(monkeypatch, output, after=1):
         scoring.backfill_scores(tags, scorecard, output, rows_per_step=five_days)
     stopped = OutputTable.open(spark, output)
-    assert len(stopped.days()) == 5
+    assert len(stopped.partitions()) == 5
 
     whole = scoring.backfill_scores(tags, scorecard, output)
     assert_matches_sql(whole, awkward_dir, scoring_sql.IP_SCORES_BACKFILL)
-    assert OutputTable.open(spark, output).folders(stopped.days()) == stopped.folders()
+    assert OutputTable.open(spark, output).folders(stopped.partitions()) == stopped.folders()
 
     corrected = tags.where("ipid LIKE '240.%'")
     redone = scoring.backfill_scores(corrected, scorecard, output, redo=[DAY])
@@ -98,6 +100,27 @@ def test_the_daily_run_redoes_only_what_is_unfinished(
     assert index.contents().count() == len(lines_of(spark, f"{output}/scores"))
 
 
+def test_another_destination_or_setting_is_not_taken_as_finished(spark, tags, scorecard, output):
+    def run(index_name, **settings):
+        index = FolderIndex(spark, f"{output}/{index_name}")
+        counts = dict(daily.run_day(tags, scorecard, output, index, DAY, **settings).collect())
+        assert counts["documents"] == counts["scores"] == index.contents().count()
+        return counts
+
+    first = run("dry-run")
+    assert run("real") == first
+    looser = run("real", eligibility=Eligibility(min_tokens=1), thresholds=Thresholds(0, 0))
+    assert looser["scores"] > first["scores"] and looser["rules"] > first["rules"]
+
+
+def test_each_scored_period_keeps_its_own_rows(spark, scorecard, output):
+    tags = frame(spark, tag_rows("203.0.113.1", FIVE), schemas.TAGS)
+    for first_day in ("2020-06-01", "2020-06-05", "2020-06-01"):
+        scoring.score_period(tags, scorecard, output, first_day, DAY)
+    stored = OutputTable.open(spark, output).read().select("period", "score")
+    assert_rows(stored, [(f"2020-06-01_{DAY}", 38), (f"2020-06-05_{DAY}", 38)])
+
+
 def test_scores_that_were_redone_are_published_again(spark, tags, scorecard, output, monkeypatch):
     index = FolderIndex(spark, f"{output}/index")
     daily.run_day(tags.where("ipid LIKE '240.%'"), scorecard, output, index, DAY)
@@ -125,9 +148,9 @@ def test_latest_scores_take_days_in_any_order(
     spark, tags, scorecard, awkward_dir, output, monkeypatch
 ):
     newest = scoring.merge_latest_scores(tags.where("dt >= '2020-06-05'"), scorecard, output)
-    with stop_before_finishing(monkeypatch, output):
+    with stop_before_finishing(monkeypatch, "current"):
         scoring.merge_latest_scores(tags, scorecard, output)
-    assert_rows(OutputTable.open(spark, output).read().select(newest.columns), rows_of(newest))
+    assert_rows(OutputTable.open(spark, f"{output}/current").read().drop("bucket"), rows_of(newest))
     scoring.merge_latest_scores(tags.where("dt < '2020-06-01'"), scorecard, output)
     overlapping = tags.where("dt BETWEEN '2020-05-30' AND '2020-06-06'")
     current = scoring.merge_latest_scores(overlapping, scorecard, output)

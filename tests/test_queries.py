@@ -89,7 +89,7 @@ def test_copes_with_empty_tables(spark, empty_dir, name):
     if name in EXACT:
         check(spark, name, empty_dir)
     else:
-        expected = len(POINTS) if name == "learned_scorecard" else 0
+        expected = {"learned_scorecard": len(POINTS), "search_cluster_delivery": 1}.get(name, 0)
         assert len(QUERIES[name](spark, empty_dir).collect()) == expected
 
 

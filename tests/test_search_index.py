@@ -1,8 +1,10 @@
-"""Requests, bulk files and delivery. The HTTP client talks to a stand-in connection, not a socket.
+"""Requests, bulk files and delivery. The HTTP client talks to a socket that is only memory.
 
 The host name, the token and the broken documents are made up for the tests.
 """
 
+import http.client
+import io
 import json
 import threading
 import uuid
@@ -15,9 +17,12 @@ import pytest
 
 from tagloom.jobs import publishing
 from tagloom.jobs.scoring import write_score_documents
+from tagloom.operators.index_queue import field_census, with_index_status
+from tagloom.plans.search_index import search_cluster_delivery
 from tagloom.sinks import bulk_files
 from tagloom.sinks.folder_index import FolderIndex
 from tagloom.sinks.index_requests import DeliveryError, bulk_requests
+from tagloom.sinks.output_table import OutputTable
 from tagloom.sinks.search_cluster import HttpClient, HttpSettings, SearchCluster
 from tagloom.sources.tables import Tables
 from tagloom.workers import ship_with_tasks
@@ -34,30 +39,48 @@ ENTRIES = [
 ACCEPTED = (200, {"errors": False})
 
 
-class StandInConnection:
-    """Behaves like ``http.client.HTTPConnection`` and has ``answer`` reply to each request."""
+class MemorySocket:
+    """Takes the bytes of a request, and gives those of ``answer``'s reply in two chunks."""
 
-    def __init__(self, answer, host, port, timeout):
-        self.answer, self.address, self.timeouts, self.sock = answer, (host, port), [timeout], None
+    def __init__(self, answer, connection):
+        self.answer, self.connection, self.received = answer, connection, b""
+        self.settimeout = connection.timeouts.append
 
-    def connect(self):
-        self.sock = SimpleNamespace(settimeout=self.timeouts.append)
+    def sendall(self, data):
+        self.received += data
 
-    def request(self, method, path, body, headers):
-        self.sent = SimpleNamespace(
-            method=method, path=path, body=body.decode(), headers=headers, connection=self
+    def makefile(self, mode):
+        request, self.received = io.BytesIO(self.received), b""
+        method, path, _ = request.readline().decode().split()
+        headers = http.client.parse_headers(request)
+        body = request.read(int(headers["Content-Length"])).decode()
+        status, content = self.answer(
+            SimpleNamespace(
+                method=method, path=path, body=body, headers=headers, connection=self.connection
+            )
         )
-
-    def getresponse(self):
-        status, content = self.answer(self.sent)
-        return SimpleNamespace(status=status, read=json.dumps(content).encode)
+        text = json.dumps(content)
+        chunks = "".join(f"{len(part):x}\r\n{part}\r\n" for part in (text[:1], text[1:], ""))
+        head = f"HTTP/1.1 {status} Reason\r\nTransfer-Encoding: chunked\r\n\r\n"
+        return io.BytesIO((head + chunks).encode())
 
     def close(self):
-        self.sock = None
+        pass
+
+
+class MemoryConnection(http.client.HTTPConnection):
+    """The standard connection class, with only its socket replaced."""
+
+    def __init__(self, answer, host, port, timeout):
+        super().__init__(host, port, timeout)
+        self.answer, self.timeouts = answer, [timeout]
+
+    def connect(self):
+        self.sock = MemorySocket(self.answer, self)
 
 
 def settings_for(answer, **options):
-    connection = partial(StandInConnection, answer)
+    connection = partial(MemoryConnection, answer)
     url = "http://search.example:9200/base/"
     return HttpSettings(url, first_pause=0, connection_type=connection, **options)
 
@@ -155,6 +178,39 @@ def test_no_bulk_file_splits_an_action_from_its_document(tables, output, monkeyp
         assert all("index" in json.loads(action) for action in lines[::2])
 
 
+def test_bulk_files_are_bounded_in_bytes(spark, output):
+    records = spark.range(0, 400, numPartitions=1).selectExpr(
+        "id AS record_id", "string(id) AS doc_id", "repeat('é', 15000) AS doc"
+    )
+    assert publishing.write_bulk_actions(records, output).count() == 400
+    sizes = [file.stat().st_size for file in Path(output).rglob("part-*")]
+    assert len(sizes) == 3 and max(sizes) <= bulk_files.MAX_BULK_BYTES
+
+
+@pytest.mark.parametrize("job", [publishing.publish_day, publishing.publish_day_one_by_one])
+def test_published_scores_take_another_key(spark, tables, scorecard, output, job):
+    index = FolderIndex(spark, output, strict=True)
+    job(tables.tags(), scorecard, index, "2020-06-07", score_key="risk")
+    assert {list(json.loads(item.doc))[1] for item in index.items().collect()} == {"risk"}
+
+
+def test_a_delivery_reports_and_keeps_what_it_refused(spark, awkward_dir, output):
+    receipt = search_cluster_delivery(spark, awkward_dir, output=output).first()
+    assert receipt.dry_run and receipt.n_documents > 0
+    assert receipt.n_refused == OutputTable.open(spark, receipt.refused_in).read().count() > 0
+
+
+def test_depth_does_not_decide_what_is_json(spark):
+    deep = '{"a":[' * 20_000 + '"]}\\""' + "]}" * 20_000
+    valid = f'{{"deep":{deep},"n":1}}'
+    broken = [valid[:-1], valid + "{}", valid.replace('""]', '"",]'), valid.replace('""]', '""}')]
+    rows = [(number, "id", doc) for number, doc in enumerate([valid, *broken, valid[:90_000]])]
+    records = frame(spark, rows, "record_id long, doc_id string, doc string")
+    statuses = with_index_status(records).select("record_id", "status")
+    assert_rows(statuses, enumerate(["ok"] + ["not_object"] * 5))
+    assert_rows(field_census(records), [("deep", "object", 1, False), ("n", "number", 1, False)])
+
+
 def test_delta_files_turn_one_days_index_into_the_next(tables, scorecard, output):
     def undated(doc):
         return {**json.loads(doc), "tag_time": None}
@@ -180,8 +236,8 @@ def test_a_request_carries_the_path_headers_and_timeouts():
     assert script.deliver(bulk_request(), headers=headers) == [3]
     (sent,) = script.requests
     assert (sent.method, sent.path, sent.body) == ("POST", "/base/ip_tag/_bulk", "".join(ENTRIES))
-    assert sent.headers == {"Content-Type": "application/x-ndjson", **headers}
-    assert sent.connection.address == ("search.example", 9200)
+    expected = {"Host": "search.example:9200", "Content-Type": "application/x-ndjson", **headers}
+    assert {name: sent.headers[name] for name in expected} == expected
     assert sent.connection.timeouts == [10, 10] and sent.connection.sock is None
 
 

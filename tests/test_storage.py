@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom import scratch
 from tagloom.operators.slices import on_day
-from tagloom.sinks import output_table
+from tagloom.sinks.keyed_table import KeyedTable
 from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import catalog, schemas
 from tagloom.sources.tables import InputError, read_table
@@ -43,7 +43,7 @@ def test_replacing_a_day_leaves_the_others_and_earlier_readers_alone(spark, tabl
 def test_a_day_can_be_replaced_by_no_rows(spark, table):
     table.replace(frame(spark, [], COLUMNS), [TUESDAY])
     assert_rows(table.read(), [(MONDAY, 1)])
-    assert table.days() == [MONDAY, TUESDAY]
+    assert table.partitions() == [MONDAY, TUESDAY]
 
 
 def test_an_unfinished_write_is_invisible(spark, table, output, monkeypatch):
@@ -72,18 +72,45 @@ def test_a_table_keeps_its_layout(spark, table, output):
         OutputTable(spark, output, file_format="json")
 
 
-def test_appends_count_once_and_only_own_folders_are_removed(spark, table, output, monkeypatch):
-    monkeypatch.setattr(output_table, "MAX_APPENDS_PER_DAY", 3)
-    monkeypatch.setattr(output_table, "READABLE_VERSIONS", 2)
-    inherited = set(Path(output).rglob("*.parquet"))
-    sums = OutputTable(
-        spark, output, "dt", combine=lambda rows: rows.groupBy("dt").agg(F.sum("n").alias("n"))
-    )
-    for batch_id in [0, 0, 1, 2, 3, 3, 4, 5]:
-        sums.append(frame(spark, [(MONDAY, 10), (TUESDAY, 10)], COLUMNS), batch_id=batch_id)
-    assert_rows(sums.read(), [(MONDAY, 61), (TUESDAY, 62)])
-    assert len(list(Path(output).glob("write=*"))) <= 5
-    assert inherited <= set(Path(output).rglob("*.parquet"))
+@pytest.mark.parametrize(("file_format", "column"), [("parquet", "dt"), ("text", None)])
+def test_a_plain_read_is_right_or_fails_but_never_doubles(spark, output, file_format, column):
+    rows = frame(spark, [("x", MONDAY)], "value string, dt string").drop(*[] if column else ["dt"])
+    stored = OutputTable(spark, output, column, file_format)
+    stored.replace(rows)
+    assert spark.read.load(output, file_format).count() == 1
+    stored.replace(rows)
+    with pytest.raises(Exception, match="Conflicting directory structures"):
+        spark.read.load(output, file_format).count()
+
+
+def test_every_replaced_day_is_listed_for_clean_up(spark, table):
+    replaced = table.folders([TUESDAY])
+    table.replace(frame(spark, [(TUESDAY, 3)], COLUMNS), [TUESDAY])
+    assert table.unused_folders() == replaced
+
+
+def test_a_batch_is_appended_once_and_a_rewound_stream_is_refused(spark, table):
+    rows = frame(spark, [(MONDAY, 10)], COLUMNS)
+    for batch_id in [0, 0, 1, 1]:
+        table.append(rows, batch_id=batch_id)
+    assert_rows(table.read(), [(MONDAY, 1), (MONDAY, 10), (MONDAY, 10), (TUESDAY, 2)])
+    with pytest.raises(ValueError, match="ahead of the stream's checkpoint"):
+        table.append(rows, batch_id=0)
+
+
+def test_an_upsert_rewrites_only_its_own_bucket(spark, output):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    KeyedTable(spark, output, "id").merge(spark.range(100).selectExpr("id", "1L AS n"), summed)
+    before = set(OutputTable.open(spark, output).folders())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        for _ in range(2):
+            one = frame(spark, [(7, 5)], "id long, n long")
+            KeyedTable(spark, output, "id").merge(one, summed, batch_id=0)
+    reopened = OutputTable.open(spark, output)
+    assert len(before) == 8 and len(before - set(reopened.folders())) == 1
+    assert_rows(reopened.read().drop("bucket"), [(n, 6 if n == 7 else 1) for n in range(100)])
 
 
 def test_missing_tables_and_columns_are_named(spark, table, output):
@@ -115,18 +142,31 @@ def test_a_catalog_table_is_found_and_pruned_by_day(spark, output, kind, convert
 
 
 @pytest.mark.parametrize("day_column", ["dt", None])
-def test_a_registered_output_shows_its_current_files(spark, output, day_column):
+def test_a_registered_output_follows_later_writes(spark, output, day_column):
     stored = OutputTable(spark, f"{output}/it's here", day_column, "json")
+    stored.replace(frame(spark, [], COLUMNS))
+    catalog.register_output(spark, f"{output}/it's here", "reports.counts")
     for rows in ([(MONDAY, 1), (TUESDAY, 2)], [(TUESDAY, 3)], []):
-        stored.replace(frame(spark, rows, COLUMNS))
-        catalog.register_output(spark, f"{output}/it's here", "reports.counts")
+        OutputTable.open(spark, f"{output}/it's here").replace(frame(spark, rows, COLUMNS))
         assert_rows(spark.sql("SELECT dt, n FROM reports.counts"), rows)
     assert sum(file.read_text().count("\n") for file in Path(output).rglob("part-*")) == 3
 
 
+def test_browsing_lists_tables_and_columns_but_no_views(spark, table):
+    table.register("shelf_full.counts")
+    spark.sql("CREATE DATABASE shelf_empty")
+    spark.range(1).createOrReplaceTempView("a_view")
+    listed = [("shelf_empty", None, None), ("shelf_full", "counts", ["n", "dt"])]
+    assert_rows(catalog.browse_catalog(spark, prefix="shelf_"), listed)
+    assert_rows(catalog.browse_catalog(spark, "Shelf_Full"), listed[1:])
+    assert "default" in {row.database_name for row in catalog.browse_catalog(spark).collect()}
+    with pytest.raises(InputError, match="the database absent does not exist"):
+        catalog.browse_catalog(spark, "absent")
+
+
 def test_a_managed_table_is_never_replaced(spark, output):
     spark.range(3).write.saveAsTable("default.managed")
-    with pytest.raises(InputError, match="would lose its data"):
+    with pytest.raises(ValueError, match="would lose its data"):
         catalog.store_tag_table(frame(spark, [], schemas.TAGS), "default.managed", output)
     assert spark.table("default.managed").count() == 3
 

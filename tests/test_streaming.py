@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 
 from tagloom.operators.association import Thresholds
 from tagloom.plans import streams_sql as sql
-from tagloom.sinks import output_table
+from tagloom.sinks.output_table import OutputTable
 from tagloom.sources import schemas
 from tagloom.streaming.feed import AddressSessions, DistinctTags, HourlyTagCounts
 from tagloom.streaming.index_copy import IndexCopy
@@ -74,7 +75,6 @@ def loaded(tokens, minutes=0, day="2020-06-07"):
 def test_shuffled_batches_and_a_restart(
     spark, scorecard, awkward_dir, inbox, output, monkeypatch, kind
 ):
-    monkeypatch.setattr(output_table, "MAX_APPENDS_PER_DAY", 2)
     source, statement, fragile_table = JOBS[kind]
     rows, extras = awkward_tables()[source], [scorecard] if kind in SCORING_JOBS else []
     half = len(rows) // 2
@@ -104,6 +104,23 @@ def test_a_stream_without_files_has_an_empty_result(spark, scorecard, inbox, out
     assert kind(spark, output, *extras).run_to_end(inbox.path).isEmpty()
 
 
+@pytest.mark.parametrize("kind", JOBS)
+def test_tables_are_never_continued_under_another_checkpoint(spark, scorecard, inbox, output, kind):
+    source, extras = JOBS[kind][0], [scorecard] if kind in SCORING_JOBS else []
+    kind(spark, output, *extras).catch_up(inbox.add(awkward_tables()[source][:5], SCHEMAS[source]))
+    shutil.copytree(output, f"{output}-copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="belong to another checkpoint"):
+        kind(spark, f"{output}-copy", *extras).catch_up(inbox.path)
+
+
+def test_any_reader_finds_one_row_per_document(spark, inbox, output):
+    for record_id in (2, 3, 1):
+        version = (record_id, "id", f"v{record_id}", NOON + timedelta(record_id))
+        IndexCopy(spark, output).catch_up(inbox.add([version], schemas.INDEX_RECORDS))
+    stored = OutputTable.open(spark, f"{output}/documents").read()
+    assert_rows(stored.select("doc_id", "doc", "n_versions"), [("id", "v3", 3)])
+
+
 def test_a_file_counts_however_long_ago_it_was_written(spark, scorecard, inbox, output):
     query = RunningScores(spark, output, scorecard).start(inbox.path, interval="0 seconds")
     try:
