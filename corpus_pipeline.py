@@ -1,8 +1,8 @@
 """Turn a raw corpus into packed training sequences.
 
 The stages drop unidentifiable texts, near duplicates and benchmark leaks, redact personal data and
-pack what is left. Each result is written as Parquet to the shared folder and read back as the next
-stage's input, so a lost executor costs at most a part of one stage.
+pack what is left. Each result is written as Parquet and read back as the next stage's input,
+so a lost executor costs at most a part of one stage, and a stopped run can be resumed.
 
 Every stage but the last returns the columns of ``documents`` and drops any others. Each accepts
 nulls in any column, repeated rows and an empty table.
@@ -10,13 +10,17 @@ nulls in any column, repeated rows and an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import decontamination, language, pii, queries, simhash
 from tagloom.llm.corpus import DOCUMENTS
 from tagloom.llm.pii_examples import weakly_labelled
-from tagloom.scratch import as_scratch_table
+from tagloom.scratch import clear_scratch, scratch_path
+from tagloom.session import build_session
+from tagloom.sinks.output_table import OutputTable
 
 COLUMNS = tuple(DOCUMENTS)
 
@@ -61,9 +65,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder, and return the packing plan."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a folder, and return the packing plan.
+
+    Each stage's table lies under its name in ``output``, or in a fresh part of the shared folder.
+    The table ``pii`` holds the finished texts. Stages that ``output`` has already are skipped.
+    """
+    output = output or scratch_path(spark, "corpus")
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = as_scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = OutputTable(spark, f"{output}/{name}")
+        if table.notes.get("source") != str(sf_dir):
+            table.replace(stage(spark, docs, sf_dir), notes={"source": str(sf_dir)})
+        docs = table.read()
     return docs
+
+
+def main() -> None:
+    """Carry out the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; a rerun continues there")
+    options = parser.parse_args()
+    with build_session("tagloom-corpus") as spark:
+        try:
+            run(spark, options.data_dir, options.output)
+        finally:
+            clear_scratch()
+
+
+if __name__ == "__main__":
+    main()
