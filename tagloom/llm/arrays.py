@@ -64,7 +64,11 @@ def sorted_order(keys: np.ndarray) -> np.ndarray:
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)) >> (63 - bits):
         return np.argsort(keys)
-    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+    packed = np.left_shift(keys, bits, dtype=np.int64)
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= (1 << bits) - 1
+    return packed
 
 
 def lexical_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,8 @@
    the same time as any other, so two symbols and one rank decide every comparison.
 
 The text lies in blocks, and a suffix ends with its block. Every sort spans all blocks, so names and
-ranks are global. The recursion stops as soon as the order is decided to the depth asked for.
+ranks are global. The recursion stops as soon as the order is decided to the depth asked for. The
+outermost merge is not stored: suffixes are dealt to ranges of the array and merged there.
 
 A symbol is six bytes, which saves two levels of recursion. A block is read once from each of the
 six offsets, so that every byte still starts a suffix.
@@ -23,7 +24,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tagloom.llm.arrays import eight_byte_windows
+from tagloom.llm.arrays import eight_byte_windows, lexical_runs, sorted_order
 from tagloom.llm.number_codec import unpack
 from tagloom.llm.sample_sort import Sorting, sort_blocks
 from tagloom.scratch import ScratchTable
@@ -32,6 +33,9 @@ from tagloom.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SYMBOL_BYTES = 6
+MIN_DEPTH = 2 * _SYMBOL_BYTES
+# The number of bytes after which the pattern of sampled positions repeats.
+PERIOD = 3 * _SYMBOL_BYTES
 
 _Reader = Callable[[dict], np.ndarray]
 
@@ -45,52 +49,98 @@ class _Text:
     size: int
 
 
-def rank_suffixes(blocks: DataFrame, n_bytes: int, depth: int, range_size: int) -> ScratchTable:
-    """Store ``blocks`` with the ``ranks`` of the suffixes of their binary ``text``.
+def rank_sample(blocks: DataFrame, n_bytes: int, depth: int, range_size: int) -> ScratchTable:
+    """Store ``blocks`` with the ``ranks`` of the sampled suffixes of their binary ``text``.
 
     ``block`` is a unique number from 0 up. A suffix has the lower rank if its first ``depth`` bytes
-    sort lower, so suffixes that agree that far are neighbours in rank order. One task sorts about
-    ``range_size`` tuples at a time. Read the ranks with ``ranks_of``.
+    sort lower. One task sorts about ``range_size`` tuples at a time.
     """
     depth = math.ceil(depth / _SYMBOL_BYTES)
     # The length must be a multiple of 3 at every level of the recursion.
-    unit = 1
+    unit = 3
     while 3 * unit < depth:
         unit *= 3
     text = _Text(blocks.select("block", "text"), partial(_text_symbols, unit=unit), n_bytes)
-    return _rank(text, depth, range_size, blocks)
+    return _rank_sample(text, depth, range_size, blocks)
 
 
-def ranks_of(block: dict) -> np.ndarray:
-    """The rank of the suffix that starts at each byte of a ranked block."""
-    return unpack(block["ranks"]).reshape(_SYMBOL_BYTES, -1).T.ravel()[: len(block["text"])]
+class Cover:
+    """A block of ``rank_sample``, by byte. Positions with residue 1 or 2 are sampled."""
 
+    def __init__(self, block: dict):
+        sampled = unpack(block["ranks"]).reshape(2 * _SYMBOL_BYTES, -1)
+        self._ranks = np.pad(sampled, ((_SYMBOL_BYTES, 0), (0, 0))).T.ravel()
+        self._windows = eight_byte_windows(block["text"])
+        one_period = np.arange(3, dtype=np.uint8).repeat(_SYMBOL_BYTES)
+        self.residues = np.tile(one_period, sampled.shape[1])
 
-def _rank(text: _Text, depth: int, range_size: int, beside: DataFrame) -> ScratchTable:
-    """Store ``beside`` with the ranks of the text's suffixes by their first ``depth`` symbols."""
-    if depth <= 3:
-        sorting = Sorting(partial(_prefixes, text.symbols_of, depth), [[0]], _counted_from_one)
-        return sort_blocks(text.blocks, sorting, text.size, range_size, beside, "ranks")
+    def in_order(self, starts: np.ndarray, residue: int) -> np.ndarray:
+        """Suffixes of one residue, sorted."""
+        if residue:
+            return starts[sorted_order(self._ranks[starts])]
+        key = _leading_symbols(self._windows[starts]), self._ranks[starts + _SYMBOL_BYTES]
+        return starts[lexical_runs(*key)[0]]
+
+    def ranks_ahead(self, starts: np.ndarray, residue: int) -> list[np.ndarray]:
+        """The ranks at the two sampled ones among each suffix's first three symbols."""
+        steps = [step for step in range(3) if (residue + step) % 3]
+        return [self._ranks[starts + step * _SYMBOL_BYTES] for step in steps]
 
+
+def merged_order(
+    prefixes: bytes, residues: np.ndarray, nearer: np.ndarray, further: np.ndarray
+) -> np.ndarray:
+    """The sorted order of suffixes from any blocks, given their residues and ``ranks_ahead``.
+
+    ``prefixes`` holds equally many first bytes of each suffix, of which two symbols are read.
+    """
+    windows, width = eight_byte_windows(prefixes + bytes(2)), len(prefixes) // len(residues)
+    first, second = (_leading_symbols(windows[at::width]) for at in (0, _SYMBOL_BYTES))
+    own = nearer * (residues > 0)
+    keys = {1: (first, np.where(residues, further, nearer)), 2: (first, second, further)}
+    # A remaining suffix goes behind the greatest sampled one that does not exceed it.
+    place, behind = own.copy(), np.zeros_like(own)
+    for residue, key in keys.items():
+        members = np.flatnonzero(residues != 3 - residue)
+        order = members[lexical_runs(*[column[members] for column in key])[0]]
+        remaining = np.flatnonzero(residues[order] == 0)
+        below, rest = np.maximum.accumulate(own[order])[remaining], order[remaining]
+        place[rest], behind[rest] = np.maximum(place[rest], below), remaining + 1
+    return lexical_runs(place - place.min(), behind)[0]
+
+
+def _rank_sample(text: _Text, depth: int, range_size: int, beside: DataFrame) -> ScratchTable:
+    """Store ``beside`` with the sampled suffixes' ranks by their first ``depth`` symbols."""
     n_sampled, numbers = math.ceil(2 * text.size / 3), text.blocks.select("block")
     naming = Sorting(partial(_sampled_triples, text.symbols_of), [[0]], _counted_from_one)
     names = sort_blocks(text.blocks, naming, n_sampled, range_size, numbers, "names")
-
     reduced = _Text(names.rows, lambda block: unpack(block["names"]), n_sampled)
-    sampled = _rank(reduced, math.ceil(depth / 3), range_size, text.blocks)
+    sampled = _rank_all(reduced, math.ceil(depth / 3), range_size, beside)
     names.remove()
+    return sampled
+
 
+def _rank_all(text: _Text, depth: int, range_size: int, beside: DataFrame) -> ScratchTable:
+    """Store ``beside`` with all suffixes' ranks by their first ``depth`` symbols."""
+    if depth <= 3:
+        sorting = Sorting(partial(_prefixes, text.symbols_of, depth), [[0]], _counted_from_one)
+        return sort_blocks(text.blocks, sorting, text.size, range_size, beside, "ranks")
+    sampled = _rank_sample(text, depth, range_size, text.blocks)
     merging = Sorting(partial(_merge_keys, text.symbols_of), [[0, 1], [0], [3], [2]], _merged_ranks)
-    ranked = sort_blocks(sampled.rows, merging, 2 * n_sampled, range_size, beside, "ranks")
+    ranked = sort_blocks(sampled.rows, merging, 4 * text.size // 3, range_size, beside, "ranks")
     sampled.remove()
     return ranked
 
 
+def _leading_symbols(windows: np.ndarray) -> np.ndarray:
+    return (windows >> 64 - 8 * _SYMBOL_BYTES).view(np.int64) + 1
+
+
 def _text_symbols(block: dict, unit: int) -> np.ndarray:
     """The block's readings from each offset, one after the other, each ending in zero bytes."""
     n_bytes = _SYMBOL_BYTES * unit * math.ceil((len(block["text"]) / _SYMBOL_BYTES + 1) / unit)
-    symbols = eight_byte_windows(block["text"].ljust(n_bytes + 7, b"\0")) >> 64 - 8 * _SYMBOL_BYTES
-    return symbols.view(np.int64).reshape(-1, _SYMBOL_BYTES).T.ravel() + 1
+    symbols = _leading_symbols(eight_byte_windows(block["text"].ljust(n_bytes + 7, b"\0")))
+    return symbols.reshape(-1, _SYMBOL_BYTES).T.ravel()
 
 
 def _prefixes(symbols_of: _Reader, depth: int, block: dict) -> list[np.ndarray]:

@@ -1,25 +1,25 @@
 """Remove the passages that an earlier document already holds, by a distributed suffix array.
 
 Whole copies are merged first, and the other texts are narrowed to the stretches that can hold a
-repeat at all. The suffixes of those stretches are ranked by the difference-cover algorithm. Equal
-windows are then neighbours in rank order, where their bytes are compared.
+repeat at all. The suffixes of those stretches are sorted by the difference-cover algorithm. Equal
+windows are then neighbours in one range of the suffix array, where their bytes are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm import arrays
+from tagloom.llm import arrays, difference_cover
 from tagloom.llm.corpus import text_slices
-from tagloom.llm.difference_cover import rank_suffixes, ranks_of
 from tagloom.llm.number_codec import compress_runs, decompress_runs, pack_runs, unpack_runs
-from tagloom.llm.sample_sort import rows_in
+from tagloom.llm.sample_sort import choose_splitters, cut_at, rows_in
 from tagloom.llm.spans import around, merged
 from tagloom.llm.stretches import shared_stretches
 from tagloom.scratch import ScratchTable, lookup_side
@@ -31,7 +31,7 @@ WINDOW_BYTES = 50
 BLOCK_BYTES = 1_000_000
 
 # Prefixes are the bulkiest thing that is shuffled, so only a part of them is under way at a time.
-_COMPARISON_PASSES = 3
+_PASSES = 2
 _SPANS = "doc_id long, key long, start long, end long"
 
 
@@ -47,8 +47,8 @@ def remove_repeats(
     A null text is empty. Rows with the same id remove nothing from each other. A row with a null
     id is neither earlier nor later than any other, so it stays whole and removes nothing.
     """
-    if window < 8:
-        raise ValueError("a window must have at least 8 bytes")
+    if window < difference_cover.MIN_DEPTH:
+        raise ValueError(f"a window must have at least {difference_cover.MIN_DEPTH} bytes")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     key = F.shiftrightunsigned(F.xxhash64(text), 1).alias("key")
     rows = docs.select(F.col("doc_id").cast("long"), key, text.alias("text"))
@@ -63,18 +63,17 @@ def remove_repeats(
 
     copies = lookup_side(spans.select("doc_id", "key"))
     originals = eligible.join(copies, ["doc_id", "key"], "left_anti")
-    blocks = shared_stretches(originals, n_bytes, window, block_size)
+    blocks = shared_stretches(originals, n_bytes, window, block_size, difference_cover.PERIOD)
     if n_shared := blocks.rows.select(F.explode("lengths")).agg(F.sum("col")).first()[0]:
-        ranked = rank_suffixes(blocks.rows, n_shared, window, block_size)
-        spans = spans.unionByName(_repeated_spans(ranked.rows, window, block_size))
-        ranked.remove()
+        sampled = difference_cover.rank_sample(blocks.rows, n_shared, window, block_size)
+        spans = spans.unionByName(_repeated_spans(sampled.rows, n_shared, window, block_size))
+        sampled.remove()
     blocks.remove()
 
-    by_row = spans.groupBy("doc_id", "key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
+    by_row = spans.groupBy("doc_id", "key").agg(F.collect_set(F.struct("start", "end")))
+    by_row = lookup_side(by_row.toDF("doc_id", "key", "spans"))
     columns = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return rows.join(lookup_side(by_row), ["doc_id", "key"], "left").mapInArrow(_cut, columns)
+    return rows.join(by_row, ["doc_id", "key"], "left").mapInArrow(_cut, columns)
 
 
 def _later_copies(index: DataFrame) -> DataFrame:
@@ -88,116 +87,117 @@ def _later_copies(index: DataFrame) -> DataFrame:
     )
 
 
-class _Windows:
-    """A block's windows in rank order, in groups of equal bytes within one range of ranks."""
-
-    def __init__(self, block: dict, window: int, range_size: int, turn: int | None = None):
-        lengths = np.array(block["lengths"])
-        self.bounds = arrays.bounds_of(lengths)
-        starts = arrays.ranges(self.bounds[:-1], lengths - window + 1)
-        ranks = ranks_of(block)
-        if turn is not None:
-            starts = starts[ranks[starts] // range_size % _COMPARISON_PASSES == turn]
-        self.starts = starts[arrays.sorted_order(ranks[starts])]
-        self.owners = np.repeat(block["doc_ids"], lengths)[self.starts]
-
-        text, ranks = block["text"], ranks[self.starts]
-        prefixes = np.ndarray(len(text) - window + 1, f"S{window}", text, strides=(1,))[self.starts]
-        self.firsts = np.flatnonzero(arrays.run_heads(ranks // range_size, prefixes))
-        self.ranks, self.prefixes = ranks[self.firsts], prefixes[self.firsts]
-        self.earliest = np.minimum.reduceat(self.owners, self.firsts)
-
-
-def _repeated_spans(ranked: DataFrame, window: int, range_size: int) -> DataFrame:
-    """The spans of the windows whose neighbours in rank order include an earlier document."""
-    passes = [
-        ScratchTable(_compare_neighbours(ranked, window, range_size, turn))
-        for turn in range(_COMPARISON_PASSES)
-    ]
-    verdicts = reduce(DataFrame.unionByName, [table.rows for table in passes])
-    edges = verdicts.where(F.col("prefix").isNotNull())
-    earliest = edges.groupBy("prefix").agg(F.min("owner").alias("earliest"))
-    later = verdicts.where(F.col("prefix").isNull()).unionByName(
-        edges.join(earliest, "prefix").where(F.col("owner") > F.col("earliest")).drop("earliest")
-    )
+def _window_starts(block: dict, window: int) -> np.ndarray:
+    return arrays.ranges(block["offsets"], block["lengths"] - window + 1)
+
+
+def _window_bytes(block: dict, window: int) -> np.ndarray:
+    return np.ndarray(len(block["text"]) - window + 1, f"S{window}", block["text"], strides=(1,))
+
+
+class _Groups:
+    """Some of a block's windows in sorted order, of which equal ones travel as one."""
+
+    def __init__(self, starts: np.ndarray, owners: np.ndarray, prefixes: np.ndarray):
+        self._starts, self._owners = starts, owners
+        self._bounds = np.append(np.flatnonzero(arrays.run_heads(prefixes)), len(starts))
+        firsts = self._bounds[:-1]
+        self.starts, self.prefixes = starts[firsts], prefixes[firsts]
+        self.earliest = np.minimum.reduceat(owners, firsts)
+
+    def repeats(self, is_beaten: np.ndarray) -> np.ndarray:
+        """The windows that an earlier document has, given the groups that one has elsewhere."""
+        group = arrays.owners_of(self._bounds)
+        return self._starts[is_beaten[group] | (self._owners > self.earliest[group])]
+
+
+class _Block:
+    """A block's windows, in one list for each pass and each residue of the difference cover."""
+
+    def __init__(self, block: dict, window: int):
+        self.cover = difference_cover.Cover(block)
+        self._bytes, self._starts = _window_bytes(block, window), _window_starts(block, window)
+        passes = np.frombuffer(block["text"], np.uint8)[self._starts] % _PASSES
+        self._lists = 3 * passes + self.cover.residues[self._starts]
+        ends = block["offsets"] + block["lengths"]
+        self._owners = np.repeat(block["doc_ids"], np.diff(ends, prepend=0))
+
+    def groups(self, number: int) -> _Groups:
+        """One of the lists."""
+        starts = self.cover.in_order(self._starts[self._lists == number], number % 3)
+        return _Groups(starts, self._owners[starts], self._bytes[starts])
+
+
+def _repeated_spans(sampled: DataFrame, n_bytes: int, window: int, range_size: int) -> DataFrame:
+    """The spans of the windows whose neighbours in the suffix array include an earlier document."""
+
+    def draw(block: dict, pick: Callable[[int], np.ndarray]) -> np.ndarray:
+        starts = _window_starts(block, window)
+        return _window_bytes(block, window)[starts[pick(len(starts))]]
 
     def mark(own: pa.Table, replies: pa.Table) -> pa.Table:
-        block = own.to_pylist()[0]
-        found = _Windows(block, window, range_size)
-        beaten = np.zeros(len(found.firsts), bool)
-        [ranks], _ = unpack_runs(replies["later"].to_pylist())
-        beaten[np.searchsorted(found.ranks, ranks)] = True
-        group = arrays.owners_of(np.append(found.firsts, len(found.starts)))
-        repeated = np.zeros(found.bounds[-1], bool)
-        repeated[found.starts] = beaten[group] | (found.owners > found.earliest[group])
+        [block] = rows_in(own.to_batches())
+        windows, repeated = _Block(block, window), np.zeros(len(block["text"]), bool)
+        for number in replies["list"].unique().to_pylist():
+            runs = replies.filter(replies["list"].to_numpy() == number).sort_by("part")
+            [is_beaten], _ = unpack_runs(runs["beaten"].to_pylist())
+            repeated[windows.groups(number).repeats(is_beaten > 0)] = True
         first, end = arrays.true_runs(repeated).T
-        stretch = np.searchsorted(found.bounds, first, "right") - 1
-        shift = np.take(block["starts"], stretch) - found.bounds[stretch]
-        return pa.table(
-            {
-                "doc_id": np.take(block["doc_ids"], stretch),
-                "key": np.take(block["keys"], stretch),
-                "start": first + shift,
-                "end": end + shift + window - 1,
-            }
-        )
-
-    replies = later.select("block", "later").groupBy("block")
-    spans = ScratchTable(ranked.groupBy("block").cogroup(replies).applyInArrow(mark, _SPANS))
+        stretch = np.searchsorted(block["offsets"], first, "right") - 1
+        shift = (block["starts"] - block["offsets"])[stretch]
+        owners = {"doc_id": block["doc_ids"][stretch], "key": block["keys"][stretch]}
+        return pa.table({**owners, "start": first + shift, "end": end + shift + window - 1})
+
+    splitters = choose_splitters(sampled.drop("ranks"), draw, n_bytes, range_size)
+    passes = [ScratchTable(_compare(sampled, splitters, window, turn)) for turn in range(_PASSES)]
+    replies = reduce(DataFrame.unionByName, [table.rows for table in passes]).groupBy("block")
+    spans = ScratchTable(sampled.groupBy("block").cogroup(replies).applyInArrow(mark, _SPANS))
     for table in passes:
         table.remove()
     return spans.rows
 
 
-def _compare_neighbours(ranked: DataFrame, window: int, range_size: int, turn: int) -> DataFrame:
-    """Compare adjacent prefixes in this turn's ranges of the suffix array.
+def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -> DataFrame:
+    """Merge one pass's suffixes into ranges of the suffix array, and compare adjacent prefixes.
 
-    A row without ``prefix`` lists a block's ranks that are ``later`` than an equal window. The
-    first and last group of a range may go on in another range, so their members are also returned
-    one by one, with ``prefix`` and ``owner``.
+    Each run that a block sends is answered with a flag per group: whether it is ``beaten`` by an
+    earlier document.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_in(batches):
-            found = _Windows(block, window, range_size, turn)
-            parts, cuts = np.unique(found.ranks // range_size, return_index=True)
-            if len(parts):
-                bounds = np.append(cuts, len(found.ranks))
-                yield pa.record_batch(
-                    {
-                        "block": [block["block"]] * len(parts),
-                        "part": parts,
-                        "numbers": pack_runs([found.ranks, found.earliest], bounds, ascending=True),
-                        "prefixes": compress_runs(found.prefixes, bounds),
-                    }
-                )
+            windows = _Block(block, window)
+            for number in range(3 * turn, 3 * turn + 3):
+                groups = windows.groups(number)
+                parts, bounds = cut_at(groups.prefixes, splitters)
+                numbers = [groups.earliest, *windows.cover.ranks_ahead(groups.starts, number % 3)]
+                if len(parts):
+                    yield pa.record_batch(
+                        {
+                            "block": np.full_like(parts, block["block"]),
+                            "list": np.full_like(parts, number),
+                            "part": parts,
+                            "numbers": pack_runs(numbers, bounds, ascending=False),
+                            "prefixes": compress_runs(groups.prefixes, bounds),
+                        }
+                    )
 
     def compare(part: pa.Table) -> pa.Table:
-        (ranks, owners), bounds = unpack_runs(part["numbers"].to_pylist())
-        joined = b"".join(decompress_runs(part["prefixes"].to_pylist()))
-        order = arrays.sorted_order(ranks)
-        heads = arrays.run_heads(np.frombuffer(joined, f"S{window}").take(order))
-        group = np.cumsum(heads) - 1
-        earliest = np.empty_like(owners)
-        earliest[order] = np.minimum.reduceat(owners[order], np.flatnonzero(heads))[group]
-
-        later, edges = np.flatnonzero(owners > earliest), order[(group == 0) | (group == group[-1])]
-        senders, nulls = part["block"].to_numpy(), [None] * part.num_rows
-        cuts = np.append(np.searchsorted(later, bounds), len(later) + 1 + np.arange(len(edges)))
-        return pa.table(
-            {
-                "block": np.append(senders, senders[np.searchsorted(bounds, edges, "right") - 1]),
-                "later": pack_runs([ranks[np.append(later, edges)]], cuts, ascending=True),
-                "prefix": nulls + [joined[at * window : (at + 1) * window] for at in edges],
-                "owner": nulls + owners[edges].tolist(),
-            }
-        )
-
-    return (
-        ranked.mapInArrow(deal, "block long, part long, numbers binary, prefixes binary")
-        .groupBy("part")
-        .applyInArrow(compare, "block long, later binary, prefix binary, owner long")
-    )
+        (owners, *ranks), bounds = unpack_runs(part["numbers"].to_pylist())
+        residues = np.repeat(part["list"].to_numpy() % 3, np.diff(bounds))
+        prefixes = b"".join(decompress_runs(part["prefixes"].to_pylist()))
+        order = difference_cover.merged_order(prefixes, residues, *ranks)
+
+        heads = arrays.run_heads(np.frombuffer(prefixes, f"S{window}").take(order))
+        owners, is_beaten = owners[order], np.empty(len(order), bool)
+        earliest = np.minimum.reduceat(owners, np.flatnonzero(heads))
+        is_beaten[order] = owners > earliest[np.cumsum(heads) - 1]
+        flags = pa.array(pack_runs([is_beaten], bounds, ascending=False))
+        return part.select(["block", "list", "part"]).append_column("beaten", flags)
+
+    senders = "block long, list long, part long"
+    dealt = sampled.mapInArrow(deal, f"{senders}, numbers binary, prefixes binary")
+    return dealt.groupBy("part").applyInArrow(compare, f"{senders}, beaten binary")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,12 +8,13 @@ so no position has to travel either.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,9 +46,40 @@ class Sorting:
     finish: Callable[[dict, list[np.ndarray]], np.ndarray]
 
 
-def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """A task's blocks, unpacked one at a time."""
-    return (row.to_pylist()[0] for row in in_blocks(batches, 1))
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """A task's blocks one at a time, with lists as NumPy arrays."""
+    for row in in_blocks(batches, 1):
+        yield {
+            name: own.flatten().to_numpy() if pa.types.is_list(own.type) else own[0].as_py()
+            for name, own in zip(row.column_names, row.columns)
+        }
+
+
+def choose_splitters(blocks: DataFrame, draw: Callable, n_keys: int, range_size: int) -> Broadcast:
+    """Byte strings that cut the sorted keys of all blocks into ranges of about ``range_size``.
+
+    ``draw(block, pick)`` returns a sample of a block's keys, where ``pick(n)`` chooses among ``n``.
+    """
+    rate = min(_SAMPLES_PER_RANGE / max(range_size, n_keys / MAX_RANGES), 1)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in rows_in(batches):
+            keys = draw(block, partial(_pick, np.random.default_rng(block["block"]), rate))
+            yield pa.record_batch({"key": pa.array(keys.tolist(), pa.binary())})
+
+    keys = blocks.mapInArrow(sample, "key binary").toArrow()["key"].sort()
+    chosen = keys.take(np.arange(_SAMPLES_PER_RANGE, len(keys), _SAMPLES_PER_RANGE))
+    return blocks.sparkSession.sparkContext.broadcast(np.array(chosen.to_pylist(), bytes))
+
+
+def _pick(random: np.random.Generator, rate: float, count: int) -> np.ndarray:
+    return random.choice(count, random.binomial(count, rate))
+
+
+def cut_at(keys: np.ndarray, splitters: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges that some sorted keys fall in, and the bounds of each range's run."""
+    cuts = np.concatenate([[0], np.searchsorted(keys, splitters.value), [len(keys)]])
+    return np.flatnonzero(np.diff(cuts)), np.unique(cuts)
 
 
 def sort_blocks(
@@ -59,17 +91,21 @@ def sort_blocks(
     column: str,
 ) -> ScratchTable:
     """Store the rows of ``beside`` with each ``block``'s packed outcome as a new ``column``."""
-    n_ranges = min(math.ceil(n_tuples / range_size), MAX_RANGES)
-    splitters = _splitters(blocks, sorting, n_tuples, n_ranges)
+
+    def draw(block: dict, pick: Callable[[int], np.ndarray]) -> np.ndarray:
+        drawn = [(tuples, pick(len(tuples[0]))) for tuples in sorting.lists_of(block)]
+        return np.concatenate([_as_keys([own[at] for own in tuples]) for tuples, at in drawn])
+
+    splitters = choose_splitters(blocks, draw, n_tuples, range_size)
     answers = ScratchTable(_answers(blocks, sorting, splitters))
-    totals = np.zeros((n_ranges, len(sorting.counted)), np.int64)
+    totals = np.zeros((len(splitters.value) + 1, len(sorting.counted)), np.int64)
     for part, kind, total in answers.rows.select("part", "kind", "total").distinct().collect():
         totals[part, kind] = total
     before = blocks.sparkSession.sparkContext.broadcast(np.cumsum(totals, axis=0) - totals)
     inputs = blocks.columns
 
     def receive(own: pa.Table, replies: pa.Table) -> pa.Table:
-        block = own.select(inputs).to_pylist()[0]
+        [block] = rows_in(own.select(inputs).to_batches())
         counts = []
         for kind, tuples in enumerate(sorting.lists_of(block)):
             runs = replies.filter(replies["kind"].to_numpy() == kind).sort_by("part")
@@ -92,36 +128,13 @@ def sort_blocks(
     return outcome
 
 
-def _as_records(tuples: Sequence[np.ndarray]) -> np.ndarray:
-    """Tuples as the elements of a flat array, which NumPy compares field by field."""
-    return np.column_stack(list(tuples)).view([("", np.int64)] * len(tuples)).ravel()
+def _as_keys(tuples: Sequence[np.ndarray]) -> np.ndarray:
+    """Tuples as byte strings that sort alike."""
+    return np.stack(tuples, axis=1, dtype=">i8").view(f"S{8 * len(tuples)}").ravel()
 
 
-def _splitters(
-    blocks: DataFrame, sorting: Sorting, n_tuples: int, n_ranges: int
-) -> np.ndarray | None:
-    """Tuples that cut the sorted whole into nearly equal ranges."""
-    rate = min(_SAMPLES_PER_RANGE * n_ranges / n_tuples, 1)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in rows_in(batches):
-            random = np.random.default_rng(block["block"])
-            for tuples in sorting.lists_of(block):
-                drawn = random.choice(len(tuples[0]), random.binomial(len(tuples[0]), rate))
-                values = np.column_stack([column[drawn] for column in tuples]).tolist()
-                yield pa.record_batch({"tuple": pa.array(values, pa.list_(pa.int64()))})
-
-    if n_ranges == 1:
-        return None
-    drawn = blocks.mapInArrow(draw, "tuple array<long>").toArrow()["tuple"].combine_chunks()
-    sample = drawn.flatten().to_numpy().reshape(len(drawn), -1).T
-    order, _ = arrays.lexical_runs(*sample)
-    return _as_records(sample[:, order[np.arange(1, n_ranges) * len(order) // n_ranges]])
-
-
-def _answers(blocks: DataFrame, sorting: Sorting, splitters: np.ndarray | None) -> DataFrame:
+def _answers(blocks: DataFrame, sorting: Sorting, splitters: Broadcast) -> DataFrame:
     """For each run that a block sent to a range, the counts of smaller tuples in that range."""
-    shared = blocks.sparkSession.sparkContext.broadcast(splitters)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_in(batches):
@@ -130,16 +143,13 @@ def _answers(blocks: DataFrame, sorting: Sorting, splitters: np.ndarray | None)
                 firsts = order[heads]
                 distinct = [column[firsts] for column in tuples]
                 weights = np.diff(np.flatnonzero(heads), append=len(heads))
-                cuts = np.array([0, len(firsts)])
-                if shared.value is not None:
-                    cuts = np.insert(cuts, 1, np.searchsorted(_as_records(distinct), shared.value))
-                parts = np.flatnonzero(np.diff(cuts))
+                parts, bounds = cut_at(_as_keys(distinct), splitters)
                 yield pa.record_batch(
                     {
                         "block": np.full_like(parts, block["block"]),
                         "kind": np.full_like(parts, kind),
                         "part": parts,
-                        "run": pack_runs([*distinct, weights], np.unique(cuts), ascending=True),
+                        "run": pack_runs([*distinct, weights], bounds, ascending=True),
                     }
                 )
 
@@ -167,12 +177,13 @@ def _count_smaller(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Within one range: each tuple's count, and the total weight of each list."""
     order, heads = arrays.lexical_runs(*tuples)
-    weights, kinds, ranks = weights[order], kinds[order], np.cumsum(heads) - 1
-    members = [np.flatnonzero(kinds == kind) for kind in range(len(counted))]
-    below = [
-        arrays.bounds_of(np.bincount(ranks[own], weights[own], ranks[-1] + 1)) for own in members
-    ]
-    counts = np.empty(len(order), np.int64)
-    for own, others in zip(members, counted):
-        counts[order[own]] = sum(below[other][ranks[own]] for other in others)
+    weights, kinds = weights[order], kinds[order]
+    run_start = np.maximum.accumulate(np.arange(len(order)) * heads)
+    below = [arrays.bounds_of(weights * (kinds == kind)) for kind in range(len(counted))]
+    counts = np.empty_like(order)
+    counts[order] = sum(
+        below[other][run_start] * (kinds == kind)
+        for kind, others in enumerate(counted)
+        for other in others
+    )
     return counts, np.array([own[-1] for own in below])

@@ -25,10 +25,8 @@ from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_STRETCH_COLUMNS = "text binary, doc_id long, key long, start long, anchor long"
-_BLOCK_COLUMNS = (
-    "text binary, doc_ids array<long>, keys array<long>, starts array<long>, lengths array<long>"
-)
+_STRETCH = ("text", "doc_id", "key", "start", "anchor", "anchor_at")
+_LAYOUT = ("doc_ids", "keys", "starts", "offsets", "lengths")
 
 # Anchors get this many bits more than their number needs, so one in a thousand collides.
 _SPARE_BITS = 10
@@ -37,31 +35,45 @@ _BYTES_PER_ANCHOR = 10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchors_of(text: bytes, window: int, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors along a text, and the bounds of the run of windows that each one stands for."""
-    n_words = max(window * 2 // 3 // 8, 1)
-    words = arrays.eight_byte_windows(text).astype(np.uint64)
-    hashes = np.zeros(len(words) - 8 * (n_words - 1), np.uint64)
-    for start in range(0, 8 * n_words, 8):
-        hashes += words[start : start + len(hashes)]
-        hashes *= _ODD
-        hashes ^= hashes >> 32
-    reach, wanted = 1, window - 8 * n_words + 1
-    while step := min(reach, wanted - reach):
-        hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
-    firsts = np.flatnonzero(arrays.run_heads(hashes))
-    return hashes[firsts].view(np.int64) & (1 << n_bits) - 1, np.append(firsts, len(hashes))
-
-
-def shared_stretches(texts: DataFrame, n_bytes: int, window: int, block_size: int) -> ScratchTable:
+class _Anchored:
+    """A text's ``anchors`` in order, and the ``bounds`` of the windows that each stands for."""
+
+    def __init__(self, text: bytes, window: int, n_bits: int):
+        words = arrays.eight_byte_windows(text) * _ODD
+        words ^= words >> 32
+        n_words, hashes = max(window * 2 // 3 // 8, 1), words
+        for start in range(8, 8 * n_words, 8):
+            hashes = hashes[:-8] * _ODD
+            hashes += words[start:]
+        self._hashes, self._choices, reach = hashes, window - 8 * n_words + 1, 1
+        while step := min(reach, self._choices - reach):
+            hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
+        changes = np.ones(len(hashes) + 1, bool)
+        np.not_equal(hashes[1:], hashes[:-1], out=changes[1:-1])
+        self.bounds = changes.nonzero()[0]
+        self.anchors = hashes[self.bounds[:-1]].view(np.int64) & (1 << n_bits) - 1
+
+    def stretches(self, shared: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Each run of windows with ``shared`` anchors, its smallest anchor and its place."""
+        is_shared = shared.take(shared.searchsorted(self.anchors), mode="clip") == self.anchors
+        for first, end in arrays.true_runs(is_shared).tolist():
+            smallest = first + int(self.anchors[first:end].argmin())
+            place = self.bounds.item(smallest)
+            place += int(self._hashes[place : place + self._choices].argmin())
+            yield self.bounds.item(first), self.bounds.item(end), self.anchors.item(smallest), place
+
+
+def shared_stretches(
+    texts: DataFrame, n_bytes: int, window: int, block_size: int, alignment: int
+) -> ScratchTable:
     """Store the stretches that hold every window with a shared anchor, joined into blocks.
 
     ``texts`` has ``doc_id``, a ``text`` of at least ``window`` bytes, and a non-negative hash of it
-    as ``key``. A block has a unique number ``block``, about ``block_size`` bytes of ``text``, and
-    for each stretch its document, that one's key, its start there and its length.
+    as ``key``. A block has a unique number ``block`` and about ``block_size`` bytes of ``text``. It
+    lists its stretches' ``doc_ids``, ``keys``, ``starts`` there, ``offsets`` here, and ``lengths``.
 
-    Stretches are gathered by their smallest anchor. Copies of a passage thus tend to share a block,
-    where their equal suffixes are merged before every later shuffle.
+    Stretches are gathered by their smallest anchor, which is placed at a multiple of ``alignment``.
+    Copies of a passage thus tend to share a block, and their equal suffixes are shuffled only once.
     """
     n_anchors = n_bytes // _BYTES_PER_ANCHOR + 1
     n_bits = n_anchors.bit_length() + _SPARE_BITS
@@ -69,34 +81,32 @@ def shared_stretches(texts: DataFrame, n_bytes: int, window: int, block_size: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches):
             owners, found = zip(rows["doc_id"].to_pylist(), rows["key"].to_pylist()), []
-            for (doc_id, key), text, listed in zip(owners, bodies, rows["anchors"]):
-                anchors, bounds = anchors_of(text, window, n_bits)
-                shared = np.sort(listed.values.to_numpy())
-                is_shared = shared.take(shared.searchsorted(anchors), mode="clip") == anchors
-                for first, end in arrays.true_runs(is_shared).tolist():
-                    smallest = int(anchors[first:end].min())
-                    for start in range(bounds[first], bounds[end], block_size):
-                        stop = min(start + block_size, bounds[end]) + window - 1
-                        found.append((text[start:stop], doc_id, key, start, smallest))
+            for owner, text, shared in zip(owners, bodies, rows["anchors"].to_pylist()):
+                runs = _Anchored(text, window, n_bits).stretches(np.frombuffer(shared, np.int64))
+                for first, end, anchor, place in runs:
+                    for start in range(first, end, block_size):
+                        stretch = text[start : min(start + block_size, end) + window - 1]
+                        found.append((stretch, *owner, start, anchor, place - start))
             if found:
-                names = ["text", "doc_id", "key", "start", "anchor"]
-                yield pa.record_batch(list(map(list, zip(*found))), names)
+                yield pa.record_batch(list(map(list, zip(*found))), _STRETCH)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches, block_size):
-            layout = {f"{name}s": [rows[name].to_numpy()] for name in ("doc_id", "key", "start")}
-            lengths = [len(body) for body in bodies]
-            yield pa.record_batch({"text": [b"".join(bodies)], **layout, "lengths": [lengths]})
+            doc_ids, keys, starts, _, places = (column.to_numpy() for column in rows.columns[1:])
+            lengths = np.array([len(body) for body in bodies])
+            gaps = (np.append(0, places[:-1] - lengths[:-1]) - places) % alignment
+            text = b"".join(map(bytes.rjust, bodies, (gaps + lengths).tolist()))
+            layout = doc_ids, keys, starts, np.cumsum(gaps + lengths) - lengths, lengths
+            yield pa.record_batch([[value] for value in (text, *layout)], ["text", *_LAYOUT])
 
     shared = ScratchTable(_shared_anchors(texts, window, n_bits, math.ceil(n_anchors / block_size)))
-    by_text = shared.rows.groupBy("key").agg(F.flatten(F.collect_set("anchors")).alias("anchors"))
     stored = ScratchTable(
-        texts.join(by_text.hint("shuffle_hash"), "key")
-        .mapInArrow(cut, _STRETCH_COLUMNS)
+        texts.join(shared.rows, "key")
+        .mapInArrow(cut, ", ".join(["text binary", *(f"{name} long" for name in _STRETCH[1:])]))
         # Unlike repartition, rebalance splits the stretches of a passage that is everywhere.
         .hint("rebalance", "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(join, _BLOCK_COLUMNS)
+        .mapInArrow(join, ", ".join(["text binary", *(f"{name} array<long>" for name in _LAYOUT)]))
         .withColumn("block", F.monotonically_increasing_id())
     )
     shared.remove()
@@ -104,34 +114,41 @@ def shared_stretches(texts: DataFrame, n_bytes: int, window: int, block_size: in
 
 
 def _shared_anchors(texts: DataFrame, window: int, n_bits: int, n_parts: int) -> DataFrame:
-    """Lists of the ``anchors`` that the text with a ``key`` shares with another text."""
+    """The sorted ``anchors`` that the text with a ``key`` shares with another, as their bytes."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches, _SLICE_BYTES):
-            found = [anchors_of(text, window, n_bits)[0] for text in bodies]
+            found = [_Anchored(text, window, n_bits).anchors for text in bodies]
             keys = np.repeat(rows["key"].to_numpy(), [len(own) for own in found])
             anchors = np.concatenate(found)
             # One holder of each anchor goes to the anchor's part. Holders that have met here
             # already stay together, in any part, so that a frequent anchor crowds none.
-            firsts, met = _holders(keys, anchors)
-            sent = np.append(np.sort(firsts), np.sort(met))
-            part_of = anchors[sent] % n_parts
-            part_of[len(firsts) :] = keys[0] % n_parts
-            sent = sent[arrays.sorted_order(part_of)]
-            parts, sizes = np.unique(part_of, return_counts=True)
-            runs = pack_runs([keys[sent], anchors[sent]], arrays.bounds_of(sizes), ascending=True)
-            yield pa.record_batch({"part": parts, "run": runs})
+            firsts, met = map(np.sort, _holders(keys, anchors))
+            yield _as_runs(keys[firsts], anchors[firsts], anchors[firsts] % n_parts)
+            yield _as_runs(keys[met], anchors[met], np.full(len(met), keys[0] % n_parts))
 
     def meet(part: pa.Table) -> pa.Table:
         (keys, anchors), _ = unpack_runs(part["run"].to_pylist())
-        _, met = _holders(keys, anchors)
-        met = met[np.argsort(keys[met], kind="stable")]
-        cuts = np.flatnonzero(arrays.run_heads(keys[met]))
-        lists = pa.ListArray.from_arrays(np.append(cuts, len(met)), anchors[met])
-        return pa.table({"key": keys[met[cuts]], "anchors": lists})
+        met = np.sort(_holders(keys, anchors)[1])
+        return pa.table(_as_runs(keys[met], anchors[met], keys[met] % n_parts))
+
+    def gather(part: pa.Table) -> pa.Table:
+        (keys, anchors), _ = unpack_runs(part["run"].to_pylist())
+        order, distinct = arrays.lexical_runs(keys, anchors)
+        keys, cuts = np.unique(keys[order[distinct]], return_index=True)
+        lists = np.split(anchors[order[distinct]], cuts[1:])
+        return pa.table({"key": keys, "anchors": [own.tobytes() for own in lists]})
 
     dealt = texts.select("key", "text").mapInArrow(deal, "part long, run binary")
-    return dealt.groupBy("part").applyInArrow(meet, "key long, anchors array<long>")
+    met = dealt.groupBy("part").applyInArrow(meet, "part long, run binary")
+    return met.groupBy("part").applyInArrow(gather, "key long, anchors binary")
+
+
+def _as_runs(keys: np.ndarray, anchors: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    order = arrays.sorted_order(parts)
+    cuts = np.flatnonzero(arrays.run_heads(parts[order]))
+    runs = pack_runs([keys[order], anchors[order]], np.append(cuts, len(order)), ascending=True)
+    return pa.record_batch({"part": parts[order[cuts]], "run": pa.array(runs, pa.binary())})
 
 
 def _holders(keys: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,10 @@
 from itertools import groupby
 from random import Random
 
+import numpy as np
 import pytest
 
-from tagloom.llm.difference_cover import rank_suffixes, ranks_of
+from tagloom.llm.difference_cover import MIN_DEPTH, Cover, merged_order, rank_sample
 from tagloom.llm.repeats import remove_repeats
 from tests.llm.corpora import awkward_rows, corpus, numbered, prose
 from tests.support import assert_rows, frame
@@ -26,27 +27,28 @@ def removals_by_hand(rows, window):
 
 
 @pytest.mark.parametrize("depth", [12, 200])
-def test_ranks_sort_the_suffixes_of_all_blocks(spark, depth):
+def test_the_suffixes_of_all_blocks_are_sorted(spark, depth):
     random = Random(depth)
-    texts = [bytes(random.choices(b"ab", k=length)) for length in (1, 2, 3, 80, 81, 82, 100)]
-    texts += [texts[-1], b"a" * 90, b"mississippi" * 9, "ÿ\x01é".encode()]
+    texts = [bytes(random.choices(b"ab", k=length)) for length in (12, 13, 161, 162, 163, 300)]
+    texts += [texts[-1], b"b" + texts[-1], b"a" * 290, b"mississippi" * 29, "ÿ\x01é".encode() * 9]
     blocks = frame(spark, enumerate(texts), "block long, text binary")
-    ranked = rank_suffixes(blocks, sum(map(len, texts)), depth, range_size=100).rows.collect()
-    suffixes = sorted(
-        (rank, bytes(row.text[at : at + depth]))
-        for row in ranked
-        for at, rank in enumerate(ranks_of(row))
-    )
-    assert len(suffixes) == sum(map(len, texts))
-    assert [prefix for _, prefix in suffixes] == sorted(prefix for _, prefix in suffixes)
-    assert len(set(suffixes)) == len(dict(suffixes))
+    suffixes, numbers = [], []
+    for row in rank_sample(blocks, sum(map(len, texts)), depth, range_size=100).rows.collect():
+        cover = Cover(row.asDict())
+        for residue in range(3):
+            starts = np.flatnonzero(cover.residues[: len(row.text) - MIN_DEPTH + 1] == residue)
+            suffixes += [row.text[start : start + depth] for start in starts]
+            numbers.append([np.full_like(starts, residue), *cover.ranks_ahead(starts, residue)])
+    order = merged_order(b"".join(own[:MIN_DEPTH] for own in suffixes), *np.hstack(numbers))
+    assert len(suffixes) == sum(len(text) - MIN_DEPTH + 1 for text in texts)
+    assert [suffixes[at] for at in order] == sorted(suffixes)
 
 
 def test_removals_equal_brute_force(spark):
     random = Random(0)
     passage, edge = prose(random, 400, "de"), "".join(random.choices("klmnopq", k=50))
     texts = [
-        *(f"{prose(random, 30)}{passage[start : start + 300]}{n}" for n, start in enumerate([0, 9] * 30)),
+        *(f"{prose(random, 30)}{passage[n % 2 * 9 :][:300]}{n}" for n in range(60)),
         *(passage.replace(word, "changed") for word in passage.split()[:4]),
         *[passage] * 5,
         *(f"<{edge}>", f"[{edge[:49]}]", f"({edge})", edge, edge, edge[:49], edge[:49], edge * 2),
