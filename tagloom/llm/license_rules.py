@@ -278,7 +278,13 @@ wtfpl : wtfpl : wtfpl
 """
 
 # Each tier with the confidence that one of its matches gives. An earlier tier has priority.
-TIERS = ((DISCLAIMERS, 0.0), (LICENSE_TEXTS, 0.98), (IDENTIFIERS, 0.95), (NAMES, 0.85), (HINTS, 0.6))
+TIERS = (
+    (DISCLAIMERS, 0.0),
+    (LICENSE_TEXTS, 0.98),
+    (IDENTIFIERS, 0.95),
+    (NAMES, 0.85),
+    (HINTS, 0.6),
+)
 
 MACROS = {"GAP": r"(?:[^ ]+ ){0,8}?", "V": r"(?:version |ver |v ?)?"}
 

@@ -51,7 +51,7 @@ def pivot_table(fingerprints: DataFrame) -> DataFrame:
 
 
 def near_pairs(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """The pairs ``one`` < ``other`` of distinct fingerprints that differ in ``radius`` bits or less.
+    """The pairs ``one`` < ``other`` of distinct fingerprints within ``radius`` bits.
 
     A pair is listed once for each cell that it shares.
     """

@@ -177,3 +177,17 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
+
+
+REPORTS = (
+    document_languages,
+    quality_verdicts,
+    simhash_groups,
+    packed_pieces,
+    document_likelihoods,
+    personal_data,
+    repeated_passages,
+    document_tokens,
+    license_labels,
+    benchmark_overlap,
+)

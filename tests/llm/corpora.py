@@ -36,7 +36,8 @@ CLASHING = (
 
 
 def prose(random, n_words, lang="en"):
-    words = ("".join(random.choices(SYLLABLES[lang], k=random.randint(1, 4))) for _ in range(n_words))
+    lengths = (random.randint(1, 4) for _ in range(n_words))
+    words = ("".join(random.choices(SYLLABLES[lang], k=length)) for length in lengths)
     return "".join(word + random.choice([" "] * 14 + [", ", ". ", ".\n"]) for word in words).strip()
 
 

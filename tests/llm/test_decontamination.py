@@ -46,8 +46,9 @@ def test_hits_equal_brute_force(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", block_bytes)
     random = Random(0)
     one, other, unnamed = (prose(random, 30).split() for _ in range(3))
-    items = [(9, " ".join(one)), (10, " ".join(one[5:20])), (11, " ".join(other)), (12, "two-WORDS")]
-    items += [(13, None), (14, "..."), (15, "ab " * 12), (None, " ".join(unnamed)), items[0]]
+    items = [(9, " ".join(one)), (10, " ".join(one[5:20])), (11, " ".join(other))]
+    items += [(12, "two-WORDS"), (13, None), (14, "..."), (15, "ab " * 12)]
+    items += [(None, " ".join(unnamed)), items[0]]
     passages = [one, one[:9], one[:10], one[20:], one[:6], one[6:12], other[3:14] + one, unnamed]
     texts = [f"{prose(random, 20)} {' -- '.join(own).upper()} zz" for own in passages]
     rows = numbered([*texts, *map(" ".join, passages), "two", "words"]) + awkward_rows()
@@ -77,5 +78,6 @@ def test_every_test_suffix_gets_its_longest_match_and_a_true_place(spark):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    found = decontamination.find_contamination(corpus(spark, numbered(["a b"])), frame(spark, [], ITEMS))
+    docs = corpus(spark, numbered(["a b"]))
+    found = decontamination.find_contamination(docs, frame(spark, [], ITEMS))
     assert_rows(found, [(0, 2, [], [], 0)])

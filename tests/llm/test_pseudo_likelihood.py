@@ -44,7 +44,8 @@ def test_held_out_text_beats_shuffled_text_which_beats_noise(spark, model):
     words = counting(random, 200)
     noise = [f"{random.getrandbits(40):x}" for _ in words]
     texts = map(" ".join, [words, random.sample(words, len(words)), noise])
-    fluent, shuffled, noisy = sorted(score_documents(corpus(spark, numbered(texts)), model).collect())
+    scored = score_documents(corpus(spark, numbered(texts)), model)
+    fluent, shuffled, noisy = sorted(scored.collect())
     assert fluent.perplexity < 3 and 30 < shuffled.perplexity < noisy.perplexity
     assert (fluent.n_unknown, noisy.n_unknown) == (0, 200)
 

@@ -12,6 +12,8 @@ from tagloom.llm.token_counts import count_tokens, measure
 from tests.llm.corpora import awkward_rows, corpus, prose
 from tests.support import assert_rows
 
+TEXTS = st.text() | st.text(" ▁-=.\r\ntheina", max_size=80)
+
 
 @cache
 def library():
@@ -31,7 +33,7 @@ def assert_counts(texts, chunk_chars):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.text(" ▁-=.\r\ntheina", max_size=80), min_size=1), st.integers(1, 20))
+@given(st.lists(TEXTS, min_size=1), st.integers(1, 20))
 def test_counts_are_the_librarys_wherever_chunks_end(texts, chunk_chars):
     assert_counts(texts, chunk_chars)
 
