@@ -17,7 +17,8 @@ MAX_CACHE_BYTES = 48 * 1024 * 1024
 
 _WORDS_PER_CALL = 256
 _IDS = pa.large_list(pa.uint32())
-_PROBE = " It's  12 o'clock,\n\tof the day .\r\nNew York "
+_MARK = b"~ "
+_PROBE = b" It's  12 o'clock,\n\tof the day .\r\nNew York "
 
 
 class WordEncoder:
@@ -31,22 +32,24 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_by_word = [token for word in _PROBE.split() for token in self._encode_whole(word)]
-        self._drops_white_space = word_by_word == self._encode_whole(_PROBE)
+        word_by_word = np.concatenate([self._encode_whole(word) for word in _PROBE.split()])
+        self._drops_white_space = np.array_equal(word_by_word, self._encode_whole(_PROBE))
+        self._mark_ids = self._encode_whole(_MARK)
         self._cache = pa.schema({"word": pa.large_binary(), "ids": _IDS}).empty_table()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
         if not self._drops_white_space:
-            decoded = (text.decode(errors="replace") for text in texts)
-            return [np.array(self._encode_whole(text), np.uint32) for text in decoded]
+            return list(map(self._encode_whole, texts))
         words = Words.of(texts, BY_SPACE)
         numbers, distinct = words.numbered()
         ids = self._ids_of(distinct).take(numbers)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds[1:-1]])
 
-    def _encode_whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_whole(self, text: bytes) -> np.ndarray:
+        decoded = text.decode(errors="replace")
+        [encoded] = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._cache["word"], distinct)
@@ -60,12 +63,17 @@ class WordEncoder:
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def _encode_words(self, spellings: pa.Array) -> pa.Table:
-        ids, counts = [], []
+        """Encode many words in one call, with a mark after each that shows where its ids end."""
+        ids, counts = [np.empty(0, np.uint32)], []
         for first in range(0, len(spellings), _WORDS_PER_CALL):
-            part = spellings[first : first + _WORDS_PER_CALL].to_pylist()
-            words = [word[:-1].decode(errors="replace") for word in part]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            counts += np.bincount(np.array(encoded.word_ids, int), minlength=len(words)).tolist()
-        lists = pa.LargeListArray.from_arrays(bounds_of(counts), pa.array(ids, pa.uint32()))
+            words = spellings[first : first + _WORDS_PER_CALL].to_pylist()
+            marked = self._encode_whole(_MARK.join([*words, b""]))
+            is_mark = marked == self._mark_ids[0]
+            if is_mark.sum() == len(words) and len(self._mark_ids) == 1:
+                ids.append(marked[~is_mark])
+                counts += (np.diff(np.flatnonzero(is_mark), prepend=-1) - 1).tolist()
+            else:
+                ids += map(self._encode_whole, words)
+                counts += map(len, ids[-len(words) :])
+        lists = pa.LargeListArray.from_arrays(bounds_of(counts), np.concatenate(ids))
         return pa.table({"word": spellings, "ids": lists})

@@ -16,15 +16,15 @@ from tests.support import frame
 
 
 def library_ids(name, texts):
-    encoded = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
-    return [own.ids for own in encoded]
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    return [own.ids for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_librarys_ids_while_its_cache_turns_over(name, monkeypatch):
     monkeypatch.setattr(word_encoder, "MAX_CACHE_BYTES", 20_000)
     encoder, random = word_encoder.WordEncoder(tokenizer_path(name)), Random(0)
-    batches = [[""], [text or "" for text in AWKWARD_TEXTS]] * 2
+    batches = [[""], ["a~ ~ b~c ~~"], [text or "" for text in AWKWARD_TEXTS]] * 2
     for texts in batches + [[prose(random, 300, "de"), ""] for _ in range(6)]:
         found = encoder.encode([text.encode() for text in texts])
         assert [own.tolist() for own in found] == library_ids(name, texts)
@@ -52,7 +52,8 @@ def test_documents_come_back_from_their_sequences(spark):
     path = tokenizer_path(PACKING_TOKENIZER)
     pieces = packing.cut_documents(corpus(spark, rows), path, 2, capacity)
     packed = packing.pack_pieces(pieces, capacity, pieces_per_shard=300)
-    sequences = {r.sequence_id: r for r in packing.assemble_sequences(packed, -1, capacity).collect()}
+    assembled = packing.assemble_sequences(packed, -1, capacity)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
 
     found = Counter()
     ordered = packed.orderBy("sequence_id", "offset").collect()
