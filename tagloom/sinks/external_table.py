@@ -56,11 +56,19 @@ def point_external_table(
 
 def _point_partitions(spark: SparkSession, table: str, column: str, folders: dict) -> None:
     listed = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    partition = f"PARTITION ({column} = ?)"
-    if new := folders.keys() - listed:
-        arguments = [argument for value in new for argument in (value, folders[value])]
-        spark.sql(f"ALTER TABLE {table} ADD" + f" {partition} LOCATION ?" * len(new), arguments)
-    for value in listed & folders.keys():
-        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION ?", [value, folders[value]])
-    if gone := list(listed - folders.keys()):
-        spark.sql(f"ALTER TABLE {table} DROP {', '.join([partition] * len(gone))}", gone)
+    arguments, additions, changes = {}, [], []
+    for number, value in enumerate(sorted(listed | folders.keys())):
+        # Spark binds unnamed parameters out of order when a statement adds several partitions.
+        arguments |= {f"value{number}": value, f"folder{number}": folders.get(value)}
+        partition, location = f"PARTITION ({column} = :value{number})", f"LOCATION :folder{number}"
+        if value not in listed:
+            additions.append(f"{partition} {location}")
+        elif value in folders:
+            changes.append(f"{partition} SET {location}")
+        else:
+            changes.append(f"DROP {partition}")
+    if additions:
+        changes.insert(0, f"ADD {' '.join(additions)}")
+    for change in changes:
+        used = {name: arguments[name] for name in re.findall(r":(\w+)", change)}
+        spark.sql(f"ALTER TABLE {table} {change}", used)

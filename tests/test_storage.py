@@ -146,10 +146,10 @@ def test_a_registered_output_follows_later_writes(spark, output, day_column):
     stored = OutputTable(spark, f"{output}/it's here", day_column, "json")
     stored.replace(frame(spark, [], COLUMNS))
     catalog.register_output(spark, f"{output}/it's here", "reports.counts")
-    for rows in ([(MONDAY, 1), (TUESDAY, 2)], [(TUESDAY, 3)], []):
+    for rows in ([(f"2020-06-{day:02d}", day) for day in range(1, 13)], [(TUESDAY, 3)], []):
         OutputTable.open(spark, f"{output}/it's here").replace(frame(spark, rows, COLUMNS))
         assert_rows(spark.sql("SELECT dt, n FROM reports.counts"), rows)
-    assert sum(file.read_text().count("\n") for file in Path(output).rglob("part-*")) == 3
+    assert sum(file.read_text().count("\n") for file in Path(output).rglob("part-*")) == 13
 
 
 def test_browsing_lists_tables_and_columns_but_no_views(spark, table):
