@@ -202,6 +202,11 @@ def _redacted(text: str, spans: list[dict]) -> str:
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of every row, with ``text`` redacted. Other texts stay as they are."""
-    found = find_personal_data(docs, tagger, keep)
-    return found.withColumn("text", F.coalesce("redacted", "text")).select(*keep)
+    """The ``keep`` columns of every row, with ``text`` redacted and any ``n_chars`` to match.
+
+    A row without personal data stays exactly as it is.
+    """
+    changed = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
+    return find_personal_data(docs, tagger, keep).select(
+        *[F.coalesce(changed[name], name).alias(name) if name in changed else name for name in keep]
+    )

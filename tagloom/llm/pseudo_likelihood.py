@@ -25,6 +25,7 @@ from tagloom.llm.arrays import owners_of, sums_within
 from tagloom.llm.corpus import Shared, annotate, text_slices
 from tagloom.llm.window_network import Prediction, initial_weights
 from tagloom.llm.words import BY_SPACE_LOWERED, Words
+from tagloom.scratch import as_scratch_table
 from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -106,14 +107,16 @@ def _unigram_model(texts: DataFrame, training: Training) -> MaskedModel:
             # The empty word carries the total, and so comes first among the most frequent.
             yield pa.record_batch({"word": [b""], "n": [len(ids)]})
 
-    frequent = (
+    frequent = as_scratch_table(
         texts.mapInArrow(count_words, "word binary, n long")
         .where(F.length("word") <= MAX_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "word")
-        .take(training.n_classes**2)
+        .limit(training.n_classes**2)
     )
+    # Taken directly, the leaders of every partition would be collected, and not just the winners.
+    frequent = sorted(frequent.collect(), key=lambda row: (-row.n, row.word))
     counts = np.zeros(training.n_classes**2)
     counts[: len(frequent)] = [row.n for row in frequent]
     counts[UNKNOWN] -= counts[UNKNOWN + 1 :].sum()
