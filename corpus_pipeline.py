@@ -13,7 +13,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom.llm import decontamination, language, pii, queries, simhash
 from tagloom.llm.corpus import DOCUMENTS
@@ -47,8 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and set ``n_chars`` to match. Every row stays."""
-    redacted = pii.redact_personal_data(docs, pii.train_tagger(weakly_labelled(docs)), COLUMNS)
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return pii.redact_personal_data(docs, pii.train_tagger(weakly_labelled(docs)), COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
