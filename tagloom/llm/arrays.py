@@ -74,20 +74,26 @@ def sorted_order(keys: np.ndarray) -> np.ndarray:
 def lexical_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of rows by several non-negative columns, and the heads of its runs of equal rows.
 
-    This is a radix sort whose digits are as wide as ``sorted_order`` can sort by value.
+    This is a radix sort. Each digit shares a word with its row's place, and is sorted by value.
     """
-    room = 63 - len(columns[0]).bit_length()
-    digits, used = [0], 0
-    for column in reversed(columns):
-        width = int(column.max(initial=0)).bit_length()
-        while width > (taken := room - used):
-            digits[-1:] = digits[-1] | (column & (1 << taken) - 1) << used, 0
-            column, width, used = column >> taken, width - taken, 0
-        digits[-1], used = digits[-1] | column << used, used + width
-    order = sorted_order(digits[0])
-    for digit in digits[1:]:
-        order = order[sorted_order(digit[order])]
-    return order, run_heads(*[digit[order] for digit in digits])
+    size = len(columns[0])
+    bits, room = size.bit_length(), 64 - size.bit_length()
+    digits, used = [np.zeros(size, np.uint64)], 0
+    for column in (np.asarray(own, np.int64).view(np.uint64) for own in reversed(columns)):
+        digits[-1] |= column << bits + used
+        taken, used = room - used, used + int(column.max(initial=0)).bit_length()
+        while used > room:
+            digits.append(column >> taken << bits)
+            taken, used = taken + room, used - room
+
+    places, order = np.arange(size, dtype=np.uint64), None
+    for digit in digits:
+        packed = digit.copy() if order is None else digit.take(order)
+        packed |= places
+        packed.sort()
+        step = (packed & (1 << bits) - 1).view(np.int64)
+        order = step if order is None else order.take(step)
+    return order, run_heads(packed >> bits, *[digit.take(order) for digit in digits[:-1]])
 
 
 def dense_ranks(keys: np.ndarray) -> np.ndarray:

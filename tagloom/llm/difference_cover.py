@@ -24,7 +24,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tagloom.llm.arrays import eight_byte_windows, lexical_runs, sorted_order
+from tagloom.llm.arrays import eight_byte_windows, lexical_runs, ranges, sorted_order
 from tagloom.llm.number_codec import unpack
 from tagloom.llm.sample_sort import Sorting, sort_blocks
 from tagloom.scratch import ScratchTable
@@ -53,15 +53,29 @@ def rank_sample(blocks: DataFrame, n_bytes: int, depth: int, range_size: int) ->
     """Store ``blocks`` with the ``ranks`` of the sampled suffixes of their binary ``text``.
 
     ``block`` is a unique number from 0 up. A suffix has the lower rank if its first ``depth`` bytes
-    sort lower. One task sorts about ``range_size`` tuples at a time.
+    sort lower. ``offsets`` and ``lengths`` mark the text's strings; the ranks serve to merge the
+    suffixes that have ``depth`` bytes left in theirs. One task sorts ``range_size`` tuples at once.
     """
-    depth = math.ceil(depth / _SYMBOL_BYTES)
+    n_symbols = math.ceil(depth / _SYMBOL_BYTES)
     # The length must be a multiple of 3 at every level of the recursion.
     unit = 3
-    while 3 * unit < depth:
+    while 3 * unit < n_symbols:
         unit *= 3
-    text = _Text(blocks.select("block", "text"), partial(_text_symbols, unit=unit), n_bytes)
-    return _rank_sample(text, depth, range_size, blocks)
+
+    def padded_size(block: dict) -> int:
+        return _SYMBOL_BYTES * unit * math.ceil((block["size"] / _SYMBOL_BYTES + 1) / unit)
+
+    def symbols_of(block: dict) -> np.ndarray:
+        windows = eight_byte_windows(block["text"].ljust(padded_size(block) + 7, b"\0"))
+        return _leading_symbols(_by_offset(windows))
+
+    def wanted_of(block: dict) -> np.ndarray:
+        wanted = np.zeros(padded_size(block), bool)
+        wanted[ranges(block["offsets"], block["lengths"] - depth + MIN_DEPTH + 1)] = True
+        return _sampled(_by_offset(wanted))
+
+    own = blocks.selectExpr("block", "text", "offsets", "lengths", "length(text) AS size")
+    return _rank_sample(_Text(own, symbols_of, n_bytes), n_symbols, range_size, blocks, wanted_of)
 
 
 class Cover:
@@ -109,23 +123,38 @@ def merged_order(
     return lexical_runs(place - place.min(), behind)[0]
 
 
-def _rank_sample(text: _Text, depth: int, range_size: int, beside: DataFrame) -> ScratchTable:
+def _rank_sample(
+    text: _Text, depth: int, range_size: int, beside: DataFrame, wanted_of: _Reader
+) -> ScratchTable:
     """Store ``beside`` with the sampled suffixes' ranks by their first ``depth`` symbols."""
-    n_sampled, numbers = math.ceil(2 * text.size / 3), text.blocks.select("block")
-    naming = Sorting(partial(_sampled_triples, text.symbols_of), [[0]], _counted_from_one)
-    names = sort_blocks(text.blocks, naming, n_sampled, range_size, numbers, "names")
+    symbols_of = text.symbols_of
+
+    def triples(block: dict) -> list[list[np.ndarray]]:
+        return [[_sampled(column) for column in _prefixes(symbols_of(block), 3)]]
+
+    n_sampled, layout = math.ceil(2 * text.size / 3), text.blocks.drop("text", "names")
+    naming = Sorting(triples, [[0]], lambda block, counts: counts[0] + 1)
+    names = sort_blocks(text.blocks, naming, n_sampled, range_size, layout, "names")
     reduced = _Text(names.rows, lambda block: unpack(block["names"]), n_sampled)
-    sampled = _rank_all(reduced, math.ceil(depth / 3), range_size, beside)
+    sampled = _rank(reduced, math.ceil(depth / 3), range_size, beside, wanted_of)
     names.remove()
     return sampled
 
 
-def _rank_all(text: _Text, depth: int, range_size: int, beside: DataFrame) -> ScratchTable:
-    """Store ``beside`` with all suffixes' ranks by their first ``depth`` symbols."""
+def _rank(
+    text: _Text, depth: int, range_size: int, beside: DataFrame, wanted_of: _Reader
+) -> ScratchTable:
+    """Store ``beside`` with the ranks of at least the wanted suffixes, by ``depth`` symbols."""
+    symbols_of = text.symbols_of
+
+    def prefixes(block: dict) -> list[list[np.ndarray]]:
+        wanted = wanted_of(block)
+        return [[column * wanted for column in _prefixes(symbols_of(block), depth)]]
+
     if depth <= 3:
-        sorting = Sorting(partial(_prefixes, text.symbols_of, depth), [[0]], _counted_from_one)
+        sorting = Sorting(prefixes, [[0]], lambda block, counts: counts[0] + 1)
         return sort_blocks(text.blocks, sorting, text.size, range_size, beside, "ranks")
-    sampled = _rank_sample(text, depth, range_size, text.blocks)
+    sampled = _rank_sample(text, depth, range_size, text.blocks, lambda block: True)
     merging = Sorting(partial(_merge_keys, text.symbols_of), [[0, 1], [0], [3], [2]], _merged_ranks)
     ranked = sort_blocks(sampled.rows, merging, 4 * text.size // 3, range_size, beside, "ranks")
     sampled.remove()
@@ -136,24 +165,17 @@ def _leading_symbols(windows: np.ndarray) -> np.ndarray:
     return (windows >> 64 - 8 * _SYMBOL_BYTES).view(np.int64) + 1
 
 
-def _text_symbols(block: dict, unit: int) -> np.ndarray:
-    """The block's readings from each offset, one after the other, each ending in zero bytes."""
-    n_bytes = _SYMBOL_BYTES * unit * math.ceil((len(block["text"]) / _SYMBOL_BYTES + 1) / unit)
-    symbols = _leading_symbols(eight_byte_windows(block["text"].ljust(n_bytes + 7, b"\0")))
-    return symbols.reshape(-1, _SYMBOL_BYTES).T.ravel()
-
-
-def _prefixes(symbols_of: _Reader, depth: int, block: dict) -> list[np.ndarray]:
-    return [sliding_window_view(np.pad(symbols_of(block), (0, depth - 1)), depth).T]
+def _by_offset(values: np.ndarray) -> np.ndarray:
+    """A value per byte, rearranged into the readings from each offset, one after the other."""
+    return values.reshape(-1, _SYMBOL_BYTES).T.ravel()
 
 
-def _sampled_triples(symbols_of: _Reader, block: dict) -> list[list[np.ndarray]]:
-    [triples] = _prefixes(symbols_of, 3, block)
-    return [[np.concatenate([column[1::3], column[2::3]]) for column in triples]]
+def _sampled(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values[1::3], values[2::3]])
 
 
-def _counted_from_one(block: dict, counts: list[np.ndarray]) -> np.ndarray:
-    return counts[0] + 1
+def _prefixes(symbols: np.ndarray, depth: int) -> np.ndarray:
+    return sliding_window_view(np.pad(symbols, (0, depth - 1)), depth).T
 
 
 def _merge_keys(symbols_of: _Reader, block: dict) -> list[list[np.ndarray]]:

@@ -27,7 +27,9 @@ def decompress_runs(runs: Sequence[bytes]) -> list[bytes]:
     return list(map(zstandard.ZstdDecompressor().decompress, runs))
 
 
-def pack_runs(columns: Sequence[np.ndarray], bounds: Sequence[int], ascending: bool) -> list[bytes]:
+def pack_runs(
+    columns: Sequence[np.ndarray], bounds: Sequence[int], ascending: bool = False
+) -> list[bytes]:
     """The rows between each two ``bounds``, packed on their own."""
     planes, widths = [], []
     for column in columns:
@@ -38,7 +40,7 @@ def pack_runs(columns: Sequence[np.ndarray], bounds: Sequence[int], ascending: b
             steps[firsts] = column[firsts]
             column = steps << 1 ^ steps >> 63
         widths.append(max((int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8, 1))
-        planes += [(column >> 8 * place).astype(np.uint8) for place in range(widths[-1])]
+        planes += list(np.ascontiguousarray(column, "<i8").view("8u1").T[: widths[-1]])
     header = bytes([ascending, len(widths), *widths])
     return [header + run for run in compress_runs(np.stack(planes), bounds)]
 
@@ -68,9 +70,9 @@ def unpack_runs(runs: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     return columns, bounds
 
 
-def pack(values: np.ndarray, ascending: bool = False) -> bytes:
+def pack(values: np.ndarray) -> bytes:
     """One column as a single run."""
-    return pack_runs([values], [0, len(values)], ascending)[0]
+    return pack_runs([values], [0, len(values)])[0]
 
 
 def unpack(packed: bytes) -> np.ndarray:

@@ -13,14 +13,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm import arrays, difference_cover
-from tagloom.llm.corpus import text_slices
+from tagloom.llm import arrays
+from tagloom.llm.difference_cover import MIN_DEPTH, PERIOD, Cover, merged_order, rank_sample
 from tagloom.llm.number_codec import compress_runs, decompress_runs, pack_runs, unpack_runs
 from tagloom.llm.sample_sort import choose_splitters, cut_at, rows_in
-from tagloom.llm.spans import around, merged
 from tagloom.llm.stretches import shared_stretches
 from tagloom.scratch import ScratchTable, lookup_side
 from tagloom.workers import ship_with_tasks
@@ -47,8 +46,8 @@ def remove_repeats(
     A null text is empty. Rows with the same id remove nothing from each other. A row with a null
     id is neither earlier nor later than any other, so it stays whole and removes nothing.
     """
-    if window < difference_cover.MIN_DEPTH:
-        raise ValueError(f"a window must have at least {difference_cover.MIN_DEPTH} bytes")
+    if window < MIN_DEPTH:
+        raise ValueError(f"a window must have at least {MIN_DEPTH} bytes")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     key = F.shiftrightunsigned(F.xxhash64(text), 1).alias("key")
     rows = docs.select(F.col("doc_id").cast("long"), key, text.alias("text"))
@@ -63,17 +62,19 @@ def remove_repeats(
 
     copies = lookup_side(spans.select("doc_id", "key"))
     originals = eligible.join(copies, ["doc_id", "key"], "left_anti")
-    blocks = shared_stretches(originals, n_bytes, window, block_size, difference_cover.PERIOD)
+    blocks = shared_stretches(originals, n_bytes, window, block_size, PERIOD)
     if n_shared := blocks.rows.select(F.explode("lengths")).agg(F.sum("col")).first()[0]:
-        sampled = difference_cover.rank_sample(blocks.rows, n_shared, window, block_size)
+        sampled = rank_sample(blocks.rows, n_shared, window, block_size)
         spans = spans.unionByName(_repeated_spans(sampled.rows, n_shared, window, block_size))
         sampled.remove()
     blocks.remove()
 
-    by_row = spans.groupBy("doc_id", "key").agg(F.collect_set(F.struct("start", "end")))
-    by_row = lookup_side(by_row.toDF("doc_id", "key", "spans"))
-    columns = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    return rows.join(by_row, ["doc_id", "key"], "left").mapInArrow(_cut, columns)
+    return (
+        rows.join(lookup_side(_maximal_runs(spans)), ["doc_id", "key"], "left")
+        .withColumn("n_bytes", F.length("text").cast("long"))
+        .withColumn("removed", F.coalesce("removed", F.array()))
+        .select("doc_id", "n_bytes", "removed", _remaining_bytes().alias("kept"))
+    )
 
 
 def _later_copies(index: DataFrame) -> DataFrame:
@@ -101,21 +102,21 @@ class _Groups:
     def __init__(self, starts: np.ndarray, owners: np.ndarray, prefixes: np.ndarray):
         self._starts, self._owners = starts, owners
         self._bounds = np.append(np.flatnonzero(arrays.run_heads(prefixes)), len(starts))
-        firsts = self._bounds[:-1]
-        self.starts, self.prefixes = starts[firsts], prefixes[firsts]
-        self.earliest = np.minimum.reduceat(owners, firsts)
+        self.starts = starts[self._bounds[:-1]]
+        self.earliest = np.minimum.reduceat(owners, self._bounds[:-1])
 
     def repeats(self, is_beaten: np.ndarray) -> np.ndarray:
         """The windows that an earlier document has, given the groups that one has elsewhere."""
-        group = arrays.owners_of(self._bounds)
-        return self._starts[is_beaten[group] | (self._owners > self.earliest[group])]
+        sizes = np.diff(self._bounds)
+        is_later = self._owners > self.earliest.repeat(sizes)
+        return self._starts.compress(is_later | is_beaten.repeat(sizes))
 
 
 class _Block:
     """A block's windows, in one list for each pass and each residue of the difference cover."""
 
     def __init__(self, block: dict, window: int):
-        self.cover = difference_cover.Cover(block)
+        self.cover = Cover(block)
         self._bytes, self._starts = _window_bytes(block, window), _window_starts(block, window)
         passes = np.frombuffer(block["text"], np.uint8)[self._starts] % _PASSES
         self._lists = 3 * passes + self.cover.residues[self._starts]
@@ -169,7 +170,8 @@ def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -
             windows = _Block(block, window)
             for number in range(3 * turn, 3 * turn + 3):
                 groups = windows.groups(number)
-                parts, bounds = cut_at(groups.prefixes, splitters)
+                prefixes = _window_bytes(block, window)[groups.starts]
+                parts, bounds = cut_at(prefixes, splitters)
                 numbers = [groups.earliest, *windows.cover.ranks_ahead(groups.starts, number % 3)]
                 if len(parts):
                     yield pa.record_batch(
@@ -177,8 +179,8 @@ def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -
                             "block": np.full_like(parts, block["block"]),
                             "list": np.full_like(parts, number),
                             "part": parts,
-                            "numbers": pack_runs(numbers, bounds, ascending=False),
-                            "prefixes": compress_runs(groups.prefixes, bounds),
+                            "numbers": pack_runs(numbers, bounds),
+                            "prefixes": compress_runs(prefixes, bounds),
                         }
                     )
 
@@ -186,13 +188,13 @@ def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -
         (owners, *ranks), bounds = unpack_runs(part["numbers"].to_pylist())
         residues = np.repeat(part["list"].to_numpy() % 3, np.diff(bounds))
         prefixes = b"".join(decompress_runs(part["prefixes"].to_pylist()))
-        order = difference_cover.merged_order(prefixes, residues, *ranks)
+        order = merged_order(prefixes, residues, *ranks)
 
         heads = arrays.run_heads(np.frombuffer(prefixes, f"S{window}").take(order))
         owners, is_beaten = owners[order], np.empty(len(order), bool)
         earliest = np.minimum.reduceat(owners, np.flatnonzero(heads))
         is_beaten[order] = owners > earliest[np.cumsum(heads) - 1]
-        flags = pa.array(pack_runs([is_beaten], bounds, ascending=False))
+        flags = pa.array(pack_runs([is_beaten], bounds))
         return part.select(["block", "list", "part"]).append_column("beaten", flags)
 
     senders = "block long, list long, part long"
@@ -200,15 +202,20 @@ def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -
     return dealt.groupBy("part").applyInArrow(compare, f"{senders}, beaten binary")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span_list = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    for rows, texts in text_slices(batches):
-        removed = [merged(spans or []) for spans in rows["spans"].to_pylist()]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_bytes": [len(text) for text in texts],
-                "removed": pa.array(removed, span_list),
-                "kept": [b"".join(around(*pair)) for pair in zip(texts, removed)],
-            }
-        )
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """Each row's spans, joined where they touch. No span lies inside another."""
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    starts = F.expr("filter(spans.start, (at, i) -> i = 0 OR at > spans[i - 1].end)")
+    ends = F.expr("filter(spans.end, (at, i) -> i + 1 = size(spans) OR at < spans[i + 1].start)")
+    removed = F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("removed")
+    return spans.groupBy("doc_id", "key").agg(in_order).select("doc_id", "key", removed)
+
+
+def _remaining_bytes() -> Column:
+    parts = F.zip_with(
+        F.array_prepend("removed.end", F.lit(0).cast("long")),
+        F.array_append("removed.start", F.col("n_bytes")),
+        lambda start, end: F.substring("text", (start + 1).cast("int"), (end - start).cast("int")),
+    )
+    # These casts only relabel the bytes, whether or not they are valid UTF-8.
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")

@@ -149,7 +149,7 @@ def _answers(blocks: DataFrame, sorting: Sorting, splitters: Broadcast) -> DataF
                         "block": np.full_like(parts, block["block"]),
                         "kind": np.full_like(parts, kind),
                         "part": parts,
-                        "run": pack_runs([*distinct, weights], bounds, ascending=True),
+                        "run": pack_runs([*distinct, weights], bounds),
                     }
                 )
 

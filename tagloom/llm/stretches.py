@@ -25,44 +25,17 @@ from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_STRETCH = ("text", "doc_id", "key", "start", "anchor", "anchor_at")
 _LAYOUT = ("doc_ids", "keys", "starts", "offsets", "lengths")
 
 # Anchors get this many bits more than their number needs, so one in a thousand collides.
 _SPARE_BITS = 10
-_SLICE_BYTES = 8 * 1024 * 1024
 _BYTES_PER_ANCHOR = 10
+# An anchor that one text repeats more often than this is let through without asking other texts.
+_MAX_OWN_REPEATS = 256
+_SLICE_BYTES = 4 * 1024 * 1024
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Anchored:
-    """A text's ``anchors`` in order, and the ``bounds`` of the windows that each stands for."""
-
-    def __init__(self, text: bytes, window: int, n_bits: int):
-        words = arrays.eight_byte_windows(text) * _ODD
-        words ^= words >> 32
-        n_words, hashes = max(window * 2 // 3 // 8, 1), words
-        for start in range(8, 8 * n_words, 8):
-            hashes = hashes[:-8] * _ODD
-            hashes += words[start:]
-        self._hashes, self._choices, reach = hashes, window - 8 * n_words + 1, 1
-        while step := min(reach, self._choices - reach):
-            hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
-        changes = np.ones(len(hashes) + 1, bool)
-        np.not_equal(hashes[1:], hashes[:-1], out=changes[1:-1])
-        self.bounds = changes.nonzero()[0]
-        self.anchors = hashes[self.bounds[:-1]].view(np.int64) & (1 << n_bits) - 1
-
-    def stretches(self, shared: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Each run of windows with ``shared`` anchors, its smallest anchor and its place."""
-        is_shared = shared.take(shared.searchsorted(self.anchors), mode="clip") == self.anchors
-        for first, end in arrays.true_runs(is_shared).tolist():
-            smallest = first + int(self.anchors[first:end].argmin())
-            place = self.bounds.item(smallest)
-            place += int(self._hashes[place : place + self._choices].argmin())
-            yield self.bounds.item(first), self.bounds.item(end), self.anchors.item(smallest), place
-
-
 def shared_stretches(
     texts: DataFrame, n_bytes: int, window: int, block_size: int, alignment: int
 ) -> ScratchTable:
@@ -76,33 +49,27 @@ def shared_stretches(
     Copies of a passage thus tend to share a block, and their equal suffixes are shuffled only once.
     """
     n_anchors = n_bytes // _BYTES_PER_ANCHOR + 1
-    n_bits = n_anchors.bit_length() + _SPARE_BITS
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bodies in text_slices(batches):
-            owners, found = zip(rows["doc_id"].to_pylist(), rows["key"].to_pylist()), []
-            for owner, text, shared in zip(owners, bodies, rows["anchors"].to_pylist()):
-                runs = _Anchored(text, window, n_bits).stretches(np.frombuffer(shared, np.int64))
-                for first, end, anchor, place in runs:
-                    for start in range(first, end, block_size):
-                        stretch = text[start : min(start + block_size, end) + window - 1]
-                        found.append((stretch, *owner, start, anchor, place - start))
-            if found:
-                yield pa.record_batch(list(map(list, zip(*found))), _STRETCH)
+    mask = (1 << n_anchors.bit_length() + _SPARE_BITS) - 1
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches, block_size):
-            doc_ids, keys, starts, _, places = (column.to_numpy() for column in rows.columns[1:])
+            doc_ids, keys, starts, anchors = (column.to_numpy() for column in rows.columns[:4])
             lengths = np.array([len(body) for body in bodies])
-            gaps = (np.append(0, places[:-1] - lengths[:-1]) - places) % alignment
-            text = b"".join(map(bytes.rjust, bodies, (gaps + lengths).tolist()))
-            layout = doc_ids, keys, starts, np.cumsum(gaps + lengths) - lengths, lengths
+            hashes = _substring_hashes(b"".join(bodies), window).view(np.int64) & mask
+            found = np.flatnonzero(hashes == np.repeat(anchors, lengths)[: len(hashes)])
+            places = np.append(found, 0)[found.searchsorted(arrays.bounds_of(lengths)[:-1])]
+            sizes = lengths + -np.diff(places, prepend=0) % alignment
+            text = b"".join(map(bytes.rjust, bodies, sizes.tolist()))
+            layout = doc_ids, keys, starts, np.cumsum(sizes) - lengths, lengths
             yield pa.record_batch([[value] for value in (text, *layout)], ["text", *_LAYOUT])
 
-    shared = ScratchTable(_shared_anchors(texts, window, n_bits, math.ceil(n_anchors / block_size)))
+    shared = ScratchTable(_shared_windows(texts, window, mask, math.ceil(n_anchors / block_size)))
+    length = f"int(least(end - start, {block_size})) + {window - 1}"
     stored = ScratchTable(
-        texts.join(shared.rows, "key")
-        .mapInArrow(cut, ", ".join(["text binary", *(f"{name} long" for name in _STRETCH[1:])]))
+        texts.join(shared.rows.hint("shuffle_hash"), "key")
+        .withColumn("start", F.explode(F.sequence("first", F.col("end") - 1, F.lit(block_size))))
+        .withColumn("text", F.expr(f"substring(text, int(start) + 1, {length})"))
+        .select("doc_id", "key", "start", "anchor", "text")
         # Unlike repartition, rebalance splits the stretches of a passage that is everywhere.
         .hint("rebalance", "anchor")
         .sortWithinPartitions("anchor")
@@ -113,48 +80,86 @@ def shared_stretches(
     return stored
 
 
-def _shared_anchors(texts: DataFrame, window: int, n_bits: int, n_parts: int) -> DataFrame:
-    """The sorted ``anchors`` that the text with a ``key`` shares with another, as their bytes."""
+def _substring_hashes(text: bytes, window: int) -> np.ndarray:
+    """A hash of every substring of about two thirds of a window."""
+    words = arrays.eight_byte_windows(text) * _ODD
+    words ^= words >> 32
+    hashes = words
+    for start in range(8, window * 2 // 3 - 7, 8):
+        hashes = hashes[:-8] * _ODD
+        hashes += words[start:]
+    return hashes
+
+
+def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's anchors in order, with the first and the number of the windows that have each."""
+    hashes, reach = _substring_hashes(text, window), 1
+    while step := min(reach, len(hashes) - (len(text) - window + 1)):
+        hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
+    changes = np.ones(len(hashes) + 1, bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=changes[1:-1])
+    [bounds] = changes.nonzero()
+    return hashes[bounds[:-1]].view(np.int64), bounds[:-1], bounds[1:] - bounds[:-1]
+
+
+def _shared_windows(texts: DataFrame, window: int, mask: int, n_parts: int) -> DataFrame:
+    """Per ``key``, the runs of windows with shared anchors, and their least ``anchor``."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches, _SLICE_BYTES):
-            found = [_Anchored(text, window, n_bits).anchors for text in bodies]
-            keys = np.repeat(rows["key"].to_numpy(), [len(own) for own in found])
-            anchors = np.concatenate(found)
-            # One holder of each anchor goes to the anchor's part. Holders that have met here
-            # already stay together, in any part, so that a frequent anchor crowds none.
-            firsts, met = map(np.sort, _holders(keys, anchors))
-            yield _as_runs(keys[firsts], anchors[firsts], anchors[firsts] % n_parts)
-            yield _as_runs(keys[met], anchors[met], np.full(len(met), keys[0] % n_parts))
+            distinct = dict(zip(rows["key"].to_pylist(), bodies))
+            found = [_anchors(text, window) for text in distinct.values()]
+            anchors, starts, counts = map(np.concatenate, zip(*found))
+            anchors &= mask
+            keys = np.repeat(list(distinct), [len(own[0]) for own in found])
+            # Holders that have met here already stay together, in any part, and only one of them
+            # goes to the anchor's own part. So a frequent anchor crowds none.
+            is_first, has_met = _meetings(keys, anchors)
+            asking, met = np.flatnonzero(is_first | ~has_met), np.flatnonzero(has_met)
+            parts = np.append(anchors[asking], np.full(len(met), keys[0])) % n_parts
+            yield _as_runs([keys, anchors, starts, counts], np.append(asking, met), parts)
 
     def meet(part: pa.Table) -> pa.Table:
-        (keys, anchors), _ = unpack_runs(part["run"].to_pylist())
-        met = np.sort(_holders(keys, anchors)[1])
-        return pa.table(_as_runs(keys[met], anchors[met], keys[met] % n_parts))
+        columns, _ = unpack_runs(part["run"].to_pylist())
+        met = np.flatnonzero(_meetings(*columns[:2])[1])
+        return pa.table(_as_runs(columns, met, columns[0][met] % n_parts))
 
     def gather(part: pa.Table) -> pa.Table:
-        (keys, anchors), _ = unpack_runs(part["run"].to_pylist())
-        order, distinct = arrays.lexical_runs(keys, anchors)
-        keys, cuts = np.unique(keys[order[distinct]], return_index=True)
-        lists = np.split(anchors[order[distinct]], cuts[1:])
-        return pa.table({"key": keys, "anchors": [own.tobytes() for own in lists]})
-
-    dealt = texts.select("key", "text").mapInArrow(deal, "part long, run binary")
+        columns, _ = unpack_runs(part["run"].to_pylist())
+        order, distinct = arrays.lexical_runs(columns[0], columns[2])
+        keys, anchors, starts, counts = (column[order[distinct]] for column in columns)
+        firsts = np.flatnonzero(arrays.run_heads(keys) | (starts != np.roll(starts + counts, 1)))
+        return pa.table(
+            {
+                "key": keys[firsts],
+                "first": starts[firsts],
+                "end": np.maximum.reduceat(starts + counts, firsts),
+                "anchor": np.minimum.reduceat(anchors, firsts),
+            }
+        )
+
+    # What a text sends depends on its slice, so a repeated task must form the same slices.
+    in_order = texts.select("key", "text").sortWithinPartitions("key")
+    dealt = in_order.mapInArrow(deal, "part long, run binary")
     met = dealt.groupBy("part").applyInArrow(meet, "part long, run binary")
-    return met.groupBy("part").applyInArrow(gather, "key long, anchors binary")
+    return met.groupBy("part").applyInArrow(gather, "key long, first long, end long, anchor long")
 
 
-def _as_runs(keys: np.ndarray, anchors: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+def _as_runs(columns: list[np.ndarray], chosen: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     order = arrays.sorted_order(parts)
-    cuts = np.flatnonzero(arrays.run_heads(parts[order]))
-    runs = pack_runs([keys[order], anchors[order]], np.append(cuts, len(order)), ascending=True)
+    cuts, chosen = np.flatnonzero(arrays.run_heads(parts[order])), chosen[order]
+    runs = pack_runs([column[chosen] for column in columns], np.append(cuts, len(order)))
     return pa.record_batch({"part": parts[order[cuts]], "run": pa.array(runs, pa.binary())})
 
 
-def _holders(keys: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each anchor, and the rows of the anchors that have more than one key."""
+def _meetings(keys: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are the first with their anchor, and which have an anchor that is let through."""
     order, heads = arrays.lexical_runs(anchors)
-    anchor_of, new_key = np.cumsum(heads) - 1, arrays.run_heads(keys[order])
-    is_shared = np.zeros(len(order), bool)
-    is_shared[anchor_of[new_key & ~heads]] = True
-    return order[heads], order[is_shared[anchor_of] & (heads | new_key)]
+    repeated = np.flatnonzero(arrays.in_longer_runs(heads))
+    order, heads = order[repeated], heads[repeated]
+    anchor_of = np.cumsum(heads) - 1
+    is_shared = np.bincount(anchor_of) > _MAX_OWN_REPEATS
+    is_shared[anchor_of[arrays.run_heads(keys[order]) & ~heads]] = True
+    is_first, has_met = np.ones(len(keys), bool), np.zeros(len(keys), bool)
+    is_first[order], has_met[order] = heads, is_shared[anchor_of]
+    return is_first, has_met

@@ -32,7 +32,7 @@ def test_packed_numbers_come_back(rows, ascending):
     runs = pack_runs(columns, bounds, ascending) + pack_runs([[1], [2]], [0, 1], ascending)
     found, found_bounds = unpack_runs(runs)
     assert list(zip(*found)) == [*rows, (1, 2)] and found_bounds[:-1].tolist() == bounds
-    assert np.array_equal(unpack(pack(columns[1], ascending)), columns[1])
+    assert np.array_equal(unpack(pack(columns[1])), columns[1])
 
 
 @settings(deadline=None)

@@ -29,18 +29,20 @@ def removals_by_hand(rows, window):
 @pytest.mark.parametrize("depth", [12, 200])
 def test_the_suffixes_of_all_blocks_are_sorted(spark, depth):
     random = Random(depth)
-    texts = [bytes(random.choices(b"ab", k=length)) for length in (12, 13, 161, 162, 163, 300)]
-    texts += [texts[-1], b"b" + texts[-1], b"a" * 290, b"mississippi" * 29, "ÿ\x01é".encode() * 9]
-    blocks = frame(spark, enumerate(texts), "block long, text binary")
+    texts = [bytes(random.choices(b"ab", k=depth + extra)) for extra in (0, 1, 123, 124, 125, 300)]
+    texts += [texts[-1], b"b" + texts[-1], b"a" * 290, b"mississippi" * 29, "ÿ\x01é".encode() * 50]
+    texts += [texts[5][:at] + b"c" + texts[5][at + 1 :] for at in (depth - 1, depth + 40)]
+    rows = [(number, text, [0], [len(text)]) for number, text in enumerate(texts)]
+    blocks = frame(spark, rows, "block long, text binary, offsets array<long>, lengths array<long>")
     suffixes, numbers = [], []
     for row in rank_sample(blocks, sum(map(len, texts)), depth, range_size=100).rows.collect():
         cover = Cover(row.asDict())
         for residue in range(3):
-            starts = np.flatnonzero(cover.residues[: len(row.text) - MIN_DEPTH + 1] == residue)
+            starts = np.flatnonzero(cover.residues[: len(row.text) - depth + 1] == residue)
             suffixes += [row.text[start : start + depth] for start in starts]
             numbers.append([np.full_like(starts, residue), *cover.ranks_ahead(starts, residue)])
     order = merged_order(b"".join(own[:MIN_DEPTH] for own in suffixes), *np.hstack(numbers))
-    assert len(suffixes) == sum(len(text) - MIN_DEPTH + 1 for text in texts)
+    assert len(suffixes) == sum(len(text) - depth + 1 for text in texts)
     assert [suffixes[at] for at in order] == sorted(suffixes)
 
 
