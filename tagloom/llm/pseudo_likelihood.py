@@ -54,7 +54,7 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, the log-probabilities of bytes for spelling other words, and the network."""
+    """A vocabulary, the network, and for other words each byte's log-probability after another."""
 
     vocabulary: pa.Array
     spelling: np.ndarray
@@ -76,7 +76,7 @@ class MaskedModel:
         words = Words.of(texts, BY_SPACE_LOWERED)
         neighbours, targets = self.examples(words)
         unknown = targets == UNKNOWN
-        spelled = self.spelling.take(np.frombuffer(words.data, np.uint8))
+        spelled = self.spelling.take(_byte_pairs(words.data))
         logs = unknown * sums_within(spelled, words.offsets, float)
         for first in range(0, len(words), _SCORING_BATCH):
             own = slice(first, first + _SCORING_BATCH)
@@ -99,6 +99,11 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     return model
 
 
+def _byte_pairs(words: bytes) -> np.ndarray:
+    data = np.frombuffer(b" " + words, np.uint8).astype(np.uint16)
+    return data[:-1] << 8 | data[1:]
+
+
 def _unigram_model(texts: DataFrame, training: Training) -> MaskedModel:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, bodies in text_slices(batches, _COUNTING_SLICE_BYTES):
@@ -121,14 +126,14 @@ def _unigram_model(texts: DataFrame, training: Training) -> MaskedModel:
     counts[: len(frequent)] = [row.n for row in frequent]
     counts[UNKNOWN] -= counts[UNKNOWN + 1 :].sum()
     vocabulary = [bytes(row.word) for row in frequent[1:]]
-    letters = np.bincount(np.frombuffer(b"".join(vocabulary), np.uint8), minlength=256) + 1
+    pairs = np.bincount(_byte_pairs(b"".join(vocabulary)), minlength=1 << 16).reshape(256, -1) + 0.1
     weights = initial_weights(
         counts.reshape(training.n_classes, -1) + 0.5,
         2 * training.reach,
         training.embedding_size,
         training.hidden_size,
     )
-    spelling = np.log(letters / letters.sum())
+    spelling = np.log(pairs / pairs.sum(axis=1, keepdims=True))
     return MaskedModel(pa.array(vocabulary, pa.large_binary()), spelling, training.reach, weights)
 
 

@@ -60,7 +60,7 @@ def test_a_score_sums_every_token_given_its_own_neighbours(spark, model):
         for at, word in enumerate(words, 2):
             around = tokens[None, [at - 2, at - 1, at + 1, at + 2]]
             total += Prediction(model.weights, around, tokens[[at]]).log_probabilities[0]
-            total += 0 if word in ids else model.spelling[list(word)].sum()
+            total += 0 if word in ids else model.spelling[[*b" ", *word[:-1]], [*word]].sum()
         return len(words), total
 
     scored = score_documents(corpus(spark, awkward_rows()), model, ["text"]).collect()
