@@ -1,8 +1,12 @@
 """The ready-made reports and the pipeline, on whole tables."""
 
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -47,6 +51,14 @@ def test_empty_tables_give_empty_results(spark, tmp_path, report):
     assert report(spark, write_folder(tmp_path, [], [])).collect() == []
 
 
+def test_the_command_line_needs_no_copy_of_the_package_on_the_executors(folder, rows, tmp_path):
+    start = f"import runpy, sys; sys.path.append({str(Path(__file__).parents[2])!r}); "
+    start += "runpy.run_module('tagloom.llm', run_name='__main__')"
+    command = [sys.executable, "-c", start, "repeated_passages", folder, "result"]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, timeout=600)
+    assert pq.read_table(tmp_path / "result").num_rows == len(rows)
+
+
 def test_held_out_languages(spark, folder, rows):
     found = sorted(queries.document_languages(spark, folder).collect())
     assert [own.held_out for own in found] == [zlib.crc32(b"%d" % row[0]) % 5 == 0 for row in rows]
