@@ -44,6 +44,8 @@ def text_slices(
         cuts = np.flatnonzero(run_heads(starts // n_bytes))
         for first, end in pairwise([*cuts, len(texts)]):
             yield batch[first:end], [text or b"" for text in texts[first:end].to_pylist()]
+            # Arrow's allocator would keep what a slice has freed for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def annotate(

@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 CAPACITY = 4096
 PIECES_PER_SHARD = 8192
 
-_SLICE_BYTES = 6 * 1024 * 1024
+_SLICE_BYTES = 3 * 1024 * 1024
 _SEQUENCES_PER_BATCH = 256
 
 
