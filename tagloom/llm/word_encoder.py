@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,14 +20,17 @@ MAX_CACHE_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 256
 _IDS = pa.large_list(pa.uint32())
 _MARK = b"~ "
-_PROBE = b" It's  12 o'clock,\n\tof the day .\r\nNew York "
+_COMBINING_MARKS = (b"\xcc", b"\xcd")
+_STOPS = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
+_PROBE = b" It's  12 o'clock,\n\tof the day .\r\nNew YORK. "
 
 
 class WordEncoder:
     """Gives the library's ids without special tokens, truncation or padding.
 
     A tokenizer that drops white space encodes each word on its own, so the ids of recent words are
-    kept and reused. Any other tokenizer is given whole texts.
+    kept and reused. If it also ignores case and cuts stops off words, that is done first, which
+    leaves far fewer distinct words. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, path: str):
@@ -34,6 +39,9 @@ class WordEncoder:
         self._tokenizer.no_padding()
         word_by_word = np.concatenate([self._encode_whole(word) for word in _PROBE.split()])
         self._drops_white_space = np.array_equal(word_by_word, self._encode_whole(_PROBE))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._fragile = [*_COMBINING_MARKS, *(token.content.encode().lower() for token in added)]
+        self._ignores_form = np.array_equal(word_by_word, self._encode_whole(self._plain(_PROBE)))
         self._mark_ids = self._encode_whole(_MARK)
         self._cache = pa.schema({"word": pa.large_binary(), "ids": _IDS}).empty_table()
 
@@ -41,11 +49,20 @@ class WordEncoder:
         """The ids of each UTF-8 text."""
         if not self._drops_white_space:
             return list(map(self._encode_whole, texts))
-        words = Words.of(texts, BY_SPACE)
+        words = Words.of(list(map(self._plain, texts)) if self._ignores_form else texts, BY_SPACE)
         numbers, distinct = words.numbered()
         ids = self._ids_of(distinct).take(numbers)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds[1:-1]])
 
+    def _plain(self, text: bytes) -> bytes:
+        """A text in lower case with its stops set apart, unless that could change a token."""
+        plain = text.lower()
+        if any(part in plain for part in self._fragile):
+            return text
+        for spaced, stop in _STOPS.items():
+            plain = stop.sub(spaced, plain)
+        return plain
+
     def _encode_whole(self, text: bytes) -> np.ndarray:
         decoded = text.decode(errors="replace")
         [encoded] = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
@@ -65,8 +82,9 @@ class WordEncoder:
     def _encode_words(self, spellings: pa.Array) -> pa.Table:
         """Encode many words in one call, with a mark after each that shows where its ids end."""
         ids, counts = [np.empty(0, np.uint32)], []
+        every_word = spellings.to_numpy(zero_copy_only=False).tolist()
         for first in range(0, len(spellings), _WORDS_PER_CALL):
-            words = spellings[first : first + _WORDS_PER_CALL].to_pylist()
+            words = every_word[first : first + _WORDS_PER_CALL]
             marked = self._encode_whole(_MARK.join([*words, b""]))
             is_mark = marked == self._mark_ids[0]
             if is_mark.sum() == len(words) and len(self._mark_ids) == 1:

@@ -24,7 +24,8 @@ def library_ids(name, texts):
 def test_the_encoder_gives_the_librarys_ids_while_its_cache_turns_over(name, monkeypatch):
     monkeypatch.setattr(word_encoder, "MAX_CACHE_BYTES", 20_000)
     encoder, random = word_encoder.WordEncoder(tokenizer_path(name)), Random(0)
-    batches = [[""], ["a~ ~ b~c ~~"], [text or "" for text in AWKWARD_TEXTS]] * 2
+    delicate = ["a~ ~ b~c ~~", "<|ENDOFTEXT|> A.", "J\u030c W\u030a", "IT'S e.g., a.'s x... B,!"]
+    batches = [[""], delicate, [text or "" for text in AWKWARD_TEXTS]] * 2
     for texts in batches + [[prose(random, 300, "de"), ""] for _ in range(6)]:
         found = encoder.encode([text.encode() for text in texts])
         assert [own.tolist() for own in found] == library_ids(name, texts)
