@@ -8,6 +8,7 @@ compose associatively, so a parallel prefix scan gives the running count after e
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ ship_with_tasks(__name__)
 
 CHUNK_CHARS = 256
 
+# No piece has more characters than this, so any such stretch of text holds a token boundary.
 _RUN_UP = 16
-_NO_STATE = -1
+_PATIENCE = 4
+_STATE_BITS = 32
 _PROBES = ("", " ", "  two  spaces \n", "ﬁne ① \U00013000 <s>", "unbelievably, 1234")
 
 
@@ -69,26 +72,48 @@ def measure(transducer: CountingTransducer, texts: list[bytes], chunk_chars: int
 def _state_maps(
     transducer: CountingTransducer, chunks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each chunk's map, over just the states that the map before it can end in.
+    """By chunk and entry, in the order of states: the next chunk's entry and the tokens emitted."""
+    table = _crossings(transducer, chunks)
+    entries, exits, emitted = table[:, np.argsort(table[0])]
 
-    The first entry of a map is a guess from a short run-up. Entries are then added until every exit
-    of one map is an entry of the next, so a wrong guess costs time but never a count. Returns, by
-    chunk and entry, the next chunk's entry and the tokens emitted.
+    def place_in_map(keys: np.ndarray) -> np.ndarray:
+        return entries.searchsorted(keys) - entries.searchsorted(keys >> _STATE_BITS << _STATE_BITS)
+
+    lanes, places = entries >> _STATE_BITS, place_in_map(entries)
+    targets, counts = np.zeros((2, chunks.shape[1], places.max() + 1), np.int64)
+    targets[lanes, places], counts[lanes, places] = place_in_map(exits), emitted
+    return targets, counts
+
+
+def _crossings(transducer: CountingTransducer, chunks: np.ndarray) -> np.ndarray:
+    """Rows of entries, exits and counts. An entry or exit is a chunk's number with a state.
+
+    A chunk's first entry is a guess from a short run-up. Entries are then added until every exit of
+    one chunk is an entry of the next, so a wrong guess costs time but never a count. In a long run
+    of one character a wrong guess is handed on from chunk to chunk. If that goes on, run-ups from
+    all the places where a token could have started settle the whole run at once.
     """
     n_chunks = chunks.shape[1]
-    guesses, _ = transducer.run(np.full(n_chunks, START), chunks[-_RUN_UP:])
-    arriving, lanes = np.roll(guesses, 1), np.arange(n_chunks)
-    entries, exits, counts = [], [], []
-    while len(lanes):
-        for table in (entries, exits, counts):
-            table.append(np.full(n_chunks, _NO_STATE))
-        entries[-1][lanes] = arriving[lanes]
-        exits[-1][lanes], counts[-1][lanes] = transducer.run(arriving[lanes], chunks.take(lanes, 1))
-        arriving = np.roll(exits[-1], 1)
-        lanes = np.flatnonzero((arriving != _NO_STATE) & (arriving != entries).all(axis=0))
-    next_entries = np.roll(entries, -1, axis=1)
-    targets = [(next_entries == states).argmax(axis=0) for states in exits]
-    return np.column_stack(targets), np.column_stack(counts)
+
+    def leaving(lanes: np.ndarray, states: np.ndarray) -> np.ndarray:
+        return (lanes + 1) % n_chunks << _STATE_BITS | states
+
+    def guesses(run_up: int) -> np.ndarray:
+        states, _ = transducer.run(np.full(n_chunks, START), chunks[-run_up:])
+        return leaving(np.arange(n_chunks), states)
+
+    table, entries = np.empty((3, 0), np.int64), guesses(_RUN_UP)
+    for attempt in count(1):
+        lanes, states = np.divmod(entries, 1 << _STATE_BITS)
+        states, emitted = transducer.run(states, chunks.take(lanes, 1))
+        exits = leaving(lanes, states)
+        table = np.hstack([table, [entries, exits, emitted]])
+        entries = np.setdiff1d(exits, table[0])
+        if not len(entries):
+            return table
+        if attempt == _PATIENCE:
+            every_phase = map(guesses, range(2 * _RUN_UP, 3 * _RUN_UP))
+            entries = np.setdiff1d(np.concatenate([entries, *every_phase]), table[0])
 
 
 def _prefix_scan(targets: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 from functools import cache
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -49,6 +50,14 @@ def test_periodic_texts_need_several_states_per_chunk(unit):
     assert_counts([f"x{unit * length}y" for length in (15, 16, 17, 333, 2001)], 19)
 
 
+@pytest.mark.parametrize("unit", [" ", "-", "a", "=*"])
+def test_a_long_run_takes_few_passes(unit, monkeypatch):
+    run = Mock(wraps=compiled().run)
+    monkeypatch.setattr(compiled(), "run", run)
+    assert_counts(["before", f"xyz{unit * 300_000}y", "after"], 256)
+    assert run.call_count < 30
+
+
 def test_a_full_table_starts_afresh(monkeypatch):
     monkeypatch.setattr(transducer, "MAX_TRANSITIONS", 10)
     for seed in range(3):
