@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 
 WINDOW_BYTES = 50
 BLOCK_BYTES = 1_000_000
+KEY_BITS = 63
 
 # Prefixes are the bulkiest thing that is shuffled, so only a part of them is under way at a time.
 _PASSES = 2
@@ -49,7 +50,7 @@ def remove_repeats(
     if window < MIN_DEPTH:
         raise ValueError(f"a window must have at least {MIN_DEPTH} bytes")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    key = F.shiftrightunsigned(F.xxhash64(text), 1).alias("key")
+    key = F.shiftrightunsigned(F.xxhash64(text), 64 - KEY_BITS).alias("key")
     rows = docs.select(F.col("doc_id").cast("long"), key, text.alias("text"))
     eligible = rows.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= window))
 
@@ -58,11 +59,12 @@ def remove_repeats(
     )
     n_bytes = index.rows.agg(F.sum("end")).first()[0] or 0
     spans = ScratchTable(_later_copies(index.rows)).rows
+    colliding = lookup_side(_colliding_keys(index.rows))
     index.remove()
 
     copies = lookup_side(spans.select("doc_id", "key"))
     originals = eligible.join(copies, ["doc_id", "key"], "left_anti")
-    blocks = shared_stretches(originals, n_bytes, window, block_size, PERIOD)
+    blocks = shared_stretches(originals, colliding, n_bytes, window, block_size, PERIOD)
     if n_shared := blocks.rows.select(F.explode("lengths")).agg(F.sum("col")).first()[0]:
         sampled = rank_sample(blocks.rows, n_shared, window, block_size)
         spans = spans.unionByName(_repeated_spans(sampled.rows, n_shared, window, block_size))
@@ -88,6 +90,12 @@ def _later_copies(index: DataFrame) -> DataFrame:
     )
 
 
+def _colliding_keys(index: DataFrame) -> DataFrame:
+    """The keys that stand for several different texts, as a few do among billions."""
+    texts = index.select("key", "digest").distinct()
+    return texts.groupBy("key").count().where(F.col("count") > 1).select("key")
+
+
 def _window_starts(block: dict, window: int) -> np.ndarray:
     return arrays.ranges(block["offsets"], block["lengths"] - window + 1)
 

@@ -37,13 +37,20 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shared_stretches(
-    texts: DataFrame, n_bytes: int, window: int, block_size: int, alignment: int
+    texts: DataFrame,
+    colliding: DataFrame,
+    n_bytes: int,
+    window: int,
+    block_size: int,
+    alignment: int,
 ) -> ScratchTable:
     """Store the stretches that hold every window with a shared anchor, joined into blocks.
 
     ``texts`` has ``doc_id``, a ``text`` of at least ``window`` bytes, and a non-negative hash of it
-    as ``key``. A block has a unique number ``block`` and about ``block_size`` bytes of ``text``. It
-    lists its stretches' ``doc_ids``, ``keys``, ``starts`` there, ``offsets`` here, and ``lengths``.
+    as ``key``. Anchors cannot tell apart the texts with a ``colliding`` key, so those stay whole.
+
+    A block has a unique number ``block`` and about ``block_size`` bytes of ``text``. It lists its
+    stretches' ``doc_ids``, ``keys``, ``starts`` there, ``offsets`` here, and ``lengths``.
 
     Stretches are gathered by their smallest anchor, which is placed at a multiple of ``alignment``.
     Copies of a passage thus tend to share a block, and their equal suffixes are shuffled only once.
@@ -64,9 +71,12 @@ def shared_stretches(
             yield pa.record_batch([[value] for value in (text, *layout)], ["text", *_LAYOUT])
 
     shared = ScratchTable(_shared_windows(texts, window, mask, math.ceil(n_anchors / block_size)))
+    whole = colliding.selectExpr("key", "0L AS first", "bigint(null) AS end", "key AS anchor")
+    runs = shared.rows.join(colliding, "key", "left_anti").unionByName(whole)
     length = f"int(least(end - start, {block_size})) + {window - 1}"
     stored = ScratchTable(
-        texts.join(shared.rows.hint("shuffle_hash"), "key")
+        texts.join(runs.hint("shuffle_hash"), "key")
+        .withColumn("end", F.coalesce("end", F.length("text") - window + 1))
         .withColumn("start", F.explode(F.sequence("first", F.col("end") - 1, F.lit(block_size))))
         .withColumn("text", F.expr(f"substring(text, int(start) + 1, {length})"))
         .select("doc_id", "key", "start", "anchor", "text")
@@ -107,11 +117,11 @@ def _shared_windows(texts: DataFrame, window: int, mask: int, n_parts: int) -> D
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bodies in text_slices(batches, _SLICE_BYTES):
-            distinct = dict(zip(rows["key"].to_pylist(), bodies))
-            found = [_anchors(text, window) for text in distinct.values()]
+            key_of = dict(zip(bodies, rows["key"].to_pylist()))
+            found = [_anchors(text, window) for text in key_of]
             anchors, starts, counts = map(np.concatenate, zip(*found))
             anchors &= mask
-            keys = np.repeat(list(distinct), [len(own[0]) for own in found])
+            keys = np.repeat(list(key_of.values()), [len(own[0]) for own in found])
             # Holders that have met here already stay together, in any part, and only one of them
             # goes to the anchor's own part. So a frequent anchor crowds none.
             is_first, has_met = _meetings(keys, anchors)

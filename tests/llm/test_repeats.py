@@ -4,6 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tagloom.llm import repeats
 from tagloom.llm.difference_cover import MIN_DEPTH, Cover, merged_order, rank_sample
 from tagloom.llm.repeats import remove_repeats
 from tests.llm.corpora import awkward_rows, corpus, numbered, prose
@@ -67,3 +68,11 @@ def test_dense_repeats_across_many_ranges(spark, as_if_large):
     rows = numbered("".join(random.choices("ab", k=random.randint(0, 60))) for _ in range(120))
     found = remove_repeats(corpus(spark, rows), window=12, block_size=150)
     assert_rows(found, removals_by_hand(rows, 12))
+
+
+def test_texts_whose_hashes_collide_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "KEY_BITS", 4)
+    random = Random(2)
+    passages = [prose(random, 15) for _ in range(40)] * 2
+    rows = numbered(f"{prose(random, random.randint(0, 60))} {own}" for own in passages)
+    assert_rows(remove_repeats(corpus(spark, rows)), removals_by_hand(rows, 50))
