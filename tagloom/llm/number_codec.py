@@ -19,7 +19,8 @@ ship_with_tasks(__name__)
 def compress_runs(rows: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
     """The bytes of each run along an array's last axis, compressed for speed rather than size."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    return [compress(rows[..., first:end].tobytes()) for first, end in pairwise(bounds)]
+    runs = (np.ascontiguousarray(rows[..., first:end]) for first, end in pairwise(bounds))
+    return [compress(run.ravel().view(np.uint8)) for run in runs]
 
 
 def decompress_runs(runs: Sequence[bytes]) -> list[bytes]:
