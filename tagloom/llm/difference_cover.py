@@ -155,7 +155,8 @@ def _rank(
         sorting = Sorting(prefixes, [[0]], lambda block, counts: counts[0] + 1)
         return sort_blocks(text.blocks, sorting, text.size, range_size, beside, "ranks")
     sampled = _rank_sample(text, depth, range_size, text.blocks, lambda block: True)
-    merging = Sorting(partial(_merge_keys, text.symbols_of), [[0, 1], [0], [3], [2]], _merged_ranks)
+    merge_keys = partial(_merge_keys, text.symbols_of)
+    merging = Sorting(merge_keys, [[0, 1], [0], [3], [2]], _merged_ranks, finish_reads=["ranks"])
     ranked = sort_blocks(sampled.rows, merging, 4 * text.size // 3, range_size, beside, "ranks")
     sampled.remove()
     return ranked

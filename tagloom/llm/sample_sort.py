@@ -2,8 +2,8 @@
 
 Tuples are never Spark rows. They are derived from *blocks*, rows that hold about a million symbols,
 and travel as compressed sorted runs. A block sends each distinct tuple once, with a weight, so a
-hot value adds one tuple per block to its range. The answers return in the order of the questions,
-so no position has to travel either.
+hot value adds one tuple per block to its range. The answers return in the order of the questions.
+The block finds its tuples among them by a *memo* that it has sent to itself, under a negative part.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.llm import arrays
-from tagloom.llm.number_codec import pack, pack_runs, unpack_runs
+from tagloom.llm.number_codec import pack, pack_runs, unpack, unpack_runs
 from tagloom.scratch import ScratchTable
 from tagloom.workers import in_blocks, ship_with_tasks
 
@@ -38,12 +38,14 @@ class Sorting:
 
     ``lists_of`` gives a block's lists of tuples, each list as the same number of columns.
     A tuple of list ``i`` learns the number of smaller tuples in the lists ``counted[i]`` of all
-    blocks. ``finish`` turns a block and those counts, list by list, into one array.
+    blocks. ``finish`` turns the block's columns ``finish_reads`` and those counts, list by list,
+    into one array.
     """
 
     lists_of: Callable[[dict], list[Sequence[np.ndarray]]]
     counted: Sequence[Sequence[int]]
     finish: Callable[[dict, list[np.ndarray]], np.ndarray]
+    finish_reads: Sequence[str] = ()
 
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -99,25 +101,27 @@ def sort_blocks(
     splitters = choose_splitters(blocks, draw, n_tuples, range_size)
     answers = ScratchTable(_answers(blocks, sorting, splitters))
     totals = np.zeros((len(splitters.value) + 1, len(sorting.counted)), np.int64)
-    for part, kind, total in answers.rows.select("part", "kind", "total").distinct().collect():
+    by_range = answers.rows.where(F.col("part") >= 0).select("part", "kind", "total").distinct()
+    for part, kind, total in by_range.collect():
         totals[part, kind] = total
     before = blocks.sparkSession.sparkContext.broadcast(np.cumsum(totals, axis=0) - totals)
-    inputs = blocks.columns
+    inputs = ["block", *sorting.finish_reads]
 
     def receive(own: pa.Table, replies: pa.Table) -> pa.Table:
         [block] = rows_in(own.select(inputs).to_batches())
         counts = []
-        for kind, tuples in enumerate(sorting.lists_of(block)):
+        for kind, counted in enumerate(sorting.counted):
             runs = replies.filter(replies["kind"].to_numpy() == kind).sort_by("part")
-            [distinct], bounds = unpack_runs(runs["counts"].to_pylist())
-            offsets = before.value[runs["part"].to_numpy()][:, sorting.counted[kind]].sum(axis=1)
+            memo, *answered = runs["counts"].to_pylist()
+            [distinct], bounds = unpack_runs(answered)
+            offsets = before.value[runs["part"].to_numpy()[1:]][:, counted].sum(axis=1)
             distinct += np.repeat(offsets, np.diff(bounds))
-            order, heads = arrays.lexical_runs(*tuples)
-            counts.append(np.empty_like(order))
-            counts[kind][order] = distinct[np.cumsum(heads) - 1]
+            counts.append(distinct.take(unpack(memo)))
         return pa.table({"beside": own["beside"], column: [pack(sorting.finish(block, counts))]})
 
-    joined = blocks.join(beside.select("block", F.struct("*").alias("beside")), "block")
+    joined = beside.select("block", F.struct("*").alias("beside"))
+    if sorting.finish_reads:
+        joined = joined.join(blocks.select(*inputs), "block")
     outcome = ScratchTable(
         joined.groupBy("block")
         .cogroup(answers.rows.groupBy("block"))
@@ -144,22 +148,26 @@ def _answers(blocks: DataFrame, sorting: Sorting, splitters: Broadcast) -> DataF
                 distinct = [column[firsts] for column in tuples]
                 weights = np.diff(np.flatnonzero(heads), append=len(heads))
                 parts, bounds = cut_at(_as_keys(distinct), splitters)
+                parts, memo = np.append(parts, ~block["block"]), np.empty(len(order), np.int32)
+                memo[order] = np.cumsum(heads, dtype=np.int32) - 1
                 yield pa.record_batch(
                     {
                         "block": np.full_like(parts, block["block"]),
                         "kind": np.full_like(parts, kind),
                         "part": parts,
-                        "run": pack_runs([*distinct, weights], bounds),
+                        "run": [*pack_runs([*distinct, weights], bounds), pack(memo)],
                     }
                 )
 
     def answer(questions: pa.Table) -> pa.Table:
+        senders = {name: questions[name] for name in ("block", "kind", "part")}
+        if questions["part"][0].as_py() < 0:
+            return pa.table({**senders, "counts": questions["run"], "total": [0] * len(questions)})
         (*tuples, weights), bounds = unpack_runs(questions["run"].to_pylist())
         kinds = questions["kind"].to_numpy().astype(np.int8)
         kind_of = np.repeat(kinds, np.diff(bounds))
         counts, totals = _count_smaller(tuples, weights, kind_of, sorting.counted)
         replies = pack_runs([counts], bounds, ascending=True)
-        senders = {name: questions[name] for name in ("block", "kind", "part")}
         return pa.table({**senders, "counts": replies, "total": totals[kinds]})
 
     return (
