@@ -8,6 +8,8 @@ from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of several parts starts when they are laid end to end, and where the last ends."""
@@ -71,8 +73,8 @@ def sorted_order(keys: np.ndarray) -> np.ndarray:
     return packed
 
 
-def lexical_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of rows by several non-negative columns, and the heads of its runs of equal rows.
+def lexical_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by several non-negative columns.
 
     This is a radix sort. Each digit shares a word with its row's place, and is sorted by value.
     """
@@ -88,12 +90,53 @@ def lexical_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     places, order = np.arange(size, dtype=np.uint64), None
     for digit in digits:
-        packed = digit.copy() if order is None else digit.take(order)
-        packed |= places
-        packed.sort()
-        step = (packed & (1 << bits) - 1).view(np.int64)
-        order = step if order is None else order.take(step)
-    return order, run_heads(packed >> bits, *[digit.take(order) for digit in digits[:-1]])
+        if digit is digits[-1] and used <= 16:
+            # NumPy sorts such narrow numbers in linear time.
+            step = np.argsort(_taken((digit >> bits).astype(np.uint16), order), kind="stable")
+        else:
+            packed = _taken(digit, order)
+            packed |= places
+            packed.sort()
+            packed &= (1 << bits) - 1
+            step = packed.view(np.int64)
+        order = step if order is None else _taken(order, step)
+    return order
+
+
+def _taken(values: np.ndarray, order: np.ndarray | None) -> np.ndarray:
+    # No place is out of range; wrapping only saves the check.
+    return values.copy() if order is None else values.take(order, mode="wrap")
+
+
+def lexical_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``lexical_order`` of rows, and the heads of its runs of equal rows."""
+    order = lexical_order(*columns)
+    return order, run_heads(*[_taken(column, order) for column in columns])
+
+
+def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sorted distinct rows of non-negative columns, and each row's place among them.
+
+    One sort by hash brings nearly all repeats together, so that they skip the sort by value.
+    """
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes += np.asarray(column, np.int64).view(np.uint64)
+        hashes *= _ODD
+    hashes >>= len(hashes).bit_length() + 1
+    fewer, places = _without_repeats(columns, sorted_order(hashes.view(np.int64)))
+    distinct, moved = _without_repeats(fewer, lexical_order(*fewer))
+    return distinct, _taken(moved, places)
+
+
+def _without_repeats(
+    columns: Sequence[np.ndarray], order: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray]:
+    columns = [_taken(column, order) for column in columns]
+    heads, places = run_heads(*columns), np.empty(len(order), np.int32)
+    places[order] = np.cumsum(heads, dtype=np.int32) - 1
+    firsts = np.flatnonzero(heads)
+    return [_taken(column, firsts) for column in columns], places
 
 
 def dense_ranks(keys: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tagloom.llm.arrays import eight_byte_windows, lexical_runs, ranges, sorted_order
+from tagloom.llm.arrays import eight_byte_windows, lexical_order, ranges, sorted_order
 from tagloom.llm.number_codec import unpack
 from tagloom.llm.sample_sort import Sorting, sort_blocks
 from tagloom.scratch import ScratchTable
@@ -93,7 +93,7 @@ class Cover:
         if residue:
             return starts[sorted_order(self._ranks[starts])]
         key = _leading_symbols(self._windows[starts]), self._ranks[starts + _SYMBOL_BYTES]
-        return starts[lexical_runs(*key)[0]]
+        return starts[lexical_order(*key)]
 
     def ranks_ahead(self, starts: np.ndarray, residue: int) -> list[np.ndarray]:
         """The ranks at the two sampled ones among each suffix's first three symbols."""
@@ -116,11 +116,11 @@ def merged_order(
     place, behind = own.copy(), np.zeros_like(own)
     for residue, key in keys.items():
         members = np.flatnonzero(residues != 3 - residue)
-        order = members[lexical_runs(*[column[members] for column in key])[0]]
+        order = members[lexical_order(*[column[members] for column in key])]
         remaining = np.flatnonzero(residues[order] == 0)
         below, rest = np.maximum.accumulate(own[order])[remaining], order[remaining]
         place[rest], behind[rest] = np.maximum(place[rest], below), remaining + 1
-    return lexical_runs(place - place.min(), behind)[0]
+    return lexical_order(place - place.min(), behind)
 
 
 def _rank_sample(

@@ -84,6 +84,11 @@ def cut_at(keys: np.ndarray, splitters: Broadcast) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(np.diff(cuts)), np.unique(cuts)
 
 
+def memo_part(block: dict, splitters: Broadcast) -> int:
+    """The negative part that a block's memos pass through. There are as many of them as ranges."""
+    return ~np.random.default_rng(block["block"]).integers(len(splitters.value) + 1)
+
+
 def sort_blocks(
     blocks: DataFrame,
     sorting: Sorting,
@@ -143,19 +148,15 @@ def _answers(blocks: DataFrame, sorting: Sorting, splitters: Broadcast) -> DataF
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_in(batches):
             for kind, tuples in enumerate(sorting.lists_of(block)):
-                order, heads = arrays.lexical_runs(*tuples)
-                firsts = order[heads]
-                distinct = [column[firsts] for column in tuples]
-                weights = np.diff(np.flatnonzero(heads), append=len(heads))
+                distinct, memo = arrays.distinct_rows(*tuples)
                 parts, bounds = cut_at(_as_keys(distinct), splitters)
-                parts, memo = np.append(parts, ~block["block"]), np.empty(len(order), np.int32)
-                memo[order] = np.cumsum(heads, dtype=np.int32) - 1
+                parts = np.append(parts, memo_part(block, splitters))
                 yield pa.record_batch(
                     {
                         "block": np.full_like(parts, block["block"]),
                         "kind": np.full_like(parts, kind),
                         "part": parts,
-                        "run": [*pack_runs([*distinct, weights], bounds), pack(memo)],
+                        "run": [*pack_runs([*distinct, np.bincount(memo)], bounds), pack(memo)],
                     }
                 )
 

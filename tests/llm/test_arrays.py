@@ -22,6 +22,8 @@ def test_rows_sort_like_tuples(rows):
     assert [rows[at] for at in order[heads]] == sorted(set(rows))
     ranks = arrays.dense_ranks(arrays.tuple_keys(*columns))
     assert ranks.tolist() == [sorted(set(rows)).index(row) for row in rows]
+    distinct, places = arrays.distinct_rows(*columns)
+    assert list(zip(*distinct)) == sorted(set(rows)) and places.tolist() == ranks.tolist()
 
 
 @settings(deadline=None)
