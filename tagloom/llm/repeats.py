@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagloom.llm import arrays
 from tagloom.llm.difference_cover import MIN_DEPTH, PERIOD, Cover, merged_order, rank_sample
 from tagloom.llm.number_codec import compress_runs, decompress_runs, pack_runs, unpack_runs
-from tagloom.llm.sample_sort import choose_splitters, cut_at, rows_in
+from tagloom.llm.sample_sort import choose_splitters, cut_at, memo_part, rows_in
 from tagloom.llm.stretches import shared_stretches
 from tagloom.scratch import ScratchTable, lookup_side
 from tagloom.workers import ship_with_tasks
@@ -67,9 +67,9 @@ def remove_repeats(
     blocks = shared_stretches(originals, colliding, n_bytes, window, block_size, PERIOD)
     if n_shared := blocks.rows.select(F.explode("lengths")).agg(F.sum("col")).first()[0]:
         sampled = rank_sample(blocks.rows, n_shared, window, block_size)
+        blocks.remove()
         spans = spans.unionByName(_repeated_spans(sampled.rows, n_shared, window, block_size))
         sampled.remove()
-    blocks.remove()
 
     return (
         rows.join(lookup_side(_maximal_runs(spans)), ["doc_id", "key"], "left")
@@ -108,16 +108,17 @@ class _Groups:
     """Some of a block's windows in sorted order, of which equal ones travel as one."""
 
     def __init__(self, starts: np.ndarray, owners: np.ndarray, prefixes: np.ndarray):
-        self._starts, self._owners = starts, owners
-        self._bounds = np.append(np.flatnonzero(arrays.run_heads(prefixes)), len(starts))
-        self.starts = starts[self._bounds[:-1]]
-        self.earliest = np.minimum.reduceat(owners, self._bounds[:-1])
+        self._starts, self._owners, self._heads = starts, owners, arrays.run_heads(prefixes)
+        firsts = np.flatnonzero(self._heads)
+        self.starts, self.prefixes = starts[firsts], prefixes.take(firsts)
+        self.earliest = np.minimum.reduceat(owners, firsts)
 
-    def repeats(self, is_beaten: np.ndarray) -> np.ndarray:
-        """The windows that an earlier document has, given the groups that one has elsewhere."""
-        sizes = np.diff(self._bounds)
-        is_later = self._owners > self.earliest.repeat(sizes)
-        return self._starts.compress(is_later | is_beaten.repeat(sizes))
+    def memo(self) -> bytes:
+        """The windows that no document of this block has earlier, and which begin a group."""
+        group_of = np.cumsum(self._heads) - 1
+        leading = np.flatnonzero(self._owners == self.earliest[group_of])
+        columns = [self._starts[leading], arrays.run_heads(group_of[leading])]
+        return pack_runs(columns, [0, len(leading)])[0]
 
 
 class _Block:
@@ -146,11 +147,14 @@ def _repeated_spans(sampled: DataFrame, n_bytes: int, window: int, range_size: i
 
     def mark(own: pa.Table, replies: pa.Table) -> pa.Table:
         [block] = rows_in(own.to_batches())
-        windows, repeated = _Block(block, window), np.zeros(len(block["text"]), bool)
+        repeated = np.zeros(block["offsets"][-1] + block["lengths"][-1], bool)
+        repeated[_window_starts(block, window)] = True
         for number in replies["list"].unique().to_pylist():
             runs = replies.filter(replies["list"].to_numpy() == number).sort_by("part")
-            [is_beaten], _ = unpack_runs(runs["beaten"].to_pylist())
-            repeated[windows.groups(number).repeats(is_beaten > 0)] = True
+            memo, *answered = runs["reply"].to_pylist()
+            (starts, heads), _ = unpack_runs([memo])
+            [is_beaten], _ = unpack_runs(answered)
+            repeated[starts] = is_beaten[np.cumsum(heads) - 1]
         first, end = arrays.true_runs(repeated).T
         stretch = np.searchsorted(block["offsets"], first, "right") - 1
         shift = (block["starts"] - block["offsets"])[stretch]
@@ -160,7 +164,8 @@ def _repeated_spans(sampled: DataFrame, n_bytes: int, window: int, range_size: i
     splitters = choose_splitters(sampled.drop("ranks"), draw, n_bytes, range_size)
     passes = [ScratchTable(_compare(sampled, splitters, window, turn)) for turn in range(_PASSES)]
     replies = reduce(DataFrame.unionByName, [table.rows for table in passes]).groupBy("block")
-    spans = ScratchTable(sampled.groupBy("block").cogroup(replies).applyInArrow(mark, _SPANS))
+    layouts = sampled.drop("text", "ranks").groupBy("block")
+    spans = ScratchTable(layouts.cogroup(replies).applyInArrow(mark, _SPANS))
     for table in passes:
         table.remove()
     return spans.rows
@@ -169,8 +174,8 @@ def _repeated_spans(sampled: DataFrame, n_bytes: int, window: int, range_size: i
 def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -> DataFrame:
     """Merge one pass's suffixes into ranges of the suffix array, and compare adjacent prefixes.
 
-    Each run that a block sends is answered with a flag per group: whether it is ``beaten`` by an
-    earlier document.
+    The ``reply`` to each run that a block sends is a flag per group: whether it is beaten by an
+    earlier document. The block's memo of those groups comes back as it is.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,21 +183,24 @@ def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -
             windows = _Block(block, window)
             for number in range(3 * turn, 3 * turn + 3):
                 groups = windows.groups(number)
-                prefixes = _window_bytes(block, window)[groups.starts]
-                parts, bounds = cut_at(prefixes, splitters)
+                parts, bounds = cut_at(groups.prefixes, splitters)
                 numbers = [groups.earliest, *windows.cover.ranks_ahead(groups.starts, number % 3)]
                 if len(parts):
+                    parts = np.append(parts, memo_part(block, splitters))
                     yield pa.record_batch(
                         {
                             "block": np.full_like(parts, block["block"]),
                             "list": np.full_like(parts, number),
                             "part": parts,
-                            "numbers": pack_runs(numbers, bounds),
-                            "prefixes": compress_runs(prefixes, bounds),
+                            "numbers": [*pack_runs(numbers, bounds), groups.memo()],
+                            "prefixes": [*compress_runs(groups.prefixes, bounds), b""],
                         }
                     )
 
     def compare(part: pa.Table) -> pa.Table:
+        senders = part.select(["block", "list", "part"])
+        if part["part"][0].as_py() < 0:
+            return senders.append_column("reply", part["numbers"])
         (owners, *ranks), bounds = unpack_runs(part["numbers"].to_pylist())
         residues = np.repeat(part["list"].to_numpy() % 3, np.diff(bounds))
         prefixes = b"".join(decompress_runs(part["prefixes"].to_pylist()))
@@ -202,12 +210,11 @@ def _compare(sampled: DataFrame, splitters: Broadcast, window: int, turn: int) -
         owners, is_beaten = owners[order], np.empty(len(order), bool)
         earliest = np.minimum.reduceat(owners, np.flatnonzero(heads))
         is_beaten[order] = owners > earliest[np.cumsum(heads) - 1]
-        flags = pa.array(pack_runs([is_beaten], bounds))
-        return part.select(["block", "list", "part"]).append_column("beaten", flags)
+        return senders.append_column("reply", pa.array(pack_runs([is_beaten], bounds)))
 
-    senders = "block long, list long, part long"
-    dealt = sampled.mapInArrow(deal, f"{senders}, numbers binary, prefixes binary")
-    return dealt.groupBy("part").applyInArrow(compare, f"{senders}, beaten binary")
+    address = "block long, list long, part long"
+    dealt = sampled.mapInArrow(deal, f"{address}, numbers binary, prefixes binary")
+    return dealt.groupBy("part").applyInArrow(compare, f"{address}, reply binary")
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
