@@ -18,7 +18,10 @@ ship_with_tasks(__name__)
 
 def compress_runs(rows: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
     """The bytes of each run along an array's last axis, compressed for speed rather than size."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=8, window_log=17
+    )
+    compress = zstandard.ZstdCompressor(compression_params=settings).compress
     runs = (np.ascontiguousarray(rows[..., first:end]) for first, end in pairwise(bounds))
     return [compress(run.ravel().view(np.uint8)) for run in runs]
 
