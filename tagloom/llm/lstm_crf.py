@@ -1,7 +1,8 @@
 """A bidirectional LSTM with a linear-chain CRF on top, in NumPy (Huang, Xu and Yu, 2015).
 
 Sequences of one length run side by side. Arrays have time as their first axis and the sequences as
-their last, so that every step is a few operations on contiguous memory.
+their last, so that every step is a few operations on contiguous memory. The activations are the
+hard sigmoid and the hard tanh: the smooth ones would cost more than all the rest together.
 """
 
 from __future__ import annotations
@@ -43,15 +44,17 @@ def emissions(
     inputs[:, -1] = 1
     cell = np.zeros_like(inputs[:, width:-1])
     scores = np.zeros((n_steps, len(weights["transition"]), n_lanes), embedding.dtype)
+    # The hard sigmoid clips (x + 1) / 2, which the product with these weights gives at once.
+    shifted, n_sigmoids = weights["gates"].copy(), 3 * cell.shape[1]
+    shifted[:, :n_sigmoids, -1] += 1
+    shifted[:, :n_sigmoids] /= 2
     for step in range(n_steps):
         inputs[:, :width] = embedding.take(symbols[[step, ~step]], axis=0).mT
-        gates = weights["gates"] @ inputs
-        gates = np.tanh(gates, out=gates).reshape(2, 4, -1, n_lanes)
-        # A logistic gate is a shifted hyperbolic tangent.
-        gates[:, :3] += 1
-        gates[:, :3] *= 0.5
+        gates = (shifted @ inputs).reshape(2, 4, -1, n_lanes)
+        gates[:, :3].clip(0, 1, out=gates[:, :3])
+        gates[:, 3].clip(-1, 1, out=gates[:, 3])
         previous, cell = cell, gates[:, 1] * cell + gates[:, 0] * gates[:, 3]
-        squashed = np.tanh(cell)
+        squashed = cell.clip(-1, 1)
         if tape is not None:
             tape.append((inputs.copy(), gates, previous, squashed))
         np.multiply(gates[:, 2], squashed, out=inputs[:, width:-1])
@@ -86,10 +89,10 @@ def loss_and_gradients(
     entering, keeping, showing, candidate = np.moveaxis(gates, 2, 0)
     errors = np.stack([score_errors, score_errors[::-1]], axis=1).astype(scores.dtype)
     from_scores = weights["emission"][:, :, :-1].mT @ errors
-    through_output = showing * (1 - squashed**2)
+    through_output = showing * (abs(squashed) < 1)
     # How each gate's input moves the cell, or for the output gate the output.
-    slopes = 2 * gates * (1 - gates)
-    slopes[:, :, 3] = 1 - candidate**2
+    slopes = ((gates > 0) & (gates < 1)).astype(gates.dtype) / 2
+    slopes[:, :, 3] = abs(candidate) < 1
     slopes *= np.stack([candidate, previous, squashed, entering], axis=2)
     gate_errors = slopes.reshape(*inputs.shape[:2], -1, inputs.shape[3])
 
