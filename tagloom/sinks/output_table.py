@@ -207,6 +207,9 @@ class OutputTable:
         writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
         writer.save(target, self.file_format, partitionBy=self.partition_column)
         written = [name.partition("=")[2] for name in self._folder.names(write) if "=" in name]
+        if not written and any(own not in others.get(name, []) for name, own in self._parts()):
+            # Without a file here, a plain read would find just the replaced rows and accept them.
+            self._folder.create_text(f"{write}/no-rows", "")
         self._commit(
             schema=rows.schema.toNullable().jsonValue(),
             partition_column=self.partition_column,

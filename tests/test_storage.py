@@ -83,6 +83,12 @@ def test_a_plain_read_is_right_or_fails_but_never_doubles(spark, output, file_fo
         spark.read.load(output, file_format).count()
 
 
+def test_a_plain_read_never_returns_a_day_that_was_emptied(spark, table, output):
+    table.replace(frame(spark, [], COLUMNS), [TUESDAY])
+    with pytest.raises(Exception, match="Conflicting directory structures"):
+        spark.read.parquet(output).count()
+
+
 def test_every_replaced_day_is_listed_for_clean_up(spark, table):
     replaced = table.folders([TUESDAY])
     table.replace(frame(spark, [(TUESDAY, 3)], COLUMNS), [TUESDAY])
