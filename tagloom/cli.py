@@ -128,6 +128,7 @@ _OPTIONS = {
     "redo": {"type": _day, "nargs": "+", "help": "finished days to compute again"},
     "counting": {"choices": COUNTING_MODES, "help": "'rows' makes repeated rows weigh more"},
     "fail_on_invalid": {"help": "fail on a malformed address instead of dropping it"},
+    "note": {"help": "a text to record with the day's scores"},
     "start_over": {"help": "redo the day's finished outputs too"},
 }
 

@@ -14,6 +14,7 @@ from tagloom.jobs.association import mine_day
 from tagloom.jobs.publishing import publish_scores
 from tagloom.jobs.scoring import read_day_scores, score_day
 from tagloom.operators.association import STRONG, Thresholds
+from tagloom.operators.scorecards import scorecard_checksum
 from tagloom.operators.scoring import PUBLIC_PROFILES, Eligibility
 from tagloom.sinks.index_requests import Destination
 from tagloom.sinks.output_table import OutputTable
@@ -36,7 +37,7 @@ def run_day(
 ) -> DataFrame:
     """Score, mine and publish one date, skipping the outputs that an earlier attempt finished.
 
-    An output counts as finished only for the settings and the destination that it was made for.
+    An output counts as finished only for the scorecard, settings and destination it was made for.
     Documents are made from the stored scores, so the index agrees with them even if rows arrive
     between attempts. Returns each ``output_name`` with the ``n_rows`` that were written.
     """
@@ -45,9 +46,10 @@ def run_day(
     def stored(name: str) -> OutputTable:
         return OutputTable(spark, f"{output}/{name}", "run_date", "json")
 
-    if start_over or stored("scores").notes.get(day) != repr(eligibility):
+    settings = repr((eligibility, scorecard_checksum(scorecard)))
+    if start_over or stored("scores").notes.get(day) != settings:
         _log.info("scoring %s", day)
-        score_day(tags, scorecard, f"{output}/scores", day, eligibility)
+        score_day(tags, scorecard, f"{output}/scores", day, eligibility, note=settings)
     if start_over or stored("rules").notes.get(day) != repr((thresholds, "entities")):
         _log.info("mining the rules of %s", day)
         mine_day(tags, f"{output}/rules", day, thresholds)

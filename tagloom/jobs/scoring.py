@@ -33,8 +33,12 @@ def score_day(
     run_date: str | None = None,
     eligibility: Eligibility = PUBLIC_PROFILES,
     fail_on_invalid: bool = False,
+    note: str = "",
 ) -> DataFrame:
-    """Score one day's addresses and write them as JSON lines, replacing that day's earlier run."""
+    """Score one day's addresses and write them as JSON lines, replacing that day's earlier run.
+
+    ``note`` is recorded with the day in the same step, for a caller that needs to recognize it.
+    """
     day = checked_day(run_date)
     rows = on_day(tags, day)
     if fail_on_invalid:
@@ -45,7 +49,7 @@ def score_day(
         "ip", "score", "tag_time", "tag_list", points.alias("tag_points")
     )
     table = OutputTable(tags.sparkSession, output, "run_date", "json")
-    table.replace(scores.withColumn("run_date", F.lit(day)), [day], notes={day: repr(eligibility)})
+    table.replace(scores.withColumn("run_date", F.lit(day)), [day], notes={day: note})
     return read_day_scores(table, day)
 
 

@@ -19,6 +19,12 @@ ADOPTED_CARD = "live"
 CARDS_PER_PASS = 16
 
 
+def scorecard_checksum(scorecard: DataFrame) -> str:
+    """A number that changes with any rule, but not with the order of the rules."""
+    rule = F.xxhash64("tagid", "points").cast("decimal(38, 0)")
+    return str(scorecard.agg(F.sum(rule)).first()[0])
+
+
 def dated_scores(
     token_points: DataFrame, revisions: DataFrame, card: str = ADOPTED_CARD
 ) -> DataFrame:

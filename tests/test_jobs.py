@@ -113,6 +113,17 @@ def test_another_destination_or_setting_is_not_taken_as_finished(spark, tags, sc
     assert looser["scores"] > first["scores"] and looser["rules"] > first["rules"]
 
 
+def test_a_changed_scorecard_is_scored_and_published_again(spark, scorecard, output):
+    tags = frame(spark, tag_rows("203.0.113.1", FIVE), schemas.TAGS)
+    index = FolderIndex(spark, f"{output}/index")
+    doubled = scorecard.withColumn("points", F.col("points") * 2)
+    for card in (scorecard, doubled, doubled.orderBy(F.desc("tagid"))):
+        daily.run_day(tags, card, output, index, DAY)
+    assert [json.loads(line)["score"] for line in lines_of(spark, f"{output}/scores")] == [76]
+    for table, version in {"scores": 2, "rules": 1, "deliveries": 2}.items():
+        assert OutputTable.open(spark, f"{output}/{table}").version == version
+
+
 def test_each_scored_period_keeps_its_own_rows(spark, scorecard, output):
     tags = frame(spark, tag_rows("203.0.113.1", FIVE), schemas.TAGS)
     for first_day in ("2020-06-01", "2020-06-05", "2020-06-01"):
