@@ -1,12 +1,11 @@
 """Score documents by masked pseudo-likelihood under a model of the corpus itself.
 
-A document's score is the sum, over all of its tokens, of the log-probability of that token given
-its neighbours on both sides. Tokens are words between ASCII white space, with A to Z lower-cased.
+Tokens are words between ASCII white space, with A to Z lower-cased, and each is spelled by one or
+more subword units. A document's score is the sum, over all of its units, of the log-probability of
+that unit given its neighbours on both sides. So even the rarest word is predicted in its context.
 
-The vocabulary is counted over the whole corpus, and every document takes part in training. Each
-task improves the current weights on its own documents, and Spark averages the tasks' results. A
-word outside the vocabulary is predicted as *unknown* and then spelled byte by byte, so that noise
-does not hide behind one frequent token.
+The units are counted over the whole corpus, and every document takes part in training. Each task
+improves the current weights on its own documents, and Spark averages the tasks' results.
 """
 
 from __future__ import annotations
@@ -23,24 +22,23 @@ from pyspark.sql import functions as F
 from tagloom.llm.adam import Adam, Weights
 from tagloom.llm.arrays import owners_of, sums_within
 from tagloom.llm.corpus import Shared, annotate, text_slices
+from tagloom.llm.subwords import Units, learn_units
 from tagloom.llm.window_network import Prediction, initial_weights
 from tagloom.llm.words import BY_SPACE_LOWERED, Words
-from tagloom.scratch import as_scratch_table
 from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-UNKNOWN = 0
-MAX_WORD_BYTES = 64
-
-_COUNTING_SLICE_BYTES = 8 * 1024 * 1024
 _SCORING_BATCH = 4096
 _LARGEST_EXPONENT = 700.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and how it learns. It has ``n_classes`` squared tokens."""
+    """The size of the network and how it learns.
+
+    Its units are the bytes, ``n_classes`` squared whole words, and as many pieces of words.
+    """
 
     n_classes: int = 64
     reach: int = 2
@@ -54,42 +52,40 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, the network, and for other words each byte's log-probability after another."""
+    """The units, which of them the training corpus never used, and the network."""
 
-    vocabulary: pa.Array
-    spelling: np.ndarray
+    units: Units
+    unseen: np.ndarray
     reach: int
     weights: Weights
 
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Every word's neighbours within its own text, and the word itself, as token ids."""
-        targets = words.places_in(self.vocabulary) + 1
-        places = np.arange(len(words)) + self.reach * (owners_of(words.bounds) + 1)
+    def neighbours(self, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Every unit's neighbours within its own text, given the texts' bounds among the units."""
+        places = np.arange(len(targets)) + self.reach * (owners_of(bounds) + 1)
         edge = len(self.weights["embedding"]) - 1
-        padded = np.full(len(words) + self.reach * len(words.bounds), edge, np.int32)
+        padded = np.full(len(targets) + self.reach * len(bounds), edge, np.int32)
         padded[places] = targets
         steps = [step for step in range(-self.reach, self.reach + 1) if step]
-        return np.column_stack([padded[places + step] for step in steps]), targets
+        return np.column_stack([padded[places + step] for step in steps])
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's tokens, unknown tokens and summed conditional log-probabilities."""
         words = Words.of(texts, BY_SPACE_LOWERED)
-        neighbours, targets = self.examples(words)
-        unknown = targets == UNKNOWN
-        spelled = self.spelling.take(_byte_pairs(words.data))
-        logs = unknown * sums_within(spelled, words.offsets, float)
-        for first in range(0, len(words), _SCORING_BATCH):
+        targets, by_word = self.units.split(words)
+        by_text = by_word[words.bounds]
+        neighbours, logs = self.neighbours(targets, by_text), np.empty(len(targets))
+        for first in range(0, len(targets), _SCORING_BATCH):
             own = slice(first, first + _SCORING_BATCH)
-            logs[own] += Prediction(self.weights, neighbours[own], targets[own]).log_probabilities
-        bounds = words.bounds
-        return [words.counts(), sums_within(unknown, bounds), sums_within(logs, bounds, float)]
+            logs[own] = Prediction(self.weights, neighbours[own], targets[own]).log_probabilities
+        n_unknown = sums_within(sums_within(self.unseen[targets], by_word) > 0, words.bounds)
+        return [words.counts(), n_unknown, sums_within(logs, by_text, float)]
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Learn from one pass over all texts, masking the share ``mask_rate`` of each one's tokens.
 
     The same table in the same partitions gives the same model, also if tasks are repeated. Null
-    and empty texts teach nothing, and with no words at all every token is equally likely.
+    and empty texts teach nothing, and with no words at all every unit is equally likely.
     """
     texts = docs.select(F.col("text").cast("string"))
     model = _unigram_model(texts, training)
@@ -99,46 +95,20 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     return model
 
 
-def _byte_pairs(words: bytes) -> np.ndarray:
-    data = np.frombuffer(b" " + words, np.uint8).astype(np.uint16)
-    return data[:-1] << 8 | data[1:]
-
-
 def _unigram_model(texts: DataFrame, training: Training) -> MaskedModel:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, bodies in text_slices(batches, _COUNTING_SLICE_BYTES):
-            ids, spellings = Words.of(bodies, BY_SPACE_LOWERED).numbered()
-            yield pa.record_batch({"word": spellings.cast(pa.binary()), "n": np.bincount(ids)})
-            # The empty word carries the total, and so comes first among the most frequent.
-            yield pa.record_batch({"word": [b""], "n": [len(ids)]})
-
-    frequent = as_scratch_table(
-        texts.mapInArrow(count_words, "word binary, n long")
-        .where(F.length("word") <= MAX_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(training.n_classes**2)
-    )
-    # Taken directly, the leaders of every partition would be collected, and not just the winners.
-    frequent = sorted(frequent.collect(), key=lambda row: (-row.n, row.word))
-    counts = np.zeros(training.n_classes**2)
-    counts[: len(frequent)] = [row.n for row in frequent]
-    counts[UNKNOWN] -= counts[UNKNOWN + 1 :].sum()
-    vocabulary = [bytes(row.word) for row in frequent[1:]]
-    pairs = np.bincount(_byte_pairs(b"".join(vocabulary)), minlength=1 << 16).reshape(256, -1) + 0.1
+    units, counts = learn_units(texts, training.n_classes**2, training.n_classes**2)
+    filled = np.pad(counts, (0, -len(counts) % training.n_classes))
     weights = initial_weights(
-        counts.reshape(training.n_classes, -1) + 0.5,
+        filled.reshape(training.n_classes, -1) + 0.5,
         2 * training.reach,
         training.embedding_size,
         training.hidden_size,
     )
-    spelling = np.log(pairs / pairs.sum(axis=1, keepdims=True))
-    return MaskedModel(pa.array(vocabulary, pa.large_binary()), spelling, training.reach, weights)
+    return MaskedModel(units, counts == 0, training.reach, weights)
 
 
 def _improve(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
-    """Train a copy in each task, and average the copies by the tokens that they predicted."""
+    """Train a copy in each task, and average the copies by the units that they predicted."""
     shared = Shared(texts.sparkSession, model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +116,10 @@ def _improve(model: MaskedModel, texts: DataFrame, training: Training) -> Masked
         optimizer, n_masked = Adam(weights), 0
         for _, bodies in text_slices(batches):
             words = Words.of(bodies, BY_SPACE_LOWERED)
-            neighbours, targets = shared.get().examples(words)
+            targets, by_word = shared.get().units.split(words)
+            neighbours = shared.get().neighbours(targets, by_word[words.bounds])
             random = np.random.default_rng(xxhash.xxh64_intdigest(words.data))
-            masked = np.flatnonzero(random.random(len(words)) < training.mask_rate)
+            masked = np.flatnonzero(random.random(len(targets)) < training.mask_rate)
             random.shuffle(masked)
             for first in range(0, len(masked), training.batch_size):
                 own = masked[first : first + training.batch_size]
@@ -181,7 +152,8 @@ def score_documents(
 
     ``log_likelihood`` is the natural pseudo-log-likelihood of the whole text, and ``perplexity``
     its form per token: the lower, the more like the corpus. It saturates instead of overflowing. A
-    null or wordless text has log-likelihood 0 and a null perplexity.
+    null or wordless text has log-likelihood 0 and a null perplexity. ``n_unknown`` counts the
+    tokens with a unit that the training corpus never used; they are scored like all others.
     """
     shared = Shared(docs.sparkSession, model)
     columns = "n_tokens long, n_unknown long, log_likelihood double"

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from tagloom.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from tagloom.llm.subwords import STRETCH_BYTES, learn_units
 from tagloom.llm.window_network import Prediction, initial_weights
-from tests.llm.corpora import awkward_rows, corpus, numbered
+from tests.llm.corpora import awkward_rows, corpus, numbered, prose
 from tests.llm.gradients import assert_gradients, shaken
 from tests.support import assert_rows
 
@@ -51,16 +52,28 @@ def test_held_out_text_beats_shuffled_text_which_beats_noise(spark, model):
 
 
 def test_a_score_sums_every_token_given_its_own_neighbours(spark, model):
-    ids = {word: number + 1 for number, word in enumerate(model.vocabulary.to_pylist())}
-    edge = [SMALL.n_classes**2] * 2
+    parts = [*(bytes([code]) for code in range(256)), *model.units.pieces]
+    spellings = [*parts, *model.units.words.to_pylist()]
+    pieces = {piece: number for number, piece in enumerate(parts)}
+    whole = {word: number for number, word in enumerate(spellings) if number >= len(parts)}
+    edge = [len(model.weights["embedding"]) - 1] * 2
+
+    def cut(word):
+        for first in range(0, len(word), STRETCH_BYTES):
+            rest = word[first : first + STRETCH_BYTES]
+            while rest:
+                size = max(n for n in range(1, len(rest) + 1) if rest[:n] in pieces)
+                yield pieces[rest[:size]]
+                rest = rest[size:]
 
     def by_hand(text):
         words = [word + b" " for word in (text or "").encode().lower().split()]
-        tokens, total = np.array(edge + [ids.get(word, 0) for word in words] + edge), 0.0
-        for at, word in enumerate(words, 2):
+        units = [unit for word in words for unit in ([whole[word]] if word in whole else cut(word))]
+        assert b"".join(spellings[unit] for unit in units) == b"".join(words)
+        tokens, total = np.array(edge + units + edge), 0.0
+        for at in range(2, len(units) + 2):
             around = tokens[None, [at - 2, at - 1, at + 1, at + 2]]
             total += Prediction(model.weights, around, tokens[[at]]).log_probabilities[0]
-            total += 0 if word in ids else model.spelling[[*b" ", *word[:-1]], [*word]].sum()
         return len(words), total
 
     scored = score_documents(corpus(spark, awkward_rows()), model, ["text"]).collect()
@@ -70,6 +83,39 @@ def test_a_score_sums_every_token_given_its_own_neighbours(spark, model):
         assert math.isfinite(row.perplexity) if row.n_tokens else row.perplexity is None
 
 
+def test_rare_words_are_predicted_from_their_context(spark):
+    random = Random(2)
+    rare = {f"w{number}": f"{chr(ord('a') + number) * 2}" for number in range(12)}
+    common = [f"w{number}" for number in range(SMALL.n_classes**2)]
+
+    def sentence(followers):
+        return " ".join(f"{word} {follower}" for word, follower in followers)
+
+    def shuffled():
+        pairs = [(word, "") for word in common[12:] * 2] + [*rare.items()]
+        return sentence(random.sample(pairs, len(pairs))) + " " + " ".join(rare)
+
+    docs = corpus(spark, numbered(shuffled() for _ in range(400)), 1)
+    model = train_masked_model(docs, SMALL)
+    texts = [sentence(rare.items()), sentence(zip(rare, reversed(rare.values())))]
+    _, n_unknown, (in_place, swapped) = model.score([text.encode() for text in texts])
+    assert in_place > swapped + len(rare)
+    assert n_unknown.tolist() == [0, 0]
+
+
+def test_copies_count_once_for_the_units(spark):
+    random = Random(3)
+    texts = [prose(random, 100) for _ in range(5)]
+    (once, counts), (copied, copied_counts) = (
+        learn_units(corpus(spark, numbered(own)).select("text"), 20, 50)
+        for own in (texts, texts + texts[:1] * 30)
+    )
+    assert (once.words, once.pieces) == (copied.words, copied.pieces)
+    assert counts.tolist() == copied_counts.tolist()
+    sizes = [1] * 256 + [*map(len, [*once.pieces, *once.words.to_pylist()])]
+    assert counts @ sizes == sum(len(word) + 1 for text in texts for word in text.split())
+
+
 def test_a_corpus_without_words_gives_a_usable_model(spark):
     docs = corpus(spark, numbered([None, " "]))
     scored = score_documents(docs, train_masked_model(docs, SMALL))
