@@ -1,7 +1,7 @@
 """Predict the tags that an address will acquire, from the addresses that share its tags.
 
-Each tag that an address has held votes for its most frequent partners, with the share of its
-holders that have held the partner too. Tags without votes, and ties, go by popularity and by name.
+Each tag that an address has held votes for all its partners, with the share of its holders that
+have held the partner too. Tags without votes, and ties, go by popularity and by name.
 """
 
 from collections.abc import Iterator
@@ -37,16 +37,13 @@ class Forecast:
     baseline: DataFrame
 
 
-def forecast_tags(history: DataFrame, places: int = 5, neighbours: int = 50) -> Forecast:
-    """For each address of some address-tag pairs, the likeliest tags that it has never held.
-
-    ``neighbours`` is the size of the model: the number of partners that each tag votes for.
-    """
+def forecast_tags(history: DataFrame, places: int = 5) -> Forecast:
+    """For each address of some address-tag pairs, the likeliest tags that it has never held."""
     vocabulary = Vocabulary.of(history)
     if vocabulary is None:
-        return _forecast_by_joins(materialize(history.distinct()), places, neighbours)
+        return _forecast_by_joins(materialize(history.distinct()), places)
     packed = materialize(vocabulary.pack(history, ["ipid"]))
-    return _forecast_by_matrix(packed, vocabulary, places, neighbours)
+    return _forecast_by_matrix(packed, vocabulary, places)
 
 
 def count_hits(forecast: DataFrame, later_pairs: DataFrame) -> int:
@@ -54,15 +51,12 @@ def count_hits(forecast: DataFrame, later_pairs: DataFrame) -> int:
     return forecast.join(later_pairs, ["ipid", "tagid"], "left_semi").count()
 
 
-def _forecast_by_matrix(
-    packed: DataFrame, vocabulary: Vocabulary, places: int, neighbours: int
-) -> Forecast:
+def _forecast_by_matrix(packed: DataFrame, vocabulary: Vocabulary, places: int) -> Forecast:
     """For a numbered vocabulary the model is one matrix of at most 8 MiB."""
     together = count_matrix(packed, vocabulary.n_bits)
     holders = together.diagonal()
     by_popularity = np.argsort(-holders, kind="stable")[: vocabulary.size]
     shared = np.where(together >= _MIN_SHARED, together - np.diag(holders), 0)[:, by_popularity]
-    np.put_along_axis(shared, np.argsort(-shared, kind="stable")[:, neighbours:], 0, axis=1)
     votes = np.ceil(shared * _VOTE_UNIT / (holders[:, None] + _DOUBT))
 
     def elected(ballot: np.ndarray | None) -> DataFrame:
@@ -93,26 +87,54 @@ def _best_unheld(
     )
 
 
-def _forecast_by_joins(held: DataFrame, places: int, neighbours: int) -> Forecast:
-    classes = TagClasses.of(Baskets(held), _MIN_SHARED)
-    partners = classes.best_partners(neighbours, F.desc("count_ab"), F.desc("n_other"))
+def _forecast_by_joins(held: DataFrame, places: int) -> Forecast:
     tags = materialize(held.groupBy("tagid").agg(F.count("*").alias("n_tag")))
     baseline = materialize(_most_popular_unheld(held, tags, places))
-    vote = F.ceil(F.col("count_ab") * _VOTE_UNIT / (F.col("n_tag") + _DOUBT)).alias("vote")
-    votes = partners.select("tagid", "other", vote)
     totals = (
-        held.join(lookup_side(votes), "tagid")
-        .select("ipid", F.col("other").alias("tagid"), "vote")
-        .unionByName(baseline.select("ipid", "tagid", F.lit(0).alias("vote")))
+        _most_voted_unheld(held, places)
+        .unionByName(baseline.select("ipid", "tagid", F.lit(0).alias("votes")))
         .groupBy("ipid", "tagid")
-        .agg(F.sum("vote").alias("votes"))
-        .join(held, ["ipid", "tagid"], "left_anti")
+        .agg(F.sum("votes").alias("votes"))
         .join(tags, "tagid")
     )
     voted = _first_places(totals, places, F.desc("votes"), F.desc("n_tag"), "tagid")
     return Forecast(voted, baseline)
 
 
+def _most_voted_unheld(held: DataFrame, places: int) -> DataFrame:
+    """Each ``ipid``'s ``votes`` for every ``tagid`` that can reach its first ``places``.
+
+    An address holds all tags of a class or none, and they give and get the same votes. A leader is
+    its class's first name, so only the first few names of the first few classes can win.
+    """
+    classes = TagClasses.of(Baskets(held), _MIN_SHARED)
+    sizes = lookup_side(classes.members.groupBy("leader", "n_tag").count())
+    vote = F.col("count") * F.ceil(F.col("count_ab") * _VOTE_UNIT / (F.col("n_tag") + _DOUBT))
+    votes = (
+        classes.pairs.toDF("leader", "other", "count_ab")
+        .union(classes.pairs.select("tag_b", "tag_a", "count_ab"))
+        .join(sizes, "leader")
+        .select(F.col("leader").alias("tagid"), F.col("other").alias("leader"), vote.alias("vote"))
+    )
+    # The votes far outnumber the held tags, by whose size Spark would choose too few tasks.
+    n_tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    voters = held.repartition(n_tasks, "ipid")
+    by_votes = Window.partitionBy("ipid").orderBy(F.desc("votes"), F.desc("n_tag"), "leader")
+    winners = (
+        voters.join(lookup_side(votes), "tagid")
+        .groupBy("ipid", "leader")
+        .agg(F.sum("vote").alias("votes"))
+        .join(lookup_side(held.withColumnRenamed("tagid", "leader")), ["ipid", "leader"], "anti")
+        .join(sizes, "leader")
+        .withColumn("place", F.row_number().over(by_votes))
+        .where(F.col("place") <= places)
+    )
+    by_name = F.row_number().over(Window.partitionBy("leader").orderBy("tagid"))
+    names = classes.members.withColumn("place", by_name).where(F.col("place") <= places)
+    named = winners.join(lookup_side(names.select("leader", "tagid")), "leader")
+    return named.select("ipid", "tagid", "votes")
+
+
 def _most_popular_unheld(held: DataFrame, tags: DataFrame, places: int) -> DataFrame:
     """An address with n tags finds enough others among the n + ``places`` most popular."""
     sizes = materialize(held.groupBy("ipid").count())

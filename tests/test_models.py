@@ -1,8 +1,10 @@
 """Learned models: optimal for their objective, or good on data that they have not seen."""
 
+import math
 import random
 from collections import Counter
 from datetime import datetime
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -163,6 +165,28 @@ def test_the_forecast_is_the_same_by_matrix_and_by_joins(spark, awkward_dir, mon
     assert_rows(by_joins.baseline, rows_of(by_matrix.baseline))
 
 
+@pytest.mark.parametrize("max_tags", [bitsets.MAX_TAGS, 2])
+def test_every_partner_gets_its_votes(spark, monkeypatch, max_tags):
+    rng = random.Random(7)
+    kits = [[f"{part}-{kit}" for part in range(rng.choice([1, 1, 2, 7]))] for kit in range(80)]
+    held = {f"a{n}": set().union(*rng.sample(kits, rng.randint(1, 30))) for n in range(60)}
+    held["loner"] = {"unshared"}
+    holders = Counter(tag for tags in held.values() for tag in tags)
+    together = Counter(pair for tags in held.values() for pair in permutations(tags, 2))
+
+    def best(tags):
+        def rank(other):
+            shared = [(together[tag, other], holders[tag]) for tag in tags]
+            votes = sum(math.ceil(n * 10**6 / (size + 5)) for n, size in shared if n >= 2)
+            return -votes, -holders[other], other
+
+        return enumerate(sorted(holders.keys() - tags, key=rank)[:5], 1)
+
+    monkeypatch.setattr(bitsets, "MAX_TAGS", max_tags)
+    history = frame(spark, [(ip, tag) for ip in held for tag in held[ip]], schemas.ENTITY_TAGS)
+    assert_rows(forecast_tags(history).voted, [(ip, *own) for ip in held for own in best(held[ip])])
+
+
 def test_embeddings_recover_planted_groups_despite_a_scanner(spark, output):
     rng = random.Random(6)
     kits = [[f"kit{kit:02d}-{part}" for part in range(8)] for kit in range(20)]
