@@ -44,7 +44,6 @@ class Training:
     reach: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
-    mask_rate: float = 0.15
     averagings: int = 3
     batch_size: int = 2048
     learning_rate: float = 0.005
@@ -82,7 +81,7 @@ class MaskedModel:
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Learn from one pass over all texts, masking the share ``mask_rate`` of each one's tokens.
+    """Learn from one pass over all texts, in which every unit is masked and predicted once.
 
     The same table in the same partitions gives the same model, also if tasks are repeated. Null
     and empty texts teach nothing, and with no words at all every unit is equally likely.
@@ -119,8 +118,7 @@ def _improve(model: MaskedModel, texts: DataFrame, training: Training) -> Masked
             targets, by_word = shared.get().units.split(words)
             neighbours = shared.get().neighbours(targets, by_word[words.bounds])
             random = np.random.default_rng(xxhash.xxh64_intdigest(words.data))
-            masked = np.flatnonzero(random.random(len(targets)) < training.mask_rate)
-            random.shuffle(masked)
+            masked = random.permutation(len(targets))
             for first in range(0, len(masked), training.batch_size):
                 own = masked[first : first + training.batch_size]
                 gradients = Prediction(weights, neighbours[own], targets[own]).gradients()

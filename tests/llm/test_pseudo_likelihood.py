@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -103,6 +104,15 @@ def test_rare_words_are_predicted_from_their_context(spark):
     assert n_unknown.tolist() == [0, 0]
 
 
+def test_every_position_is_trained_on(spark):
+    # A word's embedding moves only if the other word of its text is a target.
+    docs = corpus(spark, numbered(f"left{n} right{n}" for n in range(18)), 1)
+    trained = train_masked_model(docs.unionAll(docs), replace(SMALL, batch_size=1, averagings=1))
+    still = train_masked_model(docs, replace(SMALL, learning_rate=0, averagings=1))
+    moved = abs(trained.weights["embedding"] - still.weights["embedding"]).max(axis=1)
+    assert (moved[: len(trained.units)][-36:] > 1e-3).all()
+
+
 def test_copies_count_once_for_the_units(spark):
     random = Random(3)
     texts = [prose(random, 100) for _ in range(5)]
