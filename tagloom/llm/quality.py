@@ -92,8 +92,9 @@ def judge_quality(
     within the distance that holds the share ``level`` of a normal distribution.
 
     A null language or source is a value like any other. A source with fewer than ``min_peers``
-    texts in a language is judged against that whole language. If the language has too few as
-    well, nothing can be called an outlier: the distance is null and the text is kept.
+    texts in a language is judged against that whole language, and a language with too few against
+    the whole corpus. Only if the corpus has too few as well is there nothing to estimate from:
+    then the distance is null and the base rules decide.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -101,19 +102,20 @@ def judge_quality(
     measured = as_scratch_table(text_statistics(docs).withColumn("base_failed", base_failed))
     point = F.when(~F.col("base_failed"), F.array(*map(F.expr, _FEATURES)))
     located = measured.withColumns(
-        {"point": point, "own": _group("lang", "source"), "wider": _group("lang")}
+        {"point": point, "own": _group("lang", "source"), "wider": _group("lang"), "all": _group()}
     )
     points = located.where(~F.col("base_failed")).select(
-        F.explode(F.array("own", "wider")).alias("group"), "point"
+        F.explode(F.array("own", "wider", "all")).alias("group"), "point"
     )
     estimates = robust_estimates(points, list(_FEATURES.values()), support, min_peers)
 
-    fitted = lookup_side(estimates.select(F.col("group").alias("own"), "group"))
+    fitted = lookup_side(estimates.select("group"))
     distance = F.sqrt(squared_distance(len(_FEATURES)))
     outlying = F.col("distance") > chi_square_quantile(level, len(_FEATURES)) ** 0.5
     return (
-        located.join(fitted, "own", "left")
-        .withColumn("group", F.coalesce("group", "wider"))
+        located.join(fitted.selectExpr("group AS own", "group AS by_source"), "own", "left")
+        .join(fitted.selectExpr("group AS wider", "group AS by_language"), "wider", "left")
+        .withColumn("group", F.coalesce("by_source", "by_language", "all"))
         .join(lookup_side(estimates), "group", "left")
         .select(*measured.columns, distance.alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outlying, F.lit(False)))

@@ -84,3 +84,16 @@ def test_each_source_is_its_own_standard(spark):
     rows = [document(n, text, "en", source) for n, (text, source, _) in enumerate(kinds)]
     found = judge_quality(corpus(spark, rows)).select("doc_id", "kept")
     assert_rows(found, [(n, kept) for n, (*_, kept) in enumerate(kinds)])
+
+
+def test_a_small_language_is_judged_against_the_whole_corpus(spark):
+    random = Random(1)
+    languages = ["en"] * 40 + ["es"] * 20 + [None] * 2
+    rows = [document(n, prose(random, 200, lang or "en"), lang) for n, lang in enumerate(languages)]
+    # The shouting text is made up for the test.
+    junk = document(99, prose(random, 200, "es").upper().replace(" ", "!!! "), "es")
+    found = judge_quality(corpus(spark, [*rows, junk]))
+    assert_rows(
+        found.selectExpr("doc_id", "kept", "distance IS NOT NULL"),
+        [*[(row[0], True, True) for row in rows], (99, False, True)],
+    )
