@@ -116,11 +116,15 @@ def loss_and_gradients(
     }
 
 
-def _crf_errors(
-    scores: np.ndarray, transition: np.ndarray, tags: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss and its gradients by scores and by transitions, from scaled forward-backward."""
-    n_steps, n_tags, n_lanes = scores.shape
+def tag_probabilities(scores: np.ndarray, transition: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The probability of each step's given tag, summed over all paths through its sequence."""
+    forward, backward, *_ = _forward_backward(scores, transition)
+    return np.take_along_axis(forward * backward, tags[:, None], axis=1)[:, 0]
+
+
+def _forward_backward(scores: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The scaled forward and backward sums, the odds of tags and of moves, and the scales."""
+    n_steps, _, n_lanes = scores.shape
     odds, moves = np.exp(scores, dtype=float), np.exp(transition, dtype=float)
     forward, backward = np.empty_like(odds), np.ones_like(odds)
     scales = np.empty((n_steps, 1, n_lanes))
@@ -131,7 +135,15 @@ def _crf_errors(
     odds /= scales
     for step in reversed(range(1, n_steps)):
         backward[step - 1] = moves @ (odds[step] * backward[step])
+    return forward, backward, odds, moves, scales
 
+
+def _crf_errors(
+    scores: np.ndarray, transition: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss and its gradients by scores and by transitions, from scaled forward-backward."""
+    _, n_tags, n_lanes = scores.shape
+    forward, backward, odds, moves, scales = _forward_backward(scores, transition)
     truth = (tags[:, None] == np.arange(n_tags)[:, None]).astype(float)
     true_moves = (truth[:-1] @ truth[1:].mT).sum(axis=0)
     expected_moves = moves * (forward[:-1] @ (odds * backward)[1:].mT).sum(axis=0)

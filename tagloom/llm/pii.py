@@ -31,13 +31,16 @@ ship_with_tasks(__name__)
 WINDOW_CHARS = 448
 OVERLAP_CHARS = 48
 MIN_SPAN_CHARS = 7
+MIN_CONFIDENCE = 0.5
 
 _OUTSIDE = 0
 _TRAINING_CHARS = 88
 _LANES = 1024
 _NOT_ASCII, _EDGE = 128, 129
-# Every kind of personal data that is looked for has a digit or a spelling of the at sign.
-_PLAUSIBLE = re.compile(r"[0-9@]|[\[(]at[\])]")
+# What the kinds of a fixed form cannot be written without. Other kinds may look like anything.
+_SIGNS = dict.fromkeys(("ip", "card", "phone", "national_id"), re.compile(r"[0-9]")) | {
+    "email": re.compile(r"[0-9@]|[\[(]at[\])]")
+}
 
 
 def _symbol_features() -> np.ndarray:
@@ -66,8 +69,8 @@ def _windows(values: np.ndarray, size: int, overlap: int, filler: int) -> np.nda
     return sliding_window_view(padded, size)[::stride]
 
 
-def splice(paths: np.ndarray, overlap: int) -> np.ndarray:
-    """One path from the paths of consecutive windows.
+def splice(paths: np.ndarray, overlap: int, values: np.ndarray | None = None) -> np.ndarray:
+    """One path from the paths of consecutive windows, or else the ``values`` along it.
 
     It changes over where two windows agree, as near as possible to the middle of their overlap,
     where both have context. If they agree nowhere, it changes in the middle.
@@ -75,9 +78,10 @@ def splice(paths: np.ndarray, overlap: int) -> np.ndarray:
     earlier, later = paths[:-1, -overlap:], paths[1:, :overlap]
     places = np.arange(overlap)
     seams = (abs(places - overlap // 2) + overlap * (earlier != later)).argmin(axis=1)
-    joined = paths[:, :-overlap].copy()
-    joined[1:, :overlap] = np.where(places < seams[:, None], earlier, later)
-    return np.append(joined, paths[-1, -overlap:])
+    values = paths if values is None else values
+    joined = values[:, :-overlap].copy()
+    np.copyto(joined[1:, :overlap], values[:-1, -overlap:], where=places < seams[:, None])
+    return np.append(joined, values[-1, -overlap:])
 
 
 @dataclass(frozen=True)
@@ -89,25 +93,40 @@ class Tagger:
 
     def spans(self, texts: list[str]) -> list[list[dict]]:
         """The runs of one tag in each text's path."""
+        return [[span for span, _ in rated] for rated in self.rated_spans(texts)]
+
+    def rated_spans(self, texts: list[str]) -> list[list[tuple[dict, float | None]]]:
+        """Each span with the mean probability of its tags, or with None if its form is fixed."""
         windows = [_windows(_symbols(text), WINDOW_CHARS, OVERLAP_CHARS, _EDGE) for text in texts]
         stacked = np.concatenate(windows)
-        paths = []
-        for lanes in np.array_split(stacked, -(-len(stacked) // _LANES)):
-            scores = lstm_crf.emissions(self.weights, _FEATURES, lanes.T.copy())
-            paths.append(lstm_crf.best_tags(scores, self.weights["transition"]).T)
-        by_text = np.split(np.concatenate(paths), np.cumsum([len(own) for own in windows]))
+        decoded = map(self._decode, np.array_split(stacked, -(-len(stacked) // _LANES)))
+        cuts = np.cumsum([len(own) for own in windows])
+        paths, chances = (np.split(np.concatenate(parts), cuts) for parts in zip(*decoded))
         return [
-            self._runs(splice(own, OVERLAP_CHARS)[: len(text)]) if own.any() else []
-            for text, own in zip(texts, by_text)
+            self._runs(own, own_chances, len(text)) if own.any() else []
+            for text, own, own_chances in zip(texts, paths, chances)
         ]
 
-    def _runs(self, path: np.ndarray) -> list[dict]:
-        starts = np.flatnonzero(run_heads(path)).tolist()
-        return [
-            {"kind": self.kinds[path[start] - 1], "start": start, "end": end}
-            for start, end in zip(starts, [*starts[1:], len(path)])
-            if path[start] != _OUTSIDE
-        ]
+    def _decode(self, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows' paths, and their tags' probabilities in the windows that need them."""
+        transition = self.weights["transition"]
+        scores = lstm_crf.emissions(self.weights, _FEATURES, lanes.T.copy())
+        tags = lstm_crf.best_tags(scores, transition)
+        is_free = np.array([False, *(kind not in _SIGNS for kind in self.kinds)])
+        chances, own = np.zeros(tags.shape, np.float32), is_free.take(tags).any(axis=0)
+        if own.any():
+            chances[:, own] = lstm_crf.tag_probabilities(scores[..., own], transition, tags[:, own])
+        return tags.T, chances.T
+
+    def _runs(self, paths: np.ndarray, chances: np.ndarray, n_chars: int) -> list[tuple]:
+        path, along = splice(paths, OVERLAP_CHARS)[:n_chars], splice(paths, OVERLAP_CHARS, chances)
+        starts, runs = np.flatnonzero(run_heads(path)).tolist(), []
+        for start, end in zip(starts, [*starts[1:], len(path)]):
+            if path[start] != _OUTSIDE:
+                kind = self.kinds[path[start] - 1]
+                confidence = None if kind in _SIGNS else float(along[start:end].mean())
+                runs.append(({"kind": kind, "start": start, "end": end}, confidence))
+        return runs
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = 8000, **training) -> Tagger:
@@ -162,8 +181,10 @@ def find_personal_data(
     """The ``keep`` columns with ``pattern_spans``, all ``spans`` and the ``redacted`` text.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Spans are ordered
-    by kind, the patterns' kinds first, and then by start. The tagger's span is added if it has at
-    least 7 characters with a digit or an at sign, and if the patterns leave such a character of it
+    by kind, the patterns' kinds first, and then by start. The tagger's span of a number or an e-mail
+    address is added if it has at least 7 characters, and a digit or the address's at sign that the
+    patterns leave uncovered. A credential or any other learned kind is added, whatever its letters
+    and length, if the tagger finds it more likely than not and the patterns leave some of it
     uncovered. In ``redacted`` each run of spans becomes a mark like ``[EMAIL]``. It is null if
     nothing was found, as in a null or empty text.
     """
@@ -175,7 +196,7 @@ def _find(bodies: list[bytes], tagger: Shared[Tagger]) -> list:
     tagger = tagger.get()
     texts = [body.decode(errors="replace") for body in bodies]
     rows = []
-    for text, tagged in zip(texts, tagger.spans(texts)):
+    for text, tagged in zip(texts, tagger.rated_spans(texts)):
         fixed = pattern_spans(text)
         spans = fixed + _additions(text, fixed, tagged)
         spans.sort(key=lambda span: (tagger.kinds.index(span["kind"]), span["start"]))
@@ -183,16 +204,18 @@ def _find(bodies: list[bytes], tagger: Shared[Tagger]) -> list:
     return list(zip(*rows))
 
 
-def _additions(text: str, fixed: list[dict], tagged: list[dict]) -> list[dict]:
+def _additions(text: str, fixed: list[dict], tagged: list[tuple]) -> list[dict]:
     runs = merged(fixed)
     blanks = [" " * (run["end"] - run["start"]) for run in runs]
     rest = "".join(part + blank for part, blank in zip(around(text, runs), [*blanks, ""]))
-    return [
-        span
-        for span in tagged
-        if span["end"] - span["start"] >= MIN_SPAN_CHARS
-        and _PLAUSIBLE.search(rest, span["start"], span["end"])
-    ]
+
+    def is_added(span: dict, confidence: float | None) -> bool:
+        uncovered = rest[span["start"] : span["end"]]
+        if sign := _SIGNS.get(span["kind"]):
+            return len(uncovered) >= MIN_SPAN_CHARS and bool(sign.search(uncovered))
+        return confidence > MIN_CONFIDENCE and not uncovered.isspace()
+
+    return [span for span, confidence in tagged if is_added(span, confidence)]
 
 
 def _redacted(text: str, spans: list[dict]) -> str:
