@@ -9,6 +9,8 @@ ship_with_tasks(__name__)
 Weights = dict[str, np.ndarray]
 
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
+_BLOCK_CELLS = 32_768
+_STEPS_PER_OFFSET = 32
 
 
 class Adam:
@@ -31,3 +33,51 @@ class Adam:
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
             self._weights[name] -= rate * mean / (np.sqrt(square) + _EPSILON)
+
+
+class BlockedAdam:
+    """``Adam`` up to rounding, for contiguous weights too large for the processor's cache.
+
+    It finishes one block of cells before the next, allocates nothing, and keeps decayed sums
+    instead of means, whose constant factors go into the rate.
+    """
+
+    def __init__(self, weights: Weights):
+        self._blocks, self._steps = [], 0
+        for name, value in weights.items():
+            if not value.flags.c_contiguous:
+                raise ValueError(f"the weights {name!r} are not contiguous")
+            spare = _aligned_zeros(_BLOCK_CELLS, value.dtype)
+            for first in range(0, value.size, _BLOCK_CELLS):
+                own = slice(first, first + _BLOCK_CELLS)
+                cells = value.reshape(-1)[own]
+                total, squares = (_aligned_zeros(len(cells), value.dtype) for _ in range(2))
+                self._blocks.append((name, own, cells, total, squares, spare[: len(cells)]))
+
+    def step(self, gradients: Weights, rate: float) -> None:
+        """Move against the gradients of a loss."""
+        self._steps += 1
+        unit = (1 - _SQUARE_DECAY) ** 0.5
+        rate *= (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
+        rate *= (1 - _MEAN_DECAY) / unit
+        for name, own, cells, total, squares, move in self._blocks:
+            gradient = gradients[name].reshape(-1)[own]
+            if self._steps % _STEPS_PER_OFFSET == 0:
+                # The tiny offsets keep unused weights' moments clear of slow subnormal numbers.
+                total += 1e-14
+                squares += 1e-28
+            total *= _MEAN_DECAY
+            total += gradient
+            squares *= _SQUARE_DECAY
+            squares += np.square(gradient, out=move)
+            np.sqrt(squares, out=move)
+            move += _EPSILON / unit
+            np.divide(total, move, out=move)
+            move *= rate
+            cells -= move
+
+
+def _aligned_zeros(size: int, dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, where vector instructions are fastest."""
+    padded = np.zeros(size + 64, dtype)
+    return padded[-padded.ctypes.data % 64 // padded.itemsize :][:size]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.adam import Adam, Weights
+from tagloom.llm.adam import BlockedAdam, Weights
 from tagloom.llm.arrays import owners_of, sums_within
 from tagloom.llm.corpus import Shared, annotate, text_slices
 from tagloom.llm.subwords import Units, learn_units
@@ -29,7 +29,7 @@ from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SCORING_BATCH = 4096
+_SCORING_BATCH = 1536
 _LARGEST_EXPONENT = 700.0
 
 
@@ -64,8 +64,9 @@ class MaskedModel:
         edge = len(self.weights["embedding"]) - 1
         padded = np.full(len(targets) + self.reach * len(bounds), edge, np.int32)
         padded[places] = targets
-        steps = [step for step in range(-self.reach, self.reach + 1) if step]
-        return np.column_stack([padded[places + step] for step in steps])
+        size = max(len(padded) - 2 * self.reach, 0)
+        shifted = [padded[at : at + size] for at in range(2 * self.reach + 1) if at != self.reach]
+        return np.column_stack(shifted).take(places - self.reach, axis=0)
 
     def score(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's tokens, unknown tokens and summed conditional log-probabilities."""
@@ -73,9 +74,13 @@ class MaskedModel:
         targets, by_word = self.units.split(words)
         by_text = by_word[words.bounds]
         neighbours, logs = self.neighbours(targets, by_text), np.empty(len(targets))
+        # In this order most batches need the weights of just one class.
+        classes = (targets // self.weights["member"].shape[2]).astype(np.int16)
+        order = classes.argsort(kind="stable")
         for first in range(0, len(targets), _SCORING_BATCH):
-            own = slice(first, first + _SCORING_BATCH)
-            logs[own] = Prediction(self.weights, neighbours[own], targets[own]).log_probabilities
+            own = order[first : first + _SCORING_BATCH]
+            examples = neighbours.take(own, axis=0), targets.take(own)
+            logs[own] = Prediction(self.weights, *examples).log_probabilities
         n_unknown = sums_within(sums_within(self.unseen[targets], by_word) > 0, words.bounds)
         return [words.counts(), n_unknown, sums_within(logs, by_text, float)]
 
@@ -112,7 +117,7 @@ def _improve(model: MaskedModel, texts: DataFrame, training: Training) -> Masked
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = {name: value.copy() for name, value in shared.get().weights.items()}
-        optimizer, n_masked = Adam(weights), 0
+        optimizer, n_masked = BlockedAdam(weights), 0
         for _, bodies in text_slices(batches):
             words = Words.of(bodies, BY_SPACE_LOWERED)
             targets, by_word = shared.get().units.split(words)
@@ -121,10 +126,9 @@ def _improve(model: MaskedModel, texts: DataFrame, training: Training) -> Masked
             masked = random.permutation(len(targets))
             for first in range(0, len(masked), training.batch_size):
                 own = masked[first : first + training.batch_size]
-                gradients = Prediction(weights, neighbours[own], targets[own]).gradients()
-                share = len(own) / training.batch_size
-                scaled = {name: share * value for name, value in gradients.items()}
-                optimizer.step(scaled, training.learning_rate)
+                examples = neighbours.take(own, axis=0), targets.take(own)
+                share, rate = len(own) / training.batch_size, training.learning_rate
+                optimizer.step(Prediction(weights, *examples).gradients(share), rate)
             n_masked += len(masked)
         if n_masked:
             # The last cell carries the task's own weight in the average.

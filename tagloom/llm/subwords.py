@@ -69,10 +69,13 @@ class Units:
         whole = pc.index_in(spellings, self.words).fill_null(-1).to_numpy()
         is_cut, units = whole < 0, data.astype(np.int32)
         at, ends = _stretches(offsets[:-1][is_cut], offsets[1:][is_cut])
-        while len(at):
-            going = at + 1 < ends
-            at, ends = at[going] + 1, ends[going]
-            units[at] = self.longer[units[at - 1], data[at]]
+        # With the longest stretches first, those that go on are always the leading ones.
+        lengths = (ends - at).astype(np.int16)
+        at = at.take((-lengths).argsort(kind="stable"))
+        current = units.take(at)
+        for n_going in len(at) - np.bincount(lengths).cumsum()[1:-1]:
+            at = at[:n_going] + 1
+            units[at] = current = self.longer.take(current[:n_going] * _N_BYTES + data.take(at))
         # A unit is complete where the next byte starts anew.
         complete = np.roll(units < _N_BYTES, -1) & np.repeat(is_cut, np.diff(offsets))
         lasts = offsets[1:][~is_cut] - 1

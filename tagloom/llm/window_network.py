@@ -3,10 +3,15 @@
 The neighbours' embeddings are concatenated and pass through one hidden layer. The softmax has two
 levels, first over classes of tokens and then within the token's class, so that it is exactly
 normalized at the cost of twice the square root of the vocabulary.
+
+The odds are by far the largest arrays. Biases and normalization are therefore applied through the
+narrow hidden layer, and the odds meet only matrix products and one exponential.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -16,13 +21,20 @@ from tagloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Odds between this and its inverse are safe from overflow and underflow in single precision.
+_SAFE_ODDS = 1e15
+# BLAS multiplies blocks of this height without first copying them.
+_BLOCK_ROWS = 128
+_LN_2 = math.log(2)
+
 
 def initial_weights(
     counts: np.ndarray, n_neighbours: int, embedding_size: int, hidden_size: int
 ) -> Weights:
     """Weights that predict the token frequencies ``counts``, a matrix with one row per class.
 
-    Token ``t`` is cell ``t`` of that matrix. One more embedding stands for the edge of a text.
+    Token ``t`` is cell ``t`` of that matrix. One more embedding stands for the edge of a text. The
+    last row of each softmax matrix is its bias.
     """
     random = np.random.default_rng(0)
     n_classes, class_size = counts.shape
@@ -30,12 +42,12 @@ def initial_weights(
     weights = {
         "embedding": random.normal(0, 0.1, (counts.size + 1, embedding_size)),
         "hidden": random.normal(0, n_inputs**-0.5, (hidden_size, n_inputs)),
-        "hidden_bias": np.zeros((hidden_size, 1)),
-        "class": np.zeros((n_classes, hidden_size)),
-        "class_bias": np.log(counts.sum(axis=1, keepdims=True) / counts.sum()),
-        "member": np.zeros((n_classes, class_size, hidden_size)),
-        "member_bias": np.log(counts / counts.sum(axis=1, keepdims=True))[:, :, None],
+        "hidden_bias": np.zeros(hidden_size),
+        "class": np.zeros((hidden_size + 1, n_classes)),
+        "member": np.zeros((n_classes, hidden_size + 1, class_size)),
     }
+    weights["class"][-1] = np.log(counts.sum(axis=1) / counts.sum())
+    weights["member"][:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
@@ -43,61 +55,128 @@ class Prediction:
     """One forward pass: ``neighbours`` has a row of token ids for each of the ``targets``."""
 
     def __init__(self, weights: Weights, neighbours: np.ndarray, targets: np.ndarray):
-        n_classes, class_size, _ = weights["member"].shape
-        # Examples become columns, sorted by class so that each class is one matrix product.
-        order = np.argsort((targets // class_size).astype(np.int16), kind="stable")
+        n_classes, width, class_size = weights["member"].shape
+        # Examples are sorted by class so that each class is one matrix product.
+        classes = (targets // class_size).astype(np.int16)
+        self._order = order = classes.argsort(kind="stable")
         self._weights, self._neighbours = weights, neighbours.take(order, axis=0)
-        self._classes, self._members = np.divmod(targets[order], class_size)
-        cuts = pairwise(np.searchsorted(self._classes, np.arange(n_classes + 1)).tolist())
-        self._columns = {name: slice(*cut) for name, cut in enumerate(cuts) if cut[0] < cut[1]}
-
-        self._inputs = weights["embedding"].take(self._neighbours, axis=0).reshape(len(order), -1)
-        self._hidden = np.tanh(weights["hidden"] @ self._inputs.T + weights["hidden_bias"])
-        self._class_odds = weights["class"] @ self._hidden + weights["class_bias"]
-        self._member_odds = np.hstack(
-            [
-                weights["member"][name] @ self._hidden[:, own] + weights["member_bias"][name]
-                for name, own in self._columns.items()
-            ]
-        )
-        self.log_probabilities = np.empty(len(order))
-        self.log_probabilities[order] = _exponentiate(self._class_odds, self._classes)
-        self.log_probabilities[order] += _exponentiate(self._member_odds, self._members)
-
-    def gradients(self) -> Weights:
-        """The gradients of the mean negative log-probability."""
-        weights, hidden = self._weights, self._hidden
-        class_errors = _errors(self._class_odds, self._classes)
-        member_errors = _errors(self._member_odds, self._members)
-        found = {name: np.zeros_like(weights[name]) for name in ("member", "member_bias")}
-        back = weights["class"].T @ class_errors
-        for name, own in self._columns.items():
-            errors = member_errors[:, own]
-            found["member"][name] = errors @ hidden[:, own].T
-            found["member_bias"][name] = errors.sum(axis=1, keepdims=True)
-            back[:, own] += weights["member"][name].T @ errors
-        back *= 1 - hidden * hidden
-
-        n_tokens, width = weights["embedding"].shape
-        cells = (self._neighbours[:, :, None] * width + np.arange(width)).ravel()
-        embedding = np.bincount(cells, (back.T @ weights["hidden"]).ravel(), n_tokens * width)
-        return found | {
-            "embedding": embedding.reshape(n_tokens, width).astype(hidden.dtype),
-            "hidden": back @ self._inputs,
-            "hidden_bias": back.sum(axis=1, keepdims=True),
-            "class": class_errors @ hidden.T,
-            "class_bias": class_errors.sum(axis=1, keepdims=True),
+        classes = classes.take(order).astype(np.intp)
+        cuts = pairwise(classes.searchsorted(np.arange(n_classes + 1)).tolist())
+        self._rows = [(name, slice(*cut)) for name, cut in enumerate(cuts) if cut[0] < cut[1]]
+
+        hidden = _product(self._inputs(), weights["hidden"].T)
+        hidden += weights["hidden_bias"]
+        self._hidden = np.tanh(hidden, out=hidden)
+        # Scaled like this, the features give logits in bits, whose exponential is cheaper.
+        self._features = np.empty((len(order), width), hidden.dtype)
+        self._features[:, :-1], self._features[:, -1] = hidden, 1
+        self._features *= 1 / _LN_2
+        self._class = _Softmax(self._class_logits, classes)
+        self._member = _Softmax(self._member_logits, targets.take(order) - classes * class_size)
+
+    @property
+    def log_probabilities(self) -> np.ndarray:
+        """Each target's natural log-probability."""
+        logs = np.empty(len(self._order))
+        logs[self._order] = np.add(self._class.bits(), self._member.bits(), dtype=float) * _LN_2
+        return logs
+
+    def gradients(self, scale: float = 1.0) -> Weights:
+        """The gradients of the mean negative log-probability, times ``scale``."""
+        weights, share = self._weights, scale / len(self._order)
+        errors, factors = self._member.errors(share)
+        features = self._features * (factors * _LN_2)
+        member, back = np.empty_like(weights["member"]), np.empty_like(self._hidden)
+        member[sorted(set(range(len(member))) - dict(self._rows).keys())] = 0
+        turned = weights["member"][:, :-1].mT
+        for name, own in reversed(self._rows):
+            error = errors[own]
+            features[own].T.dot(error, member[name])
+            error.dot(turned[name], back[own])
+        back *= factors
+
+        errors, factors = self._class.errors(share)
+        np.multiply(self._features, factors * _LN_2, out=features)
+        by_class = _summed_products(features, errors)
+        from_class = _product(errors, weights["class"][:-1].T)
+        back += np.multiply(from_class, factors, out=from_class)
+        slopes = np.square(self._hidden, out=from_class)
+        back *= np.subtract(1, slopes, out=slopes)
+
+        embedding = np.zeros_like(weights["embedding"])
+        tokens = self._neighbours.ravel().astype(np.intp)
+        _add_rows(embedding, tokens, _product(back, weights["hidden"]))
+        return {
+            "embedding": embedding,
+            "hidden": _summed_products(back, self._inputs()),
+            "hidden_bias": np.ones(len(back), back.dtype) @ back,
+            "class": by_class,
+            "member": member,
         }
 
+    def _inputs(self) -> np.ndarray:
+        embedded = self._weights["embedding"].take(self._neighbours, axis=0)
+        return embedded.reshape(len(embedded), -1)
+
+    def _class_logits(self) -> np.ndarray:
+        return _product(self._features, self._weights["class"])
+
+    def _member_logits(self) -> np.ndarray:
+        features, matrices = self._features, self._weights["member"]
+        if len(self._rows) == 1:
+            return _product(features, matrices[self._rows[0][0]])
+        logits = np.empty((len(features), matrices.shape[2]), features.dtype)
+        for name, own in self._rows:
+            features[own].dot(matrices[name], logits[own])
+        return logits
+
+
+class _Softmax:
+    """The odds of each row's ``chosen`` column, given a function that computes logits in bits."""
+
+    def __init__(self, logits: Callable[[], np.ndarray], chosen: np.ndarray):
+        self._exponentiate(logits(), chosen)
+        if not 1 / _SAFE_ODDS < self._totals.min() <= self._totals.max() < _SAFE_ODDS:
+            extreme = logits()
+            self._exponentiate(extreme - extreme.max(axis=1, keepdims=True), chosen)
+
+    def bits(self) -> np.ndarray:
+        """The chosen columns' log-probabilities to the base two."""
+        return self._picked - np.log2(self._totals)
+
+    def errors(self, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and their factors, whose product is ``share`` times probability less truth."""
+        self._odds.reshape(-1)[self._cells] = np.exp2(self._picked) - self._totals
+        return self._odds, (share / self._totals)[:, None]
+
+    def _exponentiate(self, logits: np.ndarray, chosen: np.ndarray) -> None:
+        self._cells = np.arange(0, logits.size, logits.shape[1]) + chosen
+        self._picked = logits.take(self._cells)
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._odds = np.exp2(logits, out=logits)
+            self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
+
+
+def _in_blocks(rows: np.ndarray) -> np.ndarray:
+    size = len(rows) if len(rows) % _BLOCK_ROWS else _BLOCK_ROWS
+    return rows.reshape(-1, size, rows.shape[1])
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``."""
+    return (_in_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
 
-def _exponentiate(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Turn logits into odds in place, and return each column's chosen log-probability."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_in_blocks(left).mT @ _in_blocks(right)).sum(axis=0)
 
 
-def _errors(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    errors = odds / (odds.sum(axis=0) * len(chosen))
-    errors[chosen, np.arange(len(chosen))] -= 1 / len(chosen)
-    return errors
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to a table's rows, where ``places`` may repeat."""
+    if table.shape[1] % 2 == 0:
+        # As complex numbers, two cells are added at the price of one.
+        pair = np.result_type(table, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    for column, added in zip(table.T, rows.reshape(len(places), -1).T):
+        np.add.at(column, places, added)

@@ -1,10 +1,12 @@
 import math
+import tracemalloc
 from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pytest
 
+from tagloom.llm import adam
 from tagloom.llm.pseudo_likelihood import Training, score_documents, train_masked_model
 from tagloom.llm.subwords import STRETCH_BYTES, learn_units
 from tagloom.llm.window_network import Prediction, initial_weights
@@ -41,6 +43,47 @@ def test_the_softmax_is_normalized_and_its_gradients_are_right():
     )
 
 
+@pytest.mark.parametrize("shift", [-300, 300])
+def test_extreme_logits_change_neither_probabilities_nor_gradients(shift):
+    weights = shaken(initial_weights(np.arange(1.0, 13).reshape(4, 3), 4, 4, 5))
+    random = np.random.default_rng(1)
+    examples = random.integers(13, size=(256, 4)), random.integers(9, size=256)
+    shifted = {name: value.astype(np.float32) for name, value in weights.items()}
+    shifted["class"][-1] += shift
+    shifted["member"][:, -1] += shift
+    plain, extreme = Prediction(weights, *examples), Prediction(shifted, *examples)
+    assert extreme.log_probabilities == pytest.approx(plain.log_probabilities, abs=1e-3)
+    for name, gradient in plain.gradients().items():
+        assert extreme.gradients(0.5)[name] == pytest.approx(gradient / 2, abs=1e-4)
+    assert_gradients(
+        weights, plain.gradients(), lambda: -Prediction(weights, *examples).log_probabilities.mean()
+    )
+
+
+def test_a_training_step_holds_its_odds_only_once():
+    weights, random = initial_weights(np.ones((4, 1000)), 4, 4, 4), np.random.default_rng(0)
+    examples = random.integers(4000, size=(1024, 4)), random.integers(4000, size=1024)
+    tracemalloc.start()
+    try:
+        Prediction(weights, *examples).gradients()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * 1024 * 1000 * 4
+
+
+def test_the_blocked_optimizer_takes_the_same_steps():
+    random = np.random.default_rng(0)
+    plain, blocked = ({"cells": np.ones((300, 250), np.float32)} for _ in range(2))
+    optimizers = adam.Adam(plain), adam.BlockedAdam(blocked)
+    scales = np.append(np.logspace(-9, 0, 249), 0)
+    for _ in range(70):
+        gradient = (random.normal(size=(300, 250)) * scales).astype(np.float32)
+        for optimizer in optimizers:
+            optimizer.step({"cells": gradient}, 0.01)
+    np.testing.assert_allclose(blocked["cells"], plain["cells"], rtol=1e-5)
+
+
 def test_held_out_text_beats_shuffled_text_which_beats_noise(spark, model):
     random = Random(1)
     words = counting(random, 200)
