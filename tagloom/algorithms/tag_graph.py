@@ -1,19 +1,146 @@
-"""Pass numbers back and forth between addresses and their tags."""
+"""Pass numbers from tags through their addresses and back, without a shuffled row for each edge."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tagloom.scratch import fits_broadcast, lookup_side, materialize
+from tagloom.scratch import as_scratch_table, fits_broadcast, lookup_side, materialize
 
+EDGES_PER_BLOCK = 500_000
 EDGES_PER_SHARD = 20_000
 ADDRESS = ("address", "n_tags")
 TAG = ("tag", "n_ips")
 
+_MAX_ANCHOR_HOLDERS = 64
+_STEPS_PER_PLAN = 10
+_BRANCHING_STEPS_PER_PLAN = 2
+
+
+@dataclass(frozen=True)
+class BlockedGraph:
+    """The distinct address-tag pairs, with the addresses dealt into blocks of bounded size.
+
+    A tag's value travels once to each block that holds it, and one partial sum travels back. An
+    address follows one of its rare tags, its anchor, so that related addresses share a block.
+    Blocks only decide where work is done, and never change a result.
+
+    ``addresses`` has an ``ipid``, its number ``address``, its ``block`` and its ``tagids``. One
+    that ``is_wide`` has several such rows and is spread over all tasks instead of one block.
+    ``hubs`` are the tags whose edges likewise fill more than one shard.
+    """
+
+    addresses: DataFrame
+    hubs: DataFrame
+    n_blocks: int
+    has_wide: bool
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> BlockedGraph:
+        """The graph of some ``ipid`` and ``tagid`` rows without nulls."""
+        n_cores = pairs.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(pairs.count() / EDGES_PER_BLOCK), n_cores)
+        hubs, wide = _crowded(pairs, "tagid"), _crowded(pairs, "ipid")
+        is_sharded, n_holders = F.col("shard").isNotNull(), F.size("ipids")
+        is_rare = ~is_sharded & n_holders.between(2, _MAX_ANCHOR_HOLDERS)
+        # The commonest rare tag wins; the low bits tell tags apart.
+        anchor = F.when(is_rare, F.shiftleft(n_holders, 24) + F.pmod(F.hash("tagid"), 2**24))
+        home = F.coalesce(F.max("anchor"), F.hash("ipid"))
+        addresses = (
+            pairs.join(hubs, "tagid", "left")
+            .groupBy("tagid", _shard("ipid"))
+            .agg(F.collect_set("ipid").alias("ipids"))
+            .withColumn("anchor", anchor)
+            .select("tagid", "anchor", F.explode("ipids").alias("ipid"))
+            .join(wide, "ipid", "left")
+            .groupBy("ipid", _shard("tagid"))
+            .agg(F.collect_list("tagid").alias("tagids"), home.alias("home"))
+            .select(
+                "ipid",
+                F.monotonically_increasing_id().alias("address"),
+                F.pmod(F.hash("home"), n_blocks).alias("block"),
+                is_sharded.alias("is_wide"),
+                "tagids",
+            )
+        )
+        return cls(as_scratch_table(addresses), hubs, n_blocks, not wide.isEmpty())
+
+    def tag_means(self, values: Mapping[str, Column]) -> DataFrame:
+        """Each ``tagid`` with its ``n_ips`` and the means of terms in ``ipid`` and ``n_tags``."""
+        edges = self.addresses.withColumn("n_tags", F.size("tagids"))
+        if self.has_wide:
+            degrees = lookup_side(self._edges(wide=True).groupBy("ipid").count())
+            edges = edges.join(degrees, "ipid", "left")
+            edges = edges.withColumn("n_tags", F.coalesce("count", "n_tags"))
+        edges = edges.select("ipid", "n_tags", F.explode("tagids").alias("tagid"))
+        # Hubs are summed before the shuffle. Other edges travel bare, and get their terms after it.
+        summed = (
+            edges.join(self.hubs, "tagid", "left_semi")
+            .groupBy("tagid")
+            .agg(F.count("*").alias("n"), F.array(*map(F.sum, values.values())).alias("sums"))
+        )
+        n_ips = F.sum(F.coalesce("n", F.lit(1)))
+        means = [
+            (F.sum(F.coalesce(F.col("sums")[place], value)) / n_ips).alias(name)
+            for place, (name, value) in enumerate(values.items())
+        ]
+        return (
+            edges.join(self.hubs, "tagid", "left_anti")
+            .unionByName(summed, allowMissingColumns=True)
+            .repartition("tagid")
+            .groupBy("tagid")
+            .agg(n_ips.alias("n_ips"), *means)
+        )
+
+    def relay(self, tag_values: DataFrame, columns: Sequence[str], step: int) -> DataFrame:
+        """Each edge's ``tagid`` and ``address``, with that address's mean of its tags' ``columns``.
+
+        ``step`` counts the relays behind ``tag_values``. Several make one plan, in which Spark
+        shuffles the graph only once.
+        """
+        tag_values = tag_values.select("tagid", *columns)
+        if step and step % (_BRANCHING_STEPS_PER_PLAN if self.has_wide else _STEPS_PER_PLAN) == 0:
+            tag_values = as_scratch_table(tag_values)
+        holder = Window.partitionBy("address", "block")
+        relayed = (
+            self._routes.join(tag_values, "tagid")
+            .repartitionById(self.n_blocks, "block")
+            .select("tagid", "block", F.explode("holders").alias("address"), *columns)
+            .select("tagid", "address", *[F.avg(name).over(holder).alias(name) for name in columns])
+        )
+        if not self.has_wide:
+            return relayed
+        edges = self._edges(wide=True)
+        received = edges.join(tag_values, "tagid").groupBy("ipid")
+        means = received.agg(*[F.avg(name).alias(name) for name in columns])
+        # There is at most one wide address for each shard's worth of input rows.
+        return relayed.unionByName(edges.join(F.broadcast(means), "ipid").drop("ipid"))
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        in_blocks = self._edges(wide=False).groupBy("tagid", "block")
+        return as_scratch_table(in_blocks.agg(F.collect_list("address").alias("holders")))
+
+    def _edges(self, *, wide: bool) -> DataFrame:
+        own = self.addresses.where(F.col("is_wide") == wide)
+        tagid = F.explode("tagids").alias("tagid")
+        return own.select("ipid" if wide else "block", "address", tagid)
+
+
+def _crowded(pairs: DataFrame, end: str) -> DataFrame:
+    """The addresses or tags whose rows fill more than one shard, with their ``n_shards``."""
+    n_shards = F.ceil(F.count("*") / EDGES_PER_SHARD).alias("n_shards")
+    return lookup_side(pairs.groupBy(end).agg(n_shards).where(F.col("n_shards") > 1))
+
+
+def _shard(other_end: str) -> Column:
+    return F.pmod(F.xxhash64(other_end), F.col("n_shards")).alias("shard")
+
 
 @dataclass(frozen=True)
 class TagGraph:

@@ -7,32 +7,27 @@ the mean of their tags, a few times over. That is a random projection of each ta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.algorithms.tag_graph import TagGraph
-from tagloom.scratch import materialize
+from tagloom.algorithms.tag_graph import BlockedGraph
 
 
 def embed_tags(pairs: DataFrame, dimensions: int = 32, steps: int = 2) -> DataFrame:
     """Each ``tagid`` with its ``n_ips`` and a unit-length ``vector``; dot products are cosines."""
-    graph = TagGraph.of(pairs)
+    graph = BlockedGraph.of(pairs)
     axes = [f"x{axis}" for axis in range(dimensions)]
-
-    def averaged(received: GroupedData) -> DataFrame:
-        # Unlike averages, the sums share one count.
-        return received.agg(*[F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes])
-
-    seeds = graph.addresses.withColumns({axis: _noise(axis) for axis in axes})
-    tags = averaged(graph.to_tags(seeds, axes))
-    for _ in range(steps):
-        addresses = averaged(graph.to_addresses(materialize(tags), axes))
-        tags = averaged(graph.to_tags(addresses, axes))
-    vectors = materialize(tags.select("tag", F.array(*axes).alias("vector")))
+    # Unlike averages, the sums share one count.
+    means = [F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes]
+    tags = graph.tag_means({axis: _noise(axis) for axis in axes})
+    for step in range(steps):
+        received = graph.relay(tags, axes, step).groupBy("tagid")
+        tags = received.agg(F.count("*").alias("n_ips"), *means)
     unit_length = F.transform("vector", lambda value: value / F.col("length"))
     return (
-        vectors.withColumn("length", F.sqrt(_dot("vector", "vector")))
-        .join(graph.tags, "tag")
+        tags.select("tagid", "n_ips", F.array(*axes).alias("vector"))
+        # As a plain column, the length could be inlined and computed again for every axis.
+        .withColumn("length", F.explode(F.array(F.sqrt(_dot("vector", "vector")))))
         .select("tagid", "n_ips", unit_length.alias("vector"))
     )
 

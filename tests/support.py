@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from importlib import import_module
 from io import StringIO
 from itertools import count
@@ -148,3 +148,19 @@ def current_lines(table):
     folders = [Path(folder.removeprefix("file:")) for folder in table.folders()]
     files = [file for folder in folders for file in folder.glob("part-*")]
     return [line.decode() for file in files for line in file.read_bytes().splitlines()]
+
+
+def shuffled_bytes(spark, action):
+    """An action's result, and the size of the shuffle files that it left behind."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def sizes():
+        found = {}
+        for folder in folders:
+            for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    before, result = sizes(), action()
+    return result, sum(size for file, size in sizes().items() if file not in before)
