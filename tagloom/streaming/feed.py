@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.load import split_by_load
 from tagloom.functions.days import day_text, is_real_day, slot_start
 from tagloom.jobs.ledger import Ledger
 from tagloom.operators.slices import on_real_days, rows_per_day, tagged
@@ -144,30 +145,42 @@ def _days_from(table: OutputTable, first_day: str | None) -> list[str]:
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """Stretch each span of an address and tag to its whole session, and add up their rows.
 
+    This takes a single shuffle, except for the addresses with too many spans for one task.
+    """
+
+    def added_up(stretched: DataFrame) -> DataFrame:
+        session_tags = stretched.groupBy("ipid", "first_at", "last_at", "tagid")
+        return session_tags.agg(F.sum("n_rows").alias("n_rows"))
+
+    light, heavy = split_by_load(spans.where(F.col("first_at").isNotNull()), "ipid")
+    merged = added_up(_stretched(light, gap_minutes))
+    if heavy is not None:
+        merged = merged.unionByName(added_up(_stretched_by_slots(heavy, gap_minutes)))
+    return merged.withColumn("end_day", day_text(F.col("last_at")))
+
+
+def _stretched(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The spans with the ``first_at`` and ``last_at`` of their sessions."""
+    timeline = Window.partitionBy("ipid").orderBy("first_at")
+    busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.col("first_at") <= busy_until + F.lit(timedelta(minutes=gap_minutes))
+    return (
+        spans.withColumn("opens_at", F.when(goes_on, None).otherwise(F.col("first_at")))
+        .withColumn("first_at", F.max("opens_at").over(timeline))
+        .withColumn("last_at", F.max("last_at").over(Window.partitionBy("ipid", "first_at")))
+        .drop("opens_at")
+    )
+
+
+def _stretched_by_slots(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Like ``_stretched``, without bringing an address's spans together.
+
     Spans that start in the same slot of ``gap_minutes`` always share a session. The window thus
     sees one row per slot, a few dozen a day, even for an address that is never silent.
     """
     slotted = spans.withColumn("slot", slot_start(F.col("first_at"), gap_minutes))
-    timeline = Window.partitionBy("ipid").orderBy("slot")
-    busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    after_silence = F.col("first_at") > busy_until + F.lit(timedelta(minutes=gap_minutes))
-    session = Window.partitionBy("ipid", "session")
-    sessions_of_slots = (
-        slotted.groupBy("ipid", "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("after_silence", after_silence)
-        .withColumn("session", F.count_if("after_silence").over(timeline))
-        .select(
-            "ipid",
-            "slot",
-            F.min("first_at").over(session).alias("first_at"),
-            F.max("last_at").over(session).alias("last_at"),
-        )
-    )
-    return (
-        slotted.drop("first_at", "last_at")
-        .join(lookup_side(sessions_of_slots), ["ipid", "slot"])
-        .groupBy("ipid", "first_at", "last_at", "tagid")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("end_day", day_text(F.col("last_at")))
+    slots = slotted.groupBy("ipid", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
+    sessions_of_slots = lookup_side(_stretched(slots, gap_minutes))
+    return slotted.drop("first_at", "last_at").join(sessions_of_slots, ["ipid", "slot"])

@@ -3,12 +3,14 @@
 import json
 import os
 import shutil
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tagloom import scratch
 from tagloom.operators.association import Thresholds
 from tagloom.plans import streams_sql as sql
 from tagloom.sinks.output_table import OutputTable
@@ -25,6 +27,8 @@ from tests.support import (
     assert_rows,
     current_lines,
     frame,
+    session_settings,
+    shuffled_bytes,
     stop_before_finishing,
     tag_rows,
 )
@@ -140,6 +144,30 @@ def test_a_late_row_joins_two_sessions_across_midnight(spark, inbox, output):
     assert_rows(joined, [(ADDRESS, *ends, 4, 2)])
 
 
+def test_busy_and_quiet_addresses_get_the_same_sessions(
+    spark, awkward_dir, inbox, output, monkeypatch
+):
+    rows, job = awkward_tables()["profile_tag_ip"], AddressSessions(spark, output)
+    sizes = sorted(Counter(row[0] for row in rows).values())
+    monkeypatch.setattr("tagloom.algorithms.load.HEAVY_KEY_ROWS", sizes[-10] // 2)
+    job.catch_up(inbox.add(rows[::2]))
+    result = job.catch_up(inbox.add(rows[1::2]))
+    assert_matches_sql(result, awkward_dir, sql.STREAM_ADDRESS_SESSIONS)
+
+
+def test_sessions_cost_under_two_shuffles_of_the_feed(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
+    moments = [NOON + timedelta(seconds=n, microseconds=n * n % 999_983) for n in range(40_000)]
+    rows = [(f"a{n % 997}", f"t{n % 499}", "1", "2020-06-07", at) for n, at in enumerate(moments)]
+    job = AddressSessions(spark, output)
+    spans = job.prepare(spark.read.parquet(inbox.add(rows)))
+    _, once = shuffled_bytes(spark, spans.repartition("ipid").toArrow)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sessions, n_bytes = shuffled_bytes(spark, lambda: job.catch_up(inbox.path))
+    assert sessions.count() == 997
+    assert n_bytes < 2 * once
+
+
 def test_earlier_rows_move_an_alert_or_withdraw_it(spark, inbox, output):
     job = ScoreAlerts(spark, output, frame(spark, [("up", 12), ("down", -50)], schemas.SCORECARD))
     rising = [row for n in range(5) for row in loaded([f"up:{n}"], n)]
