@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.algorithms.load import split_by_load
 from tagloom.functions.addresses import (
     LEGACY_RANGES,
     PRIVATE_RANGES,
@@ -33,9 +34,11 @@ def with_fault_reason(tags: DataFrame) -> DataFrame:
 
 def distinct_rows(tag_feed: DataFrame) -> DataFrame:
     """Each distinct tag row once, with ``n_copies`` and ``first_loaded_at``."""
-    return tag_feed.groupBy(*schemas.TAGS).agg(
-        F.count("*").alias("n_copies"), F.min("loaded_at").alias("first_loaded_at")
-    )
+    totals = F.count("*").alias("n_copies"), F.min("loaded_at").alias("first_loaded_at")
+    # Most rows are distinct, so grouping before the shuffle would hold a whole file in memory.
+    light, heavy = split_by_load(tag_feed, *schemas.TAGS)
+    rows = light.groupBy(*schemas.TAGS).agg(*totals)
+    return rows if heavy is None else rows.unionByName(heavy.groupBy(*schemas.TAGS).agg(*totals))
 
 
 def address_classes(tags: DataFrame) -> DataFrame:
