@@ -38,7 +38,11 @@ def test_risks_equal_the_means_taken_by_hand(spark, monkeypatch, shard, steps):
 def test_a_further_step_shuffles_only_a_few_bytes_per_edge(spark, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
     rows = kit_pairs(3000)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
         _, for_one = shuffled_bytes(spark, lambda: risks_of(spark, rows, 1))
         _, for_ten = shuffled_bytes(spark, lambda: risks_of(spark, rows, 10))
     assert (for_ten - for_one) / 9 < 15 * len(rows)
