@@ -10,6 +10,7 @@ improves the current weights on its own documents, and Spark averages the tasks'
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -30,6 +31,7 @@ from tagloom.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SCORING_BATCH = 1536
+_BLOCK_CELLS = 512
 _LARGEST_EXPONENT = 700.0
 
 
@@ -131,15 +133,15 @@ def _improve(model: MaskedModel, texts: DataFrame, training: Training) -> Masked
                 optimizer.step(Prediction(weights, *examples).gradients(share), rate)
             n_masked += len(masked)
         if n_masked:
-            # The last cell carries the task's own weight in the average.
-            sums = n_masked * np.concatenate([*map(np.ravel, weights.values()), [1.0]])
-            yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+            yield _as_blocks(weights, n_masked)
 
-    sums = texts.mapInArrow(train, "cell long, value double").groupBy("cell").sum("value")
-    sums = sums.toArrow().sort_by("cell")["sum(value)"].to_numpy()
-    if not len(sums):
+    copies = texts.mapInArrow(train, "block long, n_masked long, cells binary")
+    means = copies.repartition("block").mapInArrow(_average_blocks, "block long, cells binary")
+    blocks = means.toArrow().sort_by("block")["cells"].to_pylist()
+    if not blocks:
         return model
-    parts = np.split(sums / sums[-1], np.cumsum([value.size for value in model.weights.values()]))
+    ends = np.cumsum([value.size for value in model.weights.values()])
+    parts = np.split(np.frombuffer(b"".join(blocks), np.float32), ends)
     averaged = {
         name: part.reshape(value.shape).astype(value.dtype)
         for (name, value), part in zip(model.weights.items(), parts)
@@ -147,6 +149,27 @@ def _improve(model: MaskedModel, texts: DataFrame, training: Training) -> Masked
     return replace(model, weights=averaged)
 
 
+def _as_blocks(weights: Weights, n_masked: int) -> pa.RecordBatch:
+    """A task's copy with many weights to a row, since a shuffle's cost is mostly per row."""
+    cells = np.concatenate([*map(np.ravel, weights.values())], dtype=np.float32)
+    blocks = [cells[at : at + _BLOCK_CELLS].tobytes() for at in range(0, len(cells), _BLOCK_CELLS)]
+    return pa.record_batch(
+        {"block": range(len(blocks)), "n_masked": [n_masked] * len(blocks), "cells": blocks}
+    )
+
+
+def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's weighted mean. Only a running sum is held, however many copies there are."""
+    sums, totals = defaultdict(float), defaultdict(int)
+    for batch in batches:
+        for block, n_masked, cells in zip(*batch.to_pydict().values()):
+            sums[block] += n_masked * np.frombuffer(cells, np.float32).astype(float)
+            totals[block] += n_masked
+    if sums:
+        means = [(sums[block] / totals[block]).astype(np.float32).tobytes() for block in sums]
+        yield pa.record_batch({"block": list(sums), "cells": means})
+
+
 def score_documents(
     docs: DataFrame, model: MaskedModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

@@ -6,13 +6,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from tagloom.llm import adam
+from tagloom.llm import adam, pseudo_likelihood
 from tagloom.llm.pseudo_likelihood import Training, score_documents, train_masked_model
 from tagloom.llm.subwords import STRETCH_BYTES, learn_units
 from tagloom.llm.window_network import Prediction, initial_weights
 from tests.llm.corpora import awkward_rows, corpus, numbered, prose
 from tests.llm.gradients import assert_gradients, shaken
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 SMALL = Training(n_classes=6, batch_size=64, learning_rate=0.01)
 
@@ -156,6 +156,28 @@ def test_every_position_is_trained_on(spark):
     assert (moved[: len(trained.units)][-36:] > 1e-3).all()
 
 
+def test_averaging_shuffles_little_more_than_the_weights_themselves(spark):
+    n_tasks, training = 4, Training(averagings=1)
+    docs = spark.range(0, 400, 1, n_tasks).selectExpr("concat('left', id, ' right', id) AS text")
+    trained, n_bytes = shuffled_bytes(spark, lambda: train_masked_model(docs, training))
+    assert 0 < n_bytes < 1.25 * n_tasks * sum(value.nbytes for value in trained.weights.values())
+
+
+def test_tasks_count_in_the_average_by_the_units_they_predicted(spark, model):
+    random = Random(4)
+    short, long, wordless = (
+        corpus(spark, numbered([" ".join(counting(random, n_words))]), 2).select("text")
+        for n_words in (100, 300, 0)
+    )
+    one, other, together = (
+        pseudo_likelihood._improve(model, texts, SMALL).weights
+        for texts in (short, long, short.unionAll(long).unionAll(wordless))
+    )
+    for name, value in together.items():
+        expected = (one[name].astype(float) + 3 * other[name].astype(float)) / 4
+        np.testing.assert_array_equal(value, expected.astype(np.float32), strict=True)
+
+
 def test_copies_count_once_for_the_units(spark):
     random = Random(3)
     texts = [prose(random, 100) for _ in range(5)]
